@@ -1,0 +1,39 @@
+"""The fitted linear model, as plain numbers and as a Spark expression."""
+
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The L2 penalty of the temperature model, on standardised features.
+DEFAULT_PENALTY = 0.1
+
+
+def weighted_sum(intercept: Column, weights: Iterable[Column], features: Iterable[str]) -> Column:
+    """The intercept plus each weighted feature. A null feature counts as NaN, and so makes the sum NaN."""
+    total = intercept
+    for weight, feature in zip(weights, features, strict=True):
+        total = total + weight * F.coalesce(feature, F.lit(math.nan))
+    return total
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Weights are in the features' own units and in their order."""
+
+    features: tuple[str, ...]
+    weights: tuple[float, ...]
+    intercept: float
+
+    def prediction(self) -> Column:
+        return weighted_sum(F.lit(self.intercept), map(F.lit, self.weights), self.features)
+
+    def weight_of(self, feature: str) -> float:
+        return self.weights[self.features.index(feature)]
+
+
+def prediction_or_null(model: LinearModel | None) -> Column:
+    """The model's prediction, or null where there was nothing to fit one on."""
+    return F.lit(None).cast("double") if model is None else model.prediction()

@@ -1,0 +1,56 @@
+"""Small-file operations on whatever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a path or URI."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a draft name and rename it, so that no reader sees half of it."""
+    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, locate(spark, path)[1], options)

@@ -1,0 +1,19 @@
+"""DataFrames for results that are a handful of numbers, such as fitted weights."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Build a DataFrame through Arrow, which, unlike a list of tuples, needs no Python workers to read."""
+    struct = as_struct(schema)
+    rows = list(rows)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

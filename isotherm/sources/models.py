@@ -1,0 +1,114 @@
+"""Where models are kept: the scorer's model folder, and the catalogue of earlier versions.
+
+A model folder holds `model.json`, with the features in order, their weights and the intercept. That
+file is written last and replaced in one step, so a save that fails leaves the earlier model in force.
+"""
+
+import json
+import uuid
+from dataclasses import asdict, dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from isotherm.ml.linear import LinearModel
+from isotherm.ml.mllib import linear_model_of
+from isotherm.schema import FEATURES
+from isotherm.sources import files
+
+# The catalogue's weight columns, in the order of FEATURES.
+WEIGHT_COLUMNS = ("w_epoch", "w_temp_f", "w_device")
+COEFFICIENTS_SCHEMA = ", ".join(f"{name} double" for name in ("intercept", *WEIGHT_COLUMNS))
+
+# The catalogue has one row per training run. Jobs that use every version hold them all in memory.
+MAX_VERSIONS = 100_000
+
+
+def coefficients(model: LinearModel | None) -> tuple[float | None, ...]:
+    """The values of COEFFICIENTS_SCHEMA; nulls if there is no model."""
+    return (None,) * (1 + len(FEATURES)) if model is None else (model.intercept, *map(model.weight_of, FEATURES))
+
+
+def save_model(
+    spark: SparkSession,
+    model: LinearModel,
+    path: str,
+    *,
+    n_rows: int | None = None,
+    pipeline: PipelineModel | None = None,
+) -> None:
+    """Make the model the one that `load_model` gives. An MLlib pipeline for it is kept in a new subfolder."""
+    document = {**asdict(model), "n_rows": n_rows}
+    if pipeline is not None:
+        document["pipeline"] = f"mllib-{uuid.uuid4().hex}"
+        pipeline.save(f"{path}/{document['pipeline']}")
+    files.write_text(spark, f"{path}/model.json", json.dumps(document, indent=2))
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/model.json")
+
+
+def _document(spark: SparkSession, path: str) -> dict:
+    return json.loads(files.read_text(spark, f"{path}/model.json")) if has_model(spark, path) else {}
+
+
+def fitted_rows(spark: SparkSession, path: str) -> int | None:
+    """On how many rows the saved model was fitted, if that was recorded."""
+    return _document(spark, path).get("n_rows")
+
+
+def load_model(spark: SparkSession, path: str) -> LinearModel:
+    """Load a model folder, or an assembler and linear regression that another program saved with MLlib."""
+    if document := _document(spark, path):
+        return LinearModel(tuple(document["features"]), tuple(document["weights"]), document["intercept"])
+    if files.exists(spark, f"{path}/stages"):
+        return linear_model_of(PipelineModel.load(path))
+    raise FileNotFoundError(f"there is no saved model in {path}")
+
+
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """Load the MLlib form of a model that the training job saved."""
+    document = _document(spark, path)
+    if "pipeline" not in document:
+        raise FileNotFoundError(f"there is no saved MLlib pipeline in {path}")
+    return PipelineModel.load(f"{path}/{document['pipeline']}")
+
+
+@dataclass(frozen=True)
+class ModelVersion:
+    model_id: int
+    saved_micros: int
+    model: LinearModel
+
+
+def _versions(catalogue: DataFrame) -> list[ModelVersion]:
+    rows = catalogue.select("model_id", F.unix_micros("saved_at"), "intercept", *WEIGHT_COLUMNS).collect()
+    return [
+        ModelVersion(model_id, saved_micros, LinearModel(FEATURES, tuple(weights), intercept))
+        for model_id, saved_micros, intercept, *weights in rows
+    ]
+
+
+def all_versions(catalogue: DataFrame) -> list[ModelVersion]:
+    """Every version, by ascending id."""
+    versions = _versions(catalogue.orderBy("model_id").limit(MAX_VERSIONS + 1))
+    if len(versions) > MAX_VERSIONS:
+        raise ValueError(f"the model catalogue has more than {MAX_VERSIONS} versions; select those you need")
+    return versions
+
+
+def _first_version(ordered: DataFrame) -> ModelVersion:
+    versions = _versions(ordered.limit(1))
+    if not versions:
+        raise LookupError("the model catalogue is empty")
+    return versions[0]
+
+
+def current_version(catalogue: DataFrame) -> ModelVersion:
+    return _first_version(catalogue.orderBy(F.desc("model_id")))
+
+
+def oldest_version(catalogue: DataFrame) -> ModelVersion:
+    return _first_version(catalogue.orderBy("model_id"))

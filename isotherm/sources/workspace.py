@@ -1,0 +1,66 @@
+"""Working storage that outlives any executor: folders under the cluster's `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from isotherm.session import is_single_process
+from isotherm.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_single_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="isotherm-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that the caller goes on to read."""
+    return f"{shared_folder(spark)}/isotherm-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed again when the block ends."""
+    path = new_folder(spark, purpose)
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A fixed copy of the rows for the length of the block, for steps that repeat without end."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several actions share. Their lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
