@@ -4,6 +4,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.times import DateOrder
 from isotherm.operators.decoding import decode
+from isotherm.operators.records import typed_readings
+from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.models import load_model
 from isotherm.sources.sql import SqlTable
 from isotherm.sources.tables import BatchTable
@@ -43,3 +45,16 @@ def score(
     if with_tap:
         companions.append(tap(topic.stream(), StreamSetup(setup.path("tap"), setup.every and TAP_INTERVAL)).query)
     supervise(scorer, *companions)
+
+
+def score_exports(
+    exports: CsvFiles,
+    model_path: str,
+    table: BatchTable | SqlTable,
+    setup: StreamSetup,
+    *,
+    order: DateOrder = DateOrder.DAY_FIRST,
+) -> None:
+    """Like `score`, but straight from a folder in which CSV files appear. No file is read twice."""
+    model = load_model(exports.spark, model_path)
+    supervise(append_predictions(scored_stream(typed_readings(exports.stream()), model, order=order), table, setup))

@@ -36,7 +36,7 @@ def _expanded(path: Path) -> str:
 def sql_statement(plan: Plan) -> str | None:
     """The plan's result as one DuckDB query over views named like the archive's tables, if it has one.
 
-    In the `.sql` files, `{{name}}` stands for the subquery in `shared/name.sql`.
+    In the `.sql` files, `{{name}}` stands for the subquery or expression in `shared/name.sql`.
     """
     path = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
     return _expanded(path) if path.exists() else None

@@ -9,8 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.functions.columns import evaluate_once
 from isotherm.schema import READING_FIELDS
@@ -39,19 +40,35 @@ class CsvFiles:
     in_parts: bool = False
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return self._records(self._parse(self.spark.read))
 
     def stream(self) -> DataFrame:
         """The records of the files that are there now and of those that arrive later."""
-        return self._load(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark)))
-
-    def _load(self, reader) -> DataFrame:
+        return self._records(self._parse(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))))
+
+    def read_first(self, count: int) -> DataFrame:
+        """The first `count` records, taking files in order of their names.
+
+        Counting the records of each file split shows where the limit falls, so no record is sorted.
+        """
+        parsed = self._parse(self.spark.read)
+        path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        splits = parsed.groupBy(path.alias("path"), start.alias("start")).agg(F.count("*").alias("records"))
+        for split in splits.orderBy("path", "start").toLocalIterator():
+            if split.records >= count:
+                whole = parsed.where((path < split.path) | ((path == split.path) & (start < split.start)))
+                partly = parsed.where((path == split.path) & (start == split.start))
+                return self._records(whole).unionByName(self._records(partly).limit(count))
+            count -= split.records
+        return self._records(parsed)
+
+    def _parse(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = f"{_TEXT_SCHEMA}, file_name string" if self.in_parts else _TEXT_SCHEMA
         # With column pruning the parser would stop counting a line's fields.
-        reader = reader.options(header=True, columnPruning=False, **_DIALECT)
-        if self.in_parts:
-            parsed = reader.schema(f"{_TEXT_SCHEMA}, file_name string").csv(self.path)
-            return _records(parsed, F.coalesce("file_name", F.lit("")))
-        return _records(reader.schema(_TEXT_SCHEMA).csv(self.path), F.col("_metadata.file_name"))
+        return reader.schema(schema).options(header=True, columnPruning=False, **_DIALECT).csv(self.path)
+
+    def _records(self, parsed: DataFrame) -> DataFrame:
+        return _records(parsed, F.coalesce("file_name", F.lit("")) if self.in_parts else F.col("_metadata.file_name"))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Message logs: a Kafka topic, or a folder that stands in for one.
 
-Both take and give messages with a binary `payload` column. Messages carry no key. A `partition_no`
-column, if there is one, says which log partition a message goes to.
+Both publish the binary `payload` column as messages without a key; a `partition_no` column, if there is
+one, chooses the log partition. Both give messages with the columns of the archived log.
 """
 
 from collections.abc import Mapping
@@ -20,32 +20,24 @@ _PRODUCER_DEFAULTS = {"kafka.linger.ms": "100", "kafka.batch.size": "32768"}
 _CONSUMER_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
 
 _MESSAGES_PER_CORE_AND_BATCH = 1_000_000
-_FOLDER_SCHEMA = "partition_no int, sent_at timestamp, payload binary"
+_FOLDER_SCHEMA = "partition_no int, offset_no bigint, sent_at timestamp, payload binary"
 
 
-def tls_options(truststore: str, password: str) -> dict[str, str]:
+def tls_options(truststore: str, password: str | None = None) -> dict[str, str]:
     """Kafka options for brokers whose certificates the given truststore vouches for."""
-    return {
-        "kafka.security.protocol": "SSL",
-        "kafka.ssl.truststore.location": truststore,
-        "kafka.ssl.truststore.password": password,
-    }
+    options = {"kafka.security.protocol": "SSL", "kafka.ssl.truststore.location": truststore}
+    return options if password is None else {**options, "kafka.ssl.truststore.password": password}
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give Kafka records the columns of the archived message log.
+def _with_message_id(messages: DataFrame) -> DataFrame:
+    """A log has no id across partitions, so one is made of the send time, the partition and the offset."""
+    digits = F.format_string("%d%06d%019d", F.unix_millis("sent_at"), "partition_no", "offset_no")
+    return messages.select(digits.cast("decimal(38, 0)").alias("message_id"), "*")
+
 
-    Kafka has no id across partitions, so `message_id` is made of the send time, the partition and the
-    offset, in that order of significance.
-    """
-    digits = F.format_string("%d%05d%019d", F.unix_millis("timestamp"), "partition", "offset")
-    return records.select(
-        digits.cast("decimal(38, 0)").alias("message_id"),
-        F.col("partition").alias("partition_no"),
-        F.col("offset").alias("offset_no"),
-        F.col("timestamp").alias("sent_at"),
-        F.col("value").alias("payload"),
-    )
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    names = {"partition": "partition_no", "offset": "offset_no", "timestamp": "sent_at", "value": "payload"}
+    return _with_message_id(records.select(*names).withColumnsRenamed(names))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -84,23 +76,27 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files that is appended to and streamed like a topic."""
+    """A folder of Parquet files that is appended to and streamed like a topic. Its offsets have gaps."""
 
     spark: SparkSession
     path: str
 
     def publish(self, messages: DataFrame) -> None:
         partition = F.col("partition_no") if "partition_no" in messages.columns else F.spark_partition_id()
-        stamped = messages.select(partition.alias("partition_no"), F.current_timestamp().alias("sent_at"), "payload")
-        stamped.write.mode("append").parquet(self.path)
+        messages.select(
+            partition.alias("partition_no"),
+            F.monotonically_increasing_id().alias("offset_no"),
+            F.current_timestamp().alias("sent_at"),
+            "payload",
+        ).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.path)
+        return _with_message_id(self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.path))
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(_FOLDER_SCHEMA).option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return reader.parquet(self.path)
+        return _with_message_id(reader.parquet(self.path))
 
 
 Topic = KafkaTopic | FolderTopic

@@ -23,6 +23,10 @@ _CHECK_SECONDS = 0.1
 _GRACE_SECONDS = 60
 
 
+class StoppedBySignal(KeyboardInterrupt):
+    """A stream was stopped cleanly on request. A restart resumes it."""
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Keep state on disk, where it may outgrow the heap, and upload only what each batch changed."""
     settings = {
@@ -99,7 +103,7 @@ def shutdown_requests() -> Iterator[threading.Event]:
 def supervise(main: StreamingQuery, *companions: StreamingQuery, monitor: Callable[[], None] = lambda: None) -> None:
     """Wait until the main query ends, then stop its companions. The monitor is called about once a second.
 
-    An interrupt or a termination signal stops all queries cleanly and then raises KeyboardInterrupt, so
+    An interrupt or a termination signal stops all queries cleanly and then raises StoppedBySignal, so
     that no caller takes half a result for a whole one. A companion that fails does not disturb the main
     query; its failure is raised at the end.
     """
@@ -110,7 +114,7 @@ def supervise(main: StreamingQuery, *companions: StreamingQuery, monitor: Callab
         while not requested.is_set() and not main.awaitTermination(1):
             monitor()
     if requested.is_set():
-        raise KeyboardInterrupt
+        raise StoppedBySignal
 
 
 @dataclass(frozen=True)
