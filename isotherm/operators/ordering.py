@@ -21,12 +21,18 @@ _BLOCKS_PER_TASK = 4
 _MAX_SORTED_ROWS = 100_000
 
 
-def balanced_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Ascending values that divide a finite numeric column into a few blocks per shuffle task."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    blocks = _BLOCKS_PER_TASK * tasks
-    return sorted(set(rows.approxQuantile(column, [n / blocks for n in range(1, blocks)], 0.25 / blocks)))
+def _quantiles(rows: DataFrame, column: str, shares: Sequence[float], rank_error: float) -> list[float]:
+    estimates = F.percentile_approx(F.col(column).cast("double"), shares, math.ceil(1 / rank_error))
+    return rows.agg(estimates).first()[0] or []
+
+
+def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> list[float]:
+    """Ascending values that divide a finite numeric column evenly; by default into a few blocks per task."""
+    if blocks is None:
+        spark = rows.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        blocks = _BLOCKS_PER_TASK * tasks
+    return sorted(set(_quantiles(rows, column, [n / blocks for n in range(1, blocks)], 0.25 / blocks)))
 
 
 def with_block(rows: DataFrame, column: str, cuts: Sequence[float] | None = None) -> DataFrame:
@@ -120,7 +126,7 @@ def exact_quantile(
     error = 1e-4
     while size > max_sorted_rows:
         target = position / size
-        low, high = values.approxQuantile(column, [max(target - 2 * error, 0), min(target + 2 * error, 1)], error)
+        low, high = _quantiles(values, column, [max(target - 2 * error, 0), min(target + 2 * error, 1)], error)
         ranges = [value < low, value == low, (value > low) & (value < high), (value > low) & (value == high), value > high]
         sizes = values.agg(*map(F.count_if, ranges)).first()
         for condition, size, only_value in zip(ranges, sizes, (None, low, None, high, None)):

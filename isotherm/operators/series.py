@@ -29,7 +29,7 @@ def _with_trailing_sums(instants: DataFrame, seconds: int, columns: Sequence[str
     period = period_number("timestamp_epoch", seconds)
     doubled = instants.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumn("_period", period + F.col("_ahead"))
     is_own = F.col("_ahead") == 0
-    stretch = Window.partitionBy("device_id", "_period")
+    stretch = Window.partitionBy("_period", "device_id")
     earlier = stretch.orderBy("timestamp_epoch").rowsBetween(Window.unboundedPreceding, -1)
     not_too_old = stretch.orderBy(F.desc("timestamp_epoch")).rangeBetween(Window.unboundedPreceding, seconds)
 

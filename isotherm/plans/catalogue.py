@@ -29,14 +29,12 @@ def all_plans() -> dict[str, Plan]:
     return {name: plan for area in AREAS for name, plan in plans_in(area).items()}
 
 
-def _expanded(path: Path) -> str:
-    return _SHARED_NAME.sub(lambda name: f"(\n{_expanded(_SHARED_SQL / f'{name[1]}.sql')})", path.read_text())
+def expand_sql(text: str) -> str:
+    """Replace each `{{name}}` with the subquery or expression in `shared/name.sql`."""
+    return _SHARED_NAME.sub(lambda name: f"(\n{expand_sql((_SHARED_SQL / f'{name[1]}.sql').read_text())})", text)
 
 
 def sql_statement(plan: Plan) -> str | None:
-    """The plan's result as one DuckDB query over views named like the archive's tables, if it has one.
-
-    In the `.sql` files, `{{name}}` stands for the subquery or expression in `shared/name.sql`.
-    """
+    """The plan's result as one DuckDB query over views named like the archive's tables, if it has one."""
     path = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
-    return _expanded(path) if path.exists() else None
+    return expand_sql(path.read_text()) if path.exists() else None

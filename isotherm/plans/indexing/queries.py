@@ -12,9 +12,8 @@ from isotherm.jobs.sync import IndexSync
 from isotherm.operators import documents
 from isotherm.operators.merging import merge_with_action, with_attempt_flags
 from isotherm.operators.selection import finite_predictions
-from isotherm.plans.inputs import index_documents, saved_cursor, stored_predictions
+from isotherm.plans.inputs import index_documents, message_log, saved_cursor, stored_predictions
 from isotherm.schema import PREDICTION_FIELDS, PREDICTION_SCHEMA
-from isotherm.sources.archive import read_table
 from isotherm.sources.cursor import Cursor, rows_after
 from isotherm.sources.index import folder_index
 from isotherm.sources.sql import SqlTable, embedded_table
@@ -138,4 +137,4 @@ def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_key_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many predictions an index keyed by minute overwrites, against one keyed by device and epoch."""
-    return documents.key_loss_by_day(read_table(spark, data_dir, "topic_messages"))
+    return documents.key_loss_by_day(message_log(spark, data_dir))

@@ -1,12 +1,12 @@
 """The archive's tables in the forms that several plans need."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.ml.linear import LinearModel
-from isotherm.operators.records import typed_readings
-from isotherm.sources.archive import batches_needed, read_table
+from isotherm.sources.archive import batch_bytes, read_table, stream_table, table_bytes
 from isotherm.sources.csv_files import parse_lines
 from isotherm.sources.cursor import newest_micros
 from isotherm.sources.models import current_version
@@ -35,12 +35,20 @@ def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "index_documents").withColumnRenamed("event_ts", "timestamp")
 
 
-def csv_readings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The typed records of an archived table of CSV lines."""
-    return typed_readings(parse_lines(read_table(spark, data_dir, table)))
+def csv_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The text records of an archived table of CSV lines."""
+    return parse_lines(read_table(spark, data_dir, table, to_parse=True))
+
+
+def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_messages", to_parse=True)
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages", to_parse=True)
 
 
 def messages_in_arrival_order(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The message log as a stream, once for each batch that arrives. Run the job to its end each time."""
-    steps = max(_LEAST_BATCHES, batches_needed(spark, data_dir, "topic_messages"))
-    return in_order(read_table(spark, data_dir, "topic_messages").select("message_id", "payload"), "message_id", steps)
+    steps = max(_LEAST_BATCHES, math.ceil(table_bytes(spark, data_dir, "topic_messages") / batch_bytes(spark)))
+    return in_order(message_log(spark, data_dir).select("message_id", "payload"), "message_id", steps)

@@ -12,9 +12,10 @@ from isotherm.operators.decoding import accepted_readings
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.merging import merge_with_action
 from isotherm.operators.records import schemas_by_file, typed_readings
+from isotherm.plans.inputs import csv_records, message_log
 from isotherm.schema import NUMBER_FIELDS, READING_KEY, TIME_TEXT
 from isotherm.sources.archive import read_table
-from isotherm.sources.csv_files import parse_lines, restored_files
+from isotherm.sources.csv_files import restored_files
 from isotherm.sources.tables import FileTable, measurement_table
 from isotherm.sources.workspace import new_folder
 
@@ -38,7 +39,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     One stray word turns a column into text, and the scorer then drops every message replayed from it.
     """
     training, exports = (
-        parse_lines(read_table(spark, data_dir, table)).withColumn("source", F.lit(table))
+        csv_records(spark, data_dir, table).withColumn("source", F.lit(table))
         for table in ("training_lines", "replay_lines")
     )
     return schemas_by_file(training.unionByName(exports), ("source", "file_name"))
@@ -49,7 +50,7 @@ def backfill_clean_readings(spark: SparkSession, data_dir: str, *, output: str |
 
     Whole days are replaced, so running it again on the same `output` adds no rows.
     """
-    readings = accepted_readings(read_table(spark, data_dir, "topic_messages")).select(
+    readings = accepted_readings(message_log(spark, data_dir)).select(
         "message_id", F.col("timestamp").alias(TIME_TEXT), *NUMBER_FIELDS, utc_date("timestamp").alias("event_date")
     )
     table = FileTable(spark, output or new_folder(spark, "clean"), readings.schema, "event_date")
@@ -69,7 +70,7 @@ def merge_messages_into_readings(spark: SparkSession, data_dir: str, *, output:
         return latest_per_key(copies, READING_KEY, arrival).drop(arrival).withColumn("action", F.lit(action))
 
     stored = last_copies(read_table(spark, data_dir, "readings").where(is_present(*NUMBER_FIELDS)), "reading_id", "unchanged")
-    streamed = last_copies(accepted_readings(read_table(spark, data_dir, "topic_messages")), "message_id", "inserted")
+    streamed = last_copies(accepted_readings(message_log(spark, data_dir)), "message_id", "inserted")
     history = measurement_table(spark, output or new_folder(spark, "history"), stored.schema)
     history.insert_new(stored)
     history.merge(streamed, partial(merge_with_action, keys=READING_KEY, if_changed="updated", if_equal="unchanged"))
@@ -81,7 +82,7 @@ def ingest_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The scorer drops bad messages silently, so this is where a broken sender shows.
     """
-    return traffic.outcomes_by_day(read_table(spark, data_dir, "topic_messages"))
+    return traffic.outcomes_by_day(message_log(spark, data_dir))
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +92,4 @@ def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the devices that each send 1% or more of all messages, with an estimate of how many."""
-    return traffic.heavy_devices(read_table(spark, data_dir, "topic_messages"))
+    return traffic.heavy_devices(message_log(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.times import midnight
 from isotherm.operators import monitoring
-from isotherm.plans.inputs import csv_readings, current_model, stored_predictions
+from isotherm.operators.records import typed_readings
+from isotherm.plans.inputs import csv_records, current_model, message_log, stored_predictions
 from isotherm.sources.archive import read_table
 from isotherm.sources.models import all_versions
 
@@ -52,5 +53,5 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each day's messages have moved from the training files, as a signal to retrain."""
-    training = csv_readings(spark, data_dir, "training_lines")
-    return monitoring.feature_drift(training, read_table(spark, data_dir, "topic_messages"))
+    training = typed_readings(csv_records(spark, data_dir, "training_lines"))
+    return monitoring.feature_drift(training, message_log(spark, data_dir))

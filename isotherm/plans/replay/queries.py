@@ -7,8 +7,9 @@ from isotherm.functions.payloads import payload_entries
 from isotherm.jobs.replay import publish_in_shards, replay
 from isotherm.operators.decoding import decode
 from isotherm.operators.ordering import with_row_number
+from isotherm.operators.records import typed_readings
 from isotherm.operators.traffic import replay_differences
-from isotherm.plans.inputs import csv_readings
+from isotherm.plans.inputs import csv_records, message_log
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
@@ -52,4 +53,4 @@ def first_million_readings(spark: SparkSession, data_dir: str, *, count: int = 1
 
 def reconcile_replay_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a replay: list measurements that the log is missing, holds too often or got from another sender."""
-    return replay_differences(csv_readings(spark, data_dir, "replay_lines"), read_table(spark, data_dir, "topic_messages"))
+    return replay_differences(typed_readings(csv_records(spark, data_dir, "replay_lines")), message_log(spark, data_dir))

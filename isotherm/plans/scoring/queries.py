@@ -12,7 +12,7 @@ from isotherm.ml.ridge import fit_ridge
 from isotherm.operators import scoring
 from isotherm.operators.decoding import accepted_readings
 from isotherm.operators.selection import finite_readings, sound_readings, timed_readings
-from isotherm.plans.inputs import current_model
+from isotherm.plans.inputs import current_model, message_log
 from isotherm.schema import PREDICTED_TEMPERATURES
 from isotherm.sources.archive import read_table
 from isotherm.sources.models import ModelVersion, all_versions, current_version, load_model, oldest_version, save_model
@@ -29,7 +29,7 @@ def train_then_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError("the history has no reading to train on")
     save_model(spark, fitted, f"{folder}/model")
 
-    readings = accepted_readings(read_table(spark, data_dir, "topic_messages"))
+    readings = accepted_readings(message_log(spark, data_dir))
     scored = scoring.predictions(readings, load_model(spark, f"{folder}/model"), keep=["message_id"])
     table = FileTable(spark, f"{folder}/{PREDICTIONS_TABLE}", scored.schema)
     table.append(scored)
@@ -43,13 +43,13 @@ def batch_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce past predictions: score each message with the model that was current when it was sent."""
-    readings = accepted_readings(read_table(spark, data_dir, "topic_messages"))
+    readings = accepted_readings(message_log(spark, data_dir))
     return scoring.predictions_as_of(readings, all_versions(read_table(spark, data_dir, "saved_models")), ["message_id"])
 
 
 def recover_bad_time_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score again, at the time their epoch gives, the messages dropped or misdated because of their time text."""
-    return scoring.recover_by_epoch(read_table(spark, data_dir, "topic_messages"), current_model(spark, data_dir))
+    return scoring.recover_by_epoch(message_log(spark, data_dir), current_model(spark, data_dir))
 
 
 def rescore_days(

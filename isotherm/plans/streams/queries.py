@@ -15,7 +15,14 @@ from isotherm.functions.times import midnight
 from isotherm.jobs.chain import Deployment, run_in_sequence, run_live
 from isotherm.operators.decoding import decode
 from isotherm.operators.records import typed_readings
-from isotherm.plans.inputs import current_model, index_documents, messages_in_arrival_order, saved_cursor
+from isotherm.plans.inputs import (
+    current_model,
+    index_documents,
+    message_log,
+    message_stream,
+    messages_in_arrival_order,
+    saved_cursor,
+)
 from isotherm.schema import PREDICTED_TEMPERATURES, PREDICTION_FIELDS, READING_FIELDS
 from isotherm.sources.archive import read_table, stream_table
 from isotherm.sources.csv_files import restored_files
@@ -36,7 +43,7 @@ def _new_setup(spark: SparkSession) -> StreamSetup:
 
 def _run(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFrame:
     """Run a job to which the order of messages means nothing, straight from the log's files."""
-    return job(stream_table(spark, data_dir, "topic_messages"), _new_setup(spark)).result()
+    return job(message_stream(spark, data_dir), _new_setup(spark)).result()
 
 
 def _run_in_order(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFrame:
@@ -51,7 +58,7 @@ def _run_in_order(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFr
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode, check and score the message stream with the current model, and append the predictions to a table."""
     model = current_model(spark, data_dir)
-    scored = scorer.scored_stream(decode(stream_table(spark, data_dir, "topic_messages")), model)
+    scored = scorer.scored_stream(decode(message_stream(spark, data_dir)), model)
     return scorer.store_predictions(scored, _new_setup(spark)).result()
 
 
@@ -62,7 +69,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str, *, stop_at: date =
     """
     model, setup = current_model(spark, data_dir), _new_setup(spark)
     step = (F.col("sent_at") >= midnight(stop_at)).cast("int")
-    for run_no, messages in enumerate(in_steps(read_table(spark, data_dir, "topic_messages"), step, steps=3), 1):
+    for run_no, messages in enumerate(in_steps(message_log(spark, data_dir), step, steps=3), 1):
         scored = scorer.scored_stream(decode(messages), model, keep=["message_id"])
         running = scorer.store_predictions(scored.withColumn("run_no", F.lit(run_no)), setup)
         running.wait()

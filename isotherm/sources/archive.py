@@ -1,7 +1,5 @@
 """The archive: one folder that holds each of the platform's tables as `<name>.parquet`."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.sources import files
@@ -25,25 +23,46 @@ SCHEMAS = {
 # A backlog is streamed in batches of about two file splits per core.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# Spark reads at least this much per task, although far less compressed text is worth a task to parse.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_PARSE_BYTES = 128 * 1024
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """How much stored input one micro-batch may take on this cluster."""
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return files.size_in_bytes(spark, path)
+
+
+def parsing_tasks(size: int, cores: int) -> int | None:
+    """Over how many tasks to deal out a table whose scan would leave most cores idle; None for any other."""
+    tasks = min(cores, size // _SMALLEST_PARSE_BYTES)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return tasks if tasks >= 4 * splits else None
+
 
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    tasks = parsing_tasks(size, rows.sparkSession.sparkContext.defaultParallelism)
+    unique_id = rows.columns[0]
+    return rows if tasks is None else rows.repartition(tasks, unique_id)
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, name: str, *, to_parse: bool = False) -> DataFrame:
+    """Read a table under its fixed schema. Set `to_parse` if each row's text is going to be parsed."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows, table_bytes(spark, data_dir, name)) if to_parse else rows
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, to_parse: bool = False) -> DataFrame:
     """Stream a table from where it lies, a bounded number of files at a time and in no particular order."""
-    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    size = table_bytes(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def batches_needed(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The least number of micro-batches into which the table fits."""
-    return math.ceil(files.size_in_bytes(spark, f"{data_dir}/{name}.parquet") / batch_bytes(spark))
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(rows, size) if to_parse else rows

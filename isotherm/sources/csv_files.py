@@ -68,7 +68,10 @@ class CsvFiles:
         return reader.schema(schema).options(header=True, columnPruning=False, **_DIALECT).csv(self.path)
 
     def _records(self, parsed: DataFrame) -> DataFrame:
-        return _records(parsed, F.coalesce("file_name", F.lit("")) if self.in_parts else F.col("_metadata.file_name"))
+        if self.in_parts:
+            return _records(parsed, F.coalesce("file_name", F.lit("")))
+        # Spark gives the name as it stands in a URI, where a plus sign is not an encoded space.
+        return _records(parsed, F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -89,17 +92,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def restored_files(lines: DataFrame) -> Iterator[CsvFiles]:
     """Turn an archived table of lines back into CSV files, for the length of the block.
 
-    A large export is written by many tasks as many headed parts. Line order is not kept.
+    Nothing is shuffled: each task writes the lines that it holds of an export as one headed part. Lines
+    therefore keep the table's order, which need not be that of their numbers.
     """
     spark = lines.sparkSession
     with scratch_folder(spark, "exports") as folder:
-        # The lines are CSV already. As one unquoted column named like the header, under a separator
-        # that they cannot contain, they are written unchanged and every part gets its header.
+        # The lines are CSV already. As one unquoted column named like the header, with a separator and a
+        # comment mark that they cannot contain, they are written unchanged and every part gets its header.
         verbatim = _data_lines(lines).withColumnRenamed("line_text", ",".join(READING_FIELDS))
-        verbatim.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").csv(
+        verbatim.write.mode("append").partitionBy("file_name").csv(
             folder,
             header=True,
             sep=f"\x1f{uuid.uuid4().hex}",
+            comment="\n",
             quote="",
             escapeQuotes=False,
             ignoreLeadingWhiteSpace=False,

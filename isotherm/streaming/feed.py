@@ -12,10 +12,12 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.ordering import BLOCK, with_block
+from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.sources import files
 from isotherm.sources.workspace import scratch_folder
 
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
     """Yield one stream `steps` times; before yield `n`, the rows whose `step` is `n` arrive in it.
@@ -23,8 +25,11 @@ def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
     The rows are copied once, without a shuffle, and the copy is removed after the last step.
     """
     spark = rows.sparkSession
+    # A step may come from just a few tasks. A file per core lets all cores read it.
+    rows_per_file = max(rows.count() // (steps * spark.sparkContext.defaultParallelism), _LEAST_ROWS_PER_FILE)
     with scratch_folder(spark, "feed") as folder:
-        rows.withColumn(BLOCK, step).write.partitionBy(BLOCK).parquet(f"{folder}/waiting")
+        writer = rows.withColumn(BLOCK, step).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(BLOCK).parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/arrived")
         reader = spark.readStream.schema(rows.drop(BLOCK).schema).option("recursiveFileLookup", True)
         stream = reader.parquet(f"{folder}/arrived")
@@ -37,5 +42,4 @@ def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
 
 def in_order(rows: DataFrame, order: str, steps: int) -> Iterator[DataFrame]:
     """Like `in_steps`, with steps that are ascending ranges of a numeric column and about equally large."""
-    cuts = rows.approxQuantile(order, [n / steps for n in range(1, steps)], 0.1 / steps)
-    return in_steps(with_block(rows, order, sorted(set(cuts))), F.col(BLOCK), steps)
+    return in_steps(with_block(rows, order, balanced_cuts(rows, order, steps)), F.col(BLOCK), steps)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from isotherm.operators.decoding import with_rejection_reason
+from isotherm.operators.keyed import latest_per_key
 from isotherm.sources.local import small_frame
 from isotherm.sources.tables import FileTable
 from isotherm.streaming.runner import RunningJob, StreamSetup
@@ -45,7 +46,8 @@ class ProgressLog:
             self._last_batch = fresh[-1].batchId
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The log. A batch that was repeated after a restart counts with its last attempt."""
+        return latest_per_key(self._table.read(), ["batch_no"], "started_at")
 
 
 def summarize(batches: DataFrame) -> DataFrame:

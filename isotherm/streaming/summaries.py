@@ -27,8 +27,8 @@ def _with_event_time(readings: DataFrame, max_lateness: str | None) -> DataFrame
     return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
 
 
-def _by_window_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+def _by_window_start(windows: DataFrame, name: str = "window_start") -> DataFrame:
+    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
 
 
 def _upsert_changes(
@@ -81,6 +81,7 @@ def device_sessions(messages: DataFrame, setup: StreamSetup) -> RunningJob:
 def closed_hour_counts(messages: DataFrame, setup: StreamSetup, *, max_lateness: str = "10 minutes") -> RunningJob:
     """Append each hour's reading count to the table `hours` once the watermark passes it, and forget the hour."""
     series = _with_event_time(temperature_series(decode(messages)), max_lateness)
-    hours = _by_window_start(series.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("n_rows")))
+    counts = series.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("n_rows"))
+    hours = _by_window_start(counts, "hour_start")
     table = BatchTable(messages.sparkSession, setup.path("hours"), hours.schema)
     return RunningJob(setup.start(hours, table.write_batch), table.read)

@@ -1,5 +1,7 @@
 """Running SQL over an archive with DuckDB, and comparing tables without regard to row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,14 +13,12 @@ from pyspark.sql import DataFrame
 from isotherm.sources.archive import SCHEMAS
 
 
-def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
+def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        for name, table in extra_tables.items():
-            database.register(name, table)
         return database.sql(statement).to_arrow_table()
 
 
@@ -51,3 +51,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         # Weights of 10-digit and 16-digit features are tiny, so they get no absolute slack to hide in.
         slack = {"w_epoch": 1e-17, "w_device": 1e-24}.get(name, 1e-9)
         np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-7, atol=slack, err_msg=name)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
