@@ -11,7 +11,7 @@ from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -95,18 +95,16 @@ def with_previous(
     within_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     across_blocks = Window.partitionBy(*keys).orderBy(*order)
 
-    def predecessors(window) -> dict[str, Column]:
-        return {f"previous_{n}": F.lag(F.struct(*columns), n).over(window) for n in range(1, depth + 1)}
-
-    marked = with_block(rows, order[0]).withColumns(
-        {
-            **predecessors(within_block),
-            "_opens": F.row_number().over(within_block) <= depth,
-            "_closes": F.lead(order[0], depth).over(within_block).isNull(),
-        }
-    )
-    openers = marked.where(F.col("_opens") | F.col("_closes")).withColumns(predecessors(across_blocks)).where("_opens")
-    return marked.where(~F.col("_opens")).unionByName(openers).drop(BLOCK, "_opens", "_closes")
+    def predecessors(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{n}": F.lag("_own", n).over(window) for n in range(1, depth + 1)}
+
+    # Both branches below need the same columns, which lets them share one scan and shuffle.
+    blocked = with_block(rows, order[0]).withColumn("_own", F.struct(*columns))
+    opens = F.row_number().over(within_block) <= depth
+    closes = F.lead(order[0], depth).over(within_block).isNull()
+    marked = blocked.withColumns({**predecessors(within_block), "_opens": opens, "_at_cut": opens | closes})
+    openers = marked.where("_at_cut").withColumns(predecessors(across_blocks)).where("_opens")
+    return marked.where(~F.col("_opens")).unionByName(openers).drop(BLOCK, "_own", "_opens", "_at_cut")
 
 
 def exact_quantile(

@@ -59,17 +59,32 @@ def spikes(readings: DataFrame, seconds: int = 600, jump_c: float = 5.0, min_bas
     )
 
 
-def _join_spans(
-    spans: DataFrame, keys: Sequence[str], continues: Callable[[WindowSpec], Column], shared: Sequence[str] = ()
-) -> DataFrame:
-    """Join each span (`first_epoch`, `last_epoch`, `n_rows`) to the one before it, if it continues that one."""
+def _join_spans(spans: DataFrame, keys: Sequence[str], continues: Callable[[WindowSpec], Column]) -> DataFrame:
+    """Join each span (`first_epoch`, `last_epoch`, `n_rows`) to the one before it, if it continues that one.
+
+    The last member of each joined span is stretched over the others, which takes one sort and no further
+    shuffle. `is_outermost` marks the first and the last joined span of each key.
+    """
     timeline = Window.partitionBy(*keys).orderBy("first_epoch")
-    starts = spans.withColumn("_starts", F.when(continues(timeline), 0).otherwise(1))
-    numbered = starts.withColumn("_span", F.sum("_starts").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = numbered.groupBy(*keys, "_span", *shared).agg(
-        F.min("first_epoch").alias("first_epoch"), F.max("last_epoch").alias("last_epoch"), F.sum("n_rows").alias("n_rows")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = spans.withColumns(
+        {"_starts": ~F.coalesce(continues(timeline), F.lit(False)), "_rows_so_far": F.sum("n_rows").over(so_far)}
     )
-    return joined.drop("_span")
+    rows_so_far = F.col("_rows_so_far")
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(F.col("_starts"), value), ignorenulls=True).over(so_far)
+
+    stretched = marked.withColumns(
+        {
+            "first_epoch": at_start(F.col("first_epoch")),
+            "n_rows": rows_so_far - at_start(rows_so_far - F.col("n_rows")),
+            "_next_starts": F.lead("_starts").over(timeline),
+        }
+    )
+    is_first, is_last = F.col("n_rows") == rows_so_far, F.isnull("_next_starts")
+    joined = stretched.where(is_last | F.col("_next_starts")).withColumn("is_outermost", is_first | is_last)
+    return joined.drop("_starts", "_rows_so_far", "_next_starts")
 
 
 def stuck_runs(readings: DataFrame, min_rows: int = 20) -> DataFrame:
@@ -90,16 +105,12 @@ def stuck_runs(readings: DataFrame, min_rows: int = 20) -> DataFrame:
     def same_value_across_cut(timeline: WindowSpec) -> Column:
         return same_value(timeline) & (F.lag(BLOCK).over(timeline) != F.col(BLOCK))
 
-    block = Window.partitionBy("device_id", BLOCK).orderBy("first_epoch")
-    pieces = _join_spans(points, ["device_id", BLOCK], same_value, ["temp_c"]).withColumn(
-        "_at_cut", F.lag("n_rows").over(block).isNull() | F.lead("n_rows").over(block).isNull()
-    )
+    pieces = _join_spans(points, ["device_id", BLOCK], same_value)
+    at_cut, is_long = F.col("is_outermost"), F.col("n_rows") >= min_rows
     # A run inside a block is complete. It gets a lane of its own, which spreads such runs over all tasks.
-    lanes = pieces.where(F.col("_at_cut") | (F.col("n_rows") >= min_rows)).withColumn(
-        "_lane", F.when(~F.col("_at_cut"), F.col("first_epoch"))
-    )
-    runs = _join_spans(lanes, ["device_id", "_lane"], same_value_across_cut, ["temp_c"])
-    return runs.where(F.col("n_rows") >= min_rows).select("device_id", "first_epoch", "last_epoch", "n_rows", "temp_c")
+    lanes = pieces.where(at_cut | is_long).withColumn("_lane", F.when(~at_cut, F.col("first_epoch")))
+    runs = _join_spans(lanes, ["device_id", "_lane"], same_value_across_cut)
+    return runs.where(is_long).select("device_id", "first_epoch", "last_epoch", "n_rows", "temp_c")
 
 
 def activity_slots(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -121,4 +132,4 @@ def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     def follows_closely(timeline: WindowSpec) -> Column:
         return F.col("first_epoch") - F.lag("last_epoch").over(timeline) <= gap_seconds
 
-    return _join_spans(slots, ["device_id"], follows_closely)
+    return _join_spans(slots, ["device_id"], follows_closely).select("device_id", "first_epoch", "last_epoch", "n_rows")

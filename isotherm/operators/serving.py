@@ -30,27 +30,21 @@ def device_status(readings: DataFrame) -> DataFrame:
     return newest.withColumn("silent_seconds", now - F.col("timestamp_epoch"))
 
 
-def temperature_summary() -> list[Column]:
-    """The aggregates that sum up a device's readings over a period."""
-    return [
-        F.count("*").alias("n_rows"),
-        F.min("temp_c").alias("min_temp_c"),
-        F.max("temp_c").alias("max_temp_c"),
-        snap_to_zero(F.avg("temp_c")).alias("mean_temp_c"),
-    ]
-
-
 def rollups(readings: DataFrame) -> DataFrame:
-    """Hourly and daily summaries per device. Days are made from the hours, so readings are read once."""
-    hour = epoch_period("timestamp_epoch", HOUR).alias("period_start")
-    hours = temperature_series(readings).groupBy("device_id", hour).agg(*temperature_summary())
-    days = hours.groupBy("device_id", utc_period("period_start", DAY).alias("period_start")).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.min("min_temp_c").alias("min_temp_c"),
-        F.max("max_temp_c").alias("max_temp_c"),
-        snap_to_zero(F.sum(F.col("mean_temp_c") * F.col("n_rows")) / F.sum("n_rows")).alias("mean_temp_c"),
+    """Hourly and daily summaries per device. Both are made from hourly sums, so readings are read once."""
+    hours = temperature_series(readings).groupBy("device_id", epoch_period("timestamp_epoch", HOUR).alias("hour")).agg(
+        F.count("*").alias("n"), F.min("temp_c").alias("low"), F.max("temp_c").alias("high"), F.sum("temp_c").alias("sum")
+    )
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), utc_period("hour", seconds).alias("period_start"))
+        for grain, seconds in (("hour", HOUR), ("day", DAY))
+    )
+    return hours.select("*", F.inline(F.array(*periods))).groupBy("grain", "device_id", "period_start").agg(
+        F.sum("n").alias("n_rows"),
+        F.min("low").alias("min_temp_c"),
+        F.max("high").alias("max_temp_c"),
+        snap_to_zero(F.sum("sum") / F.sum("n")).alias("mean_temp_c"),
     )
-    return hours.select(F.lit("hour").alias("grain"), "*").unionByName(days.withColumn("grain", F.lit("day")))
 
 
 def active_devices(readings: DataFrame) -> DataFrame:

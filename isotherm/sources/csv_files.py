@@ -100,8 +100,7 @@ def restored_files(lines: DataFrame) -> Iterator[CsvFiles]:
         # The lines are CSV already. As one unquoted column named like the header, with a separator and a
         # comment mark that they cannot contain, they are written unchanged and every part gets its header.
         verbatim = _data_lines(lines).withColumnRenamed("line_text", ",".join(READING_FIELDS))
-        verbatim.write.mode("append").partitionBy("file_name").csv(
-            folder,
+        writer = verbatim.write.options(
             header=True,
             sep=f"\x1f{uuid.uuid4().hex}",
             comment="\n",
@@ -110,4 +109,5 @@ def restored_files(lines: DataFrame) -> Iterator[CsvFiles]:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
+        writer.mode("append").partitionBy("file_name").csv(folder)
         yield CsvFiles(spark, folder, in_parts=True)

@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import root_mean_square
+from isotherm.functions.numbers import root_mean_square, snap_to_zero
 from isotherm.functions.times import DAY, epoch_date, epoch_period, period_number, utc_date
 from isotherm.ml.linear import LinearModel
 from isotherm.operators.decoding import decode
 from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import sound_readings, temperature_series
 from isotherm.operators.series import activity_slots, sessions
-from isotherm.operators.serving import newest_per_device, temperature_summary
+from isotherm.operators.serving import newest_per_device
 from isotherm.sources.tables import BatchTable, KeyedTable
 from isotherm.streaming.runner import RunningJob, StreamSetup
 
@@ -48,7 +48,12 @@ def latest_per_device(messages: DataFrame, setup: StreamSetup) -> RunningJob:
 def device_windows(messages: DataFrame, setup: StreamSetup, *, max_lateness: str | None = None) -> RunningJob:
     """Keep five-minute temperature summaries per device in the table `windows`."""
     series = _with_event_time(temperature_series(decode(messages)), max_lateness)
-    windows = series.groupBy("device_id", F.window("event_time", "5 minutes")).agg(*temperature_summary())
+    windows = series.groupBy("device_id", F.window("event_time", "5 minutes")).agg(
+        F.count("*").alias("n_rows"),
+        F.min("temp_c").alias("min_temp_c"),
+        F.max("temp_c").alias("max_temp_c"),
+        snap_to_zero(F.avg("temp_c")).alias("mean_temp_c"),
+    )
     keys = ["device_id", "window_start"]
     return _upsert_changes(_by_window_start(windows), setup, "windows", keys, utc_date("window_start"))
 
