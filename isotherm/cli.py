@@ -22,16 +22,16 @@ from isotherm.jobs.replay import replay
 from isotherm.jobs.score import score, score_exports
 from isotherm.jobs.sync import IndexSync
 from isotherm.jobs.train import train
-from isotherm.ml.linear import DEFAULT_PENALTY
 from isotherm.ml.splits import TRAIN_PERCENT
+from isotherm.model import DEFAULT_PENALTY
 from isotherm.operators.serving import latest_reading
 from isotherm.plans.catalogue import AREAS, all_plans, plans_in
+from isotherm.runtime.session import start_session
 from isotherm.schema import FEATURES, PREDICTION_SCHEMA
-from isotherm.session import start_session
 from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.cursor import Cursor
 from isotherm.sources.index import Index, SearchIndex, folder_index
-from isotherm.sources.models import load_model
+from isotherm.sources.model_store import load_model
 from isotherm.sources.sql import PREDICTIONS_TABLE, SqlTable
 from isotherm.sources.tables import BatchTable
 from isotherm.sources.topics import FolderTopic, KafkaTopic, Topic, tls_options
@@ -87,8 +87,8 @@ def _index(spark: SparkSession, args: Arguments) -> Index:
     return SearchIndex(nodes, name, dict(args.index_option))
 
 
-def _setup(args: Arguments) -> StreamSetup:
-    return StreamSetup(args.folder, None if args.once else args.every)
+def _setup(args: Arguments, usual_interval: str = scorer.SCORING_INTERVAL) -> StreamSetup:
+    return StreamSetup(args.folder, None if args.once else args.every or usual_interval)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -148,7 +148,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         if args.model is None:
             raise ValueError(f"the {args.job} job needs --model")
         options["model"] = load_model(spark, args.model)
-    job(_topic(spark, args).stream(), _setup(args), **options).wait()
+    setup = _setup(args, scorer.TAP_INTERVAL) if job is scorer.tap else _setup(args)
+    job(_topic(spark, args).stream(), setup, **options).wait()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -196,7 +197,7 @@ def _add_table_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--every", default=scorer.SCORING_INTERVAL, help="trigger interval (default: %(default)s)")
+    parser.add_argument("--every", help=f"trigger interval (default: {scorer.SCORING_INTERVAL})")
     parser.add_argument("--once", action="store_true", help="handle the input that is there, then end")
 
 

@@ -4,6 +4,7 @@ import threading
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from isotherm.jobs.replay import replay
@@ -56,7 +57,11 @@ def run_in_sequence(deployment: Deployment, history: CsvFiles, exports: CsvFiles
 
 
 def run_live(
-    deployment: Deployment, exports: CsvFiles, *, score_every: str = SCORING_INTERVAL, poll_seconds: float = POLL_SECONDS
+    deployment: Deployment,
+    exports: CsvFiles,
+    *,
+    score_every: str = SCORING_INTERVAL,
+    poll_seconds: float = POLL_SECONDS,
 ) -> None:
     """Replay the exports while the scorer and the sync run on their own clocks, with the saved model.
 
@@ -66,10 +71,11 @@ def run_live(
     setup = StreamSetup(deployment.scorer_folder, score_every)
     scorer = start_scorer(deployment.topic, deployment.model_path, deployment.predictions, setup)
     replay_is_over = threading.Event()
+    send, follow = map(inheritable_thread_target(exports.spark), (replay, deployment.sync.follow))
     with ThreadPoolExecutor() as pool:
         tasks = [
-            pool.submit(replay, exports, deployment.topic),
-            pool.submit(deployment.sync.follow, deployment.predictions.rows_after, replay_is_over, poll_seconds),
+            pool.submit(send, exports, deployment.topic),
+            pool.submit(follow, deployment.predictions.rows_after, replay_is_over, poll_seconds),
         ]
         try:
             wait(tasks, return_when=FIRST_COMPLETED)

@@ -4,16 +4,16 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import evaluate_once
 from isotherm.functions.payloads import encode_payload
 from isotherm.operators.ordering import with_row_number
 from isotherm.operators.records import with_inferred_types
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
-from isotherm.sources.local import small_frame
 from isotherm.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -75,18 +75,15 @@ def publish_in_shards(readings: DataFrame, topic: Topic, shards: int = 2) -> Dat
     """
     numbered = with_row_number(readings, "reading_id", "row_no")
     dealt = numbered.withColumn("partition_no", ((F.col("row_no") - 1) % shards).cast("int"))
-    ids = [F.when(F.col("partition_no") == shard, F.col("reading_id")) for shard in range(shards)]
-    loads = Observation()
-    measures = [measure(own).alias(f"{measure.__name__}_{n}") for n, own in enumerate(ids) for measure in (F.count, F.min, F.max)]
-    seconds = publish(dealt.observe(loads, *measures), topic).seconds
 
-    seen = loads.get
+    def load_of(shard: int) -> Column:
+        ids = F.when(F.col("partition_no") == shard, F.col("reading_id"))
+        return F.struct(F.count(ids), F.min(ids), F.max(ids)).alias(str(shard))
+
+    loads = Observation()
+    seconds = publish(dealt.observe(loads, *map(load_of, range(shards))), topic).seconds
     return small_frame(
         readings.sparkSession,
-        [
-            (shard, count, seen[f"min_{shard}"], seen[f"max_{shard}"], count / seconds)
-            for shard in range(shards)
-            if (count := seen[f"count_{shard}"])
-        ],
+        [(int(shard), rows, first, last, rows / seconds) for shard, (rows, first, last) in loads.get.items() if rows],
         "shard int, rows_loaded bigint, first_reading_id bigint, last_reading_id bigint, rows_per_second double",
     )

@@ -6,7 +6,7 @@ from isotherm.functions.times import DateOrder
 from isotherm.operators.decoding import decode
 from isotherm.operators.records import typed_readings
 from isotherm.sources.csv_files import CsvFiles
-from isotherm.sources.models import load_model
+from isotherm.sources.model_store import load_model
 from isotherm.sources.sql import SqlTable
 from isotherm.sources.tables import BatchTable
 from isotherm.sources.topics import Topic

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import root_mean_square
-from isotherm.ml.linear import DEFAULT_PENALTY, LinearModel, prediction_or_null
 from isotherm.ml.mllib import fit_pipeline
 from isotherm.ml.moments import split_moments
 from isotherm.ml.ridge import solve_ridge
 from isotherm.ml.splits import TRAIN_PERCENT, is_train_at_random, split_name
+from isotherm.model import DEFAULT_PENALTY, LinearModel, prediction_or_null
 from isotherm.operators.records import typed_readings
 from isotherm.operators.selection import finite_readings, sound_readings
+from isotherm.runtime.workspace import materialize
 from isotherm.schema import FEATURES, LABEL, NUMBER_FIELDS, READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
-from isotherm.sources.models import load_model, save_model
-from isotherm.sources.workspace import materialize
+from isotherm.sources.model_store import load_model, save_model
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def train(
         model = load_model(spark, model_path)
 
     scored = records.withColumn("prediction", prediction_or_null(model))
-    test_rmse = scored.where(F.col("split") == "test").agg(root_mean_square(F.col("prediction") - F.col(LABEL))).first()[0]
+    error = F.col("prediction") - F.col(LABEL)
+    test_rmse = scored.where(F.col("split") == "test").agg(root_mean_square(error)).first()[0]
     log.info("held-out RMSE: %s", test_rmse)
     return Training(model, scored, test_rmse)
 

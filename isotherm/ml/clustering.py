@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.selection import temperature_series
-from isotherm.sources.workspace import materialize
+from isotherm.runtime.workspace import materialize
 
 Centre = tuple[float, float]
 
@@ -88,4 +88,5 @@ def group_devices(readings: DataFrame, clusters: int = 5, slack_c: float = 0.001
         "centre_sd_c": [spread for _, spread in means],
     }
     assigned = points.withColumn("_cluster", _nearest(centres)["cluster"])
-    return assigned.withColumns({name: F.get(F.lit(values), "_cluster") for name, values in labels.items()}).drop("_cluster")
+    labelled = assigned.withColumns({name: F.get(F.lit(values), "_cluster") for name, values in labels.items()})
+    return labelled.drop("_cluster")

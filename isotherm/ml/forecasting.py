@@ -16,7 +16,7 @@ from isotherm.ml.ridge import solve_pair
 from isotherm.ml.splits import is_train_by_hash
 from isotherm.operators.keyed import lookup_join
 from isotherm.operators.selection import temperature_series
-from isotherm.sources.workspace import materialize
+from isotherm.runtime.workspace import materialize
 
 # An hour's only reading is taken for a fault if it is further than this from the device's usual level.
 _FAULT_DISTANCE_C = 7.0
@@ -120,7 +120,8 @@ def estimate_from_device_and_time(readings: DataFrame) -> DataFrame:
     devices = hours.groupBy("device_id").agg(mean, _usual_level(F.col("middle")))
 
     test = series.where(~is_train & fleet_mean.isNotNull()).select("reading_id", "device_id", _hour(), "temp_c")
-    known = lookup_join(lookup_join(test, devices, ["device_id"], "left"), hours.drop("mean"), ["device_id", "hour"], "left")
+    known = lookup_join(test, devices, ["device_id"], "left")
+    known = lookup_join(known, hours.drop("mean"), ["device_id", "hour"], "left")
     level = F.when(F.isnotnull("n"), _level(F.col("n"), F.col("middle"), F.col("usual")))
     return known.select(
         "reading_id",

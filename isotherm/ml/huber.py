@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import clamp
-from isotherm.ml.linear import LinearModel
 from isotherm.ml.moments import moments_of
 from isotherm.ml.ridge import solve_ridge
+from isotherm.model import LinearModel
 from isotherm.schema import FEATURES, LABEL
 
 log = logging.getLogger(__name__)

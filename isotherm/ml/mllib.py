@@ -7,7 +7,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from isotherm.ml.linear import DEFAULT_PENALTY, LinearModel
+from isotherm.model import DEFAULT_PENALTY, LinearModel
 from isotherm.schema import FEATURES, LABEL
 
 
@@ -28,7 +28,7 @@ def fit_pipeline(
     if origin is None:
         raise ValueError("there are no rows to fit")
     offsets = [f"{name}_offset" for name in features]
-    shifts = ", ".join(f"`{name}` - ({value!r}D) AS `{offset}`" for name, value, offset in zip(features, origin, offsets))
+    shifts = ", ".join(f"`{name}` - ({origin[name]!r}D) AS `{offset}`" for name, offset in zip(features, offsets))
     stages = [
         SQLTransformer(statement=f"SELECT *, {shifts} FROM __THIS__"),
         feature_assembler(offsets),

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel
 from isotherm.schema import FEATURES, LABEL
 
 MODEL_COLUMNS = (*FEATURES, LABEL)
@@ -48,7 +48,8 @@ class Moments:
     @classmethod
     def empty(cls, columns: Sequence[str] = MODEL_COLUMNS) -> "Moments":
         size = len(columns)
-        return cls(tuple(columns), 0, np.zeros(size), np.full(size, np.inf), np.full(size, -np.inf), np.zeros((size, size)))
+        infinity = np.full(size, np.inf)
+        return cls(tuple(columns), 0, np.zeros(size), infinity, -infinity, np.zeros((size, size)))
 
     @classmethod
     def from_row(cls, row: Row, columns: Sequence[str] = MODEL_COLUMNS) -> "Moments":

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.ml.linear import DEFAULT_PENALTY, LinearModel
 from isotherm.ml.moments import Moments, moments_of
+from isotherm.model import DEFAULT_PENALTY, LinearModel
 from isotherm.schema import FEATURES, LABEL
 
 
@@ -63,7 +63,9 @@ def fit_per_device(readings: DataFrame, penalty: float = DEFAULT_PENALTY, min_ro
 
     pairs = ("tt", "tf", "ff", "tc", "fc", "cc")
     devices = values.groupBy("device_id").agg(
-        F.count("*").alias("n_rows"), *(F.avg(name).alias(f"mean_{name}") for name in "tfc"), *(covariance(*pair) for pair in pairs)
+        F.count("*").alias("n_rows"),
+        *(F.avg(name).alias(f"mean_{name}") for name in ("t", "f", "c")),
+        *(covariance(*pair) for pair in pairs),
     )
     tt, tf, ff, tc, fc, cc = map(F.col, pairs)
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import root_mean_square
 from isotherm.functions.times import epoch_date
-from isotherm.ml.linear import prediction_or_null
 from isotherm.ml.moments import MODEL_COLUMNS, Moments, moments_by, moments_of, split_moments
 from isotherm.ml.ridge import fit_ridge, solve_ridge
 from isotherm.ml.splits import is_train_by_hash, split_name
+from isotherm.model import prediction_or_null
 from isotherm.operators.selection import timed_readings
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import FEATURES, LABEL
-from isotherm.sources.local import small_frame
 
 CANDIDATE_PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 

@@ -7,9 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isotherm.schema import FEATURES
+
 # The L2 penalty of the temperature model, on standardised features.
 DEFAULT_PENALTY = 0.1
 
+# The names under which tables hold the weights, in the order of FEATURES.
+WEIGHT_COLUMNS = ("w_epoch", "w_temp_f", "w_device")
+COEFFICIENTS_SCHEMA = ", ".join(f"{name} double" for name in ("intercept", *WEIGHT_COLUMNS))
+
 
 def weighted_sum(intercept: Column, weights: Iterable[Column], features: Iterable[str]) -> Column:
     """The intercept plus each weighted feature. A null feature counts as NaN, and so makes the sum NaN."""
@@ -34,6 +40,20 @@ class LinearModel:
         return self.weights[self.features.index(feature)]
 
 
+@dataclass(frozen=True)
+class ModelVersion:
+    """An entry of the model catalogue. `saved_micros` is when it came into force, in microseconds since 1970."""
+
+    model_id: int
+    saved_micros: int
+    model: LinearModel
+
+
+def coefficients(model: LinearModel | None) -> tuple[float | None, ...]:
+    """The values of COEFFICIENTS_SCHEMA; nulls if there is no model."""
+    return (None,) * (1 + len(FEATURES)) if model is None else (model.intercept, *map(model.weight_of, FEATURES))
+
+
 def prediction_or_null(model: LinearModel | None) -> Column:
     """The model's prediction, or null where there was nothing to fit one on."""
     return F.lit(None).cast("double") if model is None else model.prediction()

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnOrName
-from isotherm.functions.times import MINUTE, iso_text, period_number, utc_date
+from isotherm.functions.times import MINUTE, iso_text, period_number, seconds_between, utc_date
 from isotherm.operators.decoding import accepted_readings
 from isotherm.operators.keyed import latest_per_key, lookup_join
 from isotherm.operators.ordering import with_earlier_max
+from isotherm.runtime.workspace import materialize
 from isotherm.schema import PREDICTED_TEMPERATURES, PREDICTION_FIELDS, READING_KEY
-from isotherm.sources.workspace import materialize
 
 
 def latest_documents(
@@ -33,7 +33,8 @@ def latest_documents(
 
 def reconcile(predictions: DataFrame, documents: DataFrame) -> DataFrame:
     """Per id on either side: its stored rows, and whether the index is missing, orphan, current or stale there."""
-    expected = latest_documents(predictions.select("row_id", *PREDICTION_FIELDS), "row_id", F.count("*").alias("n_rows"))
+    stored = predictions.select("row_id", *PREDICTION_FIELDS)
+    expected = latest_documents(stored, "row_id", F.count("*").alias("n_rows"))
     indexed = documents.select("doc_id", F.struct(*PREDICTED_TEMPERATURES).alias("indexed"))
     actual, predicted = (F.col(name) == F.col("indexed")[name] for name in PREDICTED_TEMPERATURES)
     status = (
@@ -91,3 +92,17 @@ def missed_rows(predictions: DataFrame, start_micros: int | None) -> DataFrame:
     due = predictions.where(_is_after(start)).select(_poll_number(), "row_id", *PREDICTION_FIELDS)
     polled = lookup_join(due, _poll_cursors(due, start).select("poll", "cursor_before"), ["poll"])
     return polled.where(~_is_after(F.col("cursor_before"))).select("row_id", *PREDICTION_FIELDS, "cursor_before")
+
+
+def misses_by_lookback(predictions: DataFrame, start_micros: int | None, minutes: Sequence[int]) -> DataFrame:
+    """For each lookback: how many of the missed rows it would have recovered, and how many not."""
+    behind = seconds_between("timestamp", "cursor_before")
+    outcomes = (
+        F.struct(
+            F.lit(lookback).alias("lookback_minutes"),
+            F.count_if(behind < lookback * MINUTE).alias("n_recovered"),
+            F.count_if(behind >= lookback * MINUTE).alias("n_missed"),
+        )
+        for lookback in minutes
+    )
+    return missed_rows(predictions, start_micros).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

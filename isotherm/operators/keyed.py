@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnOrName
-from isotherm.sources.workspace import materialize
+from isotherm.runtime.workspace import materialize
 
 # Lookups have a few fixed-width columns, so this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000

@@ -1,4 +1,4 @@
-"""Ways to combine stored rows with new ones that also say what happened to each key."""
+"""Combining stored rows with new ones, and telling the attempts at a batch apart."""
 
 from collections.abc import Sequence
 
@@ -27,14 +27,26 @@ def merge_with_action(
     return merged.select(*keys, "winner.*", "action")
 
 
-def with_attempt_flags(rows: DataFrame) -> DataFrame:
-    """Mark the rows of each batch's first and of its last attempt. Attempts differ in `inserted_at`.
+def retries(rows: DataFrame) -> DataFrame:
+    """The batches that were written more than once. Their attempts differ in `inserted_at`.
 
-    Few batches are retried, so only those are looked up; any other has one attempt that is both.
+    `n_surplus` counts the rows of all attempts but the last, which a plain append leaves behind.
     """
-    attempts = rows.groupBy("batch_id").agg(F.min("inserted_at").alias("_first"), F.max("inserted_at").alias("_last"))
-    retried = attempts.where(F.col("_first") < F.col("_last"))
-    flags = {
-        f"is{end}_attempt": F.coalesce(F.col("inserted_at") == F.col(end), F.lit(True)) for end in ("_first", "_last")
-    }
-    return lookup_join(rows, retried, ["batch_id"], "left").withColumns(flags).drop("_first", "_last")
+    attempts = rows.groupBy("batch_id", "inserted_at").agg(F.count("*").alias("n"))
+    batches = attempts.groupBy("batch_id").agg(
+        F.count("*").alias("n_attempts"),
+        F.min("inserted_at").alias("first_attempt_at"),
+        F.max("inserted_at").alias("last_attempt_at"),
+        F.sum("n").alias("n_rows"),
+        (F.sum("n") - F.max_by("n", "inserted_at")).alias("n_surplus"),
+    )
+    return batches.where(F.col("n_attempts") > 1)
+
+
+def first_and_final_attempts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of every batch's first attempt, and those of the last attempt of the batches that were retried."""
+    retried = retries(rows).select("batch_id", "first_attempt_at", "last_attempt_at")
+    dated, attempt = lookup_join(rows, retried, ["batch_id"], "left"), F.col("inserted_at")
+    first = dated.where(attempt == F.coalesce("first_attempt_at", attempt))
+    final = dated.where(attempt == F.col("last_attempt_at"))
+    return first.select(*rows.columns), final.select(*rows.columns)

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import is_finite, root_mean_square, snap_to_zero
 from isotherm.functions.times import HOUR, seconds_between, utc_date, utc_period
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel, ModelVersion
 from isotherm.operators.decoding import decode
 from isotherm.operators.keyed import top_per_key
 from isotherm.operators.ordering import exact_quantile
 from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import finite_predictions, sound_readings
 from isotherm.operators.sketches import quantiles_by
+from isotherm.runtime.frames import small_frame
+from isotherm.runtime.workspace import materialize
 from isotherm.schema import LABEL, PREDICTED_TEMPERATURES
-from isotherm.sources.local import small_frame
-from isotherm.sources.models import ModelVersion
-from isotherm.sources.workspace import materialize
 
 # With more models in one aggregation, its buffer would be too wide for whole-stage code generation.
 _MODELS_PER_PASS = 16

@@ -6,6 +6,7 @@ only what the next one needs. The cuts are fixed numbers, so a task that is run
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -18,7 +19,9 @@ BLOCK = "_block"
 
 # Blocks are hashed to tasks, so several per task even out the load.
 _BLOCKS_PER_TASK = 4
+
 _MAX_SORTED_ROWS = 100_000
+_BRACKET_ERROR = 1e-4
 
 
 def _quantiles(rows: DataFrame, column: str, shares: Sequence[float], rank_error: float) -> list[float]:
@@ -121,17 +124,21 @@ def exact_quantile(
     if size == 0:
         return None
     position = max(math.ceil(share * size), 1)
-    error = 1e-4
     while size > max_sorted_rows:
-        target = position / size
-        low, high = _quantiles(values, column, [max(target - 2 * error, 0), min(target + 2 * error, 1)], error)
-        ranges = [value < low, value == low, (value > low) & (value < high), (value > low) & (value == high), value > high]
-        sizes = values.agg(*map(F.count_if, ranges)).first()
-        for condition, size, only_value in zip(ranges, sizes, (None, low, None, high, None)):
-            if position <= size:
-                break
-            position -= size
+        bracket = [min(max(position / size + 2 * side * _BRACKET_ERROR, 0.0), 1.0) for side in (-1, 1)]
+        low, high = _quantiles(values, column, bracket, _BRACKET_ERROR)
+        # The two ends are ranges of their own, since either may stand for any number of equal values.
+        ranges = [
+            (value < low, None),
+            (value == low, low),
+            ((value > low) & (value < high), None),
+            ((value > low) & (value == high), high),
+            (value > high, None),
+        ]
+        sizes = values.agg(*(F.count_if(condition) for condition, _ in ranges)).first()
+        holder = bisect_left(list(accumulate(sizes)), position)
+        condition, only_value = ranges[holder]
         if only_value is not None:
             return only_value
-        values = values.where(condition)
+        values, size, position = values.where(condition), sizes[holder], position - sum(sizes[:holder])
     return values.orderBy(value).limit(position).agg(F.max(value)).first()[0]

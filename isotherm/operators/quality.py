@@ -2,19 +2,25 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import finite_or_null, is_finite
 from isotherm.functions.times import DAY, HOUR, MINUTE, DateOrder, epoch_date, epoch_period, parse_minute
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.ordering import with_earlier_max
-from isotherm.operators.selection import timed_readings
+from isotherm.operators.selection import sound_readings, timed_readings
 from isotherm.schema import NUMBER_FIELDS, READING_KEY, TIME_TEXT
 
 # Each band of lateness with the most seconds that it admits. Anything later is `longer`.
 LATENESS_BANDS = {"on_time": 0, "minute": MINUTE, "ten_minutes": 10 * MINUTE, "hour": HOUR, "day": DAY}
 
+# Rounding both units to tenths explains a gap between them of less than this.
+UNIT_TOLERANCE_C = 0.25
+
+# A wider gap comes from swapped or mislabelled units, not from drift.
+_WIDEST_DRIFT_C = 5.0
+
 
 def _number_profile(readings: DataFrame, name: str) -> DataFrame:
     values = readings.select(F.col(name).alias("value"), finite_or_null(name).alias("finite"))
@@ -62,13 +68,38 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     )
 
 
-def unit_mismatches(readings: DataFrame, tolerance_c: float = 0.25) -> DataFrame:
+def _unit_gap() -> Column:
+    """By how many degrees Celsius the converted Fahrenheit value exceeds the Celsius one."""
+    return (F.col("temp_f") - 32) / 1.8 - F.col("temp_c")
+
+
+def unit_mismatches(readings: DataFrame, tolerance_c: float = UNIT_TOLERANCE_C) -> DataFrame:
     """Readings whose Fahrenheit value, once converted, is further from their Celsius value than tolerated."""
-    gap = (F.col("temp_f") - 32) / 1.8 - F.col("temp_c")
+    gap = _unit_gap()
     mismatched = readings.where(is_finite("temp_f", "temp_c") & (F.abs(gap) > tolerance_c))
     return mismatched.select("reading_id", "device_id", "temp_f", "temp_c", gap.alias("gap_c"))
 
 
+def unit_drift(readings: DataFrame, tolerance_c: float = UNIT_TOLERANCE_C) -> DataFrame:
+    """For each device seen over a day or more: the least-squares trend of the gap between its two units.
+
+    `latest_gap_c` is where the trend stands at the device's last reading, and `is_drifting` says whether
+    it has moved by more than the tolerance since the first.
+    """
+    gaps = sound_readings(readings).select(
+        "device_id", (F.col("timestamp_epoch") / DAY).alias("day"), _unit_gap().alias("gap")
+    )
+    slope, days = F.regr_slope("gap", "day"), F.max("day") - F.min("day")
+    trends = gaps.where(F.abs("gap") <= _WIDEST_DRIFT_C).groupBy("device_id").agg(
+        F.count("*").alias("n_rows"),
+        days.alias("days_seen"),
+        slope.alias("drift_c_per_day"),
+        (F.avg("gap") + slope * (F.max("day") - F.avg("day"))).alias("latest_gap_c"),
+        (F.abs(slope) * days > tolerance_c).alias("is_drifting"),
+    )
+    return trends.where(F.col("days_seen") >= 1)
+
+
 def date_orders(readings: DataFrame) -> DataFrame:
     """Per device, how often each reading of its time text agrees with its epoch, and which one it uses."""
     minute = epoch_period("timestamp_epoch", MINUTE)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.times import MINUTE, epoch_period
-from isotherm.ml.linear import LinearModel, weighted_sum
+from isotherm.model import COEFFICIENTS_SCHEMA, WEIGHT_COLUMNS, LinearModel, ModelVersion, coefficients, weighted_sum
 from isotherm.operators.decoding import decode, with_timestamp
 from isotherm.operators.ordering import BLOCK, with_block
 from isotherm.operators.selection import sound_readings
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import FEATURES, LABEL, PREDICTION_FIELDS
-from isotherm.sources.local import small_frame
-from isotherm.sources.models import COEFFICIENTS_SCHEMA, WEIGHT_COLUMNS, ModelVersion
 
 
 def with_prediction(readings: DataFrame, model: LinearModel) -> DataFrame:
@@ -44,10 +43,12 @@ def predictions_as_of(readings: DataFrame, versions: Sequence[ModelVersion], kee
     A binary search among the save times turns the as-of join into an equi-join with the versions, whose
     number the catalogue bounds. Readings sent before the first version get nulls.
     """
-    in_force = {version.saved_micros: version for version in sorted(versions, key=lambda v: (v.saved_micros, v.model_id))}
+    # Of versions saved at the same instant, the one with the highest id is entered last and stays.
+    by_time = sorted(versions, key=lambda version: (version.saved_micros, version.model_id))
+    in_force = {version.saved_micros: version for version in by_time}
     periods = small_frame(
         readings.sparkSession,
-        [(block, v.model_id, v.model.intercept, *v.model.weights) for block, v in enumerate(in_force.values(), 1)],
+        [(n, version.model_id, *coefficients(version.model)) for n, version in enumerate(in_force.values(), 1)],
         f"{BLOCK} int, model_id bigint, {COEFFICIENTS_SCHEMA}",
     )
     timed = with_block(readings.withColumn("_sent", F.unix_micros("sent_at")), "_sent", list(in_force))

@@ -19,6 +19,16 @@ from isotherm.schema import READING_KEY
 SESSION_GAP_SECONDS = 1_800
 
 
+def temperature_totals() -> list[Column]:
+    """Aggregates of `temp_c` that can be combined again later: `n`, `sum`, `low` and `high`."""
+    return [
+        F.count("*").alias("n"),
+        F.sum("temp_c").alias("sum"),
+        F.min("temp_c").alias("low"),
+        F.max("temp_c").alias("high"),
+    ]
+
+
 def _with_trailing_sums(instants: DataFrame, seconds: int, columns: Sequence[str]) -> DataFrame:
     """Add `trailing_<column>`: the sum over the device's instants in [epoch - seconds, epoch).
 
@@ -44,9 +54,7 @@ def _with_trailing_sums(instants: DataFrame, seconds: int, columns: Sequence[str
 def spikes(readings: DataFrame, seconds: int = 600, jump_c: float = 5.0, min_baseline: int = 3) -> DataFrame:
     """Readings more than `jump_c` away from their device's mean over the `seconds` before them."""
     series = temperature_series(readings).select("reading_id", *READING_KEY, "temp_c")
-    instants = series.groupBy(*READING_KEY).agg(
-        F.count("*").alias("n"), F.sum("temp_c").alias("sum"), F.min("temp_c").alias("low"), F.max("temp_c").alias("high")
-    )
+    instants = series.groupBy(*READING_KEY).agg(*temperature_totals())
     baselines = _with_trailing_sums(instants, seconds, ["n", "sum"]).withColumns(
         {"n_baseline": F.col("trailing_n"), "baseline": F.try_divide("trailing_sum", "trailing_n")}
     )

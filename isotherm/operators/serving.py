@@ -7,8 +7,9 @@ from isotherm.functions.numbers import snap_to_zero
 from isotherm.functions.times import DAY, HOUR, epoch_date, epoch_period, utc_period
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.selection import temperature_series, timed_readings
+from isotherm.operators.series import temperature_totals
 from isotherm.operators.sketches import distinct_sketch, quantiles_by
-from isotherm.sources.workspace import materialize
+from isotherm.runtime.workspace import materialize
 
 
 def latest_reading(readings: DataFrame) -> DataFrame:
@@ -32,9 +33,8 @@ def device_status(readings: DataFrame) -> DataFrame:
 
 def rollups(readings: DataFrame) -> DataFrame:
     """Hourly and daily summaries per device. Both are made from hourly sums, so readings are read once."""
-    hours = temperature_series(readings).groupBy("device_id", epoch_period("timestamp_epoch", HOUR).alias("hour")).agg(
-        F.count("*").alias("n"), F.min("temp_c").alias("low"), F.max("temp_c").alias("high"), F.sum("temp_c").alias("sum")
-    )
+    hour = epoch_period("timestamp_epoch", HOUR).alias("hour")
+    hours = temperature_series(readings).groupBy("device_id", hour).agg(*temperature_totals())
     periods = (
         F.struct(F.lit(grain).alias("grain"), utc_period("hour", seconds).alias("period_start"))
         for grain, seconds in (("hour", HOUR), ("day", DAY))

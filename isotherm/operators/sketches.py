@@ -15,7 +15,9 @@ def distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), _REGISTER_BITS)
 
 
-def quantiles_by(rows: DataFrame, key: Column, value: Column, shares: Mapping[str, float], rank_error: float) -> DataFrame:
+def quantiles_by(
+    rows: DataFrame, key: Column, value: Column, shares: Mapping[str, float], rank_error: float
+) -> DataFrame:
     """Per key: `n_rows` and one column per named share, holding a value whose rank is off by `rank_error` at most."""
     estimates = F.percentile_approx(value, list(shares.values()), math.ceil(1 / rank_error))
     summary = rows.groupBy(key).agg(F.count("*").alias("n_rows"), estimates.alias("_estimates"))

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from isotherm.functions.times import midnight
 from isotherm.jobs.sync import IndexSync
 from isotherm.operators import documents
-from isotherm.operators.merging import merge_with_action, with_attempt_flags
+from isotherm.operators.merging import first_and_final_attempts, merge_with_action, retries
 from isotherm.operators.selection import finite_predictions
 from isotherm.plans.inputs import index_documents, message_log, saved_cursor, stored_predictions
+from isotherm.runtime.workspace import new_folder
 from isotherm.schema import PREDICTION_FIELDS, PREDICTION_SCHEMA
 from isotherm.sources.cursor import Cursor, rows_after
 from isotherm.sources.index import folder_index
 from isotherm.sources.sql import SqlTable, embedded_table
 from isotherm.sources.tables import KeyedTable
-from isotherm.sources.workspace import new_folder
 
 # The sync plans poll at the start of each of these days, and once more after the last row.
 POLL_DAYS = (date(2023, 12, 4), date(2023, 12, 11))
@@ -52,12 +52,16 @@ def replay_safe_append(spark: SparkSession, data_dir: str, *, output: str | None
     partition = F.pmod(F.floor(F.col("batch_id") / _BATCHES_PER_PARTITION), F.lit(_BATCH_PARTITIONS))
     path = output or new_folder(spark, "batches")
     table = KeyedTable(spark, path, f"batch_id bigint, {PREDICTION_SCHEMA}", ["batch_id"], partition)
-    attempts = with_attempt_flags(stored_predictions(spark, data_dir))
-    table.replace_groups(attempts.where("is_first_attempt"))
-    table.replace_groups(attempts.where(F.col("is_last_attempt") & ~F.col("is_first_attempt")))
+    for delivery in first_and_final_attempts(stored_predictions(spark, data_dir)):
+        table.replace_groups(delivery)
     return table.read()
 
 
+def retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the batches that the scorer wrote more than once, and how many surplus rows each left in the table."""
+    return retries(stored_predictions(spark, data_dir))
+
+
 def upsert_index_full(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the whole predictions table into the index, to repair what the incremental sync has missed.
 
@@ -84,7 +88,9 @@ def _poll_as_table_grows(sync: IndexSync, predictions: DataFrame, poll_days: Seq
         sync.poll(partial(rows_after, predictions.where(is_visible).withColumn("last_poll", F.lit(number))))
 
 
-def sync_predictions_to_index(spark: SparkSession, data_dir: str, *, poll_days: Sequence[date] = POLL_DAYS) -> DataFrame:
+def sync_predictions_to_index(
+    spark: SparkSession, data_dir: str, *, poll_days: Sequence[date] = POLL_DAYS
+) -> DataFrame:
     """Bring the index up to date in successive polls, each copying the predictions newer than the cursor.
 
     Returns the index, with the cursor that the next poll would start from.
@@ -130,6 +136,13 @@ def sync_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.missed_rows(stored_predictions(spark, data_dir), saved_cursor(spark, data_dir))
 
 
+def lookback_tradeoff(
+    spark: SparkSession, data_dir: str, *, minutes: Sequence[int] = (0, 1, 10, 60, 240, 1_440)
+) -> DataFrame:
+    """Count how many of the missed predictions each length of lookback would recover, in order to choose one."""
+    return documents.misses_by_lookback(stored_predictions(spark, data_dir), saved_cursor(spark, data_dir), minutes)
+
+
 def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the index with the predictions table and mark each document current, stale, missing or orphan."""
     return documents.reconcile(stored_predictions(spark, data_dir), index_documents(spark, data_dir))

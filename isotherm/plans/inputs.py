@@ -5,11 +5,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel
 from isotherm.sources.archive import batch_bytes, read_table, stream_table, table_bytes
 from isotherm.sources.csv_files import parse_lines
 from isotherm.sources.cursor import newest_micros
-from isotherm.sources.models import current_version
+from isotherm.sources.model_store import current_version
 from isotherm.streaming.feed import in_order
 
 # Even a small log is played in this many batches, so that state is carried from one to the next.

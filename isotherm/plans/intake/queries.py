@@ -13,11 +13,11 @@ from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.merging import merge_with_action
 from isotherm.operators.records import schemas_by_file, typed_readings
 from isotherm.plans.inputs import csv_records, message_log
+from isotherm.runtime.workspace import new_folder
 from isotherm.schema import NUMBER_FIELDS, READING_KEY, TIME_TEXT
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
 from isotherm.sources.tables import FileTable, measurement_table
-from isotherm.sources.workspace import new_folder
 
 
 def load_training_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -69,7 +69,8 @@ def merge_messages_into_readings(spark: SparkSession, data_dir: str, *, output:
         copies = readings.select(*READING_KEY, arrival, "temp_f", "temp_c")
         return latest_per_key(copies, READING_KEY, arrival).drop(arrival).withColumn("action", F.lit(action))
 
-    stored = last_copies(read_table(spark, data_dir, "readings").where(is_present(*NUMBER_FIELDS)), "reading_id", "unchanged")
+    complete = read_table(spark, data_dir, "readings").where(is_present(*NUMBER_FIELDS))
+    stored = last_copies(complete, "reading_id", "unchanged")
     streamed = last_copies(accepted_readings(message_log(spark, data_dir)), "message_id", "inserted")
     history = measurement_table(spark, output or new_folder(spark, "history"), stored.schema)
     history.insert_new(stored)

@@ -9,7 +9,7 @@ from isotherm.operators import monitoring
 from isotherm.operators.records import typed_readings
 from isotherm.plans.inputs import csv_records, current_model, message_log, stored_predictions
 from isotherm.sources.archive import read_table
-from isotherm.sources.models import all_versions
+from isotherm.sources.model_store import all_versions
 
 
 def prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ def unit_mismatch_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unit_mismatches(read_table(spark, data_dir, "readings"))
 
 
+def fahrenheit_drift_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose Fahrenheit value creeps away from their Celsius one, and so need recalibrating."""
+    return quality.unit_drift(read_table(spark, data_dir, "readings"))
+
+
 def date_order_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from their epochs which devices write the month first; the scorer misdates or drops their readings."""
     return quality.date_orders(read_table(spark, data_dir, "readings"))

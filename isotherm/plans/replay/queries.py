@@ -10,11 +10,11 @@ from isotherm.operators.ordering import with_row_number
 from isotherm.operators.records import typed_readings
 from isotherm.operators.traffic import replay_differences
 from isotherm.plans.inputs import csv_records, message_log
+from isotherm.runtime.workspace import new_folder
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
 from isotherm.sources.topics import FolderTopic
-from isotherm.sources.workspace import new_folder
 
 
 def replay_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +53,5 @@ def first_million_readings(spark: SparkSession, data_dir: str, *, count: int = 1
 
 def reconcile_replay_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a replay: list measurements that the log is missing, holds too often or got from another sender."""
-    return replay_differences(typed_readings(csv_records(spark, data_dir, "replay_lines")), message_log(spark, data_dir))
+    replayed = typed_readings(csv_records(spark, data_dir, "replay_lines"))
+    return replay_differences(replayed, message_log(spark, data_dir))

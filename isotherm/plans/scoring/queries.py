@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import finite_or_null
 from isotherm.functions.times import epoch_date, midnight
-from isotherm.ml.linear import prediction_or_null
 from isotherm.ml.ridge import fit_ridge
+from isotherm.model import ModelVersion, prediction_or_null
 from isotherm.operators import scoring
 from isotherm.operators.decoding import accepted_readings
 from isotherm.operators.selection import finite_readings, sound_readings, timed_readings
 from isotherm.plans.inputs import current_model, message_log
+from isotherm.runtime.workspace import new_folder
 from isotherm.schema import PREDICTED_TEMPERATURES
 from isotherm.sources.archive import read_table
-from isotherm.sources.models import ModelVersion, all_versions, current_version, load_model, oldest_version, save_model
+from isotherm.sources.model_store import all_versions, current_version, load_model, oldest_version, save_model
 from isotherm.sources.sql import PREDICTIONS_TABLE
 from isotherm.sources.tables import FileTable
-from isotherm.sources.workspace import new_folder
 
 
 def train_then_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def batch_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce past predictions: score each message with the model that was current when it was sent."""
-    readings = accepted_readings(message_log(spark, data_dir))
-    return scoring.predictions_as_of(readings, all_versions(read_table(spark, data_dir, "saved_models")), ["message_id"])
+    versions = all_versions(read_table(spark, data_dir, "saved_models"))
+    return scoring.predictions_as_of(accepted_readings(message_log(spark, data_dir)), versions, keep=["message_id"])
 
 
 def recover_bad_time_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import serving
+from isotherm.runtime.workspace import new_folder
 from isotherm.sources.archive import read_table
 from isotherm.sources.tables import FileTable
-from isotherm.sources.workspace import new_folder
 
 
 def serve_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ from isotherm.plans.inputs import (
     messages_in_arrival_order,
     saved_cursor,
 )
-from isotherm.schema import PREDICTED_TEMPERATURES, PREDICTION_FIELDS, READING_FIELDS
+from isotherm.runtime.workspace import new_folder
+from isotherm.schema import PREDICTION_FIELDS, READING_FIELDS
 from isotherm.sources.archive import read_table, stream_table
 from isotherm.sources.csv_files import restored_files
 from isotherm.sources.cursor import rows_after
 from isotherm.sources.index import folder_index
-from isotherm.sources.models import save_model
-from isotherm.sources.workspace import new_folder
+from isotherm.sources.model_store import save_model
 from isotherm.streaming import alerts, intake, progress, refit, scorer, summaries
 from isotherm.streaming.feed import in_steps
 from isotherm.streaming.runner import RunningJob, StreamSetup
@@ -98,7 +98,8 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stream into clean readings and a quarantine, and list each rejected message with its reason."""
     rejected = _run(spark, data_dir, intake.quarantine_rejects)
-    return rejected.select("message_id", "partition_no", "offset_no", "reason", F.length("payload").alias("payload_bytes"))
+    payload_bytes = F.length("payload").alias("payload_bytes")
+    return rejected.select("message_id", "partition_no", "offset_no", "reason", payload_bytes)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def csv_to_index_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         run_in_sequence(deployment, history, exports)
     counts = deployment.predictions.read().groupBy("timestamp").agg(F.count("*").alias("n_predictions"))
-    return counts.join(deployment.sync.index.read(), "timestamp").select("timestamp", "n_predictions", *PREDICTED_TEMPERATURES)
+    return counts.join(deployment.sync.index.read().drop("doc_id"), "timestamp")
 
 
 def live_replay_score_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from isotherm.ml.huber import fit_huber
 from isotherm.ml.moments import moments_of
 from isotherm.ml.ridge import fit_per_device, solve_ridge
 from isotherm.ml.splits import is_train_by_hash, split_name
+from isotherm.model import COEFFICIENTS_SCHEMA, coefficients
 from isotherm.operators.selection import finite_readings, sound_readings
+from isotherm.runtime.frames import small_frame
+from isotherm.runtime.workspace import new_folder
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
-from isotherm.sources.local import small_frame
-from isotherm.sources.models import COEFFICIENTS_SCHEMA, coefficients, current_version, load_model, save_model
+from isotherm.sources.model_store import current_version, load_model, save_model
 from isotherm.sources.tables import FileTable, KeyedTable
-from isotherm.sources.workspace import new_folder
 
 
 def _sound_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,10 @@ def retrain_and_promote(
     current = current_version(read_table(spark, data_dir, "saved_models"))
     save_model(spark, current.model, path)
     result = retrain(read_table(spark, data_dir, "readings"), path, midnight(test_from))
+    errors = (result.current_rmse, result.candidate_rmse)
     return small_frame(
         spark,
-        [(result.n_train, result.n_test, current.model_id, result.current_rmse, result.candidate_rmse, result.promoted)],
+        [(result.n_train, result.n_test, current.model_id, *errors, result.promoted)],
         "n_train bigint, n_test bigint, current_model_id bigint, current_rmse double, candidate_rmse double, "
         "promoted boolean",
     )

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.session import is_single_process
-from isotherm.sources import files
+from isotherm.runtime import files
+from isotherm.runtime.session import is_single_process
 
 
 def shared_folder(spark: SparkSession) -> str:

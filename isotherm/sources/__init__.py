@@ -1 +1 @@
-"""Everything that reads or writes: files, topics, tables, indexes, models and cursors."""
+"""Everything that reads or writes: CSV files, topics, tables, indexes, models and cursors."""

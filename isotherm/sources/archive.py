@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.sources import files
+from isotherm.runtime import files
 
 _CSV_LINES = "line_id bigint, file_name string, line_no bigint, line_text string"
 

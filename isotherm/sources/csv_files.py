@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.functions.columns import evaluate_once
+from isotherm.runtime.workspace import scratch_folder
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.archive import batch_bytes
-from isotherm.sources.workspace import scratch_folder
 
 _RAGGED_LINE = "_ragged_line"
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*READING_FIELDS, _RAGGED_LINE))

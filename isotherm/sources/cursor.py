@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.sources import files
+from isotherm.runtime import files
 
 
 def rows_after(rows: DataFrame, column: str, micros: int | None) -> DataFrame:

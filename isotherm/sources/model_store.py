@@ -6,30 +6,21 @@ file is written last and replaced in one step, so a save that fails leaves the e
 
 import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.ml.linear import LinearModel
 from isotherm.ml.mllib import linear_model_of
+from isotherm.model import WEIGHT_COLUMNS, LinearModel, ModelVersion
+from isotherm.runtime import files
 from isotherm.schema import FEATURES
-from isotherm.sources import files
-
-# The catalogue's weight columns, in the order of FEATURES.
-WEIGHT_COLUMNS = ("w_epoch", "w_temp_f", "w_device")
-COEFFICIENTS_SCHEMA = ", ".join(f"{name} double" for name in ("intercept", *WEIGHT_COLUMNS))
 
 # The catalogue has one row per training run. Jobs that use every version hold them all in memory.
 MAX_VERSIONS = 100_000
 
 
-def coefficients(model: LinearModel | None) -> tuple[float | None, ...]:
-    """The values of COEFFICIENTS_SCHEMA; nulls if there is no model."""
-    return (None,) * (1 + len(FEATURES)) if model is None else (model.intercept, *map(model.weight_of, FEATURES))
-
-
 def save_model(
     spark: SparkSession,
     model: LinearModel,
@@ -76,13 +67,6 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(f"{path}/{document['pipeline']}")
 
 
-@dataclass(frozen=True)
-class ModelVersion:
-    model_id: int
-    saved_micros: int
-    model: LinearModel
-
-
 def _versions(catalogue: DataFrame) -> list[ModelVersion]:
     rows = catalogue.select("model_id", F.unix_micros("saved_at"), "intercept", *WEIGHT_COLUMNS).collect()
     return [

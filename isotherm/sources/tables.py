@@ -10,11 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from isotherm.functions.times import epoch_date, is_plausible_epoch
 from isotherm.operators.keyed import latest_per_key, lookup_join
+from isotherm.runtime import files
+from isotherm.runtime.frames import as_struct, small_frame
+from isotherm.runtime.workspace import staged
 from isotherm.schema import READING_KEY
-from isotherm.sources import files
 from isotherm.sources.cursor import rows_after
-from isotherm.sources.local import as_struct, small_frame
-from isotherm.sources.workspace import staged
 
 
 @dataclass(frozen=True)

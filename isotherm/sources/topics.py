@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.sources import files
+from isotherm.runtime import files
 from isotherm.sources.archive import batch_bytes
 
 # Producer batching for bulk replays: wait up to 100 ms to fill a 32 KB batch.

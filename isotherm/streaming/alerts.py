@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel
 from isotherm.operators.decoding import decode
 from isotherm.operators.keyed import top_per_key
 from isotherm.operators.ordering import with_previous
 from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import sound_readings
+from isotherm.runtime.workspace import cached
 from isotherm.sources.tables import Batch, BatchTable, FileTable
-from isotherm.sources.workspace import cached
 from isotherm.streaming.runner import RunningJob, StreamSetup
 
 
@@ -35,7 +35,8 @@ class _Carryover:
         return rows.drop("batch_no", "turn")
 
     def leave(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.replace_partitions(rows.withColumns({"batch_no": F.lit(batch.number), "turn": F.lit(batch.number % 2)}))
+        stamp = {"batch_no": F.lit(batch.number), "turn": F.lit(batch.number % 2)}
+        self._table.replace_partitions(rows.withColumns(stamp))
 
 
 def _breaches(error: str, limit_c: float) -> Column:

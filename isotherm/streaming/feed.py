@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
-from isotherm.sources import files
-from isotherm.sources.workspace import scratch_folder
+from isotherm.runtime import files
+from isotherm.runtime.workspace import scratch_folder
 
 _LEAST_ROWS_PER_FILE = 10_000
 

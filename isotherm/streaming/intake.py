@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.decoding import accepted_readings, with_rejection_reason
 from isotherm.operators.keyed import latest_per_key
+from isotherm.runtime.workspace import cached
 from isotherm.schema import NUMBER_FIELDS, READING_KEY
 from isotherm.sources.tables import Batch, BatchTable, measurement_table
-from isotherm.sources.workspace import cached
 from isotherm.streaming.runner import RunningJob, StreamSetup
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from isotherm.operators.decoding import with_rejection_reason
 from isotherm.operators.keyed import latest_per_key
-from isotherm.sources.local import small_frame
+from isotherm.runtime.frames import small_frame
 from isotherm.sources.tables import FileTable
 from isotherm.streaming.runner import RunningJob, StreamSetup
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from isotherm.ml.moments import Moments, moments_aggregate
 from isotherm.ml.ridge import solve_ridge
+from isotherm.model import COEFFICIENTS_SCHEMA, coefficients
 from isotherm.operators.decoding import decode
 from isotherm.operators.selection import sound_readings
-from isotherm.sources.local import small_frame
-from isotherm.sources.models import COEFFICIENTS_SCHEMA, coefficients, fitted_rows, has_model, load_model, save_model
+from isotherm.runtime.frames import small_frame
+from isotherm.sources.model_store import fitted_rows, has_model, load_model, save_model
 from isotherm.sources.tables import Batch
 from isotherm.streaming.runner import RunningJob, StreamSetup
 

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.session import default_settings, is_single_process
+from isotherm.runtime.session import default_settings, is_single_process
 from isotherm.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
+BatchHandler = Callable[[DataFrame, Batch], None]
+
 PREVIEW_ROWS = 5
 
 _CHECK_SECONDS = 0.1
@@ -54,7 +56,7 @@ class StreamSetup:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Pass each micro-batch to `handle`. If that raises, the query stops and a restart repeats the batch."""
         spark = stream.sparkSession
 

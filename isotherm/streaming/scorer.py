@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.times import DateOrder
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel
 from isotherm.operators.decoding import accepted_readings, clean, decode
 from isotherm.operators.documents import latest_documents
 from isotherm.operators.keyed import latest_per_key

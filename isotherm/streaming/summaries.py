@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import root_mean_square, snap_to_zero
 from isotherm.functions.times import DAY, epoch_date, epoch_period, period_number, utc_date
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel
 from isotherm.operators.decoding import decode
 from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import sound_readings, temperature_series

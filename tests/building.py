@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.ml.linear import LinearModel
+from isotherm.model import LinearModel
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import FEATURES, READING_FIELDS
 from isotherm.sources.archive import SCHEMAS
-from isotherm.sources.local import small_frame
 from tests.comparing import to_table
 
 HEADER = ",".join(READING_FIELDS)

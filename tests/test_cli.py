@@ -6,7 +6,7 @@ import pytest
 
 from isotherm.cli import STREAM_JOBS, main
 from isotherm.jobs.replay import publish
-from isotherm.sources.models import save_model
+from isotherm.sources.model_store import save_model
 from isotherm.sources.sql import embedded_table
 from isotherm.sources.topics import FolderTopic
 from tests.building import CONVERTER, START, reading, readings_frame, values, write_csv

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators.records import schemas_by_file, typed_readings, with_inferred_types
+from isotherm.runtime.frames import small_frame
+from isotherm.runtime.session import default_settings
 from isotherm.schema import READING_FIELDS
-from isotherm.session import default_settings
 from isotherm.sources.archive import SCHEMAS
 from isotherm.sources.csv_files import CsvFiles, parse_lines, restored_files
-from isotherm.sources.local import small_frame
 from tests.building import HEADER, values, write_csv
 
 RECORDS = {
@@ -53,7 +53,8 @@ def test_archived_lines_read_like_files(spark, line_end):
 
 
 def test_malformed_records_are_found_whichever_columns_are_asked_for(spark, tmp_path):
-    for records in (CsvFiles(spark, write_csv(tmp_path / "a.csv", LINES)).read(), parse_lines(lines_table(spark, "a", LINES))):
+    exports = CsvFiles(spark, write_csv(tmp_path / "a.csv", LINES))
+    for records in (exports.read(), parse_lines(lines_table(spark, "a", LINES))):
         assert typed_readings(records).where("malformed").count() == 5
 
 
@@ -72,14 +73,16 @@ def test_first_records_follow_file_order(spark, tmp_path, count):
 
 
 def test_one_odd_value_decides_a_type(spark):
-    records = parse_lines(lines_table(spark, "a", ["2023-12-04T00:00:00Z,  1 ,2,3,", "2023-12-04T00:01:00Z,-2,2.5,3F,"]))
+    lines = ["2023-12-04T00:00:00Z,  1 ,2,3,", "2023-12-04T00:01:00Z,-2,2.5,3F,"]
+    records = parse_lines(lines_table(spark, "a", lines))
     typed = with_inferred_types(records).select(*READING_FIELDS)
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "string", "string"]
     assert values(typed, "timestamp_epoch", "temp_f", "temp_c") == [(-2, 2.5, "3F"), (1, 2.0, "3")]
 
 
 def test_schemas_are_inferred_file_by_file(spark):
-    lines = lines_table(spark, "a", ["1, ,NaN,x,1234567890123456789"]).union(lines_table(spark, "b", ["t,1,2,3,4", "t,1"]))
+    odd_file = lines_table(spark, "a", ["1, ,NaN,x,1234567890123456789"])
+    lines = odd_file.union(lines_table(spark, "b", ["t,1,2,3,4", "t,1"]))
     found = schemas_by_file(parse_lines(lines))
     assert values(found.where(F.col("file_name") == "a").drop("file_name")) == [
         ("device_id", 1, "double", True),

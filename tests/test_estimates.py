@@ -86,7 +86,8 @@ def test_active_devices_are_close_to_exact_counts(spark, data_dir):
 
 
 def test_heavy_devices_include_all_heavy_ones_and_no_light_one(spark, data_dir):
-    counts = sql(data_dir, "SELECT device_id FROM {{decoded_messages}} WHERE isfinite(device_id)").device_id.value_counts()
+    senders = sql(data_dir, "SELECT device_id FROM {{decoded_messages}} WHERE isfinite(device_id)")
+    counts = senders.device_id.value_counts()
     total = counts.sum()
     heavy = result(spark, data_dir, "approx_heavy_devices").set_index("device_id")
     assert set(counts[counts >= 0.01 * total].index) <= set(heavy.index) <= set(counts[counts >= 0.005 * total].index)

@@ -16,15 +16,15 @@ from isotherm.jobs.train import retrain, train
 from isotherm.ml import forecasting, validation
 from isotherm.ml.clustering import group_devices
 from isotherm.ml.huber import fit_huber
-from isotherm.ml.linear import LinearModel
 from isotherm.ml.mllib import feature_assembler, fit_pipeline
 from isotherm.ml.moments import Moments, moments_by, moments_of
 from isotherm.ml.ridge import fit_per_device, fit_ridge
+from isotherm.model import LinearModel
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import FEATURES
 from isotherm.sources.archive import SCHEMAS
 from isotherm.sources.csv_files import CsvFiles
-from isotherm.sources.local import small_frame
-from isotherm.sources.models import current_version, load_model, load_pipeline, save_model
+from isotherm.sources.model_store import current_version, load_model, load_pipeline, save_model
 from tests.brute_force import assert_settled_clusters, huber_minimum, ridge_predictor
 from tests.building import CONVERTER, instant, reading, readings_frame, values, write_csv
 
@@ -107,7 +107,8 @@ def test_swapped_units_hardly_move_the_robust_fit(spark):
     frame = readings_frame(spark, readings)
     fit = fit_huber(frame)
     assert fit.mean_loss == pytest.approx(huber_minimum(pd.DataFrame(readings)), rel=1e-9)
-    assert abs(fit.model.weight_of("temp_f") - 1 / 1.8) < 0.005 < 0.1 < abs(fit_ridge(frame).weight_of("temp_f") - 1 / 1.8)
+    assert abs(fit.model.weight_of("temp_f") - 1 / 1.8) < 0.005
+    assert abs(fit_ridge(frame).weight_of("temp_f") - 1 / 1.8) > 0.1
 
 
 @pytest.mark.parametrize("count", [1, 3, 50])
@@ -149,7 +150,8 @@ def test_a_forecast_uses_nothing_from_its_own_hour_or_later(spark):
 
     expected = forecasts(frame)
     assert len(expected) == 6
-    assert forecasts(frame.withColumn("temp_c", F.when(is_changed, 99.0).otherwise(F.col("temp_c")))) == pytest.approx(expected)
+    changed = frame.withColumn("temp_c", F.when(is_changed, 99.0).otherwise(F.col("temp_c")))
+    assert forecasts(changed) == pytest.approx(expected)
 
 
 def test_an_estimate_uses_no_test_temperature(spark):
@@ -180,7 +182,8 @@ def test_training_replaces_the_saved_model_and_both_saved_forms_agree(spark, tmp
 
 def test_training_keeps_the_order_of_chosen_features(spark, tmp_path):
     history = CsvFiles(spark, write_csv(tmp_path / "history.csv", sample()))
-    training = train(history, str(tmp_path / "model"), train_percent=100, features=["device_id", "temp_f"], penalty=1e-6)
+    options = {"train_percent": 100, "features": ["device_id", "temp_f"], "penalty": 1e-6}
+    training = train(history, str(tmp_path / "model"), **options)
     assert training.model.features == ("device_id", "temp_f")
     assert training.model.weights == pytest.approx((0, 1 / 1.8), abs=1e-3)
     assert training.test_rmse is None

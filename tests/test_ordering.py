@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from isotherm.operators import series
 from isotherm.operators.keyed import latest_per_key, lookup_join
-from isotherm.operators.ordering import BLOCK, exact_quantile, with_block, with_earlier_max, with_previous, with_row_number
-from isotherm.sources.local import small_frame
+from isotherm.operators.ordering import (
+    BLOCK,
+    exact_quantile,
+    with_block,
+    with_earlier_max,
+    with_previous,
+    with_row_number,
+)
+from isotherm.runtime.frames import small_frame
 from tests.building import START, reading, readings_frame, values
 
 # Ids beyond 2^53 share their nearest double, on which blocks are cut.
@@ -53,7 +60,7 @@ def test_predecessors_are_found_across_blocks(spark, depth, size):
 
 
 def test_blocks_are_even_however_the_values_cluster(spark):
-    clustered = spark.range(64_000).select(F.when(F.col("id") < 10, F.col("id") * 10**15).otherwise(F.col("id")).alias("id"))
+    clustered = spark.range(64_000).selectExpr("if(id < 10, id * 1000000000000000, id) AS id")
     assert max(values(with_block(clustered, "id").groupBy(BLOCK).count(), "count")) < 64_000 / 16
 
 
@@ -76,7 +83,8 @@ def test_the_latest_row_wins_whole_even_with_nulls(spark):
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
     rows = spark.range(50).withColumn("key", F.col("id") % 7)
     lookup = spark.range(3).select(F.col("id").alias("key"), (F.col("id") * 10).alias("found"))
-    assert values(lookup_join(rows, lookup, ["key"], how, max_broadcast_rows=0)) == values(rows.join(lookup, "key", how))
+    shuffled = lookup_join(rows, lookup, ["key"], how, max_broadcast_rows=0)
+    assert values(shuffled) == values(rows.join(lookup, "key", how))
 
 
 def test_a_spike_baseline_includes_its_start_and_excludes_its_end(spark):

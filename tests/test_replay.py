@@ -7,9 +7,9 @@ from pyspark.errors import AnalysisException
 
 from isotherm.jobs.replay import publish, publish_in_shards, replay
 from isotherm.operators.decoding import decode
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
-from isotherm.sources.local import small_frame
 from isotherm.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, tls_options, to_kafka_records
 from tests.building import instant, messages_frame, reading, readings_frame, values, write_csv
 

@@ -14,9 +14,9 @@ from isotherm.functions.times import DAY, HOUR
 from isotherm.operators.decoding import decode
 from isotherm.plans.catalogue import all_plans, sql_statement
 from isotherm.plans.inputs import current_model, message_log
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import PREDICTION_SCHEMA
 from isotherm.sources.index import folder_index
-from isotherm.sources.local import small_frame
 from isotherm.streaming import alerts, intake, progress, refit, scorer, summaries
 from isotherm.streaming.feed import in_order, in_steps
 from isotherm.streaming.runner import RunningJob, StoppedBySignal, StreamSetup, supervise

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from isotherm.jobs.sync import IndexSync
 from isotherm.operators import documents
+from isotherm.runtime.frames import small_frame
 from isotherm.schema import PREDICTION_SCHEMA
 from isotherm.sources.cursor import Cursor, rows_after
 from isotherm.sources.index import SearchIndex, folder_index
-from isotherm.sources.local import small_frame
 from tests.building import instant, micros, utc_time, values
 
 
 @pytest.fixture
 def sync(spark, tmp_path) -> IndexSync:
-    return IndexSync(folder_index(spark, str(tmp_path / "index")), Cursor(spark, str(tmp_path / "cursor")), order="row_id")
+    index, cursor = folder_index(spark, str(tmp_path / "index")), Cursor(spark, str(tmp_path / "cursor"))
+    return IndexSync(index, cursor, order="row_id")
 
 
 @pytest.fixture
@@ -29,7 +30,8 @@ def table(spark):
 
     def build(*minutes):
         rows = [(n, instant(3_600 + n), instant(60 * minute), float(n), float(n)) for n, minute in enumerate(minutes)]
-        return partial(rows_after, small_frame(spark, rows, f"row_id bigint, inserted_at timestamp, {PREDICTION_SCHEMA}"))
+        stored = small_frame(spark, rows, f"row_id bigint, inserted_at timestamp, {PREDICTION_SCHEMA}")
+        return partial(rows_after, stored)
 
     return build
 
@@ -109,7 +111,8 @@ def test_following_polls_until_it_is_stopped(sync, table):
 def test_the_audits_agree_with_polling_minute_by_minute(spark, start):
     random_source = random.Random(5)
     inserts = [random_source.randrange(6_000) for _ in range(300)]
-    rows = [(n, second, 60 * (second // 60 - random_source.choice([0, 0, 1, 4, -3]))) for n, second in enumerate(inserts)]
+    minutes_late = partial(random_source.choice, [0, 0, 1, 4, -3])
+    rows = [(n, second, 60 * (second // 60 - minutes_late())) for n, second in enumerate(inserts)]
     cursor, history, missed = start, [], []
     for minute in sorted({second // 60 for second in inserts}):
         new = [(n, event) for n, second, event in rows if second // 60 == minute]
