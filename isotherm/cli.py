@@ -75,7 +75,7 @@ def _table(spark: SparkSession, args: Arguments) -> BatchTable | SqlTable:
         args.table_name,
         dict(args.jdbc_option),
         connections=args.connections,
-        micros_columns=("timestamp",) if args.micros else (),
+        times_as_micros=args.micros,
         replay_safe=not args.plain_append,
     )
 
@@ -193,7 +193,7 @@ def _add_table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table-name", default=PREDICTIONS_TABLE)
     parser.add_argument("--connections", type=int, default=SqlTable.connections, help="to the database, at most")
     parser.add_argument("--micros", action="store_true", help="the table holds time as microseconds since 1970")
-    parser.add_argument("--plain-append", action="store_true", help="add no batch column; retries may double rows")
+    parser.add_argument("--plain-append", action="store_true", help="add no batch stamp; retries may double rows")
 
 
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
@@ -244,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
 
     syncing = command(_sync, "table index cursor", _add_table_options)
     _add_connector_option(syncing, "--index-option")
-    syncing.add_argument("--tracking", default="timestamp", help="the timestamp column that the cursor follows")
+    syncing.add_argument("--tracking", default="timestamp", help="cursor column; inserted_at misses no late row")
     syncing.add_argument("--lookback", type=float, default=0, help="minutes to reread behind the cursor")
     syncing.add_argument("--follow", action="store_true", help="poll every minute instead of once")
 

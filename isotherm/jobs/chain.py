@@ -34,13 +34,17 @@ class Deployment:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deployment":
-        """A deployment that needs nothing but a file system."""
+        """A deployment that needs nothing but a file system.
+
+        Its sync follows insertion time, because a replay sends readings far out of event-time order.
+        """
+        index, cursor = folder_index(spark, f"{folder}/index"), Cursor(spark, f"{folder}/cursor")
         return cls(
             model_path=f"{folder}/model",
             topic=FolderTopic(spark, f"{folder}/topic"),
             scorer_folder=f"{folder}/scorer",
             predictions=BatchTable(spark, f"{folder}/{PREDICTIONS_TABLE}", PREDICTION_SCHEMA),
-            sync=IndexSync(folder_index(spark, f"{folder}/index"), Cursor(spark, f"{folder}/cursor")),
+            sync=IndexSync(index, cursor, tracking="inserted_at"),
         )
 
     def catch_up(self) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,11 @@ class IndexSync:
     """An incremental sync into one index.
 
     The cursor follows the timestamp column `tracking`. On event time, a row that arrives at or behind
-    the cursor is never read; a `lookback` narrows that loss, and tracking an insertion time ends it.
-    Of rows that share a document id, the one with the greatest `order` column wins. Without one it is a
-    row of the latest batch, chosen by its values so that a repeated poll chooses the same.
+    the cursor is never read; a `lookback` narrows that loss, and tracking `inserted_at` ends it.
+    A SQL table shows a batch task by task, so there it also takes some lookback to finish a half-seen batch.
+
+    Of rows that share a document id, the one with the greatest `order` column wins. Without one it is
+    one of the last inserted, chosen by its values so that a repeated poll chooses the same.
     Documents also get the columns in `keep`, and those in `id_columns`, which extend the id.
     """
 
@@ -58,7 +61,7 @@ class IndexSync:
         self.index.upsert(self._documents(rows.where(F.col(self.tracking) <= F.timestamp_micros(F.lit(newest)))))
         position = newest if position is None else max(position, newest)
         self.cursor.save(position)
-        log.info("the index is current up to %d microseconds after 1970", position)
+        log.info("the index is current up to %s %s UTC", self.tracking, np.datetime64(position, "us"))
         return position
 
     def follow(self, rows_after: RowsAfter, stop: threading.Event, seconds: float = POLL_SECONDS) -> None:
@@ -69,6 +72,6 @@ class IndexSync:
             self.poll(rows_after)
 
     def _documents(self, rows: DataFrame) -> DataFrame:
-        order = self.order or F.struct(*(name for name in ("batch", *PREDICTED_TEMPERATURES) if name in rows.columns))
-        documents = latest_documents(rows, order, id_columns=self.id_columns)
+        recency = [name for name in ("inserted_at", *PREDICTED_TEMPERATURES) if name in rows.columns]
+        documents = latest_documents(rows, self.order or F.struct(*recency), id_columns=self.id_columns)
         return documents.select("doc_id", *PREDICTION_FIELDS, *self.id_columns, *self.keep)

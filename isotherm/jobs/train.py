@@ -54,12 +54,12 @@ def train(
     split = split_name(is_train_at_random(train_percent, seed)).alias("split")
     records = materialize(finite_readings(readings).select(*NUMBER_FIELDS, split))
     training_set = records.where(F.col("split") == "train")
-    model = None
-    if training_set.isEmpty():
+    model, n_rows = None, training_set.count()
+    if n_rows == 0:
         log.warning("%s has no record to train on", exports.path)
     else:
         pipeline, fitted = fit_pipeline(training_set, features, penalty)
-        save_model(spark, fitted, model_path, pipeline=pipeline)
+        save_model(spark, fitted, model_path, n_rows=n_rows, pipeline=pipeline)
         model = load_model(spark, model_path)
 
     scored = records.withColumn("prediction", prediction_or_null(model))

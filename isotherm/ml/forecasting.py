@@ -1,7 +1,7 @@
 """Temperature models that do without the Fahrenheit column, which gives the label away.
 
-Both rest on each device's level per hour. That is a median, because a single spike or fault value can
-move an hourly mean by many degrees.
+Both rest on each device's level per hour: the mean without the hour's lowest and highest reading, because
+a single spike or fault value can move a plain mean by many degrees.
 """
 
 import math
@@ -16,58 +16,61 @@ from isotherm.ml.ridge import solve_pair
 from isotherm.ml.splits import is_train_by_hash
 from isotherm.operators.keyed import lookup_join
 from isotherm.operators.selection import temperature_series
+from isotherm.operators.series import temperature_totals
 from isotherm.runtime.workspace import materialize
 
-# An hour's only reading is taken for a fault if it is further than this from the device's usual level.
-_FAULT_DISTANCE_C = 7.0
+# No daily cycle takes a device this far from its usual level, so a lone reading out there is a fault.
+_FAULT_DISTANCE_C = 20.0
 
-# Larger steps from one hour to the next are cut off before the daily cycle is learned from them.
+# The most that a temperature is believed to move within an hour.
 _LARGEST_STEP_C = 3.0
 
 # A device's own daily cycle counts as much as the fleet's once it has been seen for twice this many hours.
 _FLEET_WEIGHT = 2.0
 
-_MEDIAN_ACCURACY = 1_000
-
 
 def _hour() -> Column:
     return period_number("timestamp_epoch", HOUR).alias("hour")
 
 
-def _hourly(series: DataFrame) -> DataFrame:
-    """Per device and hour: `n`, the `mean`, and the two `middle` values, which are one value if `n` is odd."""
-    middle = F.percentile_approx("temp_c", [0.5, 0.5 + 1e-9], _MEDIAN_ACCURACY)
-    hours = series.groupBy("device_id", _hour()).agg(
-        F.count("*").alias("n"), F.avg("temp_c").alias("mean"), middle.alias("middle")
-    )
-    return materialize(hours)
-
+def _hourly_levels(series: DataFrame, is_known: Column) -> DataFrame:
+    """Per device and `hour`: `n`, the `mean`, the `level`, and the `scatter`, a variance, around that level.
 
-def _usual_level(middle: Column) -> Column:
-    return F.percentile_approx(middle[0], 0.5, _MEDIAN_ACCURACY).alias("usual")
+    Where an hour has too few readings to trim and they look wrong, the device's usual level over the known
+    hours decides. That window holds one row per hour, so it is small however much a device sends.
+    """
+    totals = series.groupBy("device_id", _hour()).agg(*temperature_totals(), F.var_pop("temp_c").alias("variance"))
+    n, mean, low, high, usual = map(F.col, ("n", "mean", "low", "high", "usual"))
+    hours = totals.withColumn("mean", F.col("sum") / n).withColumn(
+        "usual", F.percentile_approx(F.when(is_known, mean), 0.5).over(Window.partitionBy("device_id"))
+    )
+    level = (
+        F.when(n > 2, (F.col("sum") - low - high) / (n - 2))
+        .when(usual.isNull(), mean)
+        .when(high - low > _LARGEST_STEP_C, clamp(usual, low, high))
+        .when(F.abs(mean - usual) > _FAULT_DISTANCE_C, usual)
+        .otherwise(mean)
+    )
 
+    def squared_distance(value: Column) -> Column:
+        return (value - F.col("level")) ** 2
 
-def _level(n: Column, middle: Column, usual: Column) -> Column:
-    """An hour's median. Where its few readings leave doubt, the device's usual level decides."""
-    median = clamp(F.coalesce(usual, (middle[0] + middle[1]) / 2), middle[0], middle[1])
-    return F.when((n == 1) & (F.abs(median - usual) > _FAULT_DISTANCE_C), usual).otherwise(median)
+    inner_squares = n * (F.col("variance") + squared_distance(mean)) - squared_distance(low) - squared_distance(high)
+    scatter = F.when(n > 3, inner_squares / (n - 3)).alias("scatter")
+    return hours.withColumn("level", level).select("device_id", "hour", "n", "mean", "level", scatter)
 
 
 def _daily_cycle(step: Column) -> list[Column]:
-    """Aggregates: the ridge weights of `sine` and `cosine` that explain the non-null steps."""
+    """Aggregates: the ridge weights with which `sine` and `cosine` explain the steps."""
     sine, cosine = F.col("sine"), F.col("cosine")
-
-    def total(value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(step.isNotNull(), value)), F.lit(0.0))
-
     weights = solve_pair(
-        total(sine * sine) + _FLEET_WEIGHT,
-        total(sine * cosine),
-        total(cosine * cosine) + _FLEET_WEIGHT,
-        total(sine * step),
-        total(cosine * step),
+        F.sum(sine * sine) + _FLEET_WEIGHT,
+        F.sum(sine * cosine),
+        F.sum(cosine * cosine) + _FLEET_WEIGHT,
+        F.sum(sine * step),
+        F.sum(cosine * step),
     )
-    return [weight.alias(name) for weight, name in zip(weights, ("w_sine", "w_cosine"))]
+    return [F.coalesce(weight, F.lit(0.0)).alias(name) for weight, name in zip(weights, ("w_sine", "w_cosine"))]
 
 
 def forecast_hours(readings: DataFrame, learn_until: datetime) -> DataFrame:
@@ -76,56 +79,58 @@ def forecast_hours(readings: DataFrame, learn_until: datetime) -> DataFrame:
     The forecast is the previous hour's level plus the step that is usual at that time of day: a sine
     wave learned for the whole fleet and corrected per device, both only from hours before `learn_until`.
     """
-    timeline = Window.partitionBy("device_id").orderBy("hour")
-    follows = F.lag("hour").over(timeline) == F.col("hour") - 1
+    first_hour = learn_until.timestamp() / HOUR
+    is_past = F.col("hour") + 1 <= first_hour
+    before = F.lag(F.struct("hour", "mean", "level")).over(Window.partitionBy("device_id").orderBy("hour"))
     angle = F.col("hour") % 24 * (2 * math.pi / 24)
-    hours = _hourly(temperature_series(readings)).withColumns(
-        {
-            "before": F.when(follows, F.lag(F.struct("n", "mean", "middle")).over(timeline)),
-            "sine": F.sin(angle),
-            "cosine": F.cos(angle),
-        }
+    hours = _hourly_levels(temperature_series(readings), is_past).withColumns(
+        {"before": before, "sine": F.sin(angle), "cosine": F.cos(angle)}
     )
-    first_hour = learn_until.timestamp() / HOUR
-    past = hours.where(F.col("hour") + 1 <= first_hour)
-    change = F.col("middle")[0] - F.col("before.middle")[0]
-    step = F.when(change.isNotNull(), clamp(change, F.lit(-_LARGEST_STEP_C), F.lit(_LARGEST_STEP_C)))
+    pairs = materialize(hours.where(F.col("before.hour") == F.col("hour") - 1))
 
-    fleet = past.agg(*_daily_cycle(step)).first()
+    step = clamp(F.col("level") - F.col("before.level"), F.lit(-_LARGEST_STEP_C), F.lit(_LARGEST_STEP_C))
+    fleet = pairs.where(is_past).agg(*_daily_cycle(step)).first()
     fleet_step = fleet.w_sine * F.col("sine") + fleet.w_cosine * F.col("cosine")
-    devices = past.groupBy("device_id").agg(_usual_level(F.col("middle")), *_daily_cycle(step - fleet_step))
+    devices = pairs.where(is_past).groupBy("device_id").agg(*_daily_cycle(step - fleet_step))
     own_step = F.coalesce(F.col("w_sine") * F.col("sine") + F.col("w_cosine") * F.col("cosine"), F.lit(0.0))
 
-    due = hours.where((F.col("hour") >= first_hour) & F.isnotnull("before"))
-    return due.join(devices, "device_id", "left").select(
+    due = pairs.where(F.col("hour") >= first_hour).join(devices, "device_id", "left")
+    return due.select(
         "device_id",
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         snap_to_zero("mean").alias("actual_mean_c"),
         snap_to_zero("before.mean").alias("previous_mean_c"),
-        (_level(F.col("before.n"), F.col("before.middle"), F.col("usual")) + fleet_step + own_step).alias("forecast_c"),
+        (F.col("before.level") + fleet_step + own_step).alias("forecast_c"),
     )
 
 
+def _shrunk_levels(hours: DataFrame) -> DataFrame:
+    """Add `device_mean`, and `estimate`: the level, drawn towards that mean by the share of it that is noise."""
+    device = Window.partitionBy("device_id")
+    n = F.col("n")
+    centred = hours.withColumn("device_mean", F.sum(F.col("mean") * n).over(device) / F.sum(n).over(device))
+    offset = F.col("level") - F.col("device_mean")
+    noise_share = F.try_divide(F.avg("scatter").over(device), F.avg(n * offset * offset).over(device))
+    trust = clamp(1 - F.coalesce(noise_share, F.lit(0.0)), F.lit(0.0), F.lit(1.0))
+    return centred.withColumn("estimate", F.col("device_mean") + trust * offset)
+
+
 def estimate_from_device_and_time(readings: DataFrame) -> DataFrame:
     """Estimate each test reading by its device's level in that hour, learned from the training split.
 
-    Without training readings in the hour it is the device's usual level, and for an unknown device the
-    fleet's mean. `baseline_c`, the device's training mean, is what the estimate has to beat.
+    `baseline_c`, the device's training mean or for an unknown device the fleet's, is what the estimate
+    has to beat, and what it falls back on in an hour without training readings.
     """
-    series = temperature_series(readings)
-    is_train = is_train_by_hash()
-    hours = _hourly(series.where(is_train))
-    mean = (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("device_mean")
-    fleet_mean = F.lit(hours.agg(mean).first()[0]).cast("double")
-    devices = hours.groupBy("device_id").agg(mean, _usual_level(F.col("middle")))
+    series, is_train = temperature_series(readings), is_train_by_hash()
+    hours = materialize(_shrunk_levels(_hourly_levels(series.where(is_train), F.lit(True))))
+    fleet_mean = F.lit(hours.agg(F.sum(F.col("mean") * F.col("n")) / F.sum("n")).first()[0]).cast("double")
 
     test = series.where(~is_train & fleet_mean.isNotNull()).select("reading_id", "device_id", _hour(), "temp_c")
-    known = lookup_join(test, devices, ["device_id"], "left")
-    known = lookup_join(known, hours.drop("mean"), ["device_id", "hour"], "left")
-    level = F.when(F.isnotnull("n"), _level(F.col("n"), F.col("middle"), F.col("usual")))
+    known = lookup_join(test, hours.select("device_id", "device_mean").distinct(), ["device_id"], "left")
+    known = lookup_join(known, hours.select("device_id", "hour", "estimate"), ["device_id", "hour"], "left")
     return known.select(
         "reading_id",
         F.col("temp_c").alias("actual_temp_c"),
         F.coalesce("device_mean", fleet_mean).alias("baseline_c"),
-        F.coalesce(level, "usual", fleet_mean).alias("estimate_c"),
+        F.coalesce("estimate", "device_mean", fleet_mean).alias("estimate_c"),
     )

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from isotherm.functions.times import epoch_date, is_plausible_epoch
 from isotherm.operators.keyed import latest_per_key, lookup_join
@@ -28,9 +29,13 @@ class Batch:
     def key(self) -> str:
         return f"{self.stream_id}-{self.number:012d}"
 
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add `inserted_at`, which a sync can follow without missing late readings, and `batch`."""
+        return rows.withColumns({"inserted_at": F.lit(datetime.now(UTC)), "batch": F.lit(self.key)})
 
-def _with_text_field(schema: StructType, name: str) -> StructType:
-    return StructType([*schema, StructField(name, StringType())])
+
+def _extended(schema: StructType | str, fields: str) -> StructType:
+    return StructType([*as_struct(schema), *as_struct(fields)])
 
 
 class FileTable:
@@ -85,16 +90,17 @@ class BatchTable:
     """An append-only table for a stream. Each batch is a partition, so writing it again replaces it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._files = FileTable(spark, path, _with_text_field(as_struct(schema), "batch"), "batch", regroup=False)
+        stamped = _extended(schema, "inserted_at timestamp, batch string")
+        self._files = FileTable(spark, path, stamped, "batch", regroup=False)
 
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self._files.replace_partitions(rows.withColumn("batch", F.lit(batch.key)))
+        self._files.replace_partitions(batch.stamp(rows))
 
     def read(self) -> DataFrame:
-        return self._files.read().drop("batch")
+        return self._files.read().drop("inserted_at", "batch")
 
     def rows_after(self, column: str, micros: int | None) -> DataFrame:
-        """The rows whose timestamp column is after the given instant, with the `batch` that wrote them."""
+        """The rows whose timestamp column is after the given instant, with their batch's stamp."""
         return rows_after(self._files.read(), column, micros)
 
 
@@ -119,7 +125,7 @@ class KeyedTable:
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self._partition = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("other"))
-        self._files = FileTable(spark, path, _with_text_field(self.schema, self._PART), self._PART)
+        self._files = FileTable(spark, path, _extended(self.schema, f"{self._PART} string"), self._PART)
 
     def read(self) -> DataFrame:
         return self._files.read().drop(self._PART)

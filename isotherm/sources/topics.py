@@ -83,12 +83,14 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         partition = F.col("partition_no") if "partition_no" in messages.columns else F.spark_partition_id()
-        messages.select(
+        records = messages.select(
             partition.alias("partition_no"),
             F.monotonically_increasing_id().alias("offset_no"),
             F.current_timestamp().alias("sent_at"),
             "payload",
-        ).write.mode("append").parquet(self.path)
+        )
+        # As with a broker, consumers see each task's messages when it ends, not only when the whole job does.
+        records.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2).mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         return _with_message_id(self.spark.read.schema(_FOLDER_SCHEMA).parquet(self.path))

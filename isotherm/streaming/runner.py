@@ -80,8 +80,12 @@ def preview(rows: DataFrame, title: str) -> list[str]:
 
 def stop_gracefully(query: StreamingQuery) -> None:
     """Give the current batch time to finish, stop the query, and raise its failure if it had one."""
-    deadline = time.monotonic() + _GRACE_SECONDS
-    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+
+    def last_report() -> str | None:
+        return query.lastProgress and query.lastProgress.timestamp
+
+    deadline, report = time.monotonic() + _GRACE_SECONDS, last_report()
+    while query.status["isTriggerActive"] and last_report() == report and time.monotonic() < deadline:
         time.sleep(_CHECK_SECONDS)
     failure = query.exception()
     query.stop()

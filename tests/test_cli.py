@@ -43,7 +43,7 @@ def test_scoring_into_a_database_with_an_option_from_a_file(spark, run, stored,
     (tmp_path / "user").write_text("APP\n")
     options = f"--table-name {table.name} --micros --jdbc-option user=@./user"
     assert run(f"watch ./csv ./converter {table.url} ./scorer --once {options}") == 0
-    assert run(f"sync {table.url} ./index ./cursor {options}") == 0
+    assert run(f"sync {table.url} ./index ./cursor --tracking inserted_at --lookback 1 {options}") == 0
     assert table.rows_after("timestamp", None).count() == len(READINGS)
     assert stored("index", "doc_id", "actual_temp_c") == DOCUMENTS
 

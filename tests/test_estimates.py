@@ -126,19 +126,17 @@ def test_chain_indexes_one_scored_record_per_minute(spark, data_dir):
     assert set(pairs[is_source].timestamp) == set(index.timestamp)
 
 
-def test_live_chain_adds_only_real_predictions_and_keeps_older_documents(spark, data_dir):
+def test_live_chain_indexes_every_scored_minute_and_keeps_other_documents(spark, data_dir):
     scored = sql(
         data_dir,
         "SELECT timestamp, temp_c AS actual_temp_c, {{prediction}} AS predicted_temp_c "
         "FROM {{csv_readings}}, {{current_model}} "
-        "WHERE source = 'replay_lines' AND {{is_finite_reading}} AND timestamp > {{saved_cursor}}",
+        "WHERE source = 'replay_lines' AND {{is_finite_reading}} AND timestamp IS NOT NULL",
     )
-    before = sql(data_dir, "FROM {{documents}}")
+    before = sql(data_dir, "SELECT * EXCLUDE doc_id FROM {{documents}}")
+    possible = pd.concat([scored, before[~before.timestamp.isin(scored.timestamp)]]).drop_duplicates()
     index = result(spark, data_dir, "live_replay_score_sync")
-    assert index.doc_id.is_unique
-    assert set(before.doc_id) <= set(index.doc_id)
-    assert scored.timestamp.max() in set(index.timestamp)
-    possible = pd.concat([scored, before.drop(columns="doc_id")]).drop_duplicates()
+    assert sorted(index.timestamp) == sorted(set(possible.timestamp))
     assert len(index.merge(possible)) == len(index)
 
 
