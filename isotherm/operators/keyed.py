@@ -22,6 +22,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, *a
     return rows.groupBy(*keys).agg(*winners, *aggregates)
 
 
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
+    """Like `latest_per_key`, for the row with the least `order`."""
+    return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in rows.columns if name not in keys))
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first `count` rows of each key, with their `place` from 1.
 

@@ -34,7 +34,8 @@ def _with_trailing_sums(instants: DataFrame, seconds: int, columns: Sequence[str
 
     With time cut into periods of that length, the range is the start of the instant's own period and the
     end of the one before. Both are running sums, which cost one addition per row however dense the
-    readings are, whereas Spark adds up a sliding frame afresh for every row.
+    readings are, whereas Spark adds up a sliding frame afresh for every row. A window holds two periods
+    of one device with one row per tick of its clock: 120,000 rows for ten minutes in hundredths.
     """
     period = period_number("timestamp_epoch", seconds)
     doubled = instants.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumn("_period", period + F.col("_ahead"))

@@ -1,13 +1,15 @@
 """Audits of the message log: what arrived, what was dropped, what was lost and who sent it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import is_finite
 from isotherm.functions.times import utc_date
 from isotherm.operators.decoding import REJECTION_REASONS, decode, with_rejection_reason
+from isotherm.operators.keyed import lookup_join
 from isotherm.operators.ordering import with_previous
 from isotherm.operators.sketches import heavy_values
+from isotherm.runtime.workspace import materialize
 from isotherm.schema import READING_KEY
 
 
@@ -21,18 +23,35 @@ def outcomes_by_day(messages: DataFrame) -> DataFrame:
     )
 
 
+def _present_ranges(messages: DataFrame) -> DataFrame:
+    """Disjoint ranges, `first` to `last`, that cover exactly the offsets present in each log partition.
+
+    Offsets are folded into 64-bit words before the shuffle. Nearly all words are full and give one range;
+    the others give one for each offset.
+    """
+    offset, base, bits = F.col("offset_no"), F.col("base"), F.col("bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.bitwiseAND(63).cast("int"))
+    words = messages.groupBy("partition_no", offset.bitwiseAND(~63).alias("base")).agg(F.bit_or(bit).alias("bits"))
+
+    def span(first_bit: Column | int, last_bit: Column | int) -> Column:
+        return F.struct((base + first_bit).alias("first"), (base + last_bit).alias("last"))
+
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda n: F.bit_get(bits, n) == 1)
+    ranges = F.when(bits == ~0, F.array(span(0, 63))).otherwise(F.transform(set_bits, lambda n: span(n, n)))
+    return words.select("partition_no", F.inline(ranges))
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing inside each log partition, and when the partition resumed."""
-    positions = messages.select("partition_no", "offset_no", "sent_at")
-    neighbours = with_previous(positions, ["partition_no"], ["offset_no", "sent_at"], ["offset_no"])
-    before, after = F.col("previous_1.offset_no"), F.col("offset_no")
-    return neighbours.where(after - before > 1).select(
-        "partition_no",
-        (before + 1).alias("first_lost"),
-        (after - 1).alias("last_lost"),
-        (after - before - 1).alias("n_lost"),
-        F.col("sent_at").alias("resumed_at"),
-    )
+    ranges = with_previous(materialize(_present_ranges(messages)), ["partition_no"], "first", ["last"])
+    first_lost, resumed = F.col("first_lost"), F.col("offset_no")
+    gaps = ranges.select(
+        "partition_no", (F.col("previous_1.last") + 1).alias("first_lost"), F.col("first").alias("offset_no")
+    ).where(first_lost < resumed)
+    after_gap = lookup_join(messages, gaps, ["partition_no", "offset_no"])
+    return after_gap.groupBy(
+        "partition_no", "first_lost", (resumed - 1).alias("last_lost"), (resumed - first_lost).alias("n_lost")
+    ).agg(F.min("sent_at").alias("resumed_at"))
 
 
 def heavy_devices(messages: DataFrame, share: float = 0.01) -> DataFrame:

@@ -50,7 +50,7 @@ def new_alerts(errors: DataFrame, carried: DataFrame, limit_c: float, run_length
     only each message's nearest predecessors, which may be among the `carried` ones of earlier batches.
     """
     both = errors.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    history = with_previous(both, ["device_id"], ["message_id"], ["message_id", "error_c"], depth=run_length)
+    history = with_previous(both, ["device_id"], "message_id", ["message_id", "error_c"], depth=run_length)
     *run, before_run = ["", *(f"previous_{n}." for n in range(1, run_length + 1))]
     run_breaches = reduce(operator.and_, (_breaches(f"{member}error_c", limit_c) for member in run))
     raised = history.where(F.col("is_new") & run_breaches & ~_breaches(f"{before_run}error_c", limit_c))

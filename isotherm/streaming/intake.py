@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.decoding import accepted_readings, with_rejection_reason
-from isotherm.operators.keyed import latest_per_key
+from isotherm.operators.keyed import earliest_per_key
 from isotherm.runtime.workspace import cached
 from isotherm.schema import NUMBER_FIELDS, READING_KEY
 from isotherm.sources.tables import Batch, BatchTable, measurement_table
@@ -47,6 +47,6 @@ def drop_resent(messages: DataFrame, setup: StreamSetup) -> RunningJob:
     table = measurement_table(messages.sparkSession, setup.path("readings"), readings.schema)
 
     def pass_new(rows: DataFrame, _: Batch) -> None:
-        table.insert_new(latest_per_key(rows, READING_KEY, -F.col("message_id")))
+        table.insert_new(earliest_per_key(rows, READING_KEY, "message_id"))
 
     return RunningJob(setup.start(readings, pass_new), table.read)

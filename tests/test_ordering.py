@@ -20,8 +20,9 @@ from isotherm.operators.ordering import (
     with_previous,
     with_row_number,
 )
+from isotherm.operators.traffic import offset_gaps
 from isotherm.runtime.frames import small_frame
-from tests.building import START, reading, readings_frame, values
+from tests.building import START, instant, reading, readings_frame, utc_time, values
 
 # Ids beyond 2^53 share their nearest double, on which blocks are cut.
 IDS = st.lists(st.integers(-50, 50) | st.integers(2**62, 2**62 + 3_000), unique=True, max_size=150)
@@ -50,7 +51,7 @@ def test_earlier_maximum(spark, ids, random_source):
 def test_predecessors_are_found_across_blocks(spark, depth, size):
     random_source = random.Random(size)
     rows = [(random_source.choice("aaaaaaabbc"), n) for n in random_source.sample(range(10_000), size)]
-    found = with_previous(small_frame(spark, rows, "key string, id int"), ["key"], ["id"], ["id"], depth)
+    found = with_previous(small_frame(spark, rows, "key string, id int"), ["key"], "id", ["id"], depth)
     expected = []
     for key, group in groupby(sorted(rows), lambda row: row[0]):
         ids = [None] * depth + [n for _, n in group]
@@ -87,6 +88,14 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
     assert values(shuffled) == values(rows.join(lookup, "key", how))
 
 
+def test_offset_gaps_are_found_inside_and_between_words(spark):
+    lost = [(-65, -65), (0, 0), (63, 64), (100, 101), (103, 103), (320, 447), (511, 2**40)]
+    offsets = [n for n in [*range(-200, 600), 2**40 + 1] if not any(first <= n <= last for first, last in lost)]
+    rows = [(0, n, instant()) for n in offsets] + [(0, 102, instant(9)), (1, 7, instant()), (1, 8, instant())]
+    gaps = offset_gaps(small_frame(spark, rows, "partition_no int, offset_no bigint, sent_at timestamp"))
+    assert values(gaps) == [(0, first, last, last - first + 1, utc_time()) for first, last in lost]
+
+
 def test_a_spike_baseline_includes_its_start_and_excludes_its_end(spark):
     history = [reading(-600.01, 99), reading(-600, 10), reading(-599, 20), reading(-0.01, 30)]
     now = [reading(0, 25.0), reading(0, 25.1), reading(0, 14.9), reading(0, 50, device=2)]
