@@ -144,7 +144,12 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run one of the other streaming jobs on a topic, with its checkpoint and tables in FOLDER."""
     job, options = STREAM_JOBS[args.job], {}
-    if "model" in inspect.signature(job).parameters:
+    takes = inspect.signature(job).parameters
+    if args.max_lateness:
+        if "max_lateness" not in takes:
+            raise ValueError(f"the {args.job} job has no windows for --max-lateness to close")
+        options["max_lateness"] = args.max_lateness
+    if "model" in takes:
         if args.model is None:
             raise ValueError(f"the {args.job} job needs --model")
         options["model"] = load_model(spark, args.model)
@@ -255,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(_stream, "topic folder", _add_topic_options, _add_trigger_options)
     streaming.add_argument("--job", choices=STREAM_JOBS, required=True)
     streaming.add_argument("--model", help="model folder, for the jobs that score")
+    streaming.add_argument("--max-lateness", help="like '7 days': give up on later messages, and drop older state")
 
     running = command(_run, "")
     running.add_argument("plan", metavar="PLAN", choices=all_plans())
@@ -273,7 +279,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.action(spark or start_session(args.command), args)
     except StoppedBySignal:
         log.info("stopped on request")
-    except (PySparkException, OSError, ValueError) as error:
+    except (PySparkException, OSError, LookupError, ValueError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0

@@ -122,20 +122,11 @@ def stuck_runs(readings: DataFrame, min_rows: int = 20) -> DataFrame:
     return runs.where(is_long).select("device_id", "first_epoch", "last_epoch", "n_rows", "temp_c")
 
 
-def activity_slots(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sum up each device's readings per slot of `gap_seconds`. No session can end inside a slot."""
-    slot = period_number("timestamp_epoch", gap_seconds) * gap_seconds
-    return temperature_series(readings).groupBy("device_id", slot.alias("slot_epoch")).agg(
-        F.min("timestamp_epoch").alias("first_epoch"),
-        F.max("timestamp_epoch").alias("last_epoch"),
-        F.count("*").alias("n_rows"),
-    )
-
-
 def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join activity slots into sessions, which end at a silence of more than `gap_seconds`.
+    """Join slots of activity into sessions, which end at a silence of more than `gap_seconds`.
 
-    A device has at most one slot per gap of calendar time, so this window is small for any device.
+    A slot (`first_epoch`, `last_epoch`, `n_rows`) sums up a device's readings in one period of that
+    length, so no session can end inside it, and a device has few slots however much it sends.
     """
 
     def follows_closely(timeline: WindowSpec) -> Column:

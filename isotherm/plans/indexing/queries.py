@@ -93,7 +93,8 @@ def sync_predictions_to_index(
 ) -> DataFrame:
     """Bring the index up to date in successive polls, each copying the predictions newer than the cursor.
 
-    Returns the index, with the cursor that the next poll would start from.
+    Returns the index, with the cursor that the next poll would start from. Each poll is one call of
+    `IndexSync.poll`, which a deployment makes every minute.
     """
     folder = new_folder(spark, "sync")
     index = folder_index(spark, f"{folder}/index")

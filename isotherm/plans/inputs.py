@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from isotherm.sources.archive import batch_bytes, read_table, stream_table, tabl
 from isotherm.sources.csv_files import parse_lines
 from isotherm.sources.cursor import newest_micros
 from isotherm.sources.model_store import current_version
-from isotherm.streaming.feed import in_order
+from isotherm.streaming.feed import in_batches, in_order
 
 # Even a small log is played in this many batches, so that state is carried from one to the next.
 _LEAST_BATCHES = 3
@@ -48,7 +49,19 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages", to_parse=True)
 
 
+def _batches_by_size(spark: SparkSession, data_dir: str) -> int:
+    return math.ceil(table_bytes(spark, data_dir, "topic_messages") / batch_bytes(spark))
+
+
+def messages_in_batches(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    """The message log as a stream of several batches. A large log has them as it lies; a small one is cut up."""
+    messages = message_log(spark, data_dir)
+    if _batches_by_size(spark, data_dir) >= _LEAST_BATCHES and len(messages.inputFiles()) >= _LEAST_BATCHES:
+        return nullcontext(message_stream(spark, data_dir))
+    return in_batches(messages.select("payload"), _LEAST_BATCHES)
+
+
 def messages_in_arrival_order(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The message log as a stream, once for each batch that arrives. Run the job to its end each time."""
-    steps = max(_LEAST_BATCHES, math.ceil(table_bytes(spark, data_dir, "topic_messages") / batch_bytes(spark)))
+    steps = max(_batches_by_size(spark, data_dir), _LEAST_BATCHES)
     return in_order(message_log(spark, data_dir).select("message_id", "payload"), "message_id", steps)

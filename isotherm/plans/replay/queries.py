@@ -20,7 +20,8 @@ from isotherm.sources.topics import FolderTopic
 def replay_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record of the CSV exports as a JSON message, and show the messages as a consumer reads them.
 
-    `n_fields` counts the names in each message; it is five even where values are missing.
+    `n_fields` counts the names in each message; it is five even where values are missing. The work is done
+    by `jobs.replay.replay`, which takes any CSV files and any topic.
     """
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     with restored_files(read_table(spark, data_dir, "replay_lines")) as exports:

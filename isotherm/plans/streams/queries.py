@@ -21,6 +21,7 @@ from isotherm.plans.inputs import (
     message_log,
     message_stream,
     messages_in_arrival_order,
+    messages_in_batches,
     saved_cursor,
 )
 from isotherm.runtime.workspace import new_folder
@@ -46,6 +47,12 @@ def _run(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFrame:
     return job(message_stream(spark, data_dir), _new_setup(spark)).result()
 
 
+def _run_in_batches(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFrame:
+    """Run a job that reports batch by batch, so that even a small log must give it several."""
+    with messages_in_batches(spark, data_dir) as messages:
+        return job(messages, _new_setup(spark)).result()
+
+
 def _run_in_order(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFrame:
     """Run a job on the log in arrival order; it resumes from its checkpoint for each batch."""
     setup = _new_setup(spark)
@@ -56,7 +63,10 @@ def _run_in_order(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFr
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode, check and score the message stream with the current model, and append the predictions to a table."""
+    """Decode, check and score the message stream with the current model, and append the predictions to a table.
+
+    `jobs.score.score` runs the same stream live, from a topic into a SQL or file table.
+    """
     model = current_model(spark, data_dir)
     scored = scorer.scored_stream(decode(message_stream(spark, data_dir)), model)
     return scorer.store_predictions(scored, _new_setup(spark)).result()
@@ -77,7 +87,10 @@ def score_stream_restart(spark: SparkSession, data_dir: str, *, stop_at: date =
 
 
 def stream_csv_folder_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder of CSV exports and score each file once, without going through the message log."""
+    """Watch a folder of CSV exports and score each file once, without going through the message log.
+
+    `jobs.score.score_exports` does the same for a folder and a table of the caller's choice.
+    """
     model = current_model(spark, data_dir)
     with restored_files(read_table(spark, data_dir, "replay_lines")) as exports:
         scored = scorer.scored_stream(typed_readings(exports.stream()), model, keep=["file_name", "device_id"])
@@ -92,7 +105,7 @@ def stream_debug_tap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the decoding stream's own progress reports: rows accepted and rejected, rate and latency."""
-    return progress.summarize(_run_in_order(spark, data_dir, progress.measure_decoding))
+    return progress.summarize(_run_in_batches(spark, data_dir, progress.measure_decoding))
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +170,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ridge model fitted to all that the stream has delivered, and report the final fit."""
-    return _run_in_order(spark, data_dir, refit.refit_model)
+    return _run_in_batches(spark, data_dir, refit.refit_model)
 
 
 def csv_to_index_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ def train_model(spark: SparkSession, data_dir: str, *, output: str | None = None
     """Train the model on a random 90% of the training files, save it, and measure it on the other 10%.
 
     Returns every record that was used, with its split, the saved model's prediction and the held-out RMSE.
+    The work is done by `jobs.train.train`, which takes any CSV files.
     """
     with restored_files(read_table(spark, data_dir, "training_lines")) as history:
         training = train(history, output or new_folder(spark, "model"), seed=seed)

@@ -1,35 +1,51 @@
-"""Playing a stored table into a streaming job step by step, as its rows once arrived.
+"""Playing a stored table into a streaming job in several batches.
 
 A file stream takes files in order of modification, which says nothing about the rows inside. Jobs that
 depend on arrival order are therefore fed one range of rows at a time, each range as many files:
 
     for stream in in_order(messages, "message_id", steps=3):
-        job(stream, setup).result()
+        job(stream, setup).wait()
+
+Each feed copies the rows once, without a shuffle, and removes the copy when it is done.
 """
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.runtime import files
 from isotherm.runtime.workspace import scratch_folder
 
-_LEAST_ROWS_PER_FILE = 10_000
+_LEAST_ROWS_PER_TASK = 10_000
 
 
-def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
-    """Yield one stream `steps` times; before yield `n`, the rows whose `step` is `n` arrive in it.
+def _piecewise_writer(rows: DataFrame, batches: int) -> DataFrameWriter:
+    """A writer whose files are small enough for all cores to share each batch."""
+    per_batch = math.ceil(rows.count() / batches)
+    per_core = max(per_batch // rows.sparkSession.sparkContext.defaultParallelism, _LEAST_ROWS_PER_TASK)
+    return rows.write.mode("append").option("maxRecordsPerFile", min(per_core, per_batch))
+
+
+@contextmanager
+def in_batches(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """A stream that one run consumes in about that many batches, in no particular order."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, "feed") as folder:
+        _piecewise_writer(rows, batches).parquet(folder)
+        pieces = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        reader = spark.readStream.option("maxFilesPerTrigger", max(round(pieces / batches), 1))
+        yield reader.schema(rows.schema).parquet(folder)
 
-    The rows are copied once, without a shuffle, and the copy is removed after the last step.
-    """
+
+def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
+    """Yield one stream `steps` times; before yield `n`, the rows whose `step` is `n` arrive in it."""
     spark = rows.sparkSession
-    # A step may come from just a few tasks. A file per core lets all cores read it.
-    rows_per_file = max(rows.count() // (steps * spark.sparkContext.defaultParallelism), _LEAST_ROWS_PER_FILE)
     with scratch_folder(spark, "feed") as folder:
-        writer = rows.withColumn(BLOCK, step).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy(BLOCK).parquet(f"{folder}/waiting")
+        _piecewise_writer(rows.withColumn(BLOCK, step), steps).partitionBy(BLOCK).parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/arrived")
         reader = spark.readStream.schema(rows.drop(BLOCK).schema).option("recursiveFileLookup", True)
         stream = reader.parquet(f"{folder}/arrived")

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import root_mean_square, snap_to_zero
-from isotherm.functions.times import DAY, epoch_date, epoch_period, period_number, utc_date
+from isotherm.functions.times import DAY, epoch_period, period_number, utc_date
 from isotherm.model import LinearModel
 from isotherm.operators.decoding import decode
 from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import sound_readings, temperature_series
-from isotherm.operators.series import activity_slots, sessions
+from isotherm.operators.series import SESSION_GAP_SECONDS, sessions
 from isotherm.operators.serving import newest_per_device
 from isotherm.sources.tables import BatchTable, KeyedTable
 from isotherm.streaming.runner import RunningJob, StreamSetup
@@ -39,6 +39,11 @@ def _upsert_changes(
     return RunningJob(setup.start(summaries, lambda rows, _: table.upsert(rows), mode="update"), table.read)
 
 
+def _upsert_device_windows(windows: DataFrame, setup: StreamSetup, name: str) -> RunningJob:
+    keys = ["device_id", "window_start"]
+    return _upsert_changes(_by_window_start(windows), setup, name, keys, utc_date("window_start"))
+
+
 def latest_per_device(messages: DataFrame, setup: StreamSetup) -> RunningJob:
     """Keep each device's newest temperature, and the number of its messages, in the table `latest`."""
     newest = newest_per_device(decode(messages), "message_id", F.count("*").alias("n_messages"))
@@ -54,8 +59,7 @@ def device_windows(messages: DataFrame, setup: StreamSetup, *, max_lateness: str
         F.max("temp_c").alias("max_temp_c"),
         snap_to_zero(F.avg("temp_c")).alias("mean_temp_c"),
     )
-    keys = ["device_id", "window_start"]
-    return _upsert_changes(_by_window_start(windows), setup, "windows", keys, utc_date("window_start"))
+    return _upsert_device_windows(windows, setup, "windows")
 
 
 def sliding_error(
@@ -72,14 +76,19 @@ def sliding_error(
     return _upsert_changes(_by_window_start(windows), setup, "errors", ["window_start"], thirty_days)
 
 
-def device_sessions(messages: DataFrame, setup: StreamSetup) -> RunningJob:
+def device_sessions(messages: DataFrame, setup: StreamSetup, *, max_lateness: str | None = None) -> RunningJob:
     """Track when each device was reporting. The table `slots` is kept current, and read as sessions.
 
     Spark's session windows emit a session only once a watermark has closed it, and bring all of a
     device's rows to one task. Slots can take a late message at any time, even one that joins two sessions.
     """
-    slots = activity_slots(decode(messages))
-    job = _upsert_changes(slots, setup, "slots", ["device_id", "slot_epoch"], epoch_date("slot_epoch"))
+    series = _with_event_time(temperature_series(decode(messages)), max_lateness)
+    slots = series.groupBy("device_id", F.window("event_time", f"{SESSION_GAP_SECONDS} seconds")).agg(
+        F.min("timestamp_epoch").alias("first_epoch"),
+        F.max("timestamp_epoch").alias("last_epoch"),
+        F.count("*").alias("n_rows"),
+    )
+    job = _upsert_device_windows(slots, setup, "slots")
     return RunningJob(job.query, lambda: sessions(job.read()))
 
 

@@ -87,6 +87,7 @@ def test_running_a_plan(run, stored, small_archive):
         ("replay ./missing ./topic", "PATH_NOT_FOUND"),
         ("score ./topic ./missing ./table ./scorer", "no saved model"),
         ("stream ./topic ./job --job alerts", "needs --model"),
+        ("stream ./topic ./job --job latest --max-lateness 1day", "no windows"),
         ("live ./missing ./converter ./all", "PATH_NOT_FOUND"),
     ],
 )

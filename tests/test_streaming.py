@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.times import DAY, HOUR
 from isotherm.operators.decoding import decode
 from isotherm.plans.catalogue import all_plans, sql_statement
-from isotherm.plans.inputs import current_model, message_log
+from isotherm.plans.inputs import current_model, message_log, messages_in_batches
 from isotherm.runtime.frames import small_frame
 from isotherm.schema import PREDICTION_SCHEMA
 from isotherm.sources.index import folder_index
@@ -194,6 +194,21 @@ def test_progress_is_logged_for_each_batch_once(inbox, setup):
     assert all(row.processed_rows_per_second > 0 and row.batch_ms > 0 for row in log.collect())
 
 
+def test_batches_of_one_run_have_an_input_rate(spark, archive, setup):
+    with messages_in_batches(spark, archive) as messages:
+        log = progress.measure_decoding(messages, setup).result()
+    _, *later = (rate for _, rate in values(log, "batch_no", "input_rows_per_second"))
+    assert len(later) >= 2
+    assert min(later) > 0
+
+
+def test_a_large_log_is_streamed_where_it_lies(spark, awkward, setup, monkeypatch):
+    monkeypatch.setattr("isotherm.sources.archive._BATCH_BYTES_PER_CORE", 100)
+    with messages_in_batches(spark, awkward) as messages:
+        assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("isotherm-feed-*"))
+        assert values(progress.measure_decoding(messages, setup).result(), "input_rows") == [1_000] * 3
+
+
 def test_starting_a_stream_leaves_the_session_settings(spark, inbox, setup):
     before = spark.conf.getAll
     inbox.add(reading())
