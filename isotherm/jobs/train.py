@@ -16,10 +16,11 @@ from isotherm.ml.splits import TRAIN_PERCENT, is_train_at_random, split_name
 from isotherm.model import DEFAULT_PENALTY, LinearModel, prediction_or_null
 from isotherm.operators.records import typed_readings
 from isotherm.operators.selection import finite_readings, sound_readings
-from isotherm.runtime.workspace import materialize
+from isotherm.runtime.workspace import new_folder
 from isotherm.schema import FEATURES, LABEL, NUMBER_FIELDS, READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.model_store import load_model, save_model
+from isotherm.sources.tables import FileTable
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +51,13 @@ def train(
     readings = typed_readings(exports.read()).select(*READING_FIELDS)
     log.info("training on columns %s\n%s", readings.columns, readings.schema.treeString())
 
-    # The checkpoint parses the files once and fixes the random split for all later passes.
+    # Storing the records parses the files once and fixes the random split for all later passes.
     split = split_name(is_train_at_random(train_percent, seed)).alias("split")
-    records = materialize(finite_readings(readings).select(*NUMBER_FIELDS, split))
+    drawn = finite_readings(readings).select(*NUMBER_FIELDS, split)
+    stored = FileTable(spark, new_folder(spark, "training-set"), drawn.schema)
+    stored.append(drawn)
+    records = stored.read()
+
     training_set = records.where(F.col("split") == "train")
     model, n_rows = None, training_set.count()
     if n_rows == 0:

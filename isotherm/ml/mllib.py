@@ -1,11 +1,12 @@
 """The temperature model as an MLlib pipeline."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm.model import DEFAULT_PENALTY, LinearModel
 from isotherm.schema import FEATURES, LABEL
@@ -16,28 +17,35 @@ def feature_assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
+def _adding(columns: Mapping[str, tuple[str, float]]) -> SQLTransformer:
+    """A stage that makes each named column from another one plus a constant."""
+    sums = ", ".join(f"`{source}` + ({constant!r}D) AS `{name}`" for name, (source, constant) in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {sums} FROM __THIS__")
+
+
 def fit_pipeline(
     rows: DataFrame, features: Sequence[str] = FEATURES, penalty: float = DEFAULT_PENALTY
 ) -> tuple[PipelineModel, LinearModel]:
-    """Fit on finite rows, and return the pipeline with the same model as plain numbers.
+    """Fit on finite rows, and return a pipeline that adds `prediction`, with the same model as plain numbers.
 
     MLlib solves from sums of squares, which cancel badly for 10-digit epochs and 16-digit device ids. So
-    the first stage measures each feature from its value in one of the rows, which changes no weight.
+    the regression sees each column as an offset from its value in one of the rows, which changes no weight.
     """
-    origin = rows.select(*features).first()
+    origin = rows.select(*features, LABEL).first()
     if origin is None:
         raise ValueError("there are no rows to fit")
-    offsets = [f"{name}_offset" for name in features]
-    shifts = ", ".join(f"`{name}` - ({origin[name]!r}D) AS `{offset}`" for name, offset in zip(features, offsets))
+    offsets = {f"{name}_offset": (name, -origin[name]) for name in features}
     stages = [
-        SQLTransformer(statement=f"SELECT *, {shifts} FROM __THIS__"),
-        feature_assembler(offsets),
-        LinearRegression(labelCol=LABEL, regParam=penalty, solver="normal"),
+        _adding(offsets),
+        feature_assembler(list(offsets)),
+        LinearRegression(labelCol="label_offset", predictionCol="predicted_offset", regParam=penalty, solver="normal"),
+        _adding({"prediction": ("predicted_offset", origin[LABEL])}),
     ]
-    pipeline = Pipeline(stages=stages).fit(rows)
-    regression = pipeline.stages[-1]
-    intercept = regression.intercept - float(regression.coefficients.dot(list(origin)))
-    return pipeline, LinearModel(tuple(features), tuple(regression.coefficients.toArray().tolist()), intercept)
+    pipeline = Pipeline(stages=stages).fit(rows.withColumn("label_offset", F.col(LABEL) - origin[LABEL]))
+    regression = pipeline.stages[2]
+    weights = regression.coefficients.toArray()
+    intercept = origin[LABEL] + regression.intercept - float(weights @ [origin[name] for name in features])
+    return pipeline, LinearModel(tuple(features), tuple(weights.tolist()), intercept)
 
 
 def linear_model_of(pipeline: PipelineModel) -> LinearModel:

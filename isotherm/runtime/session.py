@@ -12,6 +12,7 @@ def start_session(job: str) -> SparkSession:
         SparkSession.builder.appName(f"isotherm-{job}")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.streaming.metricsEnabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

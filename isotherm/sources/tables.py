@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +13,14 @@ from isotherm.functions.times import epoch_date, is_plausible_epoch
 from isotherm.operators.keyed import latest_per_key, lookup_join
 from isotherm.runtime import files
 from isotherm.runtime.frames import as_struct, small_frame
+from isotherm.runtime.session import default_settings
 from isotherm.runtime.workspace import staged
 from isotherm.schema import READING_KEY
 from isotherm.sources.cursor import rows_after
 
+# Spark's default, INT96, has no statistics, so a filter on time could skip nothing.
+_PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -69,21 +73,20 @@ class FileTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave the others alone."""
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by is None:
-            return rows.write
-        if self.regroup:
+        if self.partition_by and self.regroup:
             rows = rows.hint("rebalance", self.partition_by)
-        return rows.write.partitionBy(self.partition_by)
+        with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.partition_by)
 
 
 class BatchTable:
