@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def number_array(values: Iterable[int | float | None]) -> Column:
+    """An array literal of finite numbers, made in one call to the JVM where `lit` makes one per element."""
+    texts = ("NULL" if value is None else f"{value!r}{'D' if isinstance(value, float) else 'L'}" for value in values)
+    return F.expr(f"array({', '.join(texts)})")
+
+
 def evaluate_once(value: Column) -> Column:
     """Keep a costly expression from being copied into every later filter on its result.
 

@@ -15,18 +15,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from isotherm.functions.columns import number_array
+
 BLOCK = "_block"
 
 # Blocks are hashed to tasks, so several per task even out the load.
 _BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 200
 
 _MAX_SORTED_ROWS = 100_000
-_BRACKET_ERROR = 1e-4
+_SAMPLES_PER_BRACKET = 100_000
+
 
+def _estimated_quantiles(rows: DataFrame, column: str, shares: Sequence[float], size: int, samples: int) -> list[float]:
+    """Quantiles of about `samples` of the `size` rows. They steer how work is divided and change no result.
 
-def _quantiles(rows: DataFrame, column: str, shares: Sequence[float], rank_error: float) -> list[float]:
-    estimates = F.percentile_approx(F.col(column).cast("double"), shares, math.ceil(1 / rank_error))
-    return rows.agg(estimates).first()[0] or []
+    Sketching every row instead would have one task merge a fine sketch from each task of the scan.
+    """
+    sample = rows.select(F.col(column).cast("double")).sample(min(samples / max(size, 1), 1.0), seed=0)
+    accuracy = max(10 * len(shares), 1_000)
+    return sample.agg(F.percentile_approx(column, number_array(shares), accuracy)).first()[0] or []
 
 
 def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> list[float]:
@@ -35,7 +43,8 @@ def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> li
         spark = rows.sparkSession
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         blocks = _BLOCKS_PER_TASK * tasks
-    return sorted(set(_quantiles(rows, column, [n / blocks for n in range(1, blocks)], 0.25 / blocks)))
+    shares = [n / blocks for n in range(1, blocks)]
+    return sorted(set(_estimated_quantiles(rows, column, shares, rows.count(), _SAMPLES_PER_BLOCK * blocks)))
 
 
 def with_block(rows: DataFrame, column: str, cuts: Sequence[float] | None = None) -> DataFrame:
@@ -55,7 +64,7 @@ def _per_block(blocked: DataFrame, cuts: Sequence[float], aggregate: Column) ->
 
 
 def _of_own_block(values: list) -> Column:
-    return F.get(F.lit(values), F.col(BLOCK))
+    return F.get(number_array(values), F.col(BLOCK))
 
 
 def with_row_number(rows: DataFrame, order: str, name: str, limit: int | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def with_row_number(rows: DataFrame, order: str, name: str, limit: int | None =
     cuts = balanced_cuts(rows, order)
     blocked = with_block(rows, order, cuts)
     rows_before = [0, *accumulate(size or 0 for size in _per_block(blocked, cuts, F.count("*")))]
-    number = F.row_number().over(Window.partitionBy(BLOCK).orderBy(order)) + _of_own_block(rows_before).cast("bigint")
+    number = F.row_number().over(Window.partitionBy(BLOCK).orderBy(order)) + _of_own_block(rows_before)
     if limit is None:
         return blocked.withColumn(name, number)
 
@@ -115,8 +124,8 @@ def exact_quantile(
 ) -> float | None:
     """The value at position ceil(share * n), from 1, of a column without nulls or NaN; None without rows.
 
-    A sketch brackets the position and exact counts confirm the bracket, which leaves well under a
-    thousandth of the values. That is repeated until the rest is small enough to sort.
+    Two estimates bracket the position and exact counts tell on which side of them it really lies, which
+    leaves under a hundredth of the values. That is repeated until the rest is small enough to sort.
     """
     value = F.col(column)
     values = rows.select(value)
@@ -124,9 +133,10 @@ def exact_quantile(
     if size == 0:
         return None
     position = max(math.ceil(share * size), 1)
+    margin = 1.5 / math.sqrt(_SAMPLES_PER_BRACKET)  # Three standard errors of a sampled share, at worst.
     while size > max_sorted_rows:
-        bracket = [min(max(position / size + 2 * side * _BRACKET_ERROR, 0.0), 1.0) for side in (-1, 1)]
-        low, high = _quantiles(values, column, bracket, _BRACKET_ERROR)
+        bracket = [max(position / size - margin, 0.0), min(position / size + margin, 1.0)]
+        low, high = _estimated_quantiles(values, column, bracket, size, _SAMPLES_PER_BRACKET)
         # The two ends are ranges of their own, since either may stand for any number of equal values.
         ranges = [
             (value < low, None),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+_MERGE_GROUPS = 1_024
+
 
 def distinct_sketch(*columns: str) -> Column:
     """Aggregate: a HyperLogLog sketch of the distinct combinations of the columns."""
@@ -28,10 +30,17 @@ def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that fill at least `share` of a column, with `n_total` and their count `n_estimated`.
 
     The frequent-items sketch is off by less than a twentieth of that share. Reporting from three quarters
-    of it upwards therefore misses no heavy value and admits none below half of it.
+    of it upwards therefore misses no heavy value and admits none below half of it. The tasks' sketches
+    are merged in groups first, so that no single task receives them all.
     """
-    threshold = 0.75 * share
-    top = F.call_function("approx_top_k", column, F.lit(math.ceil(2 / threshold)), F.lit(math.ceil(100 / share)))
-    counted = rows.agg(F.count("*").alias("n_total"), top.alias("top")).select("n_total", F.inline("top"))
-    heavy = counted.where(F.col("count") >= threshold * F.col("n_total"))
+    threshold, tracked = 0.75 * share, F.lit(math.ceil(100 / share))
+    groups = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch")
+    )
+    # A constant key gives no row for no input, where a plain aggregate would fail to combine no sketches.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n_total"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
+    )
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / threshold)))
+    heavy = merged.select("n_total", F.inline(top)).where(F.col("count") >= threshold * F.col("n_total"))
     return heavy.select(F.col("item").alias(column), "n_total", F.col("count").alias("n_estimated"))

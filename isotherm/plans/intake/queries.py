@@ -30,7 +30,7 @@ def load_training_csv(spark: SparkSession, data_dir: str, *, output: str | None
         readings = typed_readings(history.read())
         table = FileTable(spark, output or new_folder(spark, "typed"), readings.schema, "file_name", regroup=False)
         table.replace_partitions(readings)
-    return table.read()
+    return table.read().fillna("", "file_name")  # A partition with an empty name reads back as null.
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

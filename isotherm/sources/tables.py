@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.functions.times import epoch_date, is_plausible_epoch
+from isotherm.functions.times import DAY, is_plausible_epoch, period_number
 from isotherm.operators.keyed import latest_per_key, lookup_join
 from isotherm.runtime import files
 from isotherm.runtime.frames import as_struct, small_frame
@@ -179,7 +179,11 @@ class KeyedTable:
             yield self._files.read().where(F.col(self._PART).isin(touched)).drop(self._PART), new
 
 
-def measurement_table(spark: SparkSession, path: str, schema: StructType | str) -> KeyedTable:
-    """A table keyed by device and epoch and divided by day. Epochs of broken clocks share one partition."""
-    day = F.when(is_plausible_epoch("timestamp_epoch"), epoch_date("timestamp_epoch"))
-    return KeyedTable(spark, path, schema, READING_KEY, day)
+def measurement_table(spark: SparkSession, path: str, schema: StructType | str, period: int = DAY) -> KeyedTable:
+    """A table keyed by device and epoch, and divided into periods of that many seconds for all of its life.
+
+    A write costs as much as the periods that it touches, so a busy fleet should use hours. Epochs of
+    broken clocks share one partition.
+    """
+    start = F.when(is_plausible_epoch("timestamp_epoch"), period_number("timestamp_epoch", period) * period)
+    return KeyedTable(spark, path, schema, READING_KEY, start)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.times import DAY
 from isotherm.operators.decoding import accepted_readings, with_rejection_reason
 from isotherm.operators.keyed import earliest_per_key
 from isotherm.runtime.workspace import cached
@@ -36,15 +37,15 @@ def quarantine_rejects(messages: DataFrame, setup: StreamSetup) -> RunningJob:
     return RunningJob(setup.start(judged, route), quarantine.read)
 
 
-def drop_resent(messages: DataFrame, setup: StreamSetup) -> RunningJob:
+def drop_resent(messages: DataFrame, setup: StreamSetup, period: int = DAY) -> RunningJob:
     """Append each measurement to the table `readings` once, from the first accepted message that carries it.
 
     A copy may come at any later time, so no key could ever leave a state store. The table serves as the
-    state instead: a batch is checked against the keys of just the days that it touches. That also makes
-    a repeated batch add nothing.
+    state instead: a batch is checked against the keys of just the periods that it touches. That also
+    makes a repeated batch add nothing.
     """
     readings = accepted_readings(messages).select(*READING_KEY, "message_id", "timestamp", "temp_f", "temp_c")
-    table = measurement_table(messages.sparkSession, setup.path("readings"), readings.schema)
+    table = measurement_table(messages.sparkSession, setup.path("readings"), readings.schema, period)
 
     def pass_new(rows: DataFrame, _: Batch) -> None:
         table.insert_new(earliest_per_key(rows, READING_KEY, "message_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.times import DateOrder
+from isotherm.functions.times import DAY, DateOrder
 from isotherm.model import LinearModel
 from isotherm.operators.decoding import accepted_readings, clean, decode
 from isotherm.operators.documents import latest_documents
@@ -73,10 +73,10 @@ def tap(messages: DataFrame, setup: StreamSetup, *, record: bool = False) -> Run
     return RunningJob(setup.start(messages, show), table.read)
 
 
-def index_by_measurement(messages: DataFrame, setup: StreamSetup, model: LinearModel) -> RunningJob:
-    """Score messages into an index keyed by device and epoch, where the highest `message_id` wins."""
+def index_by_measurement(messages: DataFrame, setup: StreamSetup, model: LinearModel, period: int = DAY) -> RunningJob:
+    """Score messages into the `measurement_table` named `index`, where the highest `message_id` wins."""
     scored = predictions(accepted_readings(messages), model, keep=(*READING_KEY, "message_id"))
-    index = measurement_table(messages.sparkSession, setup.path("index"), scored.schema)
+    index = measurement_table(messages.sparkSession, setup.path("index"), scored.schema, period)
 
     def upsert(rows: DataFrame, _: Batch) -> None:
         index.upsert_latest(latest_per_key(rows, READING_KEY, "message_id"), "message_id")

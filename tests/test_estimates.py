@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from isotherm.operators.sketches import heavy_values
 from isotherm.plans.catalogue import all_plans, expand_sql, sql_statement
 from isotherm.schema import FEATURES, NUMBER_FIELDS
 from tests.brute_force import assert_settled_clusters, huber_loss, huber_minimum, ridge_predictor
@@ -95,6 +96,13 @@ def test_heavy_devices_include_all_heavy_ones_and_no_light_one(spark, data_dir):
     assert (heavy.n_estimated - counts[heavy.index]).abs().max() <= 0.0005 * total
 
 
+def test_heavy_values_are_found_among_more_values_than_the_sketch_holds(spark):
+    value = "CASE WHEN id % 1000 < 10 THEN -1 WHEN id % 1000 < 14 THEN -2 ELSE id END AS value"
+    (heavy,) = heavy_values(spark.range(0, 600_000, 1, 6).selectExpr(value), "value", share=0.01).collect()
+    assert (heavy.value, heavy.n_total) == (-1, 600_000)
+    assert heavy.n_estimated == pytest.approx(6_000, abs=300)
+
+
 def test_training_job_fits_only_its_training_split(spark, data_dir):
     trained = PLANS["train_model"](spark, data_dir, seed=1)
     kept = expand_sql(
