@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from isotherm.functions.times import DateOrder
 from isotherm.jobs.chain import Deployment, run_in_sequence, run_live
 from isotherm.jobs.replay import replay
-from isotherm.jobs.score import score, score_exports
+from isotherm.jobs.score import Scorer
 from isotherm.jobs.sync import IndexSync
 from isotherm.jobs.train import train
 from isotherm.ml.splits import TRAIN_PERCENT
@@ -27,10 +27,10 @@ from isotherm.model import DEFAULT_PENALTY
 from isotherm.operators.serving import latest_reading
 from isotherm.plans.catalogue import AREAS, all_plans, plans_in
 from isotherm.runtime.session import start_session
-from isotherm.schema import FEATURES, PREDICTION_SCHEMA
+from isotherm.schema import FEATURES, PREDICTION_SCHEMA, READING_KEY, READING_KEY_SCHEMA
 from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.cursor import Cursor
-from isotherm.sources.index import Index, SearchIndex, folder_index
+from isotherm.sources.index import Index, SearchIndex, folder_index, folder_index_per_measurement
 from isotherm.sources.model_store import load_model
 from isotherm.sources.sql import PREDICTIONS_TABLE, SqlTable
 from isotherm.sources.tables import BatchTable
@@ -68,7 +68,8 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
 
 def _table(spark: SparkSession, args: Arguments) -> BatchTable | SqlTable:
     if not args.table.startswith("jdbc:"):
-        return BatchTable(spark, args.table, PREDICTION_SCHEMA)
+        schema = f"{READING_KEY_SCHEMA}, {PREDICTION_SCHEMA}" if args.key_columns else PREDICTION_SCHEMA
+        return BatchTable(spark, args.table, schema)
     return SqlTable(
         spark,
         args.table,
@@ -82,7 +83,7 @@ def _table(spark: SparkSession, args: Arguments) -> BatchTable | SqlTable:
 
 def _index(spark: SparkSession, args: Arguments) -> Index:
     if not args.index.startswith("elasticsearch://"):
-        return folder_index(spark, args.index)
+        return (folder_index_per_measurement if args.key_columns else folder_index)(spark, args.index)
     nodes, _, name = args.index.removeprefix("elasticsearch://").partition("/")
     return SearchIndex(nodes, name, dict(args.index_option))
 
@@ -105,18 +106,20 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a topic into a predictions table, keeping a checkpoint in FOLDER."""
-    options = {"order": args.order, "repair_slashes": args.repair_slashes, "with_tap": args.tap}
-    score(_topic(spark, args), args.model, _table(spark, args), _setup(args), **options)
+    service = Scorer(args.model, _table(spark, args), args.order, args.key_columns, args.repair_slashes)
+    run = service.run_with_tap if args.tap else service.run
+    run(_topic(spark, args), _setup(args))
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Score CSV files into a predictions table as they appear, keeping a checkpoint in FOLDER."""
-    score_exports(CsvFiles(spark, args.csv), args.model, _table(spark, args), _setup(args), order=args.order)
+    Scorer(args.model, _table(spark, args), args.order, args.key_columns).run(CsvFiles(spark, args.csv), _setup(args))
 
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Copy the predictions after the saved cursor into the index."""
-    sync = IndexSync(_index(spark, args), Cursor(spark, args.cursor), args.tracking, timedelta(minutes=args.lookback))
+    index, cursor = _index(spark, args), Cursor(spark, args.cursor)
+    sync = IndexSync(index, cursor, args.tracking, timedelta(minutes=args.lookback), id_columns=args.key_columns)
     rows_after = _table(spark, args).rows_after
     if args.follow:
         with shutdown_requests() as stop:
@@ -199,6 +202,14 @@ def _add_table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--connections", type=int, default=SqlTable.connections, help="to the database, at most")
     parser.add_argument("--micros", action="store_true", help="the table holds time as microseconds since 1970")
     parser.add_argument("--plain-append", action="store_true", help="add no batch stamp; retries may double rows")
+    parser.add_argument(
+        "--per-measurement",
+        dest="key_columns",
+        action="store_const",
+        const=READING_KEY,
+        default=(),
+        help="keep device and epoch in the table and in document ids, so that devices do not overwrite each other",
+    )
 
 
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:

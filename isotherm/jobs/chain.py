@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from isotherm.jobs.replay import replay
-from isotherm.jobs.score import score, start_scorer
+from isotherm.jobs.score import Scorer
 from isotherm.jobs.sync import POLL_SECONDS, IndexSync
 from isotherm.jobs.train import train
 from isotherm.schema import PREDICTION_SCHEMA
@@ -47,9 +47,13 @@ class Deployment:
             sync=IndexSync(index, cursor, tracking="inserted_at"),
         )
 
+    @property
+    def scorer(self) -> Scorer:
+        return Scorer(self.model_path, self.predictions)
+
     def catch_up(self) -> None:
         """Score the messages that are waiting and sync the predictions."""
-        score(self.topic, self.model_path, self.predictions, StreamSetup(self.scorer_folder))
+        self.scorer.run(self.topic, StreamSetup(self.scorer_folder))
         self.sync.poll(self.predictions.rows_after)
 
 
@@ -72,8 +76,7 @@ def run_live(
     When the replay is through, both finish what is left without waiting for their next turn. A failure
     in any of the three is raised.
     """
-    setup = StreamSetup(deployment.scorer_folder, score_every)
-    scorer = start_scorer(deployment.topic, deployment.model_path, deployment.predictions, setup)
+    scoring = deployment.scorer.start(deployment.topic, StreamSetup(deployment.scorer_folder, score_every))
     replay_is_over = threading.Event()
     send, follow = map(inheritable_thread_target(exports.spark), (replay, deployment.sync.follow))
     with ThreadPoolExecutor() as pool:
@@ -85,7 +88,7 @@ def run_live(
             wait(tasks, return_when=FIRST_COMPLETED)
         finally:
             replay_is_over.set()
-            stop_gracefully(scorer)
+            stop_gracefully(scoring)
     for task in tasks:
         task.result()
     deployment.catch_up()

@@ -1,4 +1,7 @@
-"""The scoring service: messages in, predictions out."""
+"""The scoring service: readings in, predictions out."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,47 +17,34 @@ from isotherm.streaming.runner import StreamSetup, supervise
 from isotherm.streaming.scorer import TAP_INTERVAL, append_predictions, scored_stream, tap
 
 
-def start_scorer(
-    topic: Topic,
-    model_path: str,
-    table: BatchTable | SqlTable,
-    setup: StreamSetup,
-    *,
-    order: DateOrder = DateOrder.DAY_FIRST,
-    repair_slashes: bool = False,
-) -> StreamingQuery:
-    """Start scoring a topic. The model is loaded once, first, so a missing one fails before anything starts."""
-    model = load_model(topic.spark, model_path)
-    readings = decode(topic.stream(), repair_slashes=repair_slashes)
-    return append_predictions(scored_stream(readings, model, order=order), table, setup)
-
-
-def score(
-    topic: Topic,
-    model_path: str,
-    table: BatchTable | SqlTable,
-    setup: StreamSetup,
-    *,
-    order: DateOrder = DateOrder.DAY_FIRST,
-    repair_slashes: bool = False,
-    with_tap: bool = False,
-) -> None:
-    """Run the scorer, and perhaps the tap beside it, until the input or a signal ends it or a write fails."""
-    scorer = start_scorer(topic, model_path, table, setup, order=order, repair_slashes=repair_slashes)
-    companions = []
-    if with_tap:
-        companions.append(tap(topic.stream(), StreamSetup(setup.path("tap"), setup.every and TAP_INTERVAL)).query)
-    supervise(scorer, *companions)
-
-
-def score_exports(
-    exports: CsvFiles,
-    model_path: str,
-    table: BatchTable | SqlTable,
-    setup: StreamSetup,
-    *,
-    order: DateOrder = DateOrder.DAY_FIRST,
-) -> None:
-    """Like `score`, but straight from a folder in which CSV files appear. No file is read twice."""
-    model = load_model(exports.spark, model_path)
-    supervise(append_predictions(scored_stream(typed_readings(exports.stream()), model, order=order), table, setup))
+@dataclass(frozen=True)
+class Scorer:
+    """Scores a stream with a saved model and appends the predictions to a table.
+
+    The model is loaded once, and first, so a missing one fails before anything starts. `order` says how
+    the devices write dates, and `keep` names reading fields to store next to each prediction.
+    """
+
+    model_path: str
+    table: BatchTable | SqlTable
+    order: DateOrder = DateOrder.DAY_FIRST
+    keep: Sequence[str] = ()
+    repair_slashes: bool = False
+
+    def start(self, source: Topic | CsvFiles, setup: StreamSetup) -> StreamingQuery:
+        """Start on a topic, or on a folder in which CSV files appear. A restart reads nothing twice."""
+        model = load_model(source.spark, self.model_path)
+        if isinstance(source, CsvFiles):
+            readings = typed_readings(source.stream())
+        else:
+            readings = decode(source.stream(), repair_slashes=self.repair_slashes)
+        return append_predictions(scored_stream(readings, model, self.keep, self.order), self.table, setup)
+
+    def run(self, source: Topic | CsvFiles, setup: StreamSetup) -> None:
+        """Score until the input or a signal ends the stream, or a write fails."""
+        supervise(self.start(source, setup))
+
+    def run_with_tap(self, topic: Topic, setup: StreamSetup) -> None:
+        """Like `run`, while a second query logs the messages as they come in."""
+        tap_setup = StreamSetup(setup.path("tap"), TAP_INTERVAL if setup.every else None)
+        supervise(self.start(topic, setup), tap(topic.stream(), tap_setup).query)

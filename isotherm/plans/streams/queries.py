@@ -65,7 +65,7 @@ def _run_in_order(spark: SparkSession, data_dir: str, job: MessageJob) -> DataFr
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode, check and score the message stream with the current model, and append the predictions to a table.
 
-    `jobs.score.score` runs the same stream live, from a topic into a SQL or file table.
+    `jobs.score.Scorer` runs the same stream live, from a topic into a SQL or file table.
     """
     model = current_model(spark, data_dir)
     scored = scorer.scored_stream(decode(message_stream(spark, data_dir)), model)
@@ -89,7 +89,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str, *, stop_at: date =
 def stream_csv_folder_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of CSV exports and score each file once, without going through the message log.
 
-    `jobs.score.score_exports` does the same for a folder and a table of the caller's choice.
+    `jobs.score.Scorer` does the same for a folder and a table of the caller's choice.
     """
     model = current_model(spark, data_dir)
     with restored_files(read_table(spark, data_dir, "replay_lines")) as exports:

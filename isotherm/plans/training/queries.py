@@ -27,7 +27,7 @@ def _sound_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_readings(read_table(spark, data_dir, "readings"))
 
 
-def train_model(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int | None = None) -> DataFrame:
+def train_model(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int | None = 1) -> DataFrame:
     """Train the model on a random 90% of the training files, save it, and measure it on the other 10%.
 
     Returns every record that was used, with its split, the saved model's prediction and the held-out RMSE.

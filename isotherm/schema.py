@@ -13,6 +13,7 @@ READING_SCHEMA = StructType(
 
 # What identifies one measurement. Resent and corrected copies share it.
 READING_KEY = ("device_id", "timestamp_epoch")
+READING_KEY_SCHEMA = "device_id double, timestamp_epoch double"
 
 # The inputs of the temperature model, in model order, and the value it predicts.
 FEATURES = ("timestamp_epoch", "temp_f", "device_id")

@@ -1,23 +1,32 @@
 """The serving index: prediction documents under a text id, in a folder or in Elasticsearch."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.schema import PREDICTION_SCHEMA
+from isotherm.schema import PREDICTION_SCHEMA, READING_KEY_SCHEMA
 from isotherm.sources.tables import KeyedTable
 
 
+def _keyed_by_id(spark: SparkSession, path: str, extra_columns: Sequence[str], id_start: str) -> KeyedTable:
+    schema = ", ".join(["doc_id string", PREDICTION_SCHEMA, *extra_columns])
+    return KeyedTable(spark, path, schema, ["doc_id"], F.regexp_substr("doc_id", F.lit(id_start)))
+
+
 def folder_index(spark: SparkSession, path: str, *extra_columns: str) -> KeyedTable:
-    """An index kept as a Parquet table, divided by the month with which an id begins.
+    """An index of one document per minute, kept as a Parquet table that is divided by month.
 
-    With one document per minute a month holds 44,640 at most, however many readings there are.
-    Extra columns are given with their types, like `"row_id bigint"`.
+    A month holds 44,640 documents at most, however many readings there are. Extra columns are given with
+    their types, like `"row_id bigint"`.
     """
-    month = F.regexp_substr("doc_id", F.lit(r"^\d{4}-\d{2}"))
-    return KeyedTable(spark, path, ", ".join(["doc_id string", PREDICTION_SCHEMA, *extra_columns]), ["doc_id"], month)
+    return _keyed_by_id(spark, path, extra_columns, r"^\d{4}-\d{2}")
+
+
+def folder_index_per_measurement(spark: SparkSession, path: str) -> KeyedTable:
+    """An index whose ids go on to name the device and the epoch. It is far larger, and so divided by hour."""
+    return _keyed_by_id(spark, path, [READING_KEY_SCHEMA], r"^\d{4}-\d{2}-\d{2}T\d{2}")
 
 
 @dataclass(frozen=True)

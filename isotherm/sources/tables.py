@@ -83,7 +83,8 @@ class FileTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by and self.regroup:
+        # Only adaptive execution can split a hot partition, and stateful streams turn it off.
+        if self.partition_by and self.regroup and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self.partition_by)
         with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
             rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.partition_by)

@@ -1,8 +1,5 @@
 """Alerts for devices whose readings keep departing from the model."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,29 +36,34 @@ class _Carryover:
         self._table.replace_partitions(rows.withColumns(stamp))
 
 
-def _breaches(error: str, limit_c: float) -> Column:
+def _breaches(error: Column, limit_c: float) -> Column:
     return F.coalesce(F.abs(error) > limit_c, F.lit(False))
 
 
-def new_alerts(errors: DataFrame, carried: DataFrame, limit_c: float, run_length: int) -> DataFrame:
+def _new_alerts(errors: DataFrame, carried: DataFrame, limit_c: float, run_length: int) -> DataFrame:
     """The messages in `errors` with which a device's run of breaches reaches `run_length`.
 
     Such a message and those just before it breach, while the one before all of them does not. So it takes
     only each message's nearest predecessors, which may be among the `carried` ones of earlier batches.
     """
-    both = errors.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    both = errors.withColumn("is_new", F.lit(True)).unionByName(carried.withColumn("is_new", F.lit(False)))
     history = with_previous(both, ["device_id"], "message_id", ["message_id", "error_c"], depth=run_length)
-    *run, before_run = ["", *(f"previous_{n}." for n in range(1, run_length + 1))]
-    run_breaches = reduce(operator.and_, (_breaches(f"{member}error_c", limit_c) for member in run))
-    raised = history.where(F.col("is_new") & run_breaches & ~_breaches(f"{before_run}error_c", limit_c))
-    return raised.select("message_id", "device_id", F.col(f"{run[-1]}message_id").alias("first_message_id"), "error_c")
+
+    def message(steps_back: int) -> Column:
+        return F.col(f"previous_{steps_back}") if steps_back else F.struct("message_id", "error_c")
+
+    completes_run = F.col("is_new") & ~_breaches(message(run_length)["error_c"], limit_c)
+    for steps_back in range(run_length):
+        completes_run &= _breaches(message(steps_back)["error_c"], limit_c)
+    first_breach = message(run_length - 1)["message_id"].alias("first_message_id")
+    return history.where(completes_run).select("message_id", "device_id", first_breach, "error_c")
 
 
-def open_runs(errors: DataFrame, limit_c: float, run_length: int) -> DataFrame:
+def _open_runs(errors: DataFrame, limit_c: float, run_length: int) -> DataFrame:
     """The last `run_length` messages of each device whose very last one breaches. Other devices need no state."""
     recent = top_per_key(errors, ["device_id"], [F.desc("message_id")], run_length)
     last_error = F.first("error_c").over(Window.partitionBy("device_id").orderBy(F.desc("message_id")))
-    return recent.withColumn("last_error", last_error).where(_breaches("last_error", limit_c)).select(*errors.columns)
+    return recent.withColumn("is_open", _breaches(last_error, limit_c)).where("is_open").select(*errors.columns)
 
 
 def error_alerts(
@@ -80,7 +82,7 @@ def error_alerts(
     def watch(rows: DataFrame, batch: Batch) -> None:
         carried = carryover.left_for(batch)
         with cached(rows):
-            alerts.write_batch(new_alerts(rows, carried, limit_c, run_length), batch)
-            carryover.leave(open_runs(rows.unionByName(carried), limit_c, run_length), batch)
+            alerts.write_batch(_new_alerts(rows, carried, limit_c, run_length), batch)
+            carryover.leave(_open_runs(rows.unionByName(carried), limit_c, run_length), batch)
 
     return RunningJob(setup.start(errors, watch), alerts.read)

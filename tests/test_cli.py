@@ -1,6 +1,7 @@
 """The commands, as an operator would run them one after the other."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -38,8 +39,16 @@ def test_train_replay_score_and_sync(run, stored):
     assert stored("index", "doc_id", "actual_temp_c") == DOCUMENTS
 
 
+@pytest.mark.parametrize(("option", "documents"), [("", 1), ("--per-measurement", 3)])
+def test_readings_of_one_minute_share_a_document_unless_asked_otherwise(run, stored, tmp_path, option, documents):
+    write_csv(tmp_path / "busy" / "export.csv", [reading(0), reading(0), reading(0.01), reading(0, device=2)])
+    assert run(f"watch ./busy ./converter ./table ./scorer --once {option}") == 0
+    assert run(f"sync ./table ./index ./cursor {option}") == 0
+    assert len(stored("index")) == documents
+
+
 def test_scoring_into_a_database_with_an_option_from_a_file(spark, run, stored, tmp_path):
-    table = embedded_table(spark)
+    table = replace(embedded_table(spark), name="scored")
     (tmp_path / "user").write_text("APP\n")
     options = f"--table-name {table.name} --micros --jdbc-option user=@./user"
     assert run(f"watch ./csv ./converter {table.url} ./scorer --once {options}") == 0
