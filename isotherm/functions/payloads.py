@@ -51,6 +51,9 @@ def framed_object(frame: ColumnOrName) -> Column:
     return F.when(column["closed"] & (F.size(column["values"]) == 1), F.get(column["values"], 0))
 
 
-def payload_entries(payload: ColumnOrName) -> Column:
-    """The top-level names of a JSON payload, each with its value as text."""
-    return F.from_json(as_column(payload).cast("string"), "map<string, string>")
+def null_count(payload: ColumnOrName) -> Column:
+    """How many values are null in a payload from `encode_payload`, without parsing it.
+
+    Inside a JSON string every quote follows a backslash, which tells it from the end of a name.
+    """
+    return F.regexp_count(as_column(payload).cast("string"), F.lit(r'":null(?<!\\":null)'))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.payloads import payload_entries
+from isotherm.functions.payloads import null_count
 from isotherm.jobs.replay import publish_in_shards, replay
 from isotherm.operators.decoding import decode
 from isotherm.operators.ordering import with_row_number
@@ -37,9 +37,8 @@ def publish_report_by_shard(spark: SparkSession, data_dir: str, *, shards: int =
     """
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     loaded = publish_in_shards(read_table(spark, data_dir, "readings"), topic, shards)
-    nulls = F.size(F.filter(F.map_values(payload_entries("payload")), F.isnull))
     sent = topic.read().groupBy(F.col("partition_no").alias("shard")).agg(
-        F.count("*").alias("messages_sent"), F.sum(nulls).alias("null_fields")
+        F.count("*").alias("messages_sent"), F.sum(null_count("payload")).alias("null_fields")
     )
     return loaded.join(sent, "shard", "left").fillna(0, ["messages_sent", "null_fields"]).select(
         "shard", "rows_loaded", "messages_sent", "null_fields", "first_reading_id", "last_reading_id", "rows_per_second"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.functions.columns import evaluate_once
+from isotherm.runtime.session import default_settings
 from isotherm.runtime.workspace import scratch_folder
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.archive import batch_bytes
@@ -22,6 +23,10 @@ _RAGGED_LINE = "_ragged_line"
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*READING_FIELDS, _RAGGED_LINE))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED_LINE}
 
+# Spark rates opening a file like reading 4 MB. Beside parsing that is far too much, and would pack all
+# the large parts into one task and only small ones into the others.
+_CHEAP_TO_OPEN = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def _records(parsed: DataFrame, file_name: Column) -> DataFrame:
     return parsed.select(file_name.alias("file_name"), *READING_FIELDS, F.isnotnull(_RAGGED_LINE).alias("ragged"))
@@ -110,4 +115,5 @@ def restored_files(lines: DataFrame) -> Iterator[CsvFiles]:
             ignoreTrailingWhiteSpace=False,
         )
         writer.mode("append").partitionBy("file_name").csv(folder)
-        yield CsvFiles(spark, folder, in_parts=True)
+        with default_settings(spark, _CHEAP_TO_OPEN):
+            yield CsvFiles(spark, folder, in_parts=True)
