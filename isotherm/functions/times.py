@@ -70,6 +70,11 @@ def utc_date(instant: ColumnOrName) -> Column:
     return epoch_date(F.unix_seconds(instant))
 
 
+def instant_at(micros: int | None) -> Column:
+    """A timestamp literal from microseconds since 1970, the form in which jobs pass instants around."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 

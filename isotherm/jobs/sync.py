@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.times import instant_at
 from isotherm.operators.documents import latest_documents
 from isotherm.schema import PREDICTED_TEMPERATURES, PREDICTION_FIELDS
 from isotherm.sources.cursor import Cursor, newest_micros
@@ -58,7 +59,7 @@ class IndexSync:
         if newest is None:
             return position
 
-        self.index.upsert(self._documents(rows.where(F.col(self.tracking) <= F.timestamp_micros(F.lit(newest)))))
+        self.index.upsert(self._documents(rows.where(F.col(self.tracking) <= instant_at(newest))))
         position = newest if position is None else max(position, newest)
         self.cursor.save(position)
         log.info("the index is current up to %s %s UTC", self.tracking, np.datetime64(position, "us"))

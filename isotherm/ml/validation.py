@@ -1,4 +1,4 @@
-"""Judging the ridge model on rows it was not fitted on. All functions take finite readings.
+"""Testing the ridge model on rows it was not fitted on. All functions take finite readings.
 
 Squared error follows from moments, so each study reads the data once however many fits it makes.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnOrName
-from isotherm.functions.times import MINUTE, iso_text, period_number, seconds_between, utc_date
+from isotherm.functions.times import MINUTE, instant_at, iso_text, period_number, seconds_between, utc_date
 from isotherm.operators.decoding import accepted_readings
 from isotherm.operators.keyed import latest_per_key, lookup_join
 from isotherm.operators.ordering import with_earlier_max
@@ -77,7 +77,7 @@ def _is_after(cursor: Column) -> Column:
 def poll_history(predictions: DataFrame, start_micros: int | None) -> DataFrame:
     """For a sync that polls at the end of each minute: rows inserted, rows read and how the cursor moved."""
     arrivals = materialize(predictions.groupBy(_poll_number(), "timestamp").agg(F.count("*").alias("n")))
-    cursors = _poll_cursors(arrivals, F.timestamp_micros(F.lit(start_micros).cast("bigint")))
+    cursors = _poll_cursors(arrivals, instant_at(start_micros))
     polls = arrivals.join(cursors, "poll").groupBy("poll", "cursor_before", "cursor_after").agg(
         F.sum("n").alias("n_inserted"),
         F.sum(F.when(_is_after(F.col("cursor_before")), F.col("n")).otherwise(0)).alias("n_read"),
@@ -88,7 +88,7 @@ def poll_history(predictions: DataFrame, start_micros: int | None) -> DataFrame:
 
 def missed_rows(predictions: DataFrame, start_micros: int | None) -> DataFrame:
     """The rows that such a sync never reads, because its cursor had passed them before they were inserted."""
-    start = F.timestamp_micros(F.lit(start_micros).cast("bigint"))
+    start = instant_at(start_micros)
     due = predictions.where(_is_after(start)).select(_poll_number(), "row_id", *PREDICTION_FIELDS)
     polled = lookup_join(due, _poll_cursors(due, start).select("poll", "cursor_before"), ["poll"])
     return polled.where(~_is_after(F.col("cursor_before"))).select("row_id", *PREDICTION_FIELDS, "cursor_before")

@@ -98,7 +98,7 @@ def error_by_device(readings: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def compare_versions(readings: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
-    """Judge every version on the same readings. The lowest RMSE is best; on a tie, the newer version."""
+    """Measure every version on the same readings. The lowest RMSE is best; on a tie, the newer version."""
     sound = sound_readings(readings)
 
     def measures(version: ModelVersion) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.times import midnight
+from isotherm.functions.times import instant_at, midnight
 from isotherm.jobs.sync import IndexSync
 from isotherm.operators import documents
 from isotherm.operators.merging import first_and_final_attempts, merge_with_action, retries
@@ -101,7 +101,7 @@ def sync_predictions_to_index(
     index.upsert(index_documents(spark, data_dir))
     cursor = _resumed_cursor(spark, data_dir, f"{folder}/cursor")
     _poll_as_table_grows(IndexSync(index, cursor, order="row_id"), stored_predictions(spark, data_dir), poll_days)
-    return index.read().withColumn("final_cursor", F.timestamp_micros(F.lit(cursor.load()).cast("bigint")))
+    return index.read().withColumn("final_cursor", instant_at(cursor.load()))
 
 
 def sync_with_lookback(

@@ -46,7 +46,7 @@ def prediction_error_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every saved model on the same history, since the newest need not be the best."""
+    """Measure every saved model on the same history, since the newest need not be the best."""
     versions = all_versions(read_table(spark, data_dir, "saved_models"))
     return monitoring.compare_versions(read_table(spark, data_dir, "readings"), versions)
 

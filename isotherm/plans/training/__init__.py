@@ -1 +1 @@
-"""Fitting models and judging them."""
+"""Fitting models and testing them."""

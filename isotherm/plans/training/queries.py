@@ -1,4 +1,4 @@
-"""Fitting models and judging them."""
+"""Fitting models and testing them."""
 
 from datetime import date
 

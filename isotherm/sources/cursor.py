@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.times import instant_at
 from isotherm.runtime import files
 
 
 def rows_after(rows: DataFrame, column: str, micros: int | None) -> DataFrame:
     """The rows whose timestamp column is strictly after the instant, or all rows if there is none."""
-    return rows if micros is None else rows.where(F.col(column) > F.timestamp_micros(F.lit(micros)))
+    return rows if micros is None else rows.where(F.col(column) > instant_at(micros))
 
 
 def newest_micros(rows: DataFrame, column: str) -> int | None:

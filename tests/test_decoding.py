@@ -93,7 +93,7 @@ NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 READINGS = st.fixed_dictionaries({"timestamp_utc": st.none() | st.text(), **dict.fromkeys(NUMBER_FIELDS, NUMBERS)})
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(READINGS, min_size=1, max_size=30))
 def test_decoding_undoes_encoding(spark, readings):
     encoded = readings_frame(spark, readings).select("reading_id", encode_payload(READING_SCHEMA).alias("payload"))

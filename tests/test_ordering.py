@@ -26,7 +26,7 @@ from tests.building import START, instant, reading, readings_frame, utc_time, va
 
 # Ids beyond 2^53 share their nearest double, on which blocks are cut.
 IDS = st.lists(st.integers(-50, 50) | st.integers(2**62, 2**62 + 3_000), unique=True, max_size=150)
-few_examples = settings(max_examples=8, deadline=None, database=None)
+few_examples = settings(max_examples=8, deadline=None, derandomize=True)
 
 
 @few_examples

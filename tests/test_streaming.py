@@ -1,7 +1,6 @@
 """Streaming jobs across batches, restarts and failures. The bad payloads are made up for these tests."""
 
 import logging
-import os
 import signal
 from dataclasses import replace
 from functools import partial
@@ -88,8 +87,13 @@ def test_a_signal_stops_a_live_stream_cleanly(inbox, setup, number):
     earlier_handler = signal.getsignal(number)
     inbox.add(reading())
     live = score(inbox.stream, replace(setup, every="1 second"))
+
+    def signal_once_it_has_scored():
+        if live.query.isActive and live.query.lastProgress:
+            signal.raise_signal(number)
+
     with pytest.raises(StoppedBySignal):
-        supervise(live.query, monitor=lambda: os.kill(os.getpid(), number))
+        supervise(live.query, monitor=signal_once_it_has_scored)
     assert not live.query.isActive
     assert live.query.exception() is None
     assert signal.getsignal(number) == earlier_handler
