@@ -13,6 +13,7 @@ from isotherm.operators.decoding import accepted_readings, clean, decode
 from isotherm.operators.documents import latest_documents
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.scoring import predictions
+from isotherm.runtime.workspace import cached
 from isotherm.schema import READING_FIELDS, READING_KEY
 from isotherm.sources.sql import PREDICTIONS_TABLE, SqlTable
 from isotherm.sources.tables import Batch, BatchTable, KeyedTable, measurement_table
@@ -36,10 +37,12 @@ def append_predictions(scored: DataFrame, table: BatchTable | SqlTable, setup: S
     """Append each non-empty batch of predictions to the table, after logging its first rows."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        # The preview stops at its fifth row, and doubles as the check for an empty batch.
-        if preview(rows, f"batch {batch.number}, scored"):
-            table.write_batch(rows, batch)
-            log.info("batch %d is stored", batch.number)
+        # Without the cache, the rows that the preview reads would count twice in the stream's metrics.
+        with cached(rows):
+            has_rows = preview(rows, f"batch {batch.number}, scored")
+            if has_rows:
+                table.write_batch(rows, batch)
+                log.info("batch %d is stored", batch.number)
 
     return setup.start(scored, write)
 

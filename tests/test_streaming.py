@@ -70,7 +70,9 @@ def test_a_restart_reads_only_new_input(inbox, setup):
     inbox.add(reading(0), reading(0))
     score(inbox.stream, setup).wait()
     inbox.add(reading(60))
-    assert values(score(inbox.stream, setup).result(), "timestamp") == [utc_time(0), utc_time(0), utc_time(60)]
+    resumed = score(inbox.stream, setup)
+    assert values(resumed.result(), "timestamp") == [utc_time(0), utc_time(0), utc_time(60)]
+    assert resumed.query.lastProgress.numInputRows == 1
     idle = score(inbox.stream, setup)
     assert idle.result().count() == 3
     assert not any(report.numInputRows for report in idle.query.recentProgress)
