@@ -69,13 +69,10 @@ class StreamSetup:
             return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
 
-def preview(rows: DataFrame, title: str) -> bool:
-    """Log the first few rows in full, as JSON, and say whether there are any."""
+def preview(rows: DataFrame, title: str) -> None:
+    """Log the first few rows in full, as JSON."""
     as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    lines = [row[0] for row in rows.select(as_json).take(PREVIEW_ROWS)]
-    if lines:
-        log.info("%s\n%s", title, "\n".join(lines))
-    return bool(lines)
+    log.info("%s\n%s", title, "\n".join(line for (line,) in rows.select(as_json).take(PREVIEW_ROWS)))
 
 
 def stop_gracefully(query: StreamingQuery) -> None:

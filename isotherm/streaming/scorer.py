@@ -37,12 +37,12 @@ def append_predictions(scored: DataFrame, table: BatchTable | SqlTable, setup: S
     """Append each non-empty batch of predictions to the table, after logging its first rows."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        # Without the cache, the rows that the preview reads would count twice in the stream's metrics.
+        # The count fills the cache on all cores, so that messages are parsed, and counted in the metrics, once.
         with cached(rows):
-            has_rows = preview(rows, f"batch {batch.number}, scored")
-            if has_rows:
+            if size := rows.count():
+                preview(rows, f"batch {batch.number}, scored")
                 table.write_batch(rows, batch)
-                log.info("batch %d is stored", batch.number)
+                log.info("batch %d: stored %d predictions", batch.number, size)
 
     return setup.start(scored, write)
 
