@@ -13,6 +13,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -290,7 +291,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.action(spark or start_session(args.command), args)
     except StoppedBySignal:
         log.info("stopped on request")
-    except (PySparkException, OSError, LookupError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, OSError, LookupError, ValueError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import number_array
+from isotherm.runtime.workspace import materialize
 
 BLOCK = "_block"
 
@@ -150,5 +151,6 @@ def exact_quantile(
         condition, only_value = ranges[holder]
         if only_value is not None:
             return only_value
-        values, size, position = values.where(condition), sizes[holder], position - sum(sizes[:holder])
+        values = materialize(values.where(condition))
+        size, position = sizes[holder], position - sum(sizes[:holder])
     return values.orderBy(value).limit(position).agg(F.max(value)).first()[0]

@@ -7,9 +7,10 @@ import pytest
 
 from isotherm.cli import STREAM_JOBS, main
 from isotherm.jobs.replay import publish
+from isotherm.sources.index import SearchIndex
 from isotherm.sources.model_store import save_model
 from isotherm.sources.sql import embedded_table
-from isotherm.sources.topics import FolderTopic
+from isotherm.sources.topics import FolderTopic, KafkaTopic, tls_options
 from tests.building import CONVERTER, START, reading, readings_frame, values, write_csv
 
 READINGS = [reading(60 * minute, 15 + minute, device=minute % 3) for minute in range(20)]
@@ -79,6 +80,23 @@ def test_every_stream_job_runs_on_a_published_topic(spark, run, tmp_path, job):
     assert (tmp_path / "job" / "checkpoint" / "commits" / "0").exists()
 
 
+def test_addresses_choose_the_connectors(spark, run, tmp_path, monkeypatch):
+    # The hosts and the password are made up for this test, and nothing is contacted.
+    (tmp_path / "secret").write_text("made-up\n")
+    used = []
+    monkeypatch.setattr(KafkaTopic, "publish", lambda topic, messages: used.append((topic, messages.count())))
+    monkeypatch.setattr(SearchIndex, "upsert", lambda index, documents: used.append((index, documents.count())))
+
+    tls = "--truststore t.jks --truststore-password @./secret"
+    assert run(f"replay ./csv kafka://a.invalid:1,b.invalid:1/raw {tls}") == 0
+    assert run("watch ./csv ./converter ./table ./scorer --once") == 0
+    assert run("sync ./table elasticsearch://c.invalid:2/scored ./cursor --index-option es.net.ssl=true") == 0
+    assert used == [
+        (KafkaTopic(spark, "a.invalid:1,b.invalid:1", "raw", tls_options("t.jks", "made-up")), len(READINGS)),
+        (SearchIndex("c.invalid:2", "scored", {"es.net.ssl": "true"}), len(DOCUMENTS)),
+    ]
+
+
 def test_serving_the_newest_reading(spark, run, tmp_path, capsys):
     readings_frame(spark, READINGS).write.parquet(str(tmp_path / "readings"))
     assert run("serve ./readings") == 0
@@ -97,6 +115,8 @@ def test_running_a_plan(run, stored, small_archive):
         ("score ./topic ./missing ./table ./scorer", "no saved model"),
         ("stream ./topic ./job --job alerts", "needs --model"),
         ("stream ./topic ./job --job latest --max-lateness 1day", "no windows"),
+        ("train ./csv ./model --train-percent 0", "no record to train on"),
+        ("run stream_debug_tap ./missing", "no table topic_messages"),
         ("live ./missing ./converter ./all", "PATH_NOT_FOUND"),
     ],
 )
