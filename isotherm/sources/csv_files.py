@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _R
 _CHEAP_TO_OPEN = {"spark.sql.files.openCostInBytes": "256k"}
 
 
-def _records(parsed: DataFrame, file_name: Column) -> DataFrame:
-    return parsed.select(file_name.alias("file_name"), *READING_FIELDS, F.isnotnull(_RAGGED_LINE).alias("ragged"))
+def _records(parsed: DataFrame, file_name: Column, *extra: Column) -> DataFrame:
+    ragged = F.isnotnull(_RAGGED_LINE)
+    return parsed.select(file_name.alias("file_name"), *READING_FIELDS, ragged.alias("ragged"), *extra)
 
 
 @dataclass(frozen=True)
@@ -45,38 +47,44 @@ class CsvFiles:
     in_parts: bool = False
 
     def read(self) -> DataFrame:
-        return self._records(self._parse(self.spark.read))
+        return self._named(self._parse(self.spark.read))
 
     def stream(self) -> DataFrame:
         """The records of the files that are there now and of those that arrive later."""
-        return self._records(self._parse(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))))
+        return self._named(self._parse(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))))
 
     def read_first(self, count: int) -> DataFrame:
         """The first `count` records, taking files in order of their names.
 
-        Counting the records of each file split shows where the limit falls, so no record is sorted.
+        Counting the records of each file split shows in which file, and before which byte, the limit
+        falls. Only that much of that file is sorted. A later scan may well split it differently.
         """
         parsed = self._parse(self.spark.read)
         path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        splits = parsed.groupBy(path.alias("path"), start.alias("start")).agg(F.count("*").alias("records"))
-        for split in splits.orderBy("path", "start").toLocalIterator():
-            if split.records >= count:
-                whole = parsed.where((path < split.path) | ((path == split.path) & (start < split.start)))
-                partly = parsed.where((path == split.path) & (start == split.start))
-                return self._records(whole).unionByName(self._records(partly).limit(count))
-            count -= split.records
-        return self._records(parsed)
+        end = start + F.col("_metadata.file_block_length")
+        splits = parsed.groupBy(path.alias("path"), end.alias("end")).agg(F.count("*").alias("records"))
+        for file, own_splits in groupby(splits.orderBy("path", "end").toLocalIterator(), lambda split: split.path):
+            seen = 0
+            for split in own_splits:
+                seen += split.records
+                if seen >= count:
+                    front = parsed.where((path == file) & (start < split.end))
+                    placed = self._named(front, F.struct(start, F.monotonically_increasing_id()).alias("place"))
+                    head = placed.orderBy("place").limit(count).drop("place")
+                    return self._named(parsed.where(path < file)).unionByName(head)
+            count -= seen
+        return self._named(parsed)
 
     def _parse(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = f"{_TEXT_SCHEMA}, file_name string" if self.in_parts else _TEXT_SCHEMA
         # With column pruning the parser would stop counting a line's fields.
         return reader.schema(schema).options(header=True, columnPruning=False, **_DIALECT).csv(self.path)
 
-    def _records(self, parsed: DataFrame) -> DataFrame:
+    def _named(self, parsed: DataFrame, *extra: Column) -> DataFrame:
         if self.in_parts:
-            return _records(parsed, F.coalesce("file_name", F.lit("")))
+            return _records(parsed, F.coalesce("file_name", F.lit("")), *extra)
         # Spark gives the name as it stands in a URI, where a plus sign is not an encoded space.
-        return _records(parsed, F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+        return _records(parsed, F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), *extra)
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

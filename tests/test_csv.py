@@ -64,10 +64,12 @@ def test_a_byte_order_mark_does_not_turn_the_header_into_a_record(spark, tmp_pat
 
 
 @pytest.mark.parametrize("count", [0, 1, 137, 300, 301, 600, 1_000])
-def test_first_records_follow_file_order(spark, tmp_path, count):
+@pytest.mark.parametrize("setting", ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"])
+def test_first_records_follow_file_order(spark, tmp_path, count, setting):
+    """Under the second setting, splits change size with the number of files that a scan takes."""
     write_csv(tmp_path / "b.csv", [f"{n:03},1,2,3,4" for n in range(300, 600)])
     write_csv(tmp_path / "a.csv", [f"{n:03},1,2,3,4" for n in range(300)])
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with default_settings(spark, {setting: "300", "spark.sql.files.minPartitionNum": "7"}):
         first = values(CsvFiles(spark, str(tmp_path)).read_first(count), "timestamp_utc")
     assert first == [f"{n:03}" for n in range(min(count, 600))]
 
