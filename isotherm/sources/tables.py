@@ -1,5 +1,6 @@
 """Parquet tables that can be written again after a failure without doubling rows."""
 
+import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -86,8 +87,10 @@ class FileTable:
         # Only adaptive execution can split a hot partition, and stateful streams turn it off.
         if self.partition_by and self.regroup and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self.partition_by)
+        # Under the default attempt id, which all jobs share, a commit would also publish the files of a crashed job.
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(31)}
         with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.partition_by)
+            rows.write.options(**options).parquet(self.path, mode, self.partition_by)
 
 
 class BatchTable:
