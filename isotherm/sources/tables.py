@@ -82,6 +82,19 @@ class FileTable:
             raise ValueError(f"{self.path} is not partitioned")
         self._write(rows, "overwrite")
 
+    def recover(self) -> None:
+        """Finish a replacement of partitions during whose commit the application died.
+
+        Spark deletes each old partition before it renames the new one out of a staging folder, so the
+        only whole copy may be there. The folder is marked as recovered, and can then be removed by hand.
+        """
+        for marker in files.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("/_SUCCESS")
+            waiting = files.matching(self.spark, f"{staging}/{self.partition_by}=*")
+            if waiting and not files.exists(self.spark, f"{staging}/_RECOVERED"):
+                self.replace_partitions(self.spark.read.schema(self.schema).load(waiting, "parquet", basePath=staging))
+                files.write_text(self.spark, f"{staging}/_RECOVERED", "")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         # Only adaptive execution can split a hot partition, and stateful streams turn it off.
@@ -116,7 +129,8 @@ class KeyedTable:
 
     `partition` must be a function of the key. A merge reads and rewrites only the partitions that its
     rows fall into, so choose it by time for a table that grows. The new files replace the old ones only
-    once every task has succeeded. There may be one writer at a time.
+    once every task has succeeded, and a merge that a crash cut short can be repeated. There may be one
+    writer at a time.
     """
 
     _PART = "part"
@@ -178,6 +192,7 @@ class KeyedTable:
     @contextmanager
     def _overlap(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The stored rows of the touched partitions, and a copy of the new rows that a retry cannot change."""
+        self._files.recover()
         with staged(rows.select(*self.schema.names)) as new:
             touched = [row[0] for row in new.select(self._partition).distinct().collect()]
             yield self._files.read().where(F.col(self._PART).isin(touched)).drop(self._PART), new
