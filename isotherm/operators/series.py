@@ -1,4 +1,4 @@
-"""Patterns along each device's timeline: spikes, stuck values and sessions.
+"""Patterns along each device's timeline: stuck values and sessions.
 
 One device may send a large share of all readings, so no window here spans a device's raw readings.
 Each covers a stretch of its timeline, or summaries of such stretches.
@@ -9,9 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import snap_to_zero
-from isotherm.functions.times import period_number
-from isotherm.operators.keyed import latest_per_key, lookup_join
+from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.operators.selection import temperature_series
 from isotherm.schema import READING_KEY
@@ -29,45 +27,6 @@ def temperature_totals() -> list[Column]:
     ]
 
 
-def _with_trailing_sums(instants: DataFrame, seconds: int, columns: Sequence[str]) -> DataFrame:
-    """Add `trailing_<column>`: the sum over the device's instants in [epoch - seconds, epoch).
-
-    With time cut into periods of that length, the range is the start of the instant's own period and the
-    end of the one before. Both are running sums, which cost one addition per row however dense the
-    readings are, whereas Spark adds up a sliding frame afresh for every row. A window holds two periods
-    of one device with one row per tick of its clock: 120,000 rows for ten minutes in hundredths.
-    """
-    period = period_number("timestamp_epoch", seconds)
-    doubled = instants.withColumn("_ahead", F.explode(F.lit([0, 1]))).withColumn("_period", period + F.col("_ahead"))
-    is_own = F.col("_ahead") == 0
-    stretch = Window.partitionBy("_period", "device_id")
-    earlier = stretch.orderBy("timestamp_epoch").rowsBetween(Window.unboundedPreceding, -1)
-    not_too_old = stretch.orderBy(F.desc("timestamp_epoch")).rangeBetween(Window.unboundedPreceding, seconds)
-
-    def trailing(name: str) -> Column:
-        own = F.sum(F.when(is_own, F.col(name))).over(earlier)
-        carried = F.sum(F.when(~is_own, F.col(name))).over(not_too_old)
-        return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
-
-    return doubled.withColumns({f"trailing_{name}": trailing(name) for name in columns}).where(is_own)
-
-
-def spikes(readings: DataFrame, seconds: int = 600, jump_c: float = 5.0, min_baseline: int = 3) -> DataFrame:
-    """Readings more than `jump_c` away from their device's mean over the `seconds` before them."""
-    series = temperature_series(readings).select("reading_id", *READING_KEY, "temp_c")
-    instants = series.groupBy(*READING_KEY).agg(*temperature_totals())
-    baselines = _with_trailing_sums(instants, seconds, ["n", "sum"]).withColumns(
-        {"n_baseline": F.col("trailing_n"), "baseline": F.try_divide("trailing_sum", "trailing_n")}
-    )
-    widest_jump = F.greatest(F.col("high") - F.col("baseline"), F.col("baseline") - F.col("low"))
-    suspects = baselines.where((F.col("n_baseline") >= min_baseline) & (widest_jump > jump_c))
-    candidates = lookup_join(series, suspects.select(*READING_KEY, "n_baseline", "baseline"), READING_KEY)
-    # Six decimals keep a jump of exactly the limit from passing on summation noise.
-    return candidates.where(F.round(F.abs(F.col("temp_c") - F.col("baseline")), 6) > jump_c).select(
-        "reading_id", "device_id", "temp_c", "n_baseline", snap_to_zero("baseline").alias("baseline_temp_c")
-    )
-
-
 def _join_spans(spans: DataFrame, keys: Sequence[str], continues: Callable[[WindowSpec], Column]) -> DataFrame:
     """Join each span (`first_epoch`, `last_epoch`, `n_rows`) to the one before it, if it continues that one.
 

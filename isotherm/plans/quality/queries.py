@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import quality, series
+from isotherm.operators.spikes import find_spikes
 from isotherm.sources.archive import read_table
 
 
@@ -41,7 +42,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model cannot see these, because Fahrenheit jumps along with Celsius.
     """
-    return series.spikes(read_table(spark, data_dir, "readings"))
+    return find_spikes(read_table(spark, data_dir, "readings"))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

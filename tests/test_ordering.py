@@ -4,6 +4,7 @@ import math
 import random
 from fractions import Fraction
 from itertools import accumulate, groupby
+from statistics import fmean
 
 import pytest
 from hypothesis import example, given, settings
@@ -20,6 +21,7 @@ from isotherm.operators.ordering import (
     with_previous,
     with_row_number,
 )
+from isotherm.operators.spikes import find_spikes
 from isotherm.operators.traffic import offset_gaps
 from isotherm.runtime.frames import small_frame
 from tests.building import START, instant, reading, readings_frame, utc_time, values
@@ -99,16 +101,32 @@ def test_offset_gaps_are_found_inside_and_between_words(spark):
 def test_a_spike_baseline_includes_its_start_and_excludes_its_end(spark):
     history = [reading(-600.01, 99), reading(-600, 10), reading(-599, 20), reading(-0.01, 30)]
     now = [reading(0, 25.0), reading(0, 25.1), reading(0, 14.9), reading(0, 50, device=2)]
-    found = series.spikes(readings_frame(spark, now + history)).where(F.col("reading_id") < len(now))
+    found = find_spikes(readings_frame(spark, now + history)).where(F.col("reading_id") < len(now))
     assert values(found, "reading_id", "n_baseline", "baseline_temp_c") == [(1, 3, 20.0), (2, 3, 20.0)]
 
 
 def test_an_absurd_value_does_not_blur_baselines_that_it_is_not_in(spark):
     readings = [reading(1, 1e300), *(reading(seconds, 0.1) for seconds in (2, 3, 4)), reading(602, 9)]
-    found = series.spikes(readings_frame(spark, readings)).where(F.col("reading_id") == 4)
+    found = find_spikes(readings_frame(spark, readings)).where(F.col("reading_id") == 4)
     assert values(found, "baseline_temp_c") == [pytest.approx(0.1)]
 
 
+@pytest.mark.parametrize("burst", [(100, 103), (590, 610), (0, 1_800)])
+def test_baselines_are_carried_through_a_burst_that_is_cut_into_blocks(spark, burst):
+    random_source = random.Random(4)
+    ticks = [random_source.randrange(64 * burst[0], 64 * burst[1]) for _ in range(600)]
+    ticks += [tick + 64 * random_source.choice([-600, 600, 599, 601, 1_200]) for tick in ticks[:300]]
+    rows = [(tick / 64, random_source.gauss(20, 4), random_source.choice([1, 1, 1, 2])) for tick in ticks]
+    expected = []
+    for number, (seconds, temp_c, device) in enumerate(rows):
+        baseline = [value for time, value, sender in rows if sender == device and seconds - 600 <= time < seconds]
+        if len(baseline) >= 3 and abs(temp_c - fmean(baseline)) > 5:
+            expected.append((number, len(baseline), pytest.approx(fmean(baseline))))
+
+    found = find_spikes(readings_frame(spark, [reading(*row) for row in rows]))
+    assert values(found, "reading_id", "n_baseline", "baseline_temp_c") == expected
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_stuck_runs_are_joined_across_blocks(spark, seed):
     random_source = random.Random(seed)
