@@ -54,6 +54,7 @@ def snap_to_zero(value: ColumnOrName) -> Column:
 
 
 def clamp(value: Column, low: Column, high: Column) -> Column:
+    """The nearest value within [low, high]."""
     return F.least(F.greatest(value, low), high)
 
 

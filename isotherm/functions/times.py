@@ -44,6 +44,7 @@ def parse_minute(text: ColumnOrName, order: DateOrder = DateOrder.DAY_FIRST) ->
 
 
 def is_plausible_epoch(epoch: ColumnOrName) -> Column:
+    """Whether the epoch can be a real time of measurement. NaN is not; null gives null."""
     column = as_column(epoch)
     return (column >= EARLIEST_EPOCH) & (column < END_OF_EPOCHS)
 
@@ -59,10 +60,12 @@ def epoch_period(epoch: ColumnOrName, seconds: int) -> Column:
 
 
 def epoch_date(epoch: ColumnOrName) -> Column:
+    """The UTC date of a time in seconds since 1970."""
     return F.date_from_unix_date(period_number(epoch, DAY).try_cast("int"))
 
 
 def utc_period(instant: ColumnOrName, seconds: int) -> Column:
+    """Like `epoch_period`, for a timestamp."""
     return epoch_period(F.unix_seconds(instant), seconds)
 
 
@@ -76,6 +79,7 @@ def instant_at(micros: int | None) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """End minus start, with fractions of a second."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 

@@ -24,6 +24,8 @@ MAX_MESSAGE_BYTES = 1_000_000
 
 @dataclass(frozen=True)
 class PublishReport:
+    """What a publish did. Rows that were loaded but not sent were too large."""
+
     rows_loaded: int
     messages_sent: int
     seconds: float

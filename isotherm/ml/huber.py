@@ -27,6 +27,8 @@ _RELATIVE_GAIN = 1e-11
 
 @dataclass(frozen=True)
 class HuberFit:
+    """The fitted model, its loss on the fitted rows, and how many times the loss was evaluated."""
+
     model: LinearModel
     n_rows: int
     mean_loss: float

@@ -47,12 +47,14 @@ class Moments:
 
     @classmethod
     def empty(cls, columns: Sequence[str] = MODEL_COLUMNS) -> "Moments":
+        """The moments of no rows, from which sums start."""
         size = len(columns)
         infinity = np.full(size, np.inf)
         return cls(tuple(columns), 0, np.zeros(size), infinity, -infinity, np.zeros((size, size)))
 
     @classmethod
     def from_row(cls, row: Row, columns: Sequence[str] = MODEL_COLUMNS) -> "Moments":
+        """Read a collected `moments_aggregate`. A constant column gets covariances of exactly 0."""
         if row.n == 0:
             return cls.empty(columns)
         cov = np.zeros((len(columns), len(columns)))

@@ -34,6 +34,7 @@ class LinearModel:
     intercept: float
 
     def prediction(self) -> Column:
+        """An expression over the feature columns, for batches and streams alike."""
         return weighted_sum(F.lit(self.intercept), map(F.lit, self.weights), self.features)
 
     def weight_of(self, feature: str) -> float:

@@ -1,4 +1,7 @@
-"""How well the deployed model is doing, and whether its inputs have moved."""
+"""How well the deployed model is doing, and whether its inputs have moved.
+
+`predictions` are stored rows: `row_id`, `inserted_at`, `timestamp`, `actual_temp_c` and `predicted_temp_c`.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime

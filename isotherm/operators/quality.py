@@ -1,4 +1,7 @@
-"""Checks on the reading history, to be run before a model is trained on it."""
+"""Checks on the reading history, to be run before a model is trained on it.
+
+`readings` have the five fields, uncleaned, and `reading_id`, which is unique and gives the order of arrival.
+"""
 
 import math
 

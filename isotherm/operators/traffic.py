@@ -1,4 +1,7 @@
-"""Audits of the message log: what arrived, what was dropped, what was lost and who sent it."""
+"""Audits of the message log: what arrived, what was dropped, what was lost and who sent it.
+
+`messages` have `partition_no`, `offset_no`, `sent_at` and the binary `payload`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

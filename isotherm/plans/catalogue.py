@@ -17,6 +17,7 @@ _SHARED_NAME = re.compile(r"\{\{(\w+)\}\}")
 
 
 def plans_in(area: str) -> dict[str, Plan]:
+    """The public functions of an area's `queries` module, in the order in which they are defined."""
     module = import_module(f"{__package__}.{area}.queries")
     return {
         name: value

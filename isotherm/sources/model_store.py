@@ -91,6 +91,7 @@ def _first_version(ordered: DataFrame) -> ModelVersion:
 
 
 def current_version(catalogue: DataFrame) -> ModelVersion:
+    """The version with the highest id. An empty catalogue raises LookupError."""
     return _first_version(catalogue.orderBy(F.desc("model_id")))
 
 

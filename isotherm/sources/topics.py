@@ -36,6 +36,7 @@ def _with_message_id(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Give Kafka's records the columns of the archived message log."""
     names = {"partition": "partition_no", "offset": "offset_no", "timestamp": "sent_at", "value": "payload"}
     return _with_message_id(records.select(*names).withColumnsRenamed(names))
 
@@ -68,6 +69,7 @@ class KafkaTopic:
         return {**_PRODUCER_DEFAULTS, **self.options, "kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def publish(self, messages: DataFrame) -> None:
+        """Send the messages at least once: a task that is retried sends its own again."""
         to_kafka_records(messages).write.format("kafka").options(**self.producer_options()).save()
 
     def stream(self) -> DataFrame:
@@ -82,6 +84,7 @@ class FolderTopic:
     path: str
 
     def publish(self, messages: DataFrame) -> None:
+        """Append the messages. There may be one publisher at a time."""
         partition = F.col("partition_no") if "partition_no" in messages.columns else F.spark_partition_id()
         records = messages.select(
             partition.alias("partition_no"),

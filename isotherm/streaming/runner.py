@@ -129,6 +129,7 @@ class RunningJob:
     monitor: Callable[[], None] = lambda: None
 
     def wait(self) -> None:
+        """Wait for the query to end. Raises its failure, or StoppedBySignal."""
         supervise(self.query, monitor=self.monitor)
 
     def result(self) -> DataFrame:
