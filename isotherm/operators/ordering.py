@@ -97,10 +97,8 @@ def with_earlier_max(rows: DataFrame, order: str, value: str, name: str) -> Data
     return blocked.withColumn(name, F.greatest(F.max(value).over(before_row), _of_own_block(before_block)))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], depth: int = 1
-) -> DataFrame:
-    """Add `previous_1` to `previous_<depth>`: structs of `columns` from the key's rows before, by a unique `order`.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, column: str, depth: int = 1) -> DataFrame:
+    """Add `previous_1` to `previous_<depth>`: the column's values in the key's rows before, by a unique `order`.
 
     The first rows of a block have predecessors in earlier blocks, where those are among the last. So a
     second window, over just the first and last `depth` rows of each block, finds them.
@@ -109,15 +107,14 @@ def with_previous(
     across_blocks = Window.partitionBy(*keys).orderBy(order)
 
     def predecessors(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{n}": F.lag("_own", n).over(window) for n in range(1, depth + 1)}
+        return {f"previous_{n}": F.lag(column, n).over(window) for n in range(1, depth + 1)}
 
-    # Both branches below need the same columns, which lets them share one scan and shuffle.
-    blocked = with_block(rows, order).withColumn("_own", F.struct(*columns))
+    blocked = with_block(rows, order)
     opens = F.row_number().over(within_block) <= depth
     closes = F.lead(order, depth).over(within_block).isNull()
     marked = blocked.withColumns({**predecessors(within_block), "_opens": opens, "_at_cut": opens | closes})
     openers = marked.where("_at_cut").withColumns(predecessors(across_blocks)).where("_opens")
-    return marked.where(~F.col("_opens")).unionByName(openers).drop(BLOCK, "_own", "_opens", "_at_cut")
+    return marked.where(~F.col("_opens")).unionByName(openers).drop(BLOCK, "_opens", "_at_cut")
 
 
 def exact_quantile(

@@ -46,10 +46,10 @@ def _present_ranges(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing inside each log partition, and when the partition resumed."""
-    ranges = with_previous(materialize(_present_ranges(messages)), ["partition_no"], "first", ["last"])
+    ranges = with_previous(materialize(_present_ranges(messages)), ["partition_no"], "first", "last")
     first_lost, resumed = F.col("first_lost"), F.col("offset_no")
     gaps = ranges.select(
-        "partition_no", (F.col("previous_1.last") + 1).alias("first_lost"), F.col("first").alias("offset_no")
+        "partition_no", (F.col("previous_1") + 1).alias("first_lost"), F.col("first").alias("offset_no")
     ).where(first_lost < resumed)
     after_gap = lookup_join(messages, gaps, ["partition_no", "offset_no"])
     return after_gap.groupBy(

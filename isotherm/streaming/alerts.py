@@ -36,34 +36,24 @@ class _Carryover:
         self._table.replace_partitions(rows.withColumns(stamp))
 
 
-def _breaches(error: Column, limit_c: float) -> Column:
-    return F.coalesce(F.abs(error) > limit_c, F.lit(False))
-
-
-def _new_alerts(errors: DataFrame, carried: DataFrame, limit_c: float, run_length: int) -> DataFrame:
+def _new_alerts(errors: DataFrame, carried: DataFrame, run_length: int) -> DataFrame:
     """The messages in `errors` with which a device's run of breaches reaches `run_length`.
 
     Such a message and those just before it breach, while the one before all of them does not. So it takes
     only each message's nearest predecessors, which may be among the `carried` ones of earlier batches.
     """
     both = errors.withColumn("is_new", F.lit(True)).unionByName(carried.withColumn("is_new", F.lit(False)))
-    history = with_previous(both, ["device_id"], "message_id", ["message_id", "error_c"], depth=run_length)
-
-    def message(steps_back: int) -> Column:
-        return F.col(f"previous_{steps_back}") if steps_back else F.struct("message_id", "error_c")
-
-    completes_run = F.col("is_new") & ~_breaches(message(run_length)["error_c"], limit_c)
-    for steps_back in range(run_length):
-        completes_run &= _breaches(message(steps_back)["error_c"], limit_c)
-    first_breach = message(run_length - 1)["message_id"].alias("first_message_id")
-    return history.where(completes_run).select("message_id", "device_id", first_breach, "error_c")
+    history = with_previous(both, ["device_id"], "message_id", "breach_id", depth=run_length)
+    run = ["breach_id", *(f"previous_{n}" for n in range(1, run_length))]
+    raised = history.where(F.col("is_new") & F.isnull(f"previous_{run_length}")).dropna(subset=run)
+    return raised.select("message_id", "device_id", F.col(run[-1]).alias("first_message_id"), "error_c")
 
 
-def _open_runs(errors: DataFrame, limit_c: float, run_length: int) -> DataFrame:
+def _open_runs(errors: DataFrame, run_length: int) -> DataFrame:
     """The last `run_length` messages of each device whose very last one breaches. Other devices need no state."""
     recent = top_per_key(errors, ["device_id"], [F.desc("message_id")], run_length)
-    last_error = F.first("error_c").over(Window.partitionBy("device_id").orderBy(F.desc("message_id")))
-    return recent.withColumn("is_open", _breaches(last_error, limit_c)).where("is_open").select(*errors.columns)
+    last_breach = F.first("breach_id").over(Window.partitionBy("device_id").orderBy(F.desc("message_id")))
+    return recent.withColumn("is_open", last_breach.isNotNull()).where("is_open").select(*errors.columns)
 
 
 def error_alerts(
@@ -74,7 +64,8 @@ def error_alerts(
     Batches must come in `message_id` order. A stateful function per device would sort all of a busy
     device's messages in one task, so the open runs are carried in a small table instead.
     """
-    errors = with_error(sound_readings(decode(messages)), model).select("device_id", "message_id", "error_c")
+    breach_id = F.when(F.abs("error_c") > limit_c, F.col("message_id")).alias("breach_id")
+    errors = with_error(sound_readings(decode(messages)), model).select("device_id", "message_id", "error_c", breach_id)
     carryover = _Carryover(errors, setup.path("open_runs"))
     shape = errors.select("message_id", "device_id", F.col("message_id").alias("first_message_id"), "error_c")
     alerts = BatchTable(messages.sparkSession, setup.path("alerts"), shape.schema)
@@ -82,7 +73,7 @@ def error_alerts(
     def watch(rows: DataFrame, batch: Batch) -> None:
         carried = carryover.left_for(batch)
         with cached(rows):
-            alerts.write_batch(_new_alerts(rows, carried, limit_c, run_length), batch)
-            carryover.leave(_open_runs(rows.unionByName(carried), limit_c, run_length), batch)
+            alerts.write_batch(_new_alerts(rows, carried, run_length), batch)
+            carryover.leave(_open_runs(rows.unionByName(carried), run_length), batch)
 
     return RunningJob(setup.start(errors, watch), alerts.read)

@@ -53,13 +53,12 @@ def test_earlier_maximum(spark, ids, random_source):
 def test_predecessors_are_found_across_blocks(spark, depth, size):
     random_source = random.Random(size)
     rows = [(random_source.choice("aaaaaaabbc"), n) for n in random_source.sample(range(10_000), size)]
-    found = with_previous(small_frame(spark, rows, "key string, id int"), ["key"], "id", ["id"], depth)
+    found = with_previous(small_frame(spark, rows, "key string, id int"), ["key"], "id", "id", depth)
     expected = []
     for key, group in groupby(sorted(rows), lambda row: row[0]):
         ids = [None] * depth + [n for _, n in group]
         expected += [(key, *reversed(ids[start : start + depth + 1])) for start in range(len(ids) - depth)]
-    lags = [F.col(f"previous_{n}.id").alias(f"lag_{n}") for n in range(1, depth + 1)]
-    assert values(found.select("key", "id", *lags)) == expected
+    assert values(found) == expected
 
 
 def test_blocks_are_even_however_the_values_cluster(spark):
