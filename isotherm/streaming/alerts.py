@@ -1,6 +1,6 @@
 """Alerts for devices whose readings keep departing from the model."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
