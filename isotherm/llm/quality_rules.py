@@ -3,8 +3,8 @@
 Each rule rejects a text in which some share, such as that of symbols, exceeds a cutoff. Cutoffs are chosen per
 stratum by the learn-then-test scheme (Angelopoulos et al., 2021), from all labelled documents:
 
-1. One labelled document in four proposes: a high quantile of the good ones is each rule's strictest cutoff. From
-   there a ladder of levels leads to cutoffs of 1, which reject nothing.
+1. One labelled document in four proposes each rule's strictest cutoff: the one that best separates bad from good.
+   From there a ladder of levels leads to cutoffs of 1, which reject nothing.
 2. The other three are the holdout. At each level, an exact binomial test asks whether all rules together reject less
    than the allowed share of good documents.
 3. Levels are tested in a fixed sequence from lenient to strict, and the error budget is divided among the strata
@@ -29,8 +29,7 @@ from isotherm.runtime.workspace import materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _LEVELS = 64
-_QUANTILE_STEPS = 1000
-_STRICTEST_QUANTILE = 0.9
+_CUTOFF_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -91,20 +90,19 @@ def _breaks_a_rule(cutoffs: Column) -> Column:
 
 
 def _strictest_cutoffs(proposing: DataFrame) -> DataFrame:
-    """Per stratum, a quantile of each share, read from a histogram so that no stratum is gathered in one task."""
-    values = proposing.select("stratum", F.posexplode("shares").alias("rule", "value"))
-    steps = values.groupBy("stratum", "rule", F.ceil(F.col("value") * _QUANTILE_STEPS).alias("step")).count()
-    rule = Window.partitionBy("stratum", "rule")
-    reached = F.sum("count").over(rule.orderBy("step")) >= _STRICTEST_QUANTILE * F.sum("count").over(rule)
-    quantiles = (
-        steps.withColumn("reached", reached)
-        .where("reached")
-        .groupBy("stratum", "rule")
-        .agg((F.min("step") / _QUANTILE_STEPS).alias("value"))
-    )
-    return quantiles.groupBy("stratum").agg(
-        F.sort_array(F.collect_list(F.struct("rule", "value")))["value"].alias("strictest")
-    )
+    """Per stratum and rule, the lowest cutoff that rejects the most bad less good documents; 1 if none helps.
+
+    They are read from histograms, so no stratum is gathered in one task.
+    """
+    values = proposing.select("stratum", "label", F.posexplode("shares").alias("rule", "value"))
+    cutoff = (F.ceil(F.col("value") * _CUTOFF_STEPS) / _CUTOFF_STEPS).alias("cutoff")
+    steps = values.groupBy("stratum", "rule", cutoff).agg(F.sum(1 - 2 * F.col("label")).alias("bad_less_good"))
+    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, -1)
+    gains = steps.withColumn("gain", F.sum("bad_less_good").over(above))
+    best = F.min_by("cutoff", F.when(F.col("gain") > 0, F.struct(-F.col("gain"), "cutoff")))
+    by_rule = gains.groupBy("stratum", "rule").agg(F.coalesce(best, F.lit(1.0)).alias("cutoff"))
+    in_order = F.sort_array(F.collect_list(F.struct("rule", "cutoff")))["cutoff"]
+    return by_rule.groupBy("stratum").agg(in_order.alias("strictest"))
 
 
 def _certify(holdout: DataFrame, strictest: DataFrame, control: RiskControl) -> DataFrame:
@@ -119,7 +117,8 @@ def _certify(holdout: DataFrame, strictest: DataFrame, control: RiskControl) ->
         level = certified_level(good, bad, control.max_false_rejection, max_error)
         yield rows[0][0], level, good.sum(), good[: level + 1].sum(), bad.sum(), bad[: level + 1].sum()
 
-    levels_passed = F.size(F.filter(F.sequence(F.lit(0), F.lit(_LEVELS)), lambda level: ~_breaks_a_rule(_cutoffs(level))))
+    levels = F.sequence(F.lit(0), F.lit(_LEVELS))
+    levels_passed = F.size(F.filter(levels, lambda level: ~_breaks_a_rule(_cutoffs(level))))
     histogram = (
         holdout.join(broadcast_if_few(strictest, strata), "stratum")
         .groupBy(F.col("stratum").alias("group"), "stratum", "label", levels_passed.alias("level"))
@@ -143,7 +142,8 @@ def apply_quality_rules(
 
     def measured(texts: pa.Array) -> Columns:
         counts = measure(texts)
-        return *(counts[name] for name in COUNTS), list(np.column_stack([share(counts, rule) for rule in control.rules]))
+        shares = np.column_stack([share(counts, rule) for rule in control.rules])
+        return *(counts[name] for name in COUNTS), list(shares)
 
     key = [*key_columns(), F.coalesce(F.col(control.stratum).cast("string"), F.lit("")).alias("stratum")]
     schema = ", ".join([*(f"{name} long" for name in COUNTS), "shares array<double>"])
@@ -157,7 +157,7 @@ def apply_quality_rules(
         labelled = facts.where("NOT base_failed").join(known, "id").select("stratum", "digest", "label", "shares")
         labelled = store(labelled.distinct())
         proposes = F.pmod("digest", F.lit(4)) == 0
-        strictest = store(_strictest_cutoffs(labelled.where(proposes & (F.col("label") == 1))))
+        strictest = store(_strictest_cutoffs(labelled.where(proposes)))
         certified = materialize(_certify(labelled.where(~proposes), strictest, control))
 
         cutoffs = broadcast_if_few(certified.select("stratum", "cutoffs"), certified.count())
