@@ -1,5 +1,9 @@
 """The wire format: one reading as one UTF-8 JSON object."""
 
+import json
+import secrets
+from collections.abc import Container, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, StructField, StructType
@@ -7,6 +11,16 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, Str
 from isotherm.functions.columns import ColumnOrName, as_column
 from isotherm.functions.numbers import finite_or_null
 
+# The names in the frame around a payload. No sender can know them, so none can close the frame early.
+_VALUES, _SENTINEL = (f"_{secrets.token_hex(6)}" for _ in range(2))
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NEXT_NAME = rf'\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})'
+_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+
+# From the closing quote of a numeric field's name to its value. Starting at the quote keeps the search fast.
+_BEFORE_NUMBER = r'"(?<=_epoch"|_[fc]"|_id")\s*+:\s*+'
+
 
 def encode_payload(schema: StructType) -> Column:
     """Encode the schema's columns as JSON bytes. Every name is written; NaN and infinities become null."""
@@ -19,6 +33,26 @@ def encode_payload(schema: StructType) -> Column:
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).cast("binary")
 
 
+def _json_number(text: Column) -> Column:
+    """Number text in JSON's spelling, with every digit kept; null for NaN and infinities."""
+    with_one_leading_digit = F.regexp_replace(F.trim(text), r"\A(?:\+|(-))?", "$10")
+    respelled = F.regexp_replace(with_one_leading_digit, r"\A(-?)0+(?=\d)|\.(?!\d)", "$1")
+    return F.when(text.rlike(_JSON_NUMBER), text).when(respelled.rlike(_JSON_NUMBER), respelled)
+
+
+def _json_string(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def encode_texts(names: Sequence[str], fields: ColumnOrName, numeric: Container[str]) -> Column:
+    """Encode an array of texts under the given names as JSON bytes, those with `numeric` names as numbers."""
+    members = []
+    for position, name in enumerate(names):
+        value = (_json_number if name in numeric else _json_string)(F.get(fields, position))
+        members.append(F.concat(F.lit(f"{json.dumps(name, ensure_ascii=False)}:"), F.coalesce(value, F.lit("null"))))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).cast("binary")
+
+
 def payload_text(payload: ColumnOrName) -> Column:
     """The payload as text, or null if it is not UTF-8."""
     return F.try_validate_utf8(as_column(payload).cast("string"))
@@ -33,22 +67,37 @@ def unescape_slashes(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit("\\/"), F.lit("/"))
 
 
+def _made_strict(text: Column) -> Column:
+    """Rewrite the few texts on which Spark's parser would be too lenient, so that one parse still serves all.
+
+    The parser keeps a name's earlier value when a later one has the wrong type, so each name is set to null before
+    it is set. It also knows more spellings of infinity than `Infinity` and `-Infinity`: quoted ones become null, and
+    bare ones, which are no JSON, make the text null.
+    """
+    is_unusual = text.rlike(_BEFORE_NUMBER + r"(?!-?\d|null)") | text.contains("\\u")
+    without_infinities = F.regexp_replace(text, _BEFORE_NUMBER + r'"(?:[+-]INF|\+Infinity)"', '":null')
+    has_bare_infinity = F.regexp_replace(text, _STRING, "").rlike(r"INF|\+I")
+    strict = F.when(~has_bare_infinity, F.regexp_replace(without_infinities, _UP_TO_NEXT_NAME, "$1$2:null,$2"))
+    return F.when(is_unusual, strict).otherwise(text)
+
+
 def parse_framed(text: Column, schema: StructType) -> Column:
     """Parse the text inside a JSON frame; `framed_object` takes the result apart.
 
     On its own, `from_json` ignores whatever follows the first value and gives the same nulls for
-    broken text as for an empty object. The frame's closing field is reached only if all of the text
-    is well formed, so one parse settles both questions.
+    broken text as for an empty object. The frame is an array of the text and a sentinel, which comes
+    second only if all of the text is one well-formed value, so one parse settles both questions.
     """
-    frame = StructType([StructField("values", ArrayType(schema)), StructField("closed", BooleanType())])
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    element = StructType([*schema, StructField(_SENTINEL, BooleanType())])
+    frame = StructType([StructField(_VALUES, ArrayType(element))])
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), _made_strict(text), F.lit(f',{{"{_SENTINEL}":true}}]}}'))
     return F.from_json(framed, frame, {"allowSingleQuotes": "false"})
 
 
 def framed_object(frame: ColumnOrName) -> Column:
     """The object that `parse_framed` found, or null unless the text was exactly one JSON object."""
-    column = as_column(frame)
-    return F.when(column["closed"] & (F.size(column["values"]) == 1), F.get(column["values"], 0))
+    values = as_column(frame)[_VALUES]
+    return F.when((F.size(values) == 2) & F.get(values, 1)[_SENTINEL], F.get(values, 0))
 
 
 def null_count(payload: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from isotherm.functions.columns import evaluate_once
 from isotherm.functions.numbers import is_present
 from isotherm.functions.payloads import framed_object, parse_framed, payload_text, unescape_slashes
 from isotherm.functions.times import DateOrder, parse_minute
-from isotherm.schema import NUMBER_FIELDS, READING_SCHEMA, TIME_TEXT
+from isotherm.schema import NUMBER_FIELDS, READING_FIELDS, READING_SCHEMA, TIME_TEXT
 
 # Why a message is dropped, in the order of the checks.
 REJECTION_REASONS = ("unreadable", "incomplete", "bad_time")
@@ -23,7 +23,8 @@ def decode(messages: DataFrame, *, repair_slashes: bool = False) -> DataFrame:
         text = unescape_slashes(text)
     framed = messages.withColumn("_frame", evaluate_once(parse_framed(text, READING_SCHEMA)))
     parsed = framed.withColumn("_reading", framed_object("_frame"))
-    return parsed.select(*messages.columns, "_reading.*", F.isnotnull("_reading").alias("readable"))
+    fields = (f"_reading.{name}" for name in READING_FIELDS)
+    return parsed.select(*messages.columns, *fields, F.isnotnull("_reading").alias("readable"))
 
 
 def with_timestamp(readings: DataFrame, order: DateOrder = DateOrder.DAY_FIRST) -> DataFrame:
@@ -45,10 +46,12 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
     return clean(decode(messages))
 
 
-def with_rejection_reason(messages: DataFrame, order: DateOrder = DateOrder.DAY_FIRST) -> DataFrame:
+def with_rejection_reason(
+    messages: DataFrame, order: DateOrder = DateOrder.DAY_FIRST, *, repair_slashes: bool = False
+) -> DataFrame:
     """Decode messages and add `reason`: the first check that each one fails, or null if it is accepted."""
     unreadable, incomplete, bad_time = REJECTION_REASONS
     reason = (
         F.when(~F.col("readable"), unreadable).when(~_is_complete(), incomplete).when(F.isnull("timestamp"), bad_time)
     )
-    return with_timestamp(decode(messages), order).withColumn("reason", reason)
+    return with_timestamp(decode(messages, repair_slashes=repair_slashes), order).withColumn("reason", reason)

@@ -21,6 +21,8 @@ OUTCOMES = [
     (reading(temp_f=math.inf), None),
     (reading(temp_f="-Infinity"), None),
     (reading(diagnostics="probe=ok " * 4_000), None),
+    ('{"temp_c": "21", ' + GOOD[1:], None),
+    (reading(temp_f="Infinity", note='"temp_c": +INF, \\u00e9 \\', long="\\" * 30_000), None),
     (None, "unreadable"),
     (b"", "unreadable"),
     ("null", "unreadable"),
@@ -33,10 +35,21 @@ OUTCOMES = [
     (GOOD + GOOD, "unreadable"),
     (f"{GOOD},{GOOD}", "unreadable"),
     (f"[{GOOD}]", "unreadable"),
+    (GOOD + '],"closed":true}', "unreadable"),
+    (GOOD + '],"x":[', "unreadable"),
+    (GOOD + ',{}],"x":[1', "unreadable"),
+    (GOOD.replace("68.0", "+INF"), "unreadable"),
+    (GOOD.replace("68.0", "+Infinity"), "unreadable"),
     (GOOD.replace('"', "'"), "unreadable"),
     (GOOD[:-1].encode() + b',"site":"\xfc"}', "unreadable"),
     ("{}", "incomplete"),
     (reading(temp_f="68"), "incomplete"),
+    (GOOD[:-1] + ', "temp_c": "21"}', "incomplete"),
+    (GOOD[:-1] + ', "temp_c": "20.0"}', "incomplete"),
+    (GOOD[:-1] + ', "temp_\\u0063" : [21]}', "incomplete"),
+    (reading(temp_f="+INF"), "incomplete"),
+    (reading(temp_f="-INF"), "incomplete"),
+    (reading(temp_f="+Infinity"), "incomplete"),
     (reading(device_id=math.nan), "incomplete"),
     (reading(timestamp_utc=None), "incomplete"),
     (reading(timestamp_utc="x", temp_f=None), "incomplete"),
