@@ -21,8 +21,8 @@ LATENESS_BANDS = {"on_time": 0, "minute": MINUTE, "ten_minutes": 10 * MINUTE, "h
 # Rounding both units to tenths explains a gap between them of less than this.
 UNIT_TOLERANCE_C = 0.25
 
-# A wider gap comes from swapped or mislabelled units, not from drift.
-_WIDEST_DRIFT_C = 5.0
+# A reading has wrong units if they explain its two values this many times better than the right ones do.
+_BETTER_FIT = 10
 
 
 def _number_profile(readings: DataFrame, name: str) -> DataFrame:
@@ -87,17 +87,31 @@ def unit_drift(readings: DataFrame, tolerance_c: float = UNIT_TOLERANCE_C) -> Da
     """For each device seen over a day or more: the least-squares trend of the gap between its two units.
 
     `latest_gap_c` is where the trend stands at the device's last reading, and `is_drifting` says whether
-    it has moved by more than the tolerance since the first.
+    it has moved by more than the tolerance since the first. A gap of any width counts, except in readings
+    that fit the equation of exchanged fields (`n_swapped`) or of Celsius in both (`n_mislabelled`).
     """
+    gap, fahrenheit, celsius = _unit_gap(), F.col("temp_f"), F.col("temp_c")
+
+    def is_explained_by(other_gap: Column) -> Column:
+        return F.abs(gap) > F.greatest(_BETTER_FIT * F.abs(other_gap), F.lit(tolerance_c))
+
+    is_swapped = is_explained_by((celsius - 32) / 1.8 - fahrenheit)
+    is_mislabelled = is_explained_by(fahrenheit - celsius)
     gaps = sound_readings(readings).select(
-        "device_id", (F.col("timestamp_epoch") / DAY).alias("day"), _unit_gap().alias("gap")
+        "device_id",
+        (F.col("timestamp_epoch") / DAY).alias("day"),
+        F.when(~is_swapped & ~is_mislabelled, gap).alias("gap"),
+        is_swapped.alias("is_swapped"),
+        is_mislabelled.alias("is_mislabelled"),
     )
     slope, days = F.regr_slope("gap", "day"), F.max("day") - F.min("day")
-    trends = gaps.where(F.abs("gap") <= _WIDEST_DRIFT_C).groupBy("device_id").agg(
+    trends = gaps.groupBy("device_id").agg(
         F.count("*").alias("n_rows"),
+        F.count_if("is_swapped").alias("n_swapped"),
+        F.count_if("is_mislabelled").alias("n_mislabelled"),
         days.alias("days_seen"),
         slope.alias("drift_c_per_day"),
-        (F.avg("gap") + slope * (F.max("day") - F.avg("day"))).alias("latest_gap_c"),
+        (F.avg("gap") + slope * (F.max("day") - F.regr_avgx("gap", "day"))).alias("latest_gap_c"),
         (F.abs(slope) * days > tolerance_c).alias("is_drifting"),
     )
     return trends.where(F.col("days_seen") >= 1)
