@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +13,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def number_array(values: Iterable[int | float | None]) -> Column:
+def number_array(values: Iterable[int | float | Decimal | None]) -> Column:
     """An array literal of finite numbers, made in one call to the JVM where `lit` makes one per element."""
-    texts = ("NULL" if value is None else f"{value!r}{'D' if isinstance(value, float) else 'L'}" for value in values)
-    return F.expr(f"array({', '.join(texts)})")
+
+    def literal(value: int | float | Decimal) -> str:
+        return f"{value}{'D' if isinstance(value, float) else 'BD' if isinstance(value, Decimal) else 'L'}"
+
+    return F.expr(f"array({', '.join('NULL' if value is None else literal(value) for value in values)})")
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree that stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
 
 
 def evaluate_once(value: Column) -> Column:

@@ -8,18 +8,23 @@ only what the next one needs. The cuts are fixed numbers, so a task that is run
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from isotherm.functions.columns import number_array
 from isotherm.runtime.workspace import materialize
 
 BLOCK = "_block"
 
+# Decimal columns are cut at decimals, since ids of 38 digits may differ by far less than a double can tell.
+Cuts = Sequence[float] | Sequence[Decimal]
+
 # Blocks are hashed to tasks, so several per task even out the load.
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 200
@@ -28,17 +33,20 @@ _MAX_SORTED_ROWS = 100_000
 _SAMPLES_PER_BRACKET = 100_000
 
 
-def _estimated_quantiles(rows: DataFrame, column: str, shares: Sequence[float], size: int, samples: int) -> list[float]:
+def _estimated_quantiles(rows: DataFrame, column: str, shares: Sequence[float], size: int, samples: int) -> Cuts:
     """Quantiles of about `samples` of the `size` rows. They steer how work is divided and change no result.
 
     Sketching every row instead would have one task merge a fine sketch from each task of the scan.
     """
-    sample = rows.select(F.col(column).cast("double")).sample(min(samples / max(size, 1), 1.0), seed=0)
+    sample = rows.select(column).sample(min(samples / max(size, 1), 1.0), seed=0)
+    if isinstance(rows.schema[column].dataType, DecimalType):
+        drawn = sorted(value for (value,) in sample.collect())
+        return [drawn[int(share * (len(drawn) - 1))] for share in shares] if drawn else []
     accuracy = max(10 * len(shares), 1_000)
-    return sample.agg(F.percentile_approx(column, number_array(shares), accuracy)).first()[0] or []
+    return sample.agg(F.percentile_approx(F.col(column).cast("double"), number_array(shares), accuracy)).first()[0] or []
 
 
-def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> list[float]:
+def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> Cuts:
     """Ascending values that divide a finite numeric column evenly; by default into a few blocks per task."""
     if blocks is None:
         spark = rows.sparkSession
@@ -48,17 +56,26 @@ def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> li
     return sorted(set(_estimated_quantiles(rows, column, shares, rows.count(), _SAMPLES_PER_BLOCK * blocks)))
 
 
-def with_block(rows: DataFrame, column: str, cuts: Sequence[float] | None = None) -> DataFrame:
+def _binary_search(cuts: Column, count: int, value: Column) -> Column:
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, below + step - 1) <= value, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)
+
+
+def with_block(rows: DataFrame, column: str, cuts: Cuts | None = None) -> DataFrame:
     """Add BLOCK, the number of cuts at or below the column's value. By default the cuts are balanced."""
     if cuts is None:
         cuts = balanced_cuts(rows, column)
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
+    if isinstance(cuts[0], Decimal):
+        return rows.withColumn(BLOCK, _binary_search(number_array(cuts), len(cuts), F.col(column)))
     search = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=BLOCK, handleInvalid="keep")
     return search.transform(rows).withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
 
-def _per_block(blocked: DataFrame, cuts: Sequence[float], aggregate: Column) -> list:
+def _per_block(blocked: DataFrame, cuts: Cuts, aggregate: Column) -> list:
     """One aggregate for each block, in order; None for a block without rows."""
     found = dict(blocked.groupBy(BLOCK).agg(aggregate).collect())
     return [found.get(block) for block in range(len(cuts) + 1)]
@@ -80,7 +97,8 @@ def with_row_number(rows: DataFrame, order: str, name: str, limit: int | None =
     # Blocks beyond the limit are left out at the scan, before anything is shuffled.
     last_cut = next((cut for cut, below in zip(cuts, rows_before[1:]) if below >= limit), None)
     if last_cut is not None:
-        blocked = blocked.where(F.col(order) <= math.ceil(last_cut) - 1)
+        is_exact = isinstance(last_cut, Decimal)
+        blocked = blocked.where(F.col(order) < last_cut if is_exact else F.col(order) <= math.ceil(last_cut) - 1)
     return blocked.withColumn(name, number).where(F.col(name) <= limit)
 
 
