@@ -2,18 +2,16 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.ordering import BLOCK, with_block
 from isotherm.operators.selection import temperature_series
 from isotherm.runtime.workspace import materialize
 
 Centre = tuple[float, float]
 
 _POINT = ("mean_temp_c", "sd_temp_c")
-_SEED_POINTS = 10_000
-_SEED_STEPS = 100
 _MAX_STEPS = 1_000
 
 
@@ -37,17 +35,15 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def _seeds(points: DataFrame, clusters: int) -> list[Centre]:
-    """Starting centres from a bounded sample of the distinct points, which saves most steps over all of them."""
-    sample = points.select(*_POINT).distinct().orderBy(F.xxhash64(*_POINT)).limit(_SEED_POINTS).collect()
-    if len(sample) <= clusters:
-        return [tuple(point) for point in sample]
-    values = np.array(sorted(sample))
-    centres = np.array([part.mean(axis=0) for part in np.array_split(values, clusters)])
-    for _ in range(_SEED_STEPS):
-        owner = np.linalg.norm(values[:, None] - centres, axis=2).argmin(axis=1)
-        for cluster in np.unique(owner):
-            centres[cluster] = values[owner == cluster].mean(axis=0)
-    return [tuple(centre) for centre in centres.tolist()]
+    """Starting centres: the means of all points between quantiles of the level.
+
+    Where ties leave too few, the last is repeated; `_settle` moves such a centre to a point of its own.
+    """
+    wanted = points.select(*_POINT).distinct().limit(clusters).count()
+    cuts = points.approxQuantile("mean_temp_c", [part / wanted for part in range(1, wanted)], 0.001) if wanted > 1 else []
+    bands = with_block(points, "mean_temp_c", sorted(set(cuts))).groupBy(BLOCK).avg(*_POINT).drop(BLOCK)
+    centres = sorted(map(tuple, bands.collect()))
+    return centres + centres[-1:] * (wanted - len(centres))
 
 
 def _settle(points: DataFrame, centres: list[Centre], tolerance: float) -> tuple[list[Centre], list[Centre]]:

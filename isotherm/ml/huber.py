@@ -4,7 +4,6 @@ MLlib's Huber option estimates a scale along with the weights, so its threshold
 Here the threshold is a fixed number of degrees.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -19,8 +18,6 @@ from isotherm.ml.ridge import solve_ridge
 from isotherm.model import LinearModel
 from isotherm.schema import FEATURES, LABEL
 
-log = logging.getLogger(__name__)
-
 _LEAST_DAMPING = 1e-9
 _RELATIVE_GAIN = 1e-11
 
@@ -85,7 +82,7 @@ def fit_huber(readings: DataFrame, threshold: float = 0.5, max_iterations: int =
     """Minimise the mean Huber loss over finite readings, without penalty; None if there are none.
 
     It starts from least squares and takes damped Newton steps, each one pass over the rows. Plain
-    reweighting needs dozens of passes; this usually needs fewer than ten.
+    reweighting needs dozens of passes; this usually needs fewer than ten, and raises if `max_iterations` do not do.
     """
     moments = moments_of(readings)
     if not moments.n:
@@ -104,8 +101,7 @@ def fit_huber(readings: DataFrame, threshold: float = 0.5, max_iterations: int =
     iterations, damping = 1, 0.1
     while not best.is_minimum():
         if iterations == max_iterations:
-            log.warning("the Huber fit has not converged after %d passes", iterations)
-            break
+            raise RuntimeError(f"the Huber fit has not converged after {iterations} passes")
         trial = objective.at(best.coefficients + best.step(damping))
         iterations += 1
         if trial.loss < best.loss:
