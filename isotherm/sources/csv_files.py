@@ -2,10 +2,13 @@
 
 Every reader here gives *records*: `file_name`, the five fields as unquoted text (null if empty or
 absent) and `ragged`, true if the line has more or fewer than five fields. `operators.records` types them.
+Only a line feed ends a line; a carriage return is dropped just before it, and is data anywhere else.
 """
 
+import csv
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,28 +18,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.functions.columns import evaluate_once
+from isotherm.operators.ordering import with_row_number
 from isotherm.runtime.session import default_settings
-from isotherm.runtime.workspace import scratch_folder
+from isotherm.runtime.workspace import materialize, scratch_folder
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.archive import batch_bytes
 
 _RAGGED_LINE = "_ragged_line"
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*READING_FIELDS, _RAGGED_LINE))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAGGED_LINE}
 
+# The CSV reader serves to cut lines and skip headers only. With a noncharacter for a separator, a line is one field.
+_NONCHARACTER = "\uffff"
+_WHOLE_LINES = {"lineSep": "\n", "sep": _NONCHARACTER, "quote": "", "columnNameOfCorruptRecord": _RAGGED_LINE}
+
+# `monotonically_increasing_id` counts a task's rows in this many values.
+_ROWS_PER_TASK = 2**33
+
 # Spark rates opening a file like reading 4 MB. Beside parsing that is far too much, and would pack all
 # the large parts into one task and only small ones into the others.
 _CHEAP_TO_OPEN = {"spark.sql.files.openCostInBytes": "256k"}
 
 
-def _records(parsed: DataFrame, file_name: Column, *extra: Column) -> DataFrame:
-    ragged = F.isnotnull(_RAGGED_LINE)
-    return parsed.select(file_name.alias("file_name"), *READING_FIELDS, ragged.alias("ragged"), *extra)
+def _without_line_end() -> Column:
+    text = F.col("line_text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the `line_text` of the lines that are not blank with its fields, as text."""
+    text, bare = F.col("line_text"), _without_line_end()
+    # `from_csv` takes the noncharacter for a line end, so a line feed, which no line has, stands in for it.
+    mark, stand_in = F.lit(_NONCHARACTER), F.lit("\n")
+    parsed = F.from_csv(F.replace(bare, mark, stand_in), ", ".join(f"{name} string" for name in names), _DIALECT)
+    split = lines.where(text.rlike(r"\S")).withColumn("line_text", evaluate_once(parsed))
+    return split.withColumns({name: F.replace(text[name], stand_in, mark) for name in names}).drop("line_text")
+
+
+def _records(lines: DataFrame, *extra: str) -> DataFrame:
+    ragged = F.isnotnull(_RAGGED_LINE).alias("ragged")
+    return _split_fields(lines, [*READING_FIELDS, _RAGGED_LINE]).select("file_name", *READING_FIELDS, ragged, *extra)
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Headed CSV files under a path. Fields bind by position, whatever the header calls them.
+    """Headed CSV files under a path. Fields bind by position, except in `read_by_header`.
 
     With `in_parts`, each export is a folder `file_name=<name>` of headed part files, which is how an
     export too large for one writer is stored.
@@ -47,58 +72,78 @@ class CsvFiles:
     in_parts: bool = False
 
     def read(self) -> DataFrame:
-        return self._named(self._parse(self.spark.read))
+        return _records(self._lines(self.spark.read))
 
     def stream(self) -> DataFrame:
         """The records of the files that are there now and of those that arrive later."""
-        return self._named(self._parse(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))))
+        return _records(self._lines(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))))
 
     def read_first(self, count: int) -> DataFrame:
         """The first `count` records, taking files in order of their names.
 
         Counting the records of each file split shows in which file, and before which byte, the limit
-        falls. Only that much of that file is sorted. A later scan may well split it differently.
+        falls. Only that much of that file is numbered. A later scan may well split it differently.
         """
-        parsed = self._parse(self.spark.read)
-        path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        end = start + F.col("_metadata.file_block_length")
-        splits = parsed.groupBy(path.alias("path"), end.alias("end")).agg(F.count("*").alias("records"))
+        lines = self._lines(self.spark.read)
+        path, start = F.col("path"), F.col("start")
+        splits = _records(lines, "path", "end").groupBy("path", "end").agg(F.count("*").alias("records"))
         for file, own_splits in groupby(splits.orderBy("path", "end").toLocalIterator(), lambda split: split.path):
             seen = 0
             for split in own_splits:
                 seen += split.records
                 if seen >= count:
-                    front = parsed.where((path == file) & (start < split.end))
-                    placed = self._named(front, F.struct(start, F.monotonically_increasing_id()).alias("place"))
-                    head = placed.orderBy("place").limit(count).drop("place")
-                    return self._named(parsed.where(path < file)).unionByName(head)
+                    place = start.cast("decimal(19)") * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+                    front = lines.where((path == file) & (start < split.end)).withColumn("place", place)
+                    head = with_row_number(materialize(_records(front, "place")), "place", "row_no", limit=count)
+                    earlier = _records(lines.where(path < file))
+                    return earlier.union(head.select(*earlier.columns))
             count -= seen
-        return self._named(parsed)
+        return _records(lines)
 
-    def _parse(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        schema = f"{_TEXT_SCHEMA}, file_name string" if self.in_parts else _TEXT_SCHEMA
-        # With column pruning the parser would stop counting a line's fields.
-        return reader.schema(schema).options(header=True, columnPruning=False, **_DIALECT).csv(self.path)
+    def read_by_header(self, max_layouts: int = 100) -> dict[tuple[str, ...], DataFrame]:
+        """For each distinct header, its files' records as `file_name` and one text in `fields` for each name.
 
-    def _named(self, parsed: DataFrame, *extra: Column) -> DataFrame:
-        if self.in_parts:
-            return _records(parsed, F.coalesce("file_name", F.lit("")), *extra)
+        One line per file is collected, no more than Spark's own listing holds. More than `max_layouts` different
+        headers raise an error, as the files then most likely have none.
+        """
+        openings = self._lines(self.spark.read, header=False).where("start = 0")
+        numbered = openings.withColumn("line_no", F.monotonically_increasing_id())
+        paths = defaultdict(list)
+        for path, header in numbered.groupBy("path").agg(F.min_by("line_text", "line_no")).collect():
+            paths[tuple(next(csv.reader([header.removesuffix("\r")])))].append(path)
+        if len(paths) > max_layouts:
+            raise ValueError(f"{self.path} has more than {max_layouts} different headers")
+
+        def records(names: tuple[str, ...]) -> DataFrame:
+            columns = [f"_{position}" for position in range(len(names))]
+            own = _split_fields(self._lines(self.spark.read).where(F.col("path").isin(paths[names])), columns)
+            return own.select("file_name", F.array(*columns).alias("fields"))
+
+        return {names: records(names) for names in paths}
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader, header: bool = True) -> DataFrame:
+        """Each line after the header, with its file's name and `path` and the `start` and `end` of its split."""
+        schema = f"line_text string, {_RAGGED_LINE} string" + (", file_name string" if self.in_parts else "")
+        lines = reader.schema(schema).options(header=header, columnPruning=False, **_WHOLE_LINES).csv(self.path)
         # Spark gives the name as it stands in a URI, where a plus sign is not an encoded space.
-        return _records(parsed, F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))), *extra)
+        own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        start = F.col("_metadata.file_block_start")
+        return lines.select(
+            (F.coalesce("file_name", F.lit("")) if self.in_parts else own_name).alias("file_name"),
+            F.coalesce(_RAGGED_LINE, "line_text").alias("line_text"),
+            F.col("_metadata.file_path").alias("path"),
+            start.alias("start"),
+            (start + F.col("_metadata.file_block_length")).alias("end"),
+        )
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Archived lines without headers, blank lines and the carriage return of a CRLF line end."""
-    text = F.col("line_text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where((F.col("line_no") != 1) & text.rlike(r"\S")).select("file_name", bare.alias("line_text"))
+def _without_headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") != 1).select("file_name", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The records of an archived table of lines (`file_name`, `line_no`, `line_text`)."""
-    fields = evaluate_once(F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT))
-    parsed = _data_lines(lines).select("file_name", fields.alias("fields")).select("file_name", "fields.*")
-    return _records(parsed, F.col("file_name"))
+    return _records(_without_headers(lines))
 
 
 @contextmanager
@@ -110,14 +155,17 @@ def restored_files(lines: DataFrame) -> Iterator[CsvFiles]:
     """
     spark = lines.sparkSession
     with scratch_folder(spark, "exports") as folder:
-        # The lines are CSV already. As one unquoted column named like the header, with a separator and a
-        # comment mark that they cannot contain, they are written unchanged and every part gets its header.
-        verbatim = _data_lines(lines).withColumnRenamed("line_text", ",".join(READING_FIELDS))
+        # The lines are CSV already. As one column named like the header, with a separator and a comment mark
+        # that they cannot contain, they are written unchanged and every part gets its header. The writer insists
+        # on quoting a carriage return; with a line feed for the quote, that only adds blank lines.
+        text = F.when(F.col("line_text").endswith("\r\r"), F.col("line_text")).otherwise(_without_line_end())
+        verbatim = _without_headers(lines).where(text != "").select("file_name", text.alias(",".join(READING_FIELDS)))
         writer = verbatim.write.options(
             header=True,
             sep=f"\x1f{uuid.uuid4().hex}",
             comment="\n",
-            quote="",
+            quote="\n",
+            escape="\n",
             escapeQuotes=False,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,

@@ -18,6 +18,8 @@ RECORDS = {
     ' b ,1,2,Infinity,"4"': (" b ", 1, 2, math.inf, 4, False),
     '"c, ""quoted""",1,2,3,4': ('c, "quoted"', 1, 2, 3, 4, False),
     "#d\\,1,,3,": ("#d\\", 1, None, 3, None, False),
+    "lone\rreturn,1,2,3,4": ("lone\rreturn", 1, 2, 3, 4, False),
+    "no\uffffcharacter,1,2,3,4": ("no\uffffcharacter", 1, 2, 3, 4, False),
     ",,,,": (None, None, None, None, None, False),
     "e,1,2": ("e", 1, 2, None, None, True),
     "f,1,2,3,4," + "x" * 30_000: ("f", 1, 2, 3, 4, True),
