@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.times import DateOrder
@@ -17,9 +19,18 @@ from isotherm.streaming.runner import StreamSetup, supervise
 from isotherm.streaming.scorer import TAP_INTERVAL, append_predictions, scored_stream, tap
 
 
+class Subscription(Protocol):
+    """A topic, or anything else that gives a stream of messages."""
+
+    spark: SparkSession
+
+    def stream(self) -> DataFrame:
+        """The messages, from the earliest on."""
+
+
 @dataclass(frozen=True)
 class Scorer:
-    """Scores a stream with a saved model and appends the predictions to a table.
+    """Scores a stream with a saved model of any kind and appends the predictions to a table.
 
     The model is loaded once, and first, so a missing one fails before anything starts. `order` says how
     the devices write dates, and `keep` names reading fields to store next to each prediction.
@@ -31,7 +42,7 @@ class Scorer:
     keep: Sequence[str] = ()
     repair_slashes: bool = False
 
-    def start(self, source: Topic | CsvFiles, setup: StreamSetup) -> StreamingQuery:
+    def start(self, source: Subscription | CsvFiles, setup: StreamSetup) -> StreamingQuery:
         """Start on a topic, or on a folder in which CSV files appear. A restart reads nothing twice."""
         model = load_model(source.spark, self.model_path)
         if isinstance(source, CsvFiles):
@@ -40,7 +51,7 @@ class Scorer:
             readings = decode(source.stream(), repair_slashes=self.repair_slashes)
         return append_predictions(scored_stream(readings, model, self.keep, self.order), self.table, setup)
 
-    def run(self, source: Topic | CsvFiles, setup: StreamSetup) -> None:
+    def run(self, source: Subscription | CsvFiles, setup: StreamSetup) -> None:
         """Score until the input or a signal ends the stream, or a write fails."""
         supervise(self.start(source, setup))
 

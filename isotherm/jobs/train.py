@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import root_mean_square
@@ -15,12 +15,12 @@ from isotherm.ml.ridge import solve_ridge
 from isotherm.ml.splits import TRAIN_PERCENT, is_train_at_random, split_name
 from isotherm.model import DEFAULT_PENALTY, LinearModel, prediction_or_null
 from isotherm.operators.records import typed_readings
+from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import finite_readings, sound_readings
-from isotherm.runtime.workspace import new_folder
+from isotherm.runtime.workspace import cached, materialize
 from isotherm.schema import FEATURES, LABEL, NUMBER_FIELDS, READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.model_store import load_model, save_model
-from isotherm.sources.tables import FileTable
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class Training:
 
     model: LinearModel | None
     records: DataFrame
-    test_rmse: float | None
+    test_rmse: float | None = None
 
 
 def train(
@@ -51,25 +51,28 @@ def train(
     readings = typed_readings(exports.read()).select(*READING_FIELDS)
     log.info("training on columns %s\n%s", readings.columns, readings.schema.treeString())
 
-    # Storing the records parses the files once and fixes the random split for all later passes.
-    split = split_name(is_train_at_random(train_percent, seed)).alias("split")
-    drawn = finite_readings(readings).select(*NUMBER_FIELDS, split)
-    stored = FileTable(spark, new_folder(spark, "training-set"), drawn.schema)
-    stored.append(drawn)
-    records = stored.read()
-
-    training_set = records.where(F.col("split") == "train")
-    model, n_rows = None, training_set.count()
-    if n_rows == 0:
-        log.warning("%s has no record to train on", exports.path)
-    else:
-        pipeline, fitted = fit_pipeline(training_set, features, penalty)
+    def fit(rows: DataFrame, n_rows: int) -> LinearModel | None:
+        if n_rows == 0:
+            log.warning("%s has no record to train on", exports.path)
+            return None
+        pipeline, fitted = fit_pipeline(rows, features, penalty)
         save_model(spark, fitted, model_path, n_rows=n_rows, pipeline=pipeline)
-        model = load_model(spark, model_path)
+        return load_model(spark, model_path)
+
+    finite = finite_readings(readings).select(*NUMBER_FIELDS)
+    if train_percent >= 100:
+        with cached(finite):
+            model = fit(finite, finite.count())
+        return Training(model, finite.withColumns({"split": F.lit("train"), "prediction": prediction_or_null(model)}))
+
+    # A checkpoint parses the files once and fixes the random split for all later passes.
+    is_train, sizes = F.col("split") == "train", Observation()
+    drawn = finite.withColumn("split", split_name(is_train_at_random(train_percent, seed)))
+    records = materialize(drawn.observe(sizes, F.count_if(is_train).alias("train")))
+    model = fit(records.where(is_train), sizes.get["train"])
 
     scored = records.withColumn("prediction", prediction_or_null(model))
-    error = F.col("prediction") - F.col(LABEL)
-    test_rmse = scored.where(F.col("split") == "test").agg(root_mean_square(error)).first()[0]
+    test_rmse = scored.where(~is_train).agg(root_mean_square(F.col("prediction") - F.col(LABEL))).first()[0]
     log.info("held-out RMSE: %s", test_rmse)
     return Training(model, scored, test_rmse)
 
@@ -89,9 +92,14 @@ def retrain(readings: DataFrame, model_path: str, test_from: datetime) -> Challe
     """Fit on the readings before an instant; replace the saved model only if the fit is better on the rest."""
     spark = readings.sparkSession
     current = load_model(spark, model_path)
-    earlier, recent = split_moments(sound_readings(readings), F.col("timestamp_epoch") < test_from.timestamp())
+    sound, is_earlier = sound_readings(readings), F.col("timestamp_epoch") < test_from.timestamp()
+    earlier, recent = split_moments(sound, is_earlier)
     candidate = solve_ridge(earlier)
-    current_rmse, candidate_rmse = recent.rmse(current), recent.rmse(candidate)
+    candidate_rmse = recent.rmse(candidate)
+    if isinstance(current, LinearModel):
+        current_rmse = recent.rmse(current)
+    else:
+        current_rmse = with_error(sound.where(~is_earlier), current).agg(root_mean_square("error_c")).first()[0]
     promoted = candidate_rmse is not None and candidate_rmse < current_rmse
     if promoted:
         save_model(spark, candidate, model_path, n_rows=earlier.n)

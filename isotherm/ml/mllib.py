@@ -1,14 +1,17 @@
-"""The temperature model as an MLlib pipeline."""
+"""Temperature models as MLlib pipelines."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import IsotonicRegression, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.model import DEFAULT_PENALTY, LinearModel
+from isotherm.functions.numbers import is_finite, snap_to_zero
+from isotherm.model import DEFAULT_PENALTY, LinearModel, Model
+from isotherm.runtime.workspace import materialize
 from isotherm.schema import FEATURES, LABEL
 
 
@@ -48,10 +51,32 @@ def fit_pipeline(
     return pipeline, LinearModel(tuple(features), tuple(weights.tolist()), intercept)
 
 
-def linear_model_of(pipeline: PipelineModel) -> LinearModel:
-    """Read the numbers out of a pipeline that consists of an assembler and a linear regression."""
+def fit_calibration_curve(readings: DataFrame, feature: str = "temp_f") -> PipelineModel | None:
+    """The least-squares curve from one feature to the label that never falls; None without finite readings.
+
+    It is straight between the feature's values and level beyond them. Readings are first reduced to one weighted
+    mean per value, so the fit handles as many points as the sensors can tell apart, however often each is read.
+    """
+    finite = readings.where(is_finite(feature, LABEL))
+    points = materialize(finite.groupBy(feature).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight")))
+    curve = IsotonicRegression(labelCol=LABEL, weightCol="weight")
+    return None if points.isEmpty() else Pipeline(stages=[feature_assembler([feature]), curve]).fit(points)
+
+
+@dataclass(frozen=True)
+class PipelinePredictor:
+    """Scores with any fitted pipeline that adds `prediction`."""
+
+    pipeline: PipelineModel
+
+    def predict(self, readings: DataFrame, name: str) -> DataFrame:
+        return self.pipeline.transform(readings).select(*readings.columns, snap_to_zero("prediction").alias(name))
+
+
+def model_of(pipeline: PipelineModel) -> Model:
+    """An assembler and a linear regression become plain numbers, which score faster; others run as they are."""
     match pipeline.stages:
         case [VectorAssembler() as assembler, LinearRegressionModel() as regression]:
             weights = tuple(regression.coefficients.toArray().tolist())
             return LinearModel(tuple(assembler.getInputCols()), weights, regression.intercept)
-    raise ValueError("expected a pipeline of a VectorAssembler and a LinearRegressionModel")
+    return PipelinePredictor(pipeline)

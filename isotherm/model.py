@@ -3,8 +3,9 @@
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.schema import FEATURES
@@ -25,6 +26,13 @@ def weighted_sum(intercept: Column, weights: Iterable[Column], features: Iterabl
     return total
 
 
+class Model(Protocol):
+    """What the scorer needs of a model."""
+
+    def predict(self, readings: DataFrame, name: str) -> DataFrame:
+        """Add the prediction under the given name, to a batch or a stream."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Weights are in the features' own units and in their order."""
@@ -37,6 +45,9 @@ class LinearModel:
         """An expression over the feature columns, for batches and streams alike."""
         return weighted_sum(F.lit(self.intercept), map(F.lit, self.weights), self.features)
 
+    def predict(self, readings: DataFrame, name: str) -> DataFrame:
+        return readings.withColumn(name, self.prediction())
+
     def weight_of(self, feature: str) -> float:
         return self.weights[self.features.index(feature)]
 

@@ -1,4 +1,4 @@
-"""Applying models to readings. A model is a few literals in the plan, so scoring needs no join or shuffle."""
+"""Applying models to readings. A model travels inside the plan, so scoring needs no join or shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.times import MINUTE, epoch_period
-from isotherm.model import COEFFICIENTS_SCHEMA, WEIGHT_COLUMNS, LinearModel, ModelVersion, coefficients, weighted_sum
+from isotherm.model import COEFFICIENTS_SCHEMA, WEIGHT_COLUMNS, Model, ModelVersion, coefficients, weighted_sum
 from isotherm.operators.decoding import decode, with_timestamp
 from isotherm.operators.ordering import BLOCK, with_block
 from isotherm.operators.selection import sound_readings
@@ -15,22 +15,22 @@ from isotherm.runtime.frames import small_frame
 from isotherm.schema import FEATURES, LABEL, PREDICTION_FIELDS
 
 
-def with_prediction(readings: DataFrame, model: LinearModel) -> DataFrame:
+def with_prediction(readings: DataFrame, model: Model) -> DataFrame:
     """Add `actual_temp_c` and `predicted_temp_c`. A missing feature gives NaN; no row is dropped."""
-    return readings.withColumns({"actual_temp_c": F.col(LABEL), "predicted_temp_c": model.prediction()})
+    return model.predict(readings.withColumn("actual_temp_c", F.col(LABEL)), "predicted_temp_c")
 
 
-def predictions(readings: DataFrame, model: LinearModel, keep: Sequence[str] = ()) -> DataFrame:
+def predictions(readings: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the predictions table for clean readings, after any further columns to keep."""
     return with_prediction(readings, model).select(*keep, *PREDICTION_FIELDS)
 
 
-def with_error(readings: DataFrame, model: LinearModel) -> DataFrame:
+def with_error(readings: DataFrame, model: Model) -> DataFrame:
     """Add `error_c`, the prediction minus the measured temperature."""
-    return readings.withColumn("error_c", model.prediction() - F.col(LABEL))
+    return model.predict(readings, "error_c").withColumn("error_c", F.col("error_c") - F.col(LABEL))
 
 
-def features_and_prediction(readings: DataFrame, model: LinearModel) -> DataFrame:
+def features_and_prediction(readings: DataFrame, model: Model) -> DataFrame:
     """Each reading's features as the model sees them, with NaN for null, and what it makes of them."""
     names = ("f_epoch", "f_temp_f", "f_device")
     features = (F.coalesce(feature, F.lit(math.nan)).alias(name) for feature, name in zip(FEATURES, names))
@@ -58,7 +58,7 @@ def predictions_as_of(readings: DataFrame, versions: Sequence[ModelVersion], kee
     )
 
 
-def recover_by_epoch(messages: DataFrame, model: LinearModel) -> DataFrame:
+def recover_by_epoch(messages: DataFrame, model: Model) -> DataFrame:
     """Score, under the minute of their epoch, the messages whose time text is unreadable or says otherwise."""
     readings = with_timestamp(sound_readings(decode(messages))).withColumnRenamed("timestamp", "text_time")
     retimed = readings.withColumns(

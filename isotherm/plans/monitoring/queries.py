@@ -9,7 +9,7 @@ from isotherm.operators import monitoring
 from isotherm.operators.records import typed_readings
 from isotherm.plans.inputs import csv_records, current_model, message_log, stored_predictions
 from isotherm.sources.archive import read_table
-from isotherm.sources.model_store import all_versions
+from isotherm.sources.model_store import MAX_VERSIONS, all_versions
 
 
 def prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,12 @@ def prediction_error_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.error_by_device(read_table(spark, data_dir, "readings"), current_model(spark, data_dir))
 
 
-def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every saved model on the same history, since the newest need not be the best."""
-    versions = all_versions(read_table(spark, data_dir, "saved_models"))
+def compare_saved_models(spark: SparkSession, data_dir: str, *, max_versions: int = MAX_VERSIONS) -> DataFrame:
+    """Measure every saved model on the same history, since the newest need not be the best.
+
+    All versions are held in memory, so a catalogue of more than `max_versions` raises an error.
+    """
+    versions = all_versions(read_table(spark, data_dir, "saved_models"), max_versions)
     return monitoring.compare_versions(read_table(spark, data_dir, "readings"), versions)
 
 

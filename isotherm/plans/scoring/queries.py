@@ -16,7 +16,14 @@ from isotherm.plans.inputs import current_model, message_log
 from isotherm.runtime.workspace import new_folder
 from isotherm.schema import PREDICTED_TEMPERATURES
 from isotherm.sources.archive import read_table
-from isotherm.sources.model_store import all_versions, current_version, load_model, oldest_version, save_model
+from isotherm.sources.model_store import (
+    MAX_VERSIONS,
+    all_versions,
+    current_version,
+    load_model,
+    oldest_version,
+    save_model,
+)
 from isotherm.sources.sql import PREDICTIONS_TABLE
 from isotherm.sources.tables import FileTable
 
@@ -41,9 +48,12 @@ def batch_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.features_and_prediction(read_table(spark, data_dir, "readings"), current_model(spark, data_dir))
 
 
-def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce past predictions: score each message with the model that was current when it was sent."""
-    versions = all_versions(read_table(spark, data_dir, "saved_models"))
+def score_with_model_in_force(spark: SparkSession, data_dir: str, *, max_versions: int = MAX_VERSIONS) -> DataFrame:
+    """Reproduce past predictions: score each message with the model that was current when it was sent.
+
+    All versions are held in memory, so a catalogue of more than `max_versions` raises an error.
+    """
+    versions = all_versions(read_table(spark, data_dir, "saved_models"), max_versions)
     return scoring.predictions_as_of(accepted_readings(message_log(spark, data_dir)), versions, keep=["message_id"])
 
 

@@ -1,7 +1,8 @@
 """Where models are kept: the scorer's model folder, and the catalogue of earlier versions.
 
-A model folder holds `model.json`, with the features in order, their weights and the intercept. That
-file is written last and replaced in one step, so a save that fails leaves the earlier model in force.
+A model folder holds `model.json`, with the features in order, their weights and the intercept, or with
+the name of a subfolder that has an MLlib pipeline, or with both. That file is written last and replaced in
+one step, so a save that fails leaves the earlier model in force.
 """
 
 import json
@@ -12,8 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.ml.mllib import linear_model_of
-from isotherm.model import WEIGHT_COLUMNS, LinearModel, ModelVersion
+from isotherm.ml.mllib import model_of
+from isotherm.model import WEIGHT_COLUMNS, LinearModel, Model, ModelVersion
 from isotherm.runtime import files
 from isotherm.schema import FEATURES
 
@@ -23,14 +24,17 @@ MAX_VERSIONS = 100_000
 
 def save_model(
     spark: SparkSession,
-    model: LinearModel,
+    model: LinearModel | None,
     path: str,
     *,
     n_rows: int | None = None,
     pipeline: PipelineModel | None = None,
 ) -> None:
-    """Make the model the one that `load_model` gives. An MLlib pipeline for it is kept in a new subfolder."""
-    document = {**asdict(model), "n_rows": n_rows}
+    """Make the model the one that `load_model` gives. An MLlib pipeline for it is kept in a new subfolder.
+
+    A model that has no linear weights is given as its `pipeline` alone.
+    """
+    document = {**(asdict(model) if model else {}), "n_rows": n_rows}
     if pipeline is not None:
         document["pipeline"] = f"mllib-{uuid.uuid4().hex}"
         pipeline.save(f"{path}/{document['pipeline']}")
@@ -50,12 +54,15 @@ def fitted_rows(spark: SparkSession, path: str) -> int | None:
     return _document(spark, path).get("n_rows")
 
 
-def load_model(spark: SparkSession, path: str) -> LinearModel:
-    """Load a model folder, or an assembler and linear regression that another program saved with MLlib."""
-    if document := _document(spark, path):
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Load a model folder, or any pipeline that another program saved with MLlib."""
+    document = _document(spark, path)
+    if "weights" in document:
         return LinearModel(tuple(document["features"]), tuple(document["weights"]), document["intercept"])
+    if document:
+        return model_of(load_pipeline(spark, path))
     if files.exists(spark, f"{path}/stages"):
-        return linear_model_of(PipelineModel.load(path))
+        return model_of(PipelineModel.load(path))
     raise FileNotFoundError(f"there is no saved model in {path}")
 
 
@@ -75,11 +82,11 @@ def _versions(catalogue: DataFrame) -> list[ModelVersion]:
     ]
 
 
-def all_versions(catalogue: DataFrame) -> list[ModelVersion]:
-    """Every version, by ascending id."""
-    versions = _versions(catalogue.orderBy("model_id").limit(MAX_VERSIONS + 1))
-    if len(versions) > MAX_VERSIONS:
-        raise ValueError(f"the model catalogue has more than {MAX_VERSIONS} versions; select those you need")
+def all_versions(catalogue: DataFrame, max_versions: int = MAX_VERSIONS) -> list[ModelVersion]:
+    """Every version, by ascending id. More than `max_versions` raise an error rather than exhaust the memory."""
+    versions = _versions(catalogue.orderBy("model_id").limit(max_versions + 1))
+    if len(versions) > max_versions:
+        raise ValueError(f"the model catalogue has more than {max_versions} versions; raise max_versions")
     return versions
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.model import LinearModel
+from isotherm.model import Model
 from isotherm.operators.decoding import decode
 from isotherm.operators.keyed import top_per_key
 from isotherm.operators.ordering import with_previous
@@ -57,7 +57,7 @@ def _open_runs(errors: DataFrame, run_length: int) -> DataFrame:
 
 
 def error_alerts(
-    messages: DataFrame, setup: StreamSetup, model: LinearModel, *, limit_c: float = 1.0, run_length: int = 3
+    messages: DataFrame, setup: StreamSetup, model: Model, *, limit_c: float = 1.0, run_length: int = 3
 ) -> RunningJob:
     """Append one alert to the table `alerts` whenever a device misses the model `run_length` times in a row.
 

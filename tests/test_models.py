@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from isotherm.functions.times import DAY, HOUR
@@ -24,7 +24,7 @@ from isotherm.runtime.frames import small_frame
 from isotherm.schema import FEATURES
 from isotherm.sources.archive import SCHEMAS
 from isotherm.sources.csv_files import CsvFiles
-from isotherm.sources.model_store import current_version, load_model, load_pipeline, save_model
+from isotherm.sources.model_store import all_versions, current_version, load_model, load_pipeline, save_model
 from tests.brute_force import assert_settled_clusters, huber_minimum, ridge_predictor
 from tests.building import CONVERTER, instant, reading, readings_frame, values, write_csv
 
@@ -109,6 +109,8 @@ def test_swapped_units_hardly_move_the_robust_fit(spark):
     assert fit.mean_loss == pytest.approx(huber_minimum(pd.DataFrame(readings)), rel=1e-9)
     assert abs(fit.model.weight_of("temp_f") - 1 / 1.8) < 0.005
     assert abs(fit_ridge(frame).weight_of("temp_f") - 1 / 1.8) > 0.1
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_huber(frame, max_iterations=2)
 
 
 @pytest.mark.parametrize("count", [1, 3, 50])
@@ -127,13 +129,18 @@ def test_no_cluster_is_empty(spark, levels, clusters):
     assert_settled_clusters(group_devices(readings_frame(spark, readings)).toPandas(), clusters)
 
 
-def test_a_fleet_larger_than_the_seed_sample_settles(spark):
+def test_a_large_fleet_settles_without_its_points_being_collected(spark, monkeypatch):
+    frame_class, collected = type(spark.range(0)), []
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
     readings = spark.range(60_000).select(
         (F.col("id") % 20_000).cast("double").alias("device_id"),
         F.lit(1.7e9).alias("timestamp_epoch"),
         (F.col("id") % 5 * 9 + F.randn(1) * 3).alias("temp_c"),
     )
-    assert_settled_clusters(group_devices(readings).toPandas(), clusters=5)
+    groups = group_devices(readings)
+    assert max(map(len, collected)) == 5
+    assert_settled_clusters(groups.toPandas(), clusters=5)
 
 
 def daily_cycle(days: int) -> list[dict]:
@@ -205,6 +212,23 @@ def test_a_pipeline_saved_by_plain_mllib_loads(spark, tmp_path):
     assert predicted(frame, fit_ridge(frame)) == pytest.approx(expected, abs=1e-7)
 
 
+def test_a_pipeline_of_any_kind_scores_and_can_be_challenged(spark, tmp_path):
+    frame, path = readings_frame(spark, sample(seconds=2 * DAY)), str(tmp_path / "tree")
+    pipeline = Pipeline(stages=[feature_assembler(), DecisionTreeRegressor(labelCol="temp_c", maxDepth=2)]).fit(frame)
+    pipeline.save(path)
+    scored = load_model(spark, path).predict(frame, "estimate")
+    assert values(scored, "reading_id", "estimate") == values(pipeline.transform(frame), "reading_id", "prediction")
+    assert retrain(frame, path, instant(DAY)).promoted
+    assert isinstance(load_model(spark, path), LinearModel)
+
+
+def test_the_caller_sets_how_many_versions_are_too_many(spark):
+    catalogue = small_frame(spark, [(n, instant(n), 0.0, 0.0, 0.0, 0.0) for n in range(3)], SCHEMAS["saved_models"])
+    assert len(all_versions(catalogue, max_versions=3)) == 3
+    with pytest.raises(ValueError, match="more than 2"):
+        all_versions(catalogue, max_versions=2)
+
+
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
