@@ -1,72 +1,53 @@
 """Publishing stored readings to the message log, as if the devices were sending them."""
 
-import logging
-import time
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import evaluate_once
-from isotherm.functions.payloads import encode_payload
+from isotherm.functions.payloads import encode_payload, encode_texts
+from isotherm.jobs.delivery import PublishReport, send
 from isotherm.operators.ordering import with_row_number
-from isotherm.operators.records import with_inferred_types
+from isotherm.operators.records import numeric_names, typed_readings, with_inferred_types
 from isotherm.runtime.frames import small_frame
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.topics import Topic
 
-log = logging.getLogger(__name__)
+# The columns that travel beside a payload: where it came from, and the log partition that it goes to.
+_LABELS = ("file_name", "reading_id", "partition_no")
 
-# With default settings, Kafka refuses a message of about a megabyte, however often it is retried.
-MAX_MESSAGE_BYTES = 1_000_000
 
+def publish(readings: DataFrame, topic: Topic) -> PublishReport:
+    """Send each reading, valid or not, as one JSON message."""
+    payload = evaluate_once(encode_payload(readings.select(*READING_FIELDS).schema))
+    return send(readings.select(*(name for name in _LABELS if name in readings.columns), payload.alias("payload")), topic)
 
-@dataclass(frozen=True)
-class PublishReport:
-    """What a publish did. Rows that were loaded but not sent were too large."""
 
-    rows_loaded: int
-    messages_sent: int
-    seconds: float
+def replay(exports: CsvFiles, topic: Topic, *, max_rows: int | None = None, infer_types: bool = True) -> PublishReport:
+    """Publish the records of CSV files; for a trial, only the first `max_rows`. Missing input raises first.
 
-    @property
-    def rows_per_second(self) -> float:
-        return self.rows_loaded / self.seconds
-
-
-def publish(readings: DataFrame, topic: Topic, max_message_bytes: int = MAX_MESSAGE_BYTES) -> PublishReport:
-    """Send each reading, valid or not, as one JSON message, counting them on the way.
-
-    A message too large to be sent is skipped and logged. Any other failure is retried by Spark, and
-    fails the job if it lasts.
+    Under inferred types, one unreadable number makes its whole column text, which the scorer rejects. Without
+    `infer_types` the reading's own types apply, and such a field alone becomes null.
     """
-    started = time.perf_counter()
-    payload = encode_payload(readings.select(*READING_FIELDS).schema)
-    fits = F.length("payload") <= max_message_bytes
-    counts = Observation()
-    messages = readings.withColumn("payload", evaluate_once(payload))
-    topic.publish(messages.observe(counts, F.count("*").alias("loaded"), F.count_if(fits).alias("sent")).where(fits))
-
-    report = PublishReport(counts.get["loaded"], counts.get["sent"], time.perf_counter() - started)
-    if skipped := report.rows_loaded - report.messages_sent:
-        log.error("skipped %d messages of more than %d bytes", skipped, max_message_bytes)
-    log.info(
-        "loaded %d rows and sent %d messages, %.0f rows per second",
-        report.rows_loaded,
-        report.messages_sent,
-        report.rows_per_second,
-    )
-    return report
+    records = exports.read() if max_rows is None else exports.read_first(max_rows)
+    return publish(with_inferred_types(records) if infer_types else typed_readings(records), topic)
 
 
-def replay(exports: CsvFiles, topic: Topic, *, max_rows: int | None = None) -> PublishReport:
-    """Publish the records of CSV files under inferred types; for a trial, only the first `max_rows`.
+def replay_by_header(exports: CsvFiles, topic: Topic) -> PublishReport:
+    """Publish each record under exactly the names in its own file's header, whichever those are.
 
-    Missing input raises before anything is sent.
+    A name whose values are all numbers, over all files, gives JSON numbers; any other gives text.
     """
-    records = exports.read() if max_rows is None else exports.read_first(max_rows)
-    return publish(with_inferred_types(records), topic)
+    layouts = exports.read_by_header()
+    numeric = numeric_names(layouts)
+    messages = (
+        records.select("file_name", evaluate_once(encode_texts(names, "fields", numeric)).alias("payload"))
+        for names, records in layouts.items()
+    )
+    nothing = small_frame(exports.spark, [], "file_name string, payload binary")
+    return send(reduce(DataFrame.union, messages, nothing), topic)
 
 
 def publish_in_shards(readings: DataFrame, topic: Topic, shards: int = 2) -> DataFrame:

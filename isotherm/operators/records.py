@@ -1,5 +1,7 @@
 """Types for the text records that `sources.csv_files` reads: the fixed schema, or an inferred one."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,15 @@ def with_inferred_types(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.col(name).cast(found) for name, found in zip(READING_FIELDS, types)})
 
 
+def numeric_names(layouts: Mapping[tuple[str, ...], DataFrame]) -> set[str]:
+    """Of records whose `fields` go by the names of their layout, the names that never hold anything but numbers."""
+    textual = set()
+    for names, records in layouts.items():
+        has_text = records.agg(*(F.bool_or(~is_number_text(F.get("fields", n))) for n in range(len(names)))).first()
+        textual.update(name for name, found in zip(names, has_text) if found)
+    return set().union(*layouts) - textual
+
+
 def schemas_by_file(records: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Per file and field: how many values it has, their type, and whether the scorer could use that type."""
     values = records.select(*keys, *(F.nullif(F.trim(name), F.lit("")).alias(name) for name in READING_FIELDS))

@@ -1,9 +1,12 @@
 """Sending stored readings to the message log, and checking that they arrived."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.payloads import null_count
+from isotherm.jobs.delivery import Courier
 from isotherm.jobs.replay import publish_in_shards, replay
 from isotherm.operators.decoding import decode
 from isotherm.operators.ordering import with_row_number
@@ -45,6 +48,19 @@ def publish_report_by_shard(spark: SparkSession, data_dir: str, *, shards: int =
     )
 
 
+def publish_with_dead_letters(spark: SparkSession, data_dir: str, *, max_message_bytes: int = 1_024) -> DataFrame:
+    """Forward the log to a destination that refuses long messages, then lift its limit and send the dead letters.
+
+    Returns the delivery record: for each message, the failure that it met, if any, and the run that got it through.
+    """
+    folder = new_folder(spark, "delivery")
+    courier, destination = Courier(spark, folder), FolderTopic(spark, f"{folder}/topic")
+    backlog = read_table(spark, data_dir, "topic_messages")
+    courier.deliver(backlog, replace(destination, max_message_bytes=max_message_bytes))
+    courier.redeliver(destination)
+    return courier.deliveries.read().withColumn("message_id", F.col("message_id").cast("bigint"))
+
+
 def first_million_readings(spark: SparkSession, data_dir: str, *, count: int = 1_000_000) -> DataFrame:
     """Take the first million readings in file order, uncleaned and numbered, as the input of a trial replay."""
     first = with_row_number(read_table(spark, data_dir, "readings"), "reading_id", "row_no", limit=count)

@@ -19,6 +19,10 @@ _PRODUCER_DEFAULTS = {"kafka.linger.ms": "100", "kafka.batch.size": "32768"}
 # A new consumer starts with the backlog, and carries on past offsets that retention has removed.
 _CONSUMER_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
 
+# A Kafka producer's default limit for one request, and what it counts against that besides a message's value.
+_DEFAULT_REQUEST_BYTES = 1_048_576
+_RECORD_OVERHEAD_BYTES = 89
+
 _MESSAGES_PER_CORE_AND_BATCH = 1_000_000
 _FOLDER_SCHEMA = "partition_no int, offset_no bigint, sent_at timestamp, payload binary"
 
@@ -55,6 +59,11 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def max_message_bytes(self) -> int:
+        """The longest payload that the producer takes under its `max.request.size`."""
+        return int(self.options.get("kafka.max.request.size", _DEFAULT_REQUEST_BYTES)) - _RECORD_OVERHEAD_BYTES
+
     def consumer_options(self) -> dict[str, str]:
         limit = _MESSAGES_PER_CORE_AND_BATCH * self.spark.sparkContext.defaultParallelism
         return {
@@ -78,10 +87,14 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files that is appended to and streamed like a topic. Its offsets have gaps."""
+    """A folder of Parquet files that is appended to and streamed like a topic. Its offsets have gaps.
+
+    It takes messages of any size, unless the caller sets `max_message_bytes`.
+    """
 
     spark: SparkSession
     path: str
+    max_message_bytes: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages. There may be one publisher at a time."""

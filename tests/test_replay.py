@@ -1,12 +1,14 @@
 """Publishing readings, and the two kinds of topic."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from isotherm.jobs.replay import publish, publish_in_shards, replay
+from isotherm.jobs.replay import publish, publish_in_shards, replay, replay_by_header
 from isotherm.operators.decoding import decode
+from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.runtime.frames import small_frame
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
@@ -30,10 +32,30 @@ def test_records_go_out_unvalidated_under_their_inferred_types(spark, topic, tmp
     ]
 
 
-def test_a_message_that_is_too_large_is_logged_and_skipped(spark, topic, caplog):
-    report = publish(readings_frame(spark, [reading(), reading(timestamp_utc="x" * 500)]), topic, max_message_bytes=400)
+def test_a_folder_takes_a_message_of_any_size(spark, topic):
+    report = publish(readings_frame(spark, [reading(), reading(timestamp_utc="x" * 2_000_000)]), topic)
+    assert (report.rows_loaded, report.messages_sent, topic.read().count()) == (2, 2, 2)
+
+
+def test_a_message_that_the_destination_refuses_is_named_in_the_log_and_skipped(spark, topic, caplog):
+    readings = readings_frame(spark, [reading(), reading(timestamp_utc="x" * 500)])
+    report = publish(readings, replace(topic, max_message_bytes=400))
     assert (report.rows_loaded, report.messages_sent, topic.read().count()) == (2, 1, 1)
-    assert "skipped 1 messages" in caplog.text
+    assert 'not sent: {"reading_id":1,"reason":"too_large"' in caplog.text
+
+
+def test_each_file_goes_out_under_its_own_header_with_every_digit(spark, topic, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text('id,temp_c,"site, name"\r\n 9223372036854775807 ,+.50," a ""b"" [c] "\r\n', "utf-8-sig")
+    (folder / "b b.csv").write_text("code,temp_c,id\n7,-007.,1e3\n\nx7,NaN\n")
+    (folder / "empty.csv").touch()
+    assert replay_by_header(CsvFiles(spark, str(folder)), topic).messages_sent == 3
+    assert [json.loads(payload) for payload in values(topic.read(), "payload")] == [
+        {"code": "7", "temp_c": -7, "id": 1000},
+        {"code": "x7", "temp_c": None, "id": None},
+        {"id": 2**63 - 1, "temp_c": 0.5, "site, name": ' a "b" [c] '},
+    ]
 
 
 def test_missing_input_sends_nothing(spark, topic, tmp_path):
@@ -61,6 +83,15 @@ def test_later_messages_of_a_folder_topic_have_higher_ids(spark, topic):
     assert [temp_c for _, temp_c in values(decode(topic.read()), "message_id", "temp_c")] == list(range(6))
 
 
+def test_the_long_ids_of_one_publish_are_cut_into_even_blocks_in_order(spark, topic):
+    topic.publish(spark.range(0, 12_000, 1, 2).selectExpr("CAST('x' AS binary) AS payload"))
+    messages = topic.read()
+    blocked = with_block(messages, "message_id", balanced_cuts(messages, "message_id", 16))
+    blocks = [block for _, block in values(blocked, "message_id", BLOCK)]
+    assert blocks == sorted(blocks)
+    assert all(500 < blocks.count(block) < 1_000 for block in range(16))
+
+
 def test_kafka_records_get_unique_ids_in_order_of_sending(spark):
     positions = [(instant(0), 9, 2**62), (instant(1), 0, 10), (instant(1), 1, 0), (instant(1), 1, 1)]
     records = small_frame(
