@@ -1,4 +1,4 @@
-"""Patterns along each device's timeline: stuck values and sessions.
+"""Patterns along each device's timeline: stuck values, sessions and a regular series.
 
 One device may send a large share of all readings, so no window here spans a device's raw readings.
 Each covers a stretch of its timeline, or summaries of such stretches.
@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from isotherm.functions.numbers import snap_to_zero
+from isotherm.functions.times import period_number
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.operators.selection import temperature_series
@@ -16,6 +18,8 @@ from isotherm.schema import READING_KEY
 
 SESSION_GAP_SECONDS = 1_800
 
+_STEPS_PER_STRETCH = 4_096
+
 
 def temperature_totals() -> list[Column]:
     """Aggregates of `temp_c` that can be combined again later: `n`, `sum`, `low` and `high`."""
@@ -92,3 +96,37 @@ def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
         return F.col("first_epoch") - F.lag("last_epoch").over(timeline) <= gap_seconds
 
     return _join_spans(slots, ["device_id"], follows_closely).select("device_id", "first_epoch", "last_epoch", "n_rows")
+
+
+def resample(readings: DataFrame, step_seconds: int = 300, max_gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each device's temperature at the multiples of the step: as read there, or interpolated across a short gap.
+
+    Of copies of a measurement the highest `reading_id` counts. Only the first and the last reading of a step can be
+    a grid time's neighbours, so an aggregation reduces even the busiest device to two readings per step. Steps find
+    their predecessors within stretches of the timeline, whose last few are also lent to the next stretch.
+    """
+    epoch, step = F.col("timestamp_epoch"), F.col("step")
+    point = F.struct(epoch.alias("epoch"), "temp_c")
+    steps = temperature_series(readings).groupBy("device_id", period_number(epoch, step_seconds).alias("step")).agg(
+        F.max_by(point, F.struct(-epoch, "reading_id")).alias("after"),
+        F.max_by(point, F.struct(epoch, "reading_id")).alias("last"),
+    )
+    reach = max_gap_seconds // step_seconds + 1
+    own, lent_to = (F.floor((step + ahead) / max(_STEPS_PER_STRETCH, reach)) for ahead in (0, reach))
+    neighbours = (
+        steps.withColumn("stretch", F.explode(F.sequence(own, lent_to)))
+        .withColumn("before", F.lag("last").over(Window.partitionBy("device_id", "stretch").orderBy(step)))
+        .where(F.col("stretch") == own)
+    )
+
+    before, after, time = F.col("before"), F.col("after"), F.col("grid") * step_seconds
+    gap = after["epoch"] - before["epoch"]
+    is_bridged, is_read = gap <= max_gap_seconds, after["epoch"] == time
+    first = F.when(is_bridged, period_number(before["epoch"], step_seconds) + 1).otherwise(step)
+    between = before["temp_c"] + (after["temp_c"] - before["temp_c"]) * (time - before["epoch"]) / gap
+    return neighbours.withColumn("grid", F.explode(F.sequence(first, step))).where(is_read | is_bridged).select(
+        "device_id",
+        F.timestamp_seconds(time).alias("grid_time"),
+        snap_to_zero(F.when(is_read, after["temp_c"]).otherwise(between)).alias("temp_c"),
+        F.when(is_read, 0.0).otherwise(gap).alias("gap_seconds"),
+    )

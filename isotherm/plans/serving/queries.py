@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import serving
+from isotherm.operators import series, serving
 from isotherm.runtime.workspace import new_folder
 from isotherm.sources.archive import read_table
 from isotherm.sources.tables import FileTable
@@ -26,6 +26,11 @@ def temperature_rollups(spark: SparkSession, data_dir: str, *, output: str | Non
     return table.read()
 
 
+def resample_device_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each device's readings into a five-minute series, bridging gaps of up to half an hour but no outage."""
+    return series.resample(read_table(spark, data_dir, "readings"))
+
+
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the devices and distinct measurements of each day, and the devices of the week up to it."""
     return serving.active_devices(read_table(spark, data_dir, "readings"))
