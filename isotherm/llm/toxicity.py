@@ -24,10 +24,13 @@ ENGLISH_INSULTS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot",
 
 _STEM_LENGTHS = range(3, 9)
 _COUNTING_SLICE_BYTES = 4 << 20
+_FITTING_STEPS = 50
 
-# A pattern is a candidate if this many times fewer clean than toxic documents have it, and that is unlikely by chance.
+# A pattern is a candidate if toxic texts use it this many times as often as clean ones, and that is unlikely by chance.
+# One text counts for a few uses at most, however often it repeats itself.
 _MIN_ODDS_RATIO = 5.0
-_MIN_LOG_LIKELIHOOD_RATIO = 5.0
+_MIN_LOG_LIKELIHOOD_RATIO = 12.0
+_USES_PER_TEXT = 5
 
 # What is believed before any label is seen: the chance that one known insult makes a text toxic, as if from so many
 # occurrences; and the log-odds of toxicity as a constant plus multiples of log(1 + evidence) and log(1 + words).
@@ -113,14 +116,14 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.nda
 
 
 def _candidate_patterns(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The patterns whose documents are toxic most clearly beyond chance."""
+    """The patterns that lean towards toxic texts most clearly beyond chance."""
 
-    def count_documents(batch: pa.RecordBatch) -> Iterator[Columns]:
-        labels = batch["label"].to_numpy()
-        for patterns, texts, numbers, _ in _occurrences(batch["text"]):
-            yield patterns, np.bincount(numbers, labels[texts]), np.bincount(numbers, 1 - labels[texts])
+    def count_uses(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for patterns, texts, numbers, counts in _occurrences(batch["text"]):
+            uses, is_toxic = np.minimum(counts, _USES_PER_TEXT), batch["label"].to_numpy()[texts]
+            yield patterns, np.bincount(numbers, uses * is_toxic), np.bincount(numbers, uses * (1 - is_toxic))
 
-    counts = map_slices(sample, count_documents, "pattern string, toxic double, clean double", _COUNTING_SLICE_BYTES)
+    counts = map_slices(sample, count_uses, "pattern string, toxic double, clean double", _COUNTING_SLICE_BYTES)
     toxic, clean = F.col("toxic"), F.col("clean")
     surprise = toxic * F.log(toxic / (toxic + clean) / toxic_share) + F.coalesce(
         clean * F.log(clean / (toxic + clean) / (1 - toxic_share)), F.lit(0.0)
@@ -129,7 +132,7 @@ def _candidate_patterns(sample: DataFrame, toxic_share: float, limit: int) -> li
         counts.groupBy("pattern")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(toxic / toxic_share >= _MIN_ODDS_RATIO * clean / (1 - toxic_share))
-        .where(surprise >= _MIN_LOG_LIKELIHOOD_RATIO)
+        .where((toxic > _USES_PER_TEXT) & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO))
         .orderBy(surprise.desc(), "pattern")
         .limit(limit)
     )
@@ -160,7 +163,7 @@ def _fit_severities(sample: DataFrame, priors: dict[str, float], n_toxic: int, n
 
     prior = np.array(list(priors.values()))
     chance, unexplained = np.maximum(prior, 0.1), 0.01
-    for _ in range(200):
+    for _ in range(_FITTING_STEPS):
         severity = np.bincount(example, -count * np.log1p(-chance)[pattern], n_toxic)
         toxic_chance = 1 - (1 - unexplained) * np.exp(-severity)
         credit = np.bincount(pattern, count * chance[pattern] / toxic_chance[example], len(priors))
@@ -176,7 +179,7 @@ def _calibrate(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     evidence, n_words, labels = (column.to_numpy() for column in table.columns)
     inputs, prior = _calibration_inputs(evidence, n_words), np.array(_PRIOR_CALIBRATION)
     weights = np.zeros_like(prior)
-    for _ in range(30):
+    for _ in range(_FITTING_STEPS):
         predicted = logistic(inputs @ weights)
         curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + np.eye(len(prior))
         weights += np.linalg.solve(curvature, inputs.T @ (labels - predicted) - (weights - prior))

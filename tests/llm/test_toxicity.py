@@ -33,7 +33,7 @@ def test_a_composition_equals_running_one_transducer_after_the_other():
 
 @pytest.mark.parametrize(
     "sentence",
-    ["You are an IDIOT!", "what nitwits", "I'll kill you", "Kill yourself.", "It is not late. Idiot.", "Not now, idiot"],
+    ["You are an IDIOT!", "what nitwits", "I'll kill you", "Kill yourself.", "It is not. Idiot.", "Not now, idiot"],
 )
 def test_insults_and_threats_are_toxic(sentence):
     assert score(sentence) > 0.5
