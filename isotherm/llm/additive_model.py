@@ -46,7 +46,8 @@ class AdditiveModel:
     terms: Sequence[Term]
 
     def log_odds(self, values: np.ndarray) -> np.ndarray:
-        return sum((term.table.ravel()[term.cells(values)] for term in self.terms), np.full(len(values), self.intercept))
+        looked_up = (term.table.ravel()[term.cells(values)] for term in self.terms)
+        return sum(looked_up, np.full(len(values), self.intercept))
 
     def probability(self, values: np.ndarray) -> np.ndarray:
         return logistic(self.log_odds(values))

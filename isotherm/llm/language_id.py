@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.documents import annotate, scratch_tables
-from isotherm.llm.tasks import Columns, slices, sum_arrays, sum_by_partition
+from isotherm.llm.tasks import SLICE_BYTES, Columns, slices, sum_arrays, sum_by_partition
 from isotherm.llm.words import as_bytes
 
 UNDETERMINED = "und"
@@ -30,7 +30,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _GRAM_MULTIPLIERS = np.array([0x9E37 << 16, 0x85EBCB << 8, 0xC2B2AE35], np.uint32)[:, None]
 
 _MAX_CODE_BITS = 63
-_TEXTS_PER_FIT = 512
+_EXAMPLES_PER_FIT = 1024
 _EXCERPT_CHARS = 32
 _RIDGE = 0.3
 _SHARPNESS = 6.0
@@ -49,12 +49,13 @@ def codewords(languages: int) -> np.ndarray:
 
 def _gram_features(texts: pa.Array) -> np.ndarray:
     """One row of unit length per text: the square roots of the frequencies of its 2-, 3- and 4-byte strings."""
-    features = np.empty((len(texts), _FEATURES), np.float32)
+    features = np.zeros((len(texts), _FEATURES), np.float32)
     for row, text in zip(features, as_bytes(pc.utf8_lower(texts))):
         fours = np.ndarray(len(text) + 1, "<u4", b" " + text + b"   ", strides=(1,))
-        slots = (_GRAM_MULTIPLIERS * fours.copy() >> (32 - _FEATURE_BITS)).ravel()
-        row[:] = np.bincount(slots, minlength=_FEATURES)
-        row /= len(slots)
+        for start in range(0, len(fours), SLICE_BYTES):
+            slots = _GRAM_MULTIPLIERS * fours[start : start + SLICE_BYTES].copy() >> (32 - _FEATURE_BITS)
+            row += np.bincount(slots.ravel(), minlength=_FEATURES)
+        row /= len(_GRAM_MULTIPLIERS) * len(fours)
     return np.sqrt(features, out=features)
 
 
@@ -70,7 +71,7 @@ class LanguageModel:
     def decode(self, bits: np.ndarray) -> np.ndarray:
         """From rows of predicted bits to rows of probabilities, by each codeword's weighted exponential loss."""
         bits = bits.astype(float)
-        loss = np.exp(-bits) @ (self.reliability * (self.code > 0)).T + np.exp(bits) @ (self.reliability * (self.code < 0)).T
+        loss = sum(np.exp(-sign * bits) @ (self.reliability * (self.code == sign)).T for sign in (-1, 1))
         closeness = (loss.min(axis=1, keepdims=True) / loss) ** _SHARPNESS
         return closeness / closeness.sum(axis=1, keepdims=True)
 
@@ -99,7 +100,7 @@ def _fit_bits(examples: DataFrame, code: np.ndarray) -> np.ndarray:
             duals = np.linalg.solve(features @ features.T + _RIDGE * np.eye(len(signs)), signs)
             yield features.T @ duals.astype(np.float32) * (len(signs) / count)
 
-    dealt = examples.repartition(math.ceil(count / (2 * _TEXTS_PER_FIT)), "text").sortWithinPartitions("text", "language")
+    dealt = examples.repartition(math.ceil(count / _EXAMPLES_PER_FIT), "text").sortWithinPartitions("text", "language")
     return sum_by_partition(dealt, fit_part, (_FEATURES, code.shape[1]))
 
 

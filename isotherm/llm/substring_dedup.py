@@ -31,10 +31,10 @@ _WINDOW_SLICE_BYTES = 16 << 20
 
 def _seeds(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
     words = Words(as_bytes(batch["text"]))
-    anchors = winnow(words.hashes, words.bounds[:-1], words.bounds[1:], max(1, window // 3), window)
-    origin = words.bounds[anchors.text]
-    keys = (batch[name].to_numpy()[anchors.text] for name in KEY)
-    yield anchors.hash, *keys, anchors.first - origin, anchors.at - origin, anchors.end - origin
+    for anchors in winnow(words.hashes, words.bounds[:-1], words.bounds[1:], max(1, window // 3), window):
+        origin = words.bounds[anchors.text]
+        keys = (batch[name].to_numpy()[anchors.text] for name in KEY)
+        yield anchors.hash, *keys, anchors.first - origin, anchors.at - origin, anchors.end - origin
 
 
 def _seeded_texts(texts: DataFrame, window: int, max_seeds: int, store: Store) -> DataFrame:
@@ -67,7 +67,8 @@ def _flanks(batch: pa.RecordBatch) -> Iterator[tuple]:
     for doc, digest, text, seeds in rows_of(batch):
         line, starts = _spaced(text)
         for anchor, first, at, end in seeds:
-            yield anchor, doc, digest, at, line[starts[first] - 1 : starts[at] - 1][::-1], line[starts[at] : starts[end]]
+            before, after = line[starts[first] - 1 : starts[at] - 1], line[starts[at] : starts[end]]
+            yield anchor, doc, digest, at, before[::-1], after
 
 
 def _common_words(left: bytes, right: bytes) -> int:
@@ -147,7 +148,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, *, max_seeds: in
         raise ValueError("window must be positive")
     with scratch_tables(docs.sparkSession, "substring-dedup") as store:
         seeded = _seeded_texts(keyed_texts(docs), window, max_seeds, store)
-        flanks = map_slices(seeded.select(*KEY, "text", "ordinary"), lambda batch: as_columns(_flanks(batch)), _FLANK_ROWS)
+        ordinary = seeded.select(*KEY, "text", "ordinary")
+        flanks = map_slices(ordinary, lambda batch: as_columns(_flanks(batch)), _FLANK_ROWS)
         extended = map_groups(flanks, lambda seeds: _extend(seeds, window), SPAN_ROWS)
         spans = store(extended.unionByName(_crowded_repeats(seeded, window, store)))
         found = materialize(spans_by_document(spans))

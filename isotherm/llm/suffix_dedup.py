@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from isotherm.llm.documents import KEY, Store, annotate, attach, keyed_texts, scratch_tables
-from isotherm.llm.spans import SPAN_LIST, SPAN_ROWS, Span, maximal_spans, outside, spans_by_document
+from isotherm.llm.spans import SPAN_LIST, SPAN_ROWS, maximal_spans, outside, spans_by_document
 from isotherm.llm.string_merge import Entry, compress, front_code, merge_runs, pack_strings, read_run, unpack_strings
 from isotherm.llm.tasks import Columns, as_columns, map_partitions, map_slices, rows_of
 from isotherm.llm.words import as_bytes, common_prefix, running_starts, winnow
@@ -70,9 +70,9 @@ def _anchor_bytes(length: int) -> int:
 def _anchored_suffixes(texts: list[bytes], length: int) -> Iterator[Suffix]:
     content = b"\n".join(texts)
     starts = running_starts([len(text) + 1 for text in texts])
-    anchors = winnow(np.frombuffer(content, np.uint8), starts[:-1], starts[1:] - 1, _anchor_bytes(length), length)
-    for first, at, end in zip(anchors.first.tolist(), anchors.at.tolist(), anchors.end.tolist()):
-        yield content[at:end], content[first:at][::-1], at
+    for anchors in winnow(np.frombuffer(content, np.uint8), starts[:-1], starts[1:] - 1, _anchor_bytes(length), length):
+        for first, at, end in zip(anchors.first.tolist(), anchors.at.tolist(), anchors.end.tolist()):
+            yield content[at:end], content[first:at][::-1], at
 
 
 def _plan_buckets(texts: DataFrame, length: int, bucket_suffixes: int, store: Store) -> Buckets:
@@ -97,15 +97,16 @@ def _plan_buckets(texts: DataFrame, length: int, bucket_suffixes: int, store: St
     return Buckets(splitters, fan, frozenset(xxh3_64_intdigest(row.anchor) for row in crowded), ranges * fan)
 
 
-def _without_copies(suffixes: Iterable[Suffix], repeats: set[Span]) -> Iterator[Suffix]:
-    """Pass on the first of each set of identical suffixes, and note in `repeats` what all of them cover."""
+def _without_copies(suffixes: Iterable[Suffix], is_repeated: np.ndarray) -> Iterator[Suffix]:
+    """Pass on the first of each set of identical suffixes, and mark the bytes that any of them covers."""
     firsts: dict[tuple[bytes, bytes], int] = {}
     for key, before, at in suffixes:
         first = firsts.setdefault((key, before), at)
         if first == at:
             yield key, before, at
         else:
-            repeats.update((place - len(before), place + len(key)) for place in (first, at))
+            for place in (first, at):
+                is_repeated[place - len(before) : place + len(key)] = True
 
 
 def _sorted_runs(batch: pa.RecordBatch, length: int, buckets: Buckets) -> Iterator[tuple]:
@@ -121,10 +122,10 @@ def _sorted_runs(batch: pa.RecordBatch, length: int, buckets: Buckets) -> Iterat
         keys = [batch[name].to_numpy()[owners] for name in KEY]
         return compress(np.vstack([*keys, columns - starts[owners]]).tobytes())
 
-    repeats: set[Span] = set()
+    is_repeated = np.zeros(starts[-1], bool)
     runs: dict[int, list[Suffix]] = defaultdict(list)
     stretches = []
-    for key, before, at in _without_copies(_anchored_suffixes(texts, length), repeats):
+    for key, before, at in _without_copies(_anchored_suffixes(texts, length), is_repeated):
         anchor = key[:anchor_bytes]
         if xxh3_64_intdigest(anchor) in buckets.crowded:
             stretches.append((before[::-1] + key, at - len(before)))
@@ -135,14 +136,15 @@ def _sorted_runs(batch: pa.RecordBatch, length: int, buckets: Buckets) -> Iterat
         for stretch, start in stretches
         for shift in range(len(stretch) - length + 1)
     )
-    for window in _without_copies(windows, repeats):
+    for window in _without_copies(windows, is_repeated):
         runs[buckets.of_window(window[0])].append(window)
 
     for bucket, run in runs.items():
         keys, befores, positions = zip(*sorted(run))
         yield bucket, front_code(keys), pack_strings(befores), places(positions)
-    if repeats:
-        settled = places(*zip(*maximal_spans(repeats)))
+    if is_repeated.any():
+        edges = np.flatnonzero(np.diff(is_repeated, prepend=False))
+        settled = places(edges[::2], edges[1::2])
         yield buckets.of_window(settled), None, None, settled
 
 

@@ -4,7 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -28,7 +28,7 @@ SLICE_BYTES = 1 << 20
 # Each row counts as this many bytes besides its text, which bounds the rows of a slice as well.
 _ROW_BYTES = 1024
 _ROWS_PER_BATCH = 10_000
-_SUM_BLOCK = 1 << 14
+_BLOCKS_PER_SUM = 512
 
 _has_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -89,7 +89,7 @@ def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """Give the function slices that hold about `size` bytes of `text`."""
-    return map_partitions(rows, lambda batches: (out for part in _sliced(batches, size) for out in function(part)), schema)
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(function, _sliced(batches, size))), schema)
 
 
 def map_groups(rows: DataFrame, function: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -120,9 +120,7 @@ def text_function(spark: SparkSession, function: Callable[..., Columns], schema:
     return F.arrow_udf(apply, struct)
 
 
-def sum_arrays(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
+def sum_arrays(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Add up the arrays of a fixed shape that the function makes of every slice of the rows."""
     return sum_by_partition(rows, lambda batches: map(function, _sliced(batches, SLICE_BYTES)), shape)
 
@@ -135,12 +133,13 @@ def sum_by_partition(
     Tasks exchange their sums block by block, so one array is collected however many tasks there are.
     """
     size = int(np.prod(shape))
+    width = size // _BLOCKS_PER_SUM + 1
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(size)
         for array in function(batches):
             total += array.ravel()
-        blocks = ((start, total[start : start + _SUM_BLOCK]) for start in range(0, size, _SUM_BLOCK))
+        blocks = ((start, total[start : start + width]) for start in range(0, size, width))
         return as_columns((start, block.astype(np.float32).tobytes()) for start, block in blocks if block.any())
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -153,5 +152,5 @@ def sum_by_partition(
     total = np.zeros(size, np.float32)
     partial = map_partitions(rows, task_sum, schema).repartition("start")
     for start, block in map_partitions(partial, block_sums, schema).collect():
-        total[start : start + _SUM_BLOCK] = np.frombuffer(block, np.float32)
+        total[start : start + width] = np.frombuffer(block, np.float32)
     return total.reshape(shape)

@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
@@ -136,25 +137,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def winnow(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, gram: int, window: int) -> Anchors:
+def winnow(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, gram: int, window: int) -> Iterator[Anchors]:
     """Let every window of every text `values[starts[i]:ends[i]]` choose its leftmost gram of least hash.
 
     The choice depends on nothing outside the window, so equal windows choose the same gram at the same offset.
-    Every window belongs to exactly one of the anchors returned.
+    Every window belongs to exactly one anchor. Anchors come in order, a bounded number at a time.
     """
-    slabs = [np.empty((4, 0), np.int64)]
     for origin in range(0, len(values) - window + 1, _WINDOWS_PER_SLAB):
         hashes = gram_hashes(values[origin : origin + _WINDOWS_PER_SLAB + window - 1], gram).view(np.int64)
         chosen = _sliding_minimum((hashes & -(1 << 32)) | np.arange(len(hashes)), window - gram + 1)
-        first = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1])
-        end = np.append(first[1:], len(chosen)) + window - 1
-        at = chosen[first] & 0xFFFFFFFF
-        slabs.append(np.stack([origin + first, origin + at, origin + end, hashes[at]]))
-    first, at, end, hashes = np.concatenate(slabs, axis=1)
-    text = np.searchsorted(starts, at, side="right") - 1
-    first, end = np.maximum(first, starts[text]), np.minimum(end, ends[text])
-    inside = end - first >= window
-    return Anchors(*(column[inside] for column in (text, first, at, end, hashes)))
+        changes = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
+        at = chosen[np.append(0, changes)] & 0xFFFFFFFF
+        text = np.searchsorted(starts, origin + at, side="right") - 1
+        first = np.maximum(origin + np.append(0, changes), starts[text])
+        end = np.minimum(origin + np.append(changes, len(chosen)) + window - 1, ends[text])
+        yield Anchors(*(column[end - first >= window] for column in (text, first, origin + at, end, hashes[at])))
 
 
 def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:

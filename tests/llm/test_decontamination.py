@@ -63,14 +63,16 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark, block_bytes):
         f"{question} {text(0, 99)} {items[20][1]}",
     ]
     docs = corpus(spark, [f"{text(n, 300)} {insert} {text(-n, 300)}" for n, insert in enumerate(inserts, 1)])
-    flagged = flag_contamination(docs, small_frame(spark, items, ITEMS), LeakSearch(block_bytes=block_bytes), "solution")
+    search = LeakSearch(block_bytes=block_bytes)
+    flagged = flag_contamination(docs, small_frame(spark, items, ITEMS), search, answer_column="solution")
     assert by_id(flagged, "item_ids") == {0: [7], 1: [7], 2: [], 3: [], 4: [], 5: [7, 20]}
 
 
 def test_odd_items(spark):
     items = [(1, None, None), (2, "", None), (3, "?!", None), (4, "yes or no", None), (None, text(5, 20), None)]
     items += [(6, text(6, 20), None)] * 2
-    flagged = flag_contamination(corpus(spark, ["yes or no?!", text(5, 20), text(6, 20)]), small_frame(spark, items, ITEMS))
+    docs = corpus(spark, ["yes or no?!", text(5, 20), text(6, 20)])
+    flagged = flag_contamination(docs, small_frame(spark, items, ITEMS))
     assert by_id(flagged, "contaminated", "item_ids") == {0: (False, []), 1: (True, []), 2: (True, [6])}
 
 

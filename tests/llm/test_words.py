@@ -1,6 +1,7 @@
 """Splitting, hashing and winnowing."""
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from isotherm.llm.tasks import slices
 from isotherm.llm.words import Words, as_bytes, common_prefix, folded, running_starts, winnow
 from tests.llm import brute_force
 
-TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x00\x1c\x85\xa0aaaaaaaaaaaaé😀", max_size=90), min_size=1, max_size=6)
+ALPHABET = " \t\n\x0b\x0c\r\x00\x1c\x85\xa0abcdefghijklé😀"
+TEXTS = st.lists(st.none() | st.text(ALPHABET, max_size=90), min_size=1, max_size=6)
 
 
 @settings(deadline=None, derandomize=True)
@@ -37,9 +39,10 @@ def test_folding_drops_case_and_punctuation_but_keeps_clauses_apart():
 def test_each_window_has_one_anchor_and_equal_windows_have_it_at_the_same_offset():
     values = np.random.default_rng(1).integers(0, 2, 150_000, np.uint8)
     bounds = running_starts([5, 0, 70_000, 12, 79_983])
-    anchors = winnow(values, bounds[:-1], bounds[1:], gram=4, window=12)
-    owned = [(start, at) for first, at, end in zip(*anchors[1:4]) for start in range(first, end - 11)]
-    assert [start for start, _ in owned] == [at for low, high in zip(bounds, bounds[1:]) for at in range(low, high - 11)]
+    slabs = winnow(values, bounds[:-1], bounds[1:], gram=4, window=12)
+    anchors = [anchor for slab in slabs for anchor in zip(slab.first, slab.at, slab.end)]
+    owned = [(start, at) for first, at, end in anchors for start in range(first, end - 11)]
+    assert [start for start, _ in owned] == [at for low, high in pairwise(bounds) for at in range(low, high - 11)]
     choices = {(values[start : start + 12].tobytes(), at - start) for start, at in owned}
     assert len(choices) == len(dict(choices))
 
