@@ -11,7 +11,9 @@ from isotherm.llm.documents import scratch_tables
 from isotherm.llm.near_dedup import NearDuplicates, group_near_duplicates
 from isotherm.llm.queries import near_duplicate_groups
 from isotherm.llm.superminhash import band_keys, signatures, slots_at_rank
+from isotherm.plans.catalogue import sql_statement
 from isotherm.runtime.frames import small_frame
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.building import archived_texts, by_id, corpus, prose
 
@@ -65,7 +67,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 
 def test_the_threshold_is_exact_and_only_ascii_case_is_ignored(spark):
     words = prose(1, 102)
-    texts = [" ".join(words[:101]), " ".join(words[:81]), " ".join(words[21:102]), "One", " oNE\n", "É", "é", "a b", "b a"]
+    texts = [" ".join(words[:101]), " ".join(words[:81]), " ".join(words[21:102])]
+    texts += ["One", " oNE\n", "É", "é", "a b", "b a"]
     groups = group_near_duplicates(corpus(spark, texts), NearDuplicates(shingle_words=2))
     assert by_id(groups, "n_shingles", "component_id") == dict(
         enumerate([(100, 0), (80, 0), (80, 2), (1, 3), (1, 3), (1, 5), (1, 6), (1, 7), (1, 8)])
@@ -96,10 +99,12 @@ def test_a_huge_group_of_near_copies_takes_bounded_tiles_and_linear_work(spark,
     assert sum(tile_sizes) < 1.3 * len(texts)
 
 
-def test_the_archive_matches_brute_force(spark, archive):
+def test_the_archive_matches_brute_force_and_sql(spark, archive):
     texts = archived_texts(archive)
     expected = {
         doc_id: (len(brute_force.shingles(texts[doc_id], 2)), root, doc_id == root)
         for doc_id, root in brute_force.near_duplicate_groups(texts, 2).items()
     }
-    assert by_id(near_duplicate_groups(spark, archive), "n_shingles", "component_id", "kept") == expected
+    result = near_duplicate_groups(spark, archive)
+    assert by_id(result, "n_shingles", "component_id", "kept") == expected
+    assert_same_rows(result, run_sql(archive, sql_statement(near_duplicate_groups)))

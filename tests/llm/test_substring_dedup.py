@@ -6,6 +6,8 @@ import pytest
 
 from isotherm.llm.queries import repeated_passages
 from isotherm.llm.substring_dedup import remove_repeated_passages
+from isotherm.plans.catalogue import sql_statement
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.building import archived_texts, by_id, corpus, patchwork, text
 
@@ -31,11 +33,13 @@ def test_shorter_repeats_other_case_and_repeats_within_a_document_stay(spark):
     assert by_id(remove_repeated_passages(corpus(spark, texts)), "kept_text") == dict(enumerate(texts))
 
 
-def test_the_archive_matches_brute_force(spark, archive):
+def test_the_archive_matches_brute_force_and_sql(spark, archive):
     texts = archived_texts(archive)
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
     expected = {
         doc_id: (sizes[doc_id], sizes[doc_id] - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, kept in brute_force.words_left(texts, 50).items()
     }
-    assert by_id(repeated_passages(spark, archive), "n_words", "n_removed", "kept_sha256") == expected
+    result = repeated_passages(spark, archive)
+    assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected
+    assert_same_rows(result, run_sql(archive, sql_statement(repeated_passages)))
