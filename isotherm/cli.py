@@ -10,19 +10,21 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from isotherm.functions.times import DateOrder
+from isotherm.functions.times import DateOrder, midnight
 from isotherm.jobs.chain import Deployment, run_in_sequence, run_live
-from isotherm.jobs.replay import replay
+from isotherm.jobs.delivery import Courier
+from isotherm.jobs.replay import replay, replay_by_header
 from isotherm.jobs.score import Scorer
 from isotherm.jobs.sync import IndexSync
 from isotherm.jobs.train import train
+from isotherm.jobs.upkeep import expire_and_compact
 from isotherm.ml.splits import TRAIN_PERCENT
 from isotherm.model import DEFAULT_PENALTY
 from isotherm.operators.serving import latest_reading
@@ -32,6 +34,7 @@ from isotherm.schema import FEATURES, PREDICTION_SCHEMA, READING_KEY, READING_KE
 from isotherm.sources.csv_files import CsvFiles
 from isotherm.sources.cursor import Cursor
 from isotherm.sources.index import Index, SearchIndex, folder_index, folder_index_per_measurement
+from isotherm.sources.keyed_table import read_keyed_table
 from isotherm.sources.model_store import load_model
 from isotherm.sources.sql import PREDICTIONS_TABLE, SqlTable
 from isotherm.sources.tables import BatchTable
@@ -61,7 +64,7 @@ STREAM_JOBS = {
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if not args.topic.startswith("kafka://"):
-        return FolderTopic(spark, args.topic)
+        return FolderTopic(spark, args.topic, args.max_message_bytes)
     servers, _, name = args.topic.removeprefix("kafka://").partition("/")
     tls = tls_options(args.truststore, args.truststore_password) if args.truststore else {}
     return KafkaTopic(spark, servers, name, {**tls, **dict(args.kafka_option)})
@@ -102,7 +105,23 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Publish the records of CSV files as JSON messages."""
-    replay(CsvFiles(spark, args.csv), _topic(spark, args), max_rows=args.max_rows)
+    exports, topic = CsvFiles(spark, args.csv), _topic(spark, args)
+    if not args.by_header:
+        replay(exports, topic, max_rows=args.max_rows, infer_types=not args.typed)
+    elif args.typed or args.max_rows is not None:
+        raise ValueError("--by-header goes with neither --typed nor --max-rows")
+    else:
+        replay_by_header(exports, topic)
+
+
+def _forward(spark: SparkSession, args: Arguments) -> None:
+    """Publish a Parquet message log unchanged, keeping refused messages as dead letters in FOLDER."""
+    Courier(spark, args.folder).deliver(spark.read.parquet(args.messages), _topic(spark, args))
+
+
+def _resend(spark: SparkSession, args: Arguments) -> None:
+    """Publish the dead letters that the run before left in FOLDER."""
+    Courier(spark, args.folder).redeliver(_topic(spark, args), args.run)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -121,12 +140,29 @@ def _sync(spark: SparkSession, args: Arguments) -> None:
     """Copy the predictions after the saved cursor into the index."""
     index, cursor = _index(spark, args), Cursor(spark, args.cursor)
     sync = IndexSync(index, cursor, args.tracking, timedelta(minutes=args.lookback), id_columns=args.key_columns)
-    rows_after = _table(spark, args).rows_after
+    table = _table(spark, args)
     if args.follow:
         with shutdown_requests() as stop:
-            sync.follow(rows_after, stop)
+            sync.follow(table, stop)
     else:
-        sync.poll(rows_after)
+        sync.poll(table)
+
+
+def _upkeep(spark: SparkSession, args: Arguments) -> None:
+    """Fold a file table's predictions from before a UTC day into an hourly ARCHIVE, and compact the rest.
+
+    Prints the folders that are no longer needed and can be removed.
+    """
+    table = _table(spark, args)
+    if not isinstance(table, BatchTable):
+        raise ValueError("upkeep works on file tables only")
+    for folder in expire_and_compact(table, args.archive, midnight(date.fromisoformat(args.day))):
+        print(folder)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the current rows of an index or another keyed table to a new folder of plain Parquet."""
+    read_keyed_table(spark, args.keyed).write.parquet(args.folder)
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -193,6 +229,7 @@ def _add_connector_option(parser: argparse.ArgumentParser, flag: str) -> None:
 
 def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     _add_connector_option(parser, "--kafka-option")
+    parser.add_argument("--max-message-bytes", type=int, help="let a folder refuse longer messages")
     parser.add_argument("--truststore", help="connect to the brokers over TLS, trusting this store")
     parser.add_argument("--truststore-password", type=_secret, metavar="@FILE")
 
@@ -252,6 +289,10 @@ def _parser() -> argparse.ArgumentParser:
 
     replaying = command(_replay, "csv topic", _add_topic_options)
     replaying.add_argument("--max-rows", type=int, help="send only the first records, as a trial")
+    replaying.add_argument("--typed", action="store_true", help="send unreadable numbers as null; infer no types")
+    replaying.add_argument("--by-header", action="store_true", help="send the columns that each file's header names")
+    command(_forward, "messages topic folder", _add_topic_options)
+    command(_resend, "topic folder", _add_topic_options).add_argument("--run", type=int, default=2)
 
     scorer_options = (_add_table_options, _add_trigger_options, _add_date_option)
     scoring = command(_score, "topic model table folder", _add_topic_options, *scorer_options)
@@ -265,6 +306,8 @@ def _parser() -> argparse.ArgumentParser:
     syncing.add_argument("--lookback", type=float, default=0, help="minutes to reread behind the cursor")
     syncing.add_argument("--follow", action="store_true", help="poll every minute instead of once")
 
+    command(_upkeep, "table archive day", _add_table_options)
+    command(_export, "keyed folder")
     command(_serve, "readings")
     command(_chain, "history csv folder")
     command(_live, "csv model folder")

@@ -73,6 +73,13 @@ def utc_date(instant: ColumnOrName) -> Column:
     return epoch_date(F.unix_seconds(instant))
 
 
+def swap_day_and_month(instant: ColumnOrName) -> Column:
+    """The same time of day with the UTC day and month exchanged; null if the day is no month."""
+    day = utc_date(instant)
+    swapped = F.make_date(F.year(day), F.when(F.day(day) <= 12, F.day(day)), F.month(day))
+    return F.timestamp_micros(F.unix_micros(instant) + F.datediff(swapped, day) * F.lit(DAY * MICROS_PER_SECOND))
+
+
 def instant_at(micros: int | None) -> Column:
     """A timestamp literal from microseconds since 1970, the form in which jobs pass instants around."""
     return F.timestamp_micros(F.lit(micros).cast("bigint"))

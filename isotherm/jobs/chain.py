@@ -1,11 +1,12 @@
 """The whole platform in one application: replay, scoring and sync, in sequence or side by side."""
 
 import threading
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Executor, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.jobs.replay import replay
 from isotherm.jobs.score import Scorer
@@ -54,16 +55,26 @@ class Deployment:
     def catch_up(self) -> None:
         """Score the messages that are waiting and sync the predictions."""
         self.scorer.run(self.topic, StreamSetup(self.scorer_folder))
-        self.sync.poll(self.predictions.rows_after)
+        self.sync.poll(self.predictions)
 
 
 def run_in_sequence(deployment: Deployment, history: CsvFiles, exports: CsvFiles) -> None:
-    """Train on all of the history, replay the exports, score them and sync the predictions into the index."""
+    """Train on all of the history, replay the exports, score them and sync the predictions into the index.
+
+    The exports go out under the reading's own types, so an unreadable field costs only its record.
+    """
     train(history, deployment.model_path, train_percent=100)
-    replay(exports, deployment.topic)
+    replay(exports, deployment.topic, infer_types=False)
     deployment.catch_up()
 
 
+def _drain(scoring: StreamingQuery, messages: int, pool: Executor) -> None:
+    """Wait until the query has read so many messages, has found no more, or has failed."""
+    idle = pool.submit(scoring.processAllAvailable)
+    while sum(report.numInputRows for report in scoring.recentProgress) < messages and not idle.done():
+        wait([idle], timeout=0.1)
+
+
 def run_live(
     deployment: Deployment,
     exports: CsvFiles,
@@ -73,22 +84,21 @@ def run_live(
 ) -> None:
     """Replay the exports while the scorer and the sync run on their own clocks, with the saved model.
 
-    When the replay is through, both finish what is left without waiting for their next turn. A failure
-    in any of the three is raised.
+    When the replay is through, the running scorer drains the topic; then a last poll is made without
+    waiting for its turn. A failure in any of the three is raised.
     """
     scoring = deployment.scorer.start(deployment.topic, StreamSetup(deployment.scorer_folder, score_every))
-    replay_is_over = threading.Event()
+    is_over = threading.Event()
     send, follow = map(inheritable_thread_target(exports.spark), (replay, deployment.sync.follow))
     with ThreadPoolExecutor() as pool:
-        tasks = [
-            pool.submit(send, exports, deployment.topic),
-            pool.submit(follow, deployment.predictions.rows_after, replay_is_over, poll_seconds),
-        ]
+        sending = pool.submit(send, exports, deployment.topic, infer_types=False)
+        following = pool.submit(follow, deployment.predictions, is_over, poll_seconds)
         try:
-            wait(tasks, return_when=FIRST_COMPLETED)
+            wait([sending, following], return_when=FIRST_COMPLETED)
+            if not following.done():
+                _drain(scoring, sending.result().messages_sent, pool)
         finally:
-            replay_is_over.set()
+            is_over.set()
             stop_gracefully(scoring)
-    for task in tasks:
-        task.result()
+    following.result()
     deployment.catch_up()

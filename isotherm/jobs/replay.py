@@ -22,7 +22,8 @@ _LABELS = ("file_name", "reading_id", "partition_no")
 def publish(readings: DataFrame, topic: Topic) -> PublishReport:
     """Send each reading, valid or not, as one JSON message."""
     payload = evaluate_once(encode_payload(readings.select(*READING_FIELDS).schema))
-    return send(readings.select(*(name for name in _LABELS if name in readings.columns), payload.alias("payload")), topic)
+    labels = [name for name in _LABELS if name in readings.columns]
+    return send(readings.select(*labels, payload.alias("payload")), topic)
 
 
 def replay(exports: CsvFiles, topic: Topic, *, max_rows: int | None = None, infer_types: bool = True) -> PublishReport:

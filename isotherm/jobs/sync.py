@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from isotherm.functions.times import instant_at
 from isotherm.operators.documents import latest_documents
+from isotherm.runtime.workspace import staged
 from isotherm.schema import PREDICTED_TEMPERATURES, PREDICTION_FIELDS
-from isotherm.sources.cursor import Cursor, newest_micros
+from isotherm.sources.cursor import BatchMarks, Cursor, rows_after
 from isotherm.sources.index import Index
+from isotherm.sources.sql import SqlTable
+from isotherm.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,7 @@ POLL_SECONDS = 60
 
 # Gives a table's rows whose named timestamp column is after an instant in microseconds; for None, all rows.
 RowsAfter = Callable[[str, int | None], DataFrame]
+Source = BatchTable | SqlTable | RowsAfter
 
 
 @dataclass(frozen=True)
@@ -31,11 +34,13 @@ class IndexSync:
 
     The cursor follows the timestamp column `tracking`. On event time, a row that arrives at or behind
     the cursor is never read; a `lookback` narrows that loss, and tracking `inserted_at` ends it.
-    A SQL table shows a batch task by task, so there it also takes some lookback to finish a half-seen batch.
+    A SQL table shows a batch task by task, so there the rows stamped with the cursor itself are read again.
+    Of a file table, a poll opens only the batches that no earlier poll has seen.
 
     Of rows that share a document id, the one with the greatest `order` column wins. Without one it is
     one of the last inserted, chosen by its values so that a repeated poll chooses the same.
-    Documents also get the columns in `keep`, and those in `id_columns`, which extend the id.
+    Documents also get the columns in `keep`, and those in `id_columns`, which extend the id. Those at or
+    before the instant `events_after`, in microseconds since 1970, count as final and are never written.
     """
 
     index: Index
@@ -45,34 +50,47 @@ class IndexSync:
     order: str | None = None
     keep: Sequence[str] = ()
     id_columns: Sequence[str] = ()
+    events_after: int | None = None
 
-    def poll(self, rows_after: RowsAfter) -> int | None:
+    def poll(self, source: Source) -> int | None:
         """Upsert what is new, then save the cursor and return it. After a failure, just poll again.
 
-        The newest tracked value is fixed first and bounds the copy, so the cursor never passes a row
-        that was inserted while the poll ran.
+        The source is read once, and the cursor moves to the newest value that this very read saw.
         """
         position = self.cursor.load()
-        since = None if position is None else position - self.lookback // timedelta(microseconds=1)
-        rows = rows_after(self.tracking, since)
-        newest = newest_micros(rows, self.tracking)
-        if newest is None:
-            return position
-
-        self.index.upsert(self._documents(rows.where(F.col(self.tracking) <= instant_at(newest))))
-        position = newest if position is None else max(position, newest)
-        self.cursor.save(position)
-        log.info("the index is current up to %s %s UTC", self.tracking, np.datetime64(position, "us"))
+        rows, marks = self._unread(source, position)
+        seen = Observation()
+        with staged(self._documents(rows).observe(seen, F.max("_newest").alias("newest"))) as documents:
+            if (newest := seen.get["newest"]) is not None:
+                self.index.upsert(documents.drop("_newest"))
+                position = newest if position is None else max(position, newest)
+                log.info("the index is current up to %s %s UTC", self.tracking, np.datetime64(position, "us"))
+        if newest is not None or marks != self.cursor.marks():
+            self.cursor.save(position, marks)
         return position
 
-    def follow(self, rows_after: RowsAfter, stop: threading.Event, seconds: float = POLL_SECONDS) -> None:
+    def follow(self, source: Source, stop: threading.Event, seconds: float = POLL_SECONDS) -> None:
         """Poll at a fixed interval until the event is set."""
         due = time.monotonic()
         while not stop.wait(max(due - time.monotonic(), 0)):
             due = time.monotonic() + seconds
-            self.poll(rows_after)
+            self.poll(source)
+
+    def _unread(self, source: Source, position: int | None) -> tuple[DataFrame, BatchMarks]:
+        by_insertion = self.tracking == "inserted_at"
+        overlap = max(self.lookback // timedelta(microseconds=1), int(by_insertion))
+        since, marks = None if position is None else position - overlap, self.cursor.marks()
+        if isinstance(source, BatchTable):
+            # An unseen batch is new whatever its stamp says.
+            since = None if by_insertion and marks else since
+            unseen, marks = source.batches_after(marks)
+            rows = rows_after(unseen, self.tracking, since)
+        else:
+            rows = (source.rows_after if isinstance(source, SqlTable) else source)(self.tracking, since)
+        return rows_after(rows, "timestamp", self.events_after), marks
 
     def _documents(self, rows: DataFrame) -> DataFrame:
         recency = [name for name in ("inserted_at", *PREDICTED_TEMPERATURES) if name in rows.columns]
-        documents = latest_documents(rows, self.order or F.struct(*recency), id_columns=self.id_columns)
-        return documents.select("doc_id", *PREDICTION_FIELDS, *self.id_columns, *self.keep)
+        newest = F.unix_micros(F.max(self.tracking)).alias("_newest")
+        documents = latest_documents(rows, self.order or F.struct(*recency), newest, id_columns=self.id_columns)
+        return documents.select("doc_id", *PREDICTION_FIELDS, *self.id_columns, *self.keep, "_newest")

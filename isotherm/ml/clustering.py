@@ -40,7 +40,8 @@ def _seeds(points: DataFrame, clusters: int) -> list[Centre]:
     Where ties leave too few, the last is repeated; `_settle` moves such a centre to a point of its own.
     """
     wanted = points.select(*_POINT).distinct().limit(clusters).count()
-    cuts = points.approxQuantile("mean_temp_c", [part / wanted for part in range(1, wanted)], 0.001) if wanted > 1 else []
+    shares = [part / wanted for part in range(1, wanted)]
+    cuts = points.approxQuantile("mean_temp_c", shares, 0.001) if shares else []
     bands = with_block(points, "mean_temp_c", sorted(set(cuts))).groupBy(BLOCK).avg(*_POINT).drop(BLOCK)
     centres = sorted(map(tuple, bands.collect()))
     return centres + centres[-1:] * (wanted - len(centres))

@@ -1,11 +1,12 @@
 """Combining stored rows with new ones, and telling the attempts at a batch apart."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.keyed import lookup_join
+from isotherm.runtime.workspace import materialize
 
 
 def merge_with_action(
@@ -43,10 +44,15 @@ def retries(rows: DataFrame) -> DataFrame:
     return batches.where(F.col("n_attempts") > 1)
 
 
-def first_and_final_attempts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of every batch's first attempt, and those of the last attempt of the batches that were retried."""
-    retried = retries(rows).select("batch_id", "first_attempt_at", "last_attempt_at")
-    dated, attempt = lookup_join(rows, retried, ["batch_id"], "left"), F.col("inserted_at")
-    first = dated.where(attempt == F.coalesce("first_attempt_at", attempt))
-    final = dated.where(attempt == F.col("last_attempt_at"))
-    return first.select(*rows.columns), final.select(*rows.columns)
+def attempts_in_turn(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of every batch's first attempt, then those of all second attempts, and so on to the last."""
+    key = ["batch_id", "inserted_at"]
+    number = F.row_number().over(Window.partitionBy("batch_id").orderBy("inserted_at"))
+    later = rows.select(*key).distinct().withColumn("_attempt", number).where("_attempt > 1")
+    numbered = lookup_join(rows, later, key, "left")
+    yield numbered.where("_attempt IS NULL").select(*rows.columns)
+
+    # Retries are few, so they are set aside once instead of being sought in the whole table for each turn.
+    retried = materialize(numbered.where("_attempt IS NOT NULL"))
+    for attempt in range(2, (retried.agg(F.max("_attempt")).first()[0] or 1) + 1):
+        yield retried.where(F.col("_attempt") == attempt).select(*rows.columns)

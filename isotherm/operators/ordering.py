@@ -42,8 +42,8 @@ def _estimated_quantiles(rows: DataFrame, column: str, shares: Sequence[float],
     if isinstance(rows.schema[column].dataType, DecimalType):
         drawn = sorted(value for (value,) in sample.collect())
         return [drawn[int(share * (len(drawn) - 1))] for share in shares] if drawn else []
-    accuracy = max(10 * len(shares), 1_000)
-    return sample.agg(F.percentile_approx(F.col(column).cast("double"), number_array(shares), accuracy)).first()[0] or []
+    quantiles = F.percentile_approx(F.col(column).cast("double"), number_array(shares), max(10 * len(shares), 1_000))
+    return sample.agg(quantiles).first()[0] or []
 
 
 def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> Cuts:

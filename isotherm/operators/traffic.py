@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import is_finite
+from isotherm.functions.payloads import unescape_slashes
 from isotherm.functions.times import utc_date
 from isotherm.operators.decoding import REJECTION_REASONS, decode, with_rejection_reason
 from isotherm.operators.keyed import lookup_join
@@ -26,6 +27,23 @@ def outcomes_by_day(messages: DataFrame) -> DataFrame:
     )
 
 
+def slash_repairs_by_day(messages: DataFrame) -> DataFrame:
+    """Per day: the payloads and slashes that the scorer's repair rewrites, and what is accepted with and without it."""
+    raw, is_accepted = F.col("payload").cast("string"), F.isnull("reason")
+    slashes = F.coalesce(F.octet_length(raw) - F.octet_length(unescape_slashes(raw)), F.lit(0))
+    as_sent = with_rejection_reason(messages).select(
+        "sent_at", "payload", slashes.alias("slashes"), is_accepted.alias("was_accepted")
+    )
+    return with_rejection_reason(as_sent, repair_slashes=True).groupBy(utc_date("sent_at").alias("sent_date")).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("slashes") > 0).alias("n_repaired"),
+        F.sum("slashes").alias("n_slashes"),
+        F.count_if("was_accepted").alias("n_accepted_before"),
+        F.count_if(is_accepted).alias("n_accepted_after"),
+        F.count_if(F.col("was_accepted") != is_accepted).alias("n_outcome_changed"),
+    )
+
+
 def _present_ranges(messages: DataFrame) -> DataFrame:
     """Disjoint ranges, `first` to `last`, that cover exactly the offsets present in each log partition.
 

@@ -7,18 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.numbers import is_finite
 from isotherm.functions.times import instant_at, midnight
+from isotherm.jobs import upkeep
 from isotherm.jobs.sync import IndexSync
 from isotherm.operators import documents
-from isotherm.operators.merging import first_and_final_attempts, merge_with_action, retries
+from isotherm.operators.merging import attempts_in_turn, retries
+from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.operators.selection import finite_predictions
 from isotherm.plans.inputs import index_documents, message_log, saved_cursor, stored_predictions
-from isotherm.runtime.workspace import new_folder
-from isotherm.schema import PREDICTION_FIELDS, PREDICTION_SCHEMA
+from isotherm.runtime.workspace import materialize, new_folder
+from isotherm.schema import PREDICTED_TEMPERATURES, PREDICTION_FIELDS, PREDICTION_SCHEMA
 from isotherm.sources.cursor import Cursor, rows_after
 from isotherm.sources.index import folder_index
+from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.sql import SqlTable, embedded_table
-from isotherm.sources.tables import KeyedTable
+from isotherm.sources.tables import Batch, BatchTable
 
 # The sync plans poll at the start of each of these days, and once more after the last row.
 POLL_DAYS = (date(2023, 12, 4), date(2023, 12, 11))
@@ -52,7 +56,7 @@ def replay_safe_append(spark: SparkSession, data_dir: str, *, output: str | None
     partition = F.pmod(F.floor(F.col("batch_id") / _BATCHES_PER_PARTITION), F.lit(_BATCH_PARTITIONS))
     path = output or new_folder(spark, "batches")
     table = KeyedTable(spark, path, f"batch_id bigint, {PREDICTION_SCHEMA}", ["batch_id"], partition)
-    for delivery in first_and_final_attempts(stored_predictions(spark, data_dir)):
+    for delivery in attempts_in_turn(stored_predictions(spark, data_dir)):
         table.replace_groups(delivery)
     return table.read()
 
@@ -65,14 +69,55 @@ def retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_index_full(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the whole predictions table into the index, to repair what the incremental sync has missed.
 
-    Each document's `action` says whether the merge inserted it, replaced it or kept it.
+    The result's `action` says whether this merge inserted, replaced or kept a document. It is not stored, so
+    merging the same rows again changes no document.
     """
-    index = folder_index(spark, output or new_folder(spark, "index"), "action string")
-    index.insert_new(index_documents(spark, data_dir).withColumn("action", F.lit("kept")))
-    expected = documents.latest_documents(stored_predictions(spark, data_dir), "row_id")
-    combine = partial(merge_with_action, keys=["doc_id"], if_changed="replaced", if_equal="replaced")
-    index.merge(expected.withColumn("action", F.lit("inserted")), combine)
-    return index.read()
+    index = folder_index(spark, output or new_folder(spark, "index"))
+    index.insert_new(index_documents(spark, data_dir))
+    predictions = stored_predictions(spark, data_dir).select("row_id", *PREDICTION_FIELDS)
+    present = index.read().select("doc_id", F.lit("replaced").alias("action"))
+    written = materialize(documents.latest_documents(predictions, "row_id").join(present, "doc_id", "left"))
+    index.upsert(written)
+    actions = written.select("doc_id", "action").fillna("inserted", "action")
+    return index.read().join(actions, "doc_id", "left").fillna("kept", "action")
+
+
+def repair_misdated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and index all predictions, then correct those with day and month exchanged, in table and index alike.
+
+    Returns the repaired index, with the rows now under each document and how many of them were moved there.
+    """
+    folder, predictions = new_folder(spark, "repair"), stored_predictions(spark, data_dir)
+    table, index = upkeep.correctable_predictions(spark, f"{folder}/table"), folder_index(spark, f"{folder}/index")
+    table.upsert(predictions.withColumn("wrong_timestamp", F.lit(None)))
+    index.upsert(index_documents(spark, data_dir))
+    index.upsert(documents.latest_documents(predictions, "row_id"))
+    upkeep.repair_misdated(table, index)
+
+    totals = F.count("*").alias("n_rows"), F.count("wrong_timestamp").alias("n_moved")
+    counts = documents.latest_documents(table.read(), "row_id", *totals).select("doc_id", "n_rows", "n_moved")
+    return index.read().join(counts, "doc_id", "left").fillna(0, ["n_rows", "n_moved"])
+
+
+def expire_and_compact_predictions(
+    spark: SparkSession, data_dir: str, *, cutoffs: tuple[date, date] = POLL_DAYS, batches_per_load: int = 3
+) -> DataFrame:
+    """Append the predictions in two loads, and after each fold those before a cutoff into an hourly archive.
+
+    The first load has the rows inserted before the first cutoff. Returns the live rows and the archived hours.
+    """
+    folder, predictions = new_folder(spark, "upkeep"), stored_predictions(spark, data_dir)
+    table = BatchTable(spark, f"{folder}/table", f"row_id bigint, {PREDICTION_SCHEMA}")
+    is_early = F.col("inserted_at") < midnight(cutoffs[0])
+    for run, (load, cutoff) in enumerate(zip(map(predictions.where, (is_early, ~is_early)), cutoffs)):
+        batches = with_block(load, "row_id", balanced_cuts(load, "row_id", batches_per_load))
+        for number in range(batches_per_load):
+            table.write_batch(batches.where(F.col(BLOCK) == number), Batch("load", run * batches_per_load + number))
+        upkeep.expire_and_compact(table, f"{folder}/archive", midnight(cutoff))
+
+    counts = {"n_rows": F.lit(1).cast("long"), "n_finite": is_finite(*PREDICTED_TEMPERATURES).cast("long")}
+    live = table.read().withColumns(counts).select(F.lit("live").alias("tier"), "*")
+    return live.unionByName(upkeep.hourly_archive(table).withColumn("tier", F.lit("archive")))
 
 
 def _resumed_cursor(spark: SparkSession, data_dir: str, path: str) -> Cursor:

@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,19 +50,28 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages", to_parse=True)
 
 
-def _batches_by_size(spark: SparkSession, data_dir: str) -> int:
-    return math.ceil(table_bytes(spark, data_dir, "topic_messages") / batch_bytes(spark))
+@dataclass(frozen=True)
+class ArchivedTopic:
+    """The message log, for a job that subscribes to a topic."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def stream(self) -> DataFrame:
+        return message_stream(self.spark, self.data_dir)
+
+
+def message_batches(spark: SparkSession, data_dir: str) -> int:
+    """Into how many batches the log must be cut for each to fit this cluster; several at least."""
+    return max(math.ceil(table_bytes(spark, data_dir, "topic_messages") / batch_bytes(spark)), _LEAST_BATCHES)
 
 
 def messages_in_batches(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
-    """The message log as a stream of several batches. A large log has them as it lies; a small one is cut up."""
-    messages = message_log(spark, data_dir)
-    if _batches_by_size(spark, data_dir) >= _LEAST_BATCHES and len(messages.inputFiles()) >= _LEAST_BATCHES:
-        return nullcontext(message_stream(spark, data_dir))
-    return in_batches(messages.select("payload"), _LEAST_BATCHES)
+    """The message log as a stream of several bounded batches, whatever its size and however few files it has."""
+    return in_batches(message_log(spark, data_dir), message_batches(spark, data_dir))
 
 
 def messages_in_arrival_order(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     """The message log as a stream, once for each batch that arrives. Run the job to its end each time."""
-    steps = max(_batches_by_size(spark, data_dir), _LEAST_BATCHES)
-    return in_order(message_log(spark, data_dir).select("message_id", "payload"), "message_id", steps)
+    messages = message_log(spark, data_dir).select("message_id", "payload")
+    return in_order(messages, "message_id", message_batches(spark, data_dir))

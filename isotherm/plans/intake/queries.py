@@ -17,7 +17,8 @@ from isotherm.runtime.workspace import new_folder
 from isotherm.schema import NUMBER_FIELDS, READING_KEY, TIME_TEXT
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
-from isotherm.sources.tables import FileTable, measurement_table
+from isotherm.sources.keyed_table import measurement_table
+from isotherm.sources.tables import FileTable
 
 
 def load_training_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -86,6 +87,11 @@ def ingest_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.outcomes_by_day(message_log(spark, data_dir))
 
 
+def slash_repair_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day what the repair of escaped slashes rewrites and whose fate it changes, before turning it on."""
+    return traffic.slash_repairs_by_day(message_log(spark, data_dir))
+
+
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offsets that are missing from the message log, which the scorer passes over without failing."""
     return traffic.offset_gaps(read_table(spark, data_dir, "topic_messages"))

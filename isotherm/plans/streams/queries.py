@@ -5,6 +5,7 @@ The same jobs run live on a topic; see `python -m isotherm stream --help`.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.times import midnight
 from isotherm.jobs.chain import Deployment, run_in_sequence, run_live
+from isotherm.jobs.score import Scorer
+from isotherm.ml.mllib import fit_calibration_curve
 from isotherm.operators.decoding import decode
 from isotherm.operators.records import typed_readings
 from isotherm.plans.inputs import (
+    ArchivedTopic,
     current_model,
     index_documents,
+    message_batches,
     message_log,
     message_stream,
     messages_in_arrival_order,
@@ -25,12 +30,13 @@ from isotherm.plans.inputs import (
     saved_cursor,
 )
 from isotherm.runtime.workspace import new_folder
-from isotherm.schema import PREDICTION_FIELDS, READING_FIELDS
+from isotherm.schema import PREDICTION_FIELDS, PREDICTION_SCHEMA, READING_FIELDS
 from isotherm.sources.archive import read_table, stream_table
 from isotherm.sources.csv_files import restored_files
 from isotherm.sources.cursor import rows_after
 from isotherm.sources.index import folder_index
 from isotherm.sources.model_store import save_model
+from isotherm.sources.tables import BatchTable
 from isotherm.streaming import alerts, intake, progress, refit, scorer, summaries
 from isotherm.streaming.feed import in_steps
 from isotherm.streaming.runner import RunningJob, StreamSetup
@@ -79,13 +85,24 @@ def score_stream_restart(spark: SparkSession, data_dir: str, *, stop_at: date =
     """
     model, setup = current_model(spark, data_dir), _new_setup(spark)
     step = (F.col("sent_at") >= midnight(stop_at)).cast("int")
-    for run_no, messages in enumerate(in_steps(message_log(spark, data_dir), step, steps=3), 1):
+    runs = in_steps(message_log(spark, data_dir), step, steps=3, batches=message_batches(spark, data_dir))
+    for run_no, messages in enumerate(runs, 1):
         scored = scorer.scored_stream(decode(messages), model, keep=["message_id"])
         running = scorer.store_predictions(scored.withColumn("run_no", F.lit(run_no)), setup)
         running.wait()
     return running.read()
 
 
+def stream_score_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a monotone curve from Fahrenheit to Celsius, and let the usual scorer run it, told only its path."""
+    setup = _new_setup(spark)
+    table = BatchTable(spark, setup.path("predictions"), f"message_id bigint, {PREDICTION_SCHEMA}")
+    if curve := fit_calibration_curve(read_table(spark, data_dir, "readings")):
+        save_model(spark, None, setup.path("model"), pipeline=curve)
+        Scorer(setup.path("model"), table, keep=["message_id"]).run(ArchivedTopic(spark, data_dir), setup)
+    return table.read()
+
+
 def stream_csv_folder_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of CSV exports and score each file once, without going through the message log.
 
@@ -131,7 +148,7 @@ def stream_sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Each document carries the `row_id` that it came from; null if the stream has not touched it.
     """
     setup = _new_setup(spark)
-    index = folder_index(spark, setup.path("index"), "row_id bigint")
+    index = folder_index(spark, setup.path("index"), "row_id bigint", version="row_id")
     index.upsert(index_documents(spark, data_dir).withColumn("row_id", F.lit(None)))
     inserted = stream_table(spark, data_dir, "stored_predictions").withColumnRenamed("event_ts", "timestamp")
     fresh = rows_after(inserted, "inserted_at", saved_cursor(spark, data_dir)).select("row_id", *PREDICTION_FIELDS)
@@ -191,12 +208,13 @@ def csv_to_index_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_replay_score_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the replay, the five-second scorer and the one-minute sync side by side, as they are deployed.
 
-    It starts from the current model and the archived index and cursor, and returns the index at the end.
+    It starts from the current model and the archived index, and returns the index at the end. Documents up to
+    the archived cursor have been synced and stay. Any later minute gets in, in whatever order it is replayed.
     """
     deployment = Deployment.in_folder(spark, new_folder(spark, "live"))
+    deployment = replace(deployment, sync=replace(deployment.sync, events_after=saved_cursor(spark, data_dir)))
     save_model(spark, current_model(spark, data_dir), deployment.model_path)
     deployment.sync.index.upsert(index_documents(spark, data_dir))
-    deployment.sync.cursor.save(saved_cursor(spark, data_dir))
     with restored_files(read_table(spark, data_dir, "replay_lines")) as exports:
         run_live(deployment, exports)
     return deployment.sync.index.read()

@@ -19,8 +19,9 @@ from isotherm.runtime.frames import small_frame
 from isotherm.runtime.workspace import new_folder
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
+from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.model_store import current_version, load_model, save_model
-from isotherm.sources.tables import FileTable, KeyedTable
+from isotherm.sources.tables import FileTable
 
 
 def _sound_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names in a folder that start with the prefix; none if the folder does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

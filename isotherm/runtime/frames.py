@@ -11,6 +11,10 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def extended(schema: StructType | str, fields: str) -> StructType:
+    return StructType([*as_struct(schema), *as_struct(fields)])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Build a DataFrame through Arrow, which, unlike a list of tuples, needs no Python workers to read."""
     struct = as_struct(schema)

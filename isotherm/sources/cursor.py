@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from isotherm.functions.times import instant_at
 from isotherm.runtime import files
 
+# For each stream that writes to a table, the number of the last batch that has been dealt with.
+BatchMarks = dict[str, int]
+
 
 def rows_after(rows: DataFrame, column: str, micros: int | None) -> DataFrame:
     """The rows whose timestamp column is strictly after the instant, or all rows if there is none."""
@@ -22,15 +25,21 @@ def newest_micros(rows: DataFrame, column: str) -> int | None:
 
 @dataclass(frozen=True)
 class Cursor:
-    """One instant, kept in a small file as microseconds since 1970."""
+    """An instant in microseconds since 1970 and, for a file table, the last batches read; kept in one small file."""
 
     spark: SparkSession
     path: str
 
     def load(self) -> int | None:
         """The saved position, or None before the first save."""
-        return json.loads(files.read_text(self.spark, self.path)) if files.exists(self.spark, self.path) else None
+        return self._saved().get("micros")
+
+    def marks(self) -> BatchMarks:
+        return self._saved().get("marks", {})
+
+    def save(self, micros: int | None, marks: BatchMarks | None = None) -> None:
+        """Set the position. None, without marks, makes the next poll read everything."""
+        files.write_text(self.spark, self.path, json.dumps({"micros": micros, "marks": marks or {}}))
 
-    def save(self, micros: int | None) -> None:
-        """Set the position. None makes the next poll read everything."""
-        files.write_text(self.spark, self.path, json.dumps(micros))
+    def _saved(self) -> dict:
+        return json.loads(files.read_text(self.spark, self.path)) if files.exists(self.spark, self.path) else {}

@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.schema import PREDICTION_SCHEMA, READING_KEY_SCHEMA
-from isotherm.sources.tables import KeyedTable
+from isotherm.sources.keyed_table import KeyedTable
 
 
-def _keyed_by_id(spark: SparkSession, path: str, extra_columns: Sequence[str], id_start: str) -> KeyedTable:
+def _keyed_by_id(
+    spark: SparkSession, path: str, extra_columns: Sequence[str], id_start: str, version: str | None = None
+) -> KeyedTable:
     schema = ", ".join(["doc_id string", PREDICTION_SCHEMA, *extra_columns])
-    return KeyedTable(spark, path, schema, ["doc_id"], F.regexp_substr("doc_id", F.lit(id_start)))
+    return KeyedTable(spark, path, schema, ["doc_id"], F.regexp_substr("doc_id", F.lit(id_start)), version)
 
 
-def folder_index(spark: SparkSession, path: str, *extra_columns: str) -> KeyedTable:
+def folder_index(spark: SparkSession, path: str, *extra_columns: str, version: str | None = None) -> KeyedTable:
     """An index of one document per minute, kept as a Parquet table that is divided by month.
 
     A month holds 44,640 documents at most, however many readings there are. Extra columns are given with
-    their types, like `"row_id bigint"`.
+    their types, like `"row_id bigint"`. One of them may be the `version`, whose highest value wins.
     """
-    return _keyed_by_id(spark, path, extra_columns, r"^\d{4}-\d{2}")
+    return _keyed_by_id(spark, path, extra_columns, r"^\d{4}-\d{2}", version)
 
 
 def folder_index_per_measurement(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,27 +1,26 @@
 """Parquet tables that can be written again after a failure without doubling rows."""
 
 import secrets
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.functions.times import DAY, is_plausible_epoch, period_number
-from isotherm.operators.keyed import latest_per_key, lookup_join
+from isotherm.functions.columns import any_of
 from isotherm.runtime import files
-from isotherm.runtime.frames import as_struct, small_frame
+from isotherm.runtime.frames import as_struct, extended, small_frame
 from isotherm.runtime.session import default_settings
-from isotherm.runtime.workspace import staged
-from isotherm.schema import READING_KEY
-from isotherm.sources.cursor import rows_after
+from isotherm.sources.cursor import BatchMarks
+from isotherm.sources.manifest import Manifest
 
 # Spark's default, INT96, has no statistics, so a filter on time could skip nothing.
 _PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_BATCHES_PER_SHELF = 1_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -30,24 +29,39 @@ class Batch:
     stream_id: str
     number: int
 
+    @classmethod
+    def of_folder(cls, name: str) -> "Batch":
+        stream_id, _, number = name.partition("=")[2].rpartition("-")
+        return cls(stream_id, int(number))
+
     @property
     def key(self) -> str:
         return f"{self.stream_id}-{self.number:012d}"
 
+    @property
+    def shelf(self) -> str:
+        """The folder that it shares with its neighbours, named after the last batch that will fit in."""
+        last = self.number - self.number % _BATCHES_PER_SHELF + _BATCHES_PER_SHELF - 1
+        return f"shelf={Batch(self.stream_id, last).key}"
+
+    @property
+    def folder(self) -> str:
+        return f"{self.shelf}/batch={self.key}"
+
+    def is_after(self, marks: BatchMarks) -> bool:
+        return self.number > marks.get(self.stream_id, -1)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add `inserted_at`, which a sync can follow without missing late readings, and `batch`."""
         return rows.withColumns({"inserted_at": F.lit(datetime.now(UTC)), "batch": F.lit(self.key)})
 
 
-def _extended(schema: StructType | str, fields: str) -> StructType:
-    return StructType([*as_struct(schema), *as_struct(fields)])
-
-
 class FileTable:
     """A Parquet folder with a known schema, so that it can be read even before its first row is written.
 
     Rows are regrouped by the partition column before a write, which gives few, full files however
-    uneven the partitions are. Turn `regroup` off where a write has only one or two partitions.
+    uneven the partitions are. Turn `regroup` off where a write has only one or two partitions. Files are
+    sorted by the column `order`, if one is named, so that a filter on it can skip most of each.
     """
 
     def __init__(
@@ -58,12 +72,14 @@ class FileTable:
         partition_by: str | None = None,
         *,
         regroup: bool = True,
+        order: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = partition_by
         self.regroup = regroup
+        self.order = order
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -77,29 +93,21 @@ class FileTable:
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into, and leave the others alone."""
+        """Replace the partitions that the rows fall into, and leave the others alone.
+
+        The swap is not atomic, so use it for rows that can be made again, and a keyed table for all others.
+        """
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
         self._write(rows, "overwrite")
 
-    def recover(self) -> None:
-        """Finish a replacement of partitions during whose commit the application died.
-
-        Spark deletes each old partition before it renames the new one out of a staging folder, so the
-        only whole copy may be there. The folder is marked as recovered, and can then be removed by hand.
-        """
-        for marker in files.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            waiting = files.matching(self.spark, f"{staging}/{self.partition_by}=*")
-            if waiting and not files.exists(self.spark, f"{staging}/_RECOVERED"):
-                self.replace_partitions(self.spark.read.schema(self.schema).load(waiting, "parquet", basePath=staging))
-                files.write_text(self.spark, f"{staging}/_RECOVERED", "")
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         # Only adaptive execution can split a hot partition, and stateful streams turn it off.
         if self.partition_by and self.regroup and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self.partition_by)
+        if self.order:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.order]))
         # Under the default attempt id, which all jobs share, a commit would also publish the files of a crashed job.
         options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(31)}
         with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
@@ -107,102 +115,66 @@ class FileTable:
 
 
 class BatchTable:
-    """An append-only table for a stream. Each batch is a partition, so writing it again replaces it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        stamped = _extended(schema, "inserted_at timestamp, batch string")
-        self._files = FileTable(spark, path, stamped, "batch", regroup=False)
-
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self._files.replace_partitions(batch.stamp(rows))
+    """An append-only table for a stream. Each batch is a partition, so writing it again replaces it.
 
-    def read(self) -> DataFrame:
-        return self._files.read().drop("inserted_at", "batch")
-
-    def rows_after(self, column: str, micros: int | None) -> DataFrame:
-        """The rows whose timestamp column is after the given instant, with their batch's stamp."""
-        return rows_after(self._files.read(), column, micros)
-
-
-class KeyedTable:
-    """A table whose rows are replaced by key.
-
-    `partition` must be a function of the key. A merge reads and rewrites only the partitions that its
-    rows fall into, so choose it by time for a table that grows. The new files replace the old ones only
-    once every task has succeeded, and a merge that a crash cut short can be repeated. There may be one
-    writer at a time.
+    Batches lie on shelves of a thousand, so a reader who has kept up lists neither old batches nor their files.
+    `compact` puts one folder of few files in the place of many batches.
     """
 
-    _PART = "part"
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark, self.path = spark, path
+        self._stamped = extended(schema, "inserted_at timestamp, batch string")
+        self._manifest = Manifest(spark, path)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        partition: Column | None = None,
-    ):
-        self.schema = as_struct(schema)
-        self.keys = list(keys)
-        self._partition = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("other"))
-        self._files = FileTable(spark, path, _extended(self.schema, f"{self._PART} string"), self._PART)
+    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
+        shelf = FileTable(self.spark, f"{self.path}/{batch.shelf}", self._stamped, "batch", regroup=False)
+        shelf.replace_partitions(batch.stamp(rows))
+        self._manifest.made(batch.folder)
 
     def read(self) -> DataFrame:
-        return self._files.read().drop(self._PART)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Write rows that have distinct keys; each replaces the stored row with its key."""
-        self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
-
-    def upsert_latest(self, rows: DataFrame, version: str) -> None:
-        """Like `upsert`, but a stored row with a higher version stays. A stored null version loses."""
-        self.merge(rows, lambda stored, new: latest_per_key(stored.unionByName(new), self.keys, F.struct(version)))
-
-    def replace_groups(self, rows: DataFrame) -> None:
-        """Write any number of rows per key; together they replace all stored rows with that key."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup_join(stored, new.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(new)
-
-        self.merge(rows, combine)
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append, of rows that have distinct keys, those whose key is not stored yet. Nothing is rewritten."""
-        if not self._files.exists():
-            self._files.append(self._placed(rows))
-            return
-        with self._overlap(rows) as (stored, new):
-            self._files.append(self._placed(new.join(stored, self.keys, "left_anti")))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the rows touch by `combine(their stored rows, rows)`.
-
-        The first rows written to a table become its content as they are.
-        """
-        if not self._files.exists():
-            self._files.replace_partitions(self._placed(rows))
-            return
-        with self._overlap(rows) as (stored, new):
-            self._files.replace_partitions(self._placed(combine(stored, new)))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._PART, self._partition)
-
-    @contextmanager
-    def _overlap(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The stored rows of the touched partitions, and a copy of the new rows that a retry cannot change."""
-        self._files.recover()
-        with staged(rows.select(*self.schema.names)) as new:
-            touched = [row[0] for row in new.select(self._partition).distinct().collect()]
-            yield self._files.read().where(F.col(self._PART).isin(touched)).drop(self._PART), new
-
-
-def measurement_table(spark: SparkSession, path: str, schema: StructType | str, period: int = DAY) -> KeyedTable:
-    """A table keyed by device and epoch, and divided into periods of that many seconds for all of its life.
-
-    A write costs as much as the periods that it touches, so a busy fleet should use hours. Epochs of
-    broken clocks share one partition.
-    """
-    start = F.when(is_plausible_epoch("timestamp_epoch"), period_number("timestamp_epoch", period) * period)
-    return KeyedTable(spark, path, schema, READING_KEY, start)
+        return self.batches_after({})[0].drop("inserted_at", "batch")
+
+    def batches_after(self, marks: BatchMarks) -> tuple[DataFrame, BatchMarks]:
+        """The rows, with their stamps, of the batches after the marks; and the marks that lie behind these rows."""
+        compacted = self._manifest.load()
+        folded = [batch for mark in compacted.get("marks", {}).items() if (batch := Batch(*mark)).is_after(marks)]
+        reached = marks | {batch.stream_id: batch.number for batch in folded}
+        batches = self._list_batches(reached)
+        rows = self._scan([batch.folder for batch in batches], basePath=self.path)
+        if folded:
+            seen = any_of([F.col("batch").between(Batch(s, 0).key, Batch(s, last).key) for s, last in marks.items()])
+            rows = rows.unionByName(self._scan([compacted["folder"]]).where(~seen))
+        return rows, reached | {batch.stream_id: batch.number for batch in batches}
+
+    def compact(self, rows: DataFrame, marks: BatchMarks, note: str | None = None) -> None:
+        """Make the given stamped rows all that is left of the batches up to the marks, in one step with the note."""
+        earlier, folder = self._manifest.load().get("folder"), f"compacted-{uuid.uuid4().hex}"
+        FileTable(self.spark, f"{self.path}/{folder}", self._stamped).append(rows.hint("rebalance"))
+        self._manifest.made(folder)
+        self._manifest.save({"folder": folder, "marks": marks, "note": note})
+        self._manifest.release([earlier, *self._folded(marks)])
+
+    def compaction_note(self) -> str | None:
+        return self._manifest.load().get("note")
+
+    def unused_folders(self) -> list[str]:
+        """What other runs wrote and a compaction has replaced. It can be removed while none is under way."""
+        compacted = self._manifest.load()
+        older = sorted(set(files.children(self.spark, self.path, "compacted-")) - {compacted.get("folder")})
+        return [f"{self.path}/{folder}" for folder in [*older, *self._folded(compacted.get("marks", {}))]]
+
+    def _folded(self, marks: BatchMarks) -> list[str]:
+        return [batch.folder for batch in self._list_batches({}) if not batch.is_after(marks)]
+
+    def _list_batches(self, marks: BatchMarks) -> list[Batch]:
+        def later(folder: str, prefix: str) -> list[Batch]:
+            named = map(Batch.of_folder, files.children(self.spark, folder, prefix))
+            return [batch for batch in named if batch.is_after(marks)]
+
+        return [batch for last in later(self.path, "shelf=") for batch in later(f"{self.path}/{last.shelf}", "batch=")]
+
+    def _scan(self, folders: list[str], **options: str) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self._stamped)
+        reader = self.spark.read.schema(self._stamped).options(**options)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self._stamped.names)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
 from isotherm.runtime import files
 from isotherm.runtime.workspace import scratch_folder
+from isotherm.sources.archive import batch_bytes
 
 _LEAST_ROWS_PER_TASK = 10_000
 
@@ -32,22 +33,20 @@ def _piecewise_writer(rows: DataFrame, batches: int) -> DataFrameWriter:
 
 @contextmanager
 def in_batches(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """A stream that one run consumes in about that many batches, in no particular order."""
+    """A stream of at least about that many batches, each within the cluster's byte budget, in no particular order."""
     spark = rows.sparkSession
     with scratch_folder(spark, "feed") as folder:
         _piecewise_writer(rows, batches).parquet(folder)
-        pieces = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        reader = spark.readStream.option("maxFilesPerTrigger", max(round(pieces / batches), 1))
-        yield reader.schema(rows.schema).parquet(folder)
+        budget = min(batch_bytes(spark), math.ceil(files.size_in_bytes(spark, folder) / batches))
+        yield spark.readStream.option("maxBytesPerTrigger", budget).schema(rows.schema).parquet(folder)
 
 
-def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
-    """Yield one stream `steps` times; before yield `n`, the rows whose `step` is `n` arrive in it."""
+def _arrivals(rows: DataFrame, step: Column, steps: int, batches: int, **options: int) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with scratch_folder(spark, "feed") as folder:
-        _piecewise_writer(rows.withColumn(BLOCK, step), steps).partitionBy(BLOCK).parquet(f"{folder}/waiting")
+        _piecewise_writer(rows.withColumn(BLOCK, step), batches).partitionBy(BLOCK).parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/arrived")
-        reader = spark.readStream.schema(rows.drop(BLOCK).schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(rows.drop(BLOCK).schema).options(recursiveFileLookup=True, **options)
         stream = reader.parquet(f"{folder}/arrived")
         for number in range(steps):
             waiting = f"{folder}/waiting/{BLOCK}={number}"
@@ -56,6 +55,17 @@ def in_steps(rows: DataFrame, step: Column, steps: int) -> Iterator[DataFrame]:
             yield stream
 
 
+def in_steps(rows: DataFrame, step: Column, steps: int, batches: int = 1) -> Iterator[DataFrame]:
+    """Yield one stream `steps` times; before yield `n`, the rows whose `step` is `n` arrive in it.
+
+    A step is read in batches within the cluster's byte budget. `batches` says how many of those all rows fill.
+    """
+    return _arrivals(rows, step, steps, max(steps, batches), maxBytesPerTrigger=batch_bytes(rows.sparkSession))
+
+
 def in_order(rows: DataFrame, order: str, steps: int) -> Iterator[DataFrame]:
-    """Like `in_steps`, with steps that are ascending ranges of a numeric column and about equally large."""
-    return in_steps(with_block(rows, order, balanced_cuts(rows, order, steps)), F.col(BLOCK), steps)
+    """Like `in_steps`, with steps that are ascending ranges of a numeric column and about equally large.
+
+    The files of a range are in no order, so each range is one batch. Choose enough steps to keep them small.
+    """
+    return _arrivals(with_block(rows, order, balanced_cuts(rows, order, steps)), F.col(BLOCK), steps, steps)

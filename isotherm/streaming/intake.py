@@ -8,7 +8,8 @@ from isotherm.operators.decoding import accepted_readings, with_rejection_reason
 from isotherm.operators.keyed import earliest_per_key
 from isotherm.runtime.workspace import cached
 from isotherm.schema import NUMBER_FIELDS, READING_KEY
-from isotherm.sources.tables import Batch, BatchTable, measurement_table
+from isotherm.sources.keyed_table import measurement_table
+from isotherm.sources.tables import Batch, BatchTable
 from isotherm.streaming.runner import RunningJob, StreamSetup
 
 
@@ -41,8 +42,8 @@ def drop_resent(messages: DataFrame, setup: StreamSetup, period: int = DAY) -> R
     """Append each measurement to the table `readings` once, from the first accepted message that carries it.
 
     A copy may come at any later time, so no key could ever leave a state store. The table serves as the
-    state instead: a batch is checked against the keys of just the periods that it touches. That also
-    makes a repeated batch add nothing.
+    state instead: a batch looks up its own keys, in just the stretches of time that it touches. That
+    also makes a repeated batch add nothing.
     """
     readings = accepted_readings(messages).select(*READING_KEY, "message_id", "timestamp", "temp_f", "temp_c")
     table = measurement_table(messages.sparkSession, setup.path("readings"), readings.schema, period)

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.times import DAY, DateOrder
-from isotherm.model import LinearModel
+from isotherm.model import Model
 from isotherm.operators.decoding import accepted_readings, clean, decode
 from isotherm.operators.documents import latest_documents
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.scoring import predictions
 from isotherm.runtime.workspace import cached
 from isotherm.schema import READING_FIELDS, READING_KEY
+from isotherm.sources.keyed_table import KeyedTable, measurement_table
 from isotherm.sources.sql import PREDICTIONS_TABLE, SqlTable
-from isotherm.sources.tables import Batch, BatchTable, KeyedTable, measurement_table
+from isotherm.sources.tables import Batch, BatchTable
 from isotherm.streaming.runner import RunningJob, StreamSetup, preview
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ TAP_INTERVAL = "10 seconds"
 
 
 def scored_stream(
-    readings: DataFrame, model: LinearModel, keep: Sequence[str] = (), order: DateOrder = DateOrder.DAY_FIRST
+    readings: DataFrame, model: Model, keep: Sequence[str] = (), order: DateOrder = DateOrder.DAY_FIRST
 ) -> DataFrame:
     """The predictions for those decoded readings that are complete and have a real time."""
     return predictions(clean(readings, order), model, keep)
@@ -76,21 +77,21 @@ def tap(messages: DataFrame, setup: StreamSetup, *, record: bool = False) -> Run
     return RunningJob(setup.start(messages, show), table.read)
 
 
-def index_by_measurement(messages: DataFrame, setup: StreamSetup, model: LinearModel, period: int = DAY) -> RunningJob:
+def index_by_measurement(messages: DataFrame, setup: StreamSetup, model: Model, period: int = DAY) -> RunningJob:
     """Score messages into the `measurement_table` named `index`, where the highest `message_id` wins."""
     scored = predictions(accepted_readings(messages), model, keep=(*READING_KEY, "message_id"))
-    index = measurement_table(messages.sparkSession, setup.path("index"), scored.schema, period)
+    index = measurement_table(messages.sparkSession, setup.path("index"), scored.schema, period, "message_id")
 
     def upsert(rows: DataFrame, _: Batch) -> None:
-        index.upsert_latest(latest_per_key(rows, READING_KEY, "message_id"), "message_id")
+        index.upsert(latest_per_key(rows, READING_KEY, "message_id"))
 
     return RunningJob(setup.start(scored, upsert), index.read)
 
 
 def follow_into_index(new_predictions: DataFrame, setup: StreamSetup, index: KeyedTable) -> RunningJob:
-    """Upsert a stream of stored predictions into an index that has a `row_id` column; the highest wins."""
+    """Upsert a stream of stored predictions into an index whose version is `row_id`; the highest wins."""
 
     def upsert(rows: DataFrame, _: Batch) -> None:
-        index.upsert_latest(latest_documents(rows, "row_id"), "row_id")
+        index.upsert(latest_documents(rows, "row_id"))
 
     return RunningJob(setup.start(new_predictions, upsert), index.read)

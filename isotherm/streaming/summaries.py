@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import root_mean_square, snap_to_zero
 from isotherm.functions.times import DAY, epoch_period, period_number, utc_date
-from isotherm.model import LinearModel
+from isotherm.model import Model
 from isotherm.operators.decoding import decode
 from isotherm.operators.scoring import with_error
 from isotherm.operators.selection import sound_readings, temperature_series
 from isotherm.operators.series import SESSION_GAP_SECONDS, sessions
 from isotherm.operators.serving import newest_per_device
-from isotherm.sources.tables import BatchTable, KeyedTable
+from isotherm.sources.keyed_table import KeyedTable
+from isotherm.sources.tables import BatchTable
 from isotherm.streaming.runner import RunningJob, StreamSetup
 
 
@@ -63,7 +64,7 @@ def device_windows(messages: DataFrame, setup: StreamSetup, *, max_lateness: str
 
 
 def sliding_error(
-    messages: DataFrame, setup: StreamSetup, model: LinearModel, *, max_lateness: str | None = None
+    messages: DataFrame, setup: StreamSetup, model: Model, *, max_lateness: str | None = None
 ) -> RunningJob:
     """Keep the model's error over one-hour windows that start every quarter hour in the table `errors`."""
     errors = _with_event_time(with_error(sound_readings(decode(messages)), model), max_lateness)

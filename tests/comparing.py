@@ -10,15 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from isotherm.sources.archive import SCHEMAS
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -45,6 +45,14 @@ def test_the_index_follows_while_the_replay_runs_and_takes_late_readings(spark,
     assert not spark.streams.active
 
 
+def test_the_running_scorer_writes_the_predictions_even_of_a_replay_shorter_than_its_interval(
+    deployment, exports, monkeypatch
+):
+    monkeypatch.setattr(Deployment, "catch_up", lambda _: None)
+    run_live(deployment, exports, score_every="3 seconds")
+    assert values(deployment.predictions.read(), "timestamp") == [utc_time(600)]
+
+
 def test_a_failing_scorer_fails_the_run(spark, deployment, exports, monkeypatch):
     def refuse(*_):
         raise OSError("the table is full")

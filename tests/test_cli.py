@@ -8,10 +8,11 @@ import pytest
 from isotherm.cli import STREAM_JOBS, main
 from isotherm.jobs.replay import publish
 from isotherm.sources.index import SearchIndex
+from isotherm.sources.keyed_table import read_keyed_table
 from isotherm.sources.model_store import save_model
 from isotherm.sources.sql import embedded_table
 from isotherm.sources.topics import FolderTopic, KafkaTopic, tls_options
-from tests.building import CONVERTER, START, reading, readings_frame, values, write_csv
+from tests.building import CONVERTER, START, messages_frame, reading, readings_frame, values, write_csv
 
 READINGS = [reading(60 * minute, 15 + minute, device=minute % 3) for minute in range(20)]
 DOCUMENTS = [(f"2023-12-04T00:{minute:02}:00.000Z", 15 + minute) for minute in range(20)]
@@ -27,7 +28,11 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name, *columns: values(spark.read.parquet(str(tmp_path / name)), *columns)
+    def read(name: str, *columns: str) -> list:
+        path = str(tmp_path / name)
+        return values(read_keyed_table(spark, path) if name.endswith("index") else spark.read.parquet(path), *columns)
+
+    return read
 
 
 def test_train_replay_score_and_sync(run, stored):
@@ -97,6 +102,24 @@ def test_addresses_choose_the_connectors(spark, run, tmp_path, monkeypatch):
     ]
 
 
+def test_a_table_is_still_synced_after_upkeep_and_its_index_can_be_exported(run, stored, tmp_path, capsys):
+    write_csv(tmp_path / "csv" / "old.csv", [reading(-1)])
+    assert run("replay ./csv ./topic --by-header") == 0
+    assert run("score ./topic ./converter ./table ./scorer --once") == 0
+    assert run("upkeep ./table ./archive 2023-12-04") == 0
+    assert "/batch=" in capsys.readouterr().out
+    assert run("sync ./table ./index ./cursor") == run("export ./index ./plain") == 0
+    assert stored("plain", "doc_id", "actual_temp_c") == DOCUMENTS
+
+
+def test_refused_messages_are_sent_later(spark, run, stored, tmp_path):
+    messages_frame(spark, ["long", "ok"]).write.parquet(str(tmp_path / "log"))
+    assert run("forward ./log ./topic ./courier --max-message-bytes 2") == 0
+    assert stored("topic", "payload") == [b"ok"]
+    assert run("resend ./topic ./courier") == 0
+    assert stored("topic", "payload") == [b"long", b"ok"]
+
+
 def test_serving_the_newest_reading(spark, run, tmp_path, capsys):
     readings_frame(spark, READINGS).write.parquet(str(tmp_path / "readings"))
     assert run("serve ./readings") == 0

@@ -122,7 +122,6 @@ def test_training_job_fits_only_its_training_split(spark, data_dir):
 def test_chain_indexes_one_scored_record_per_minute(spark, data_dir):
     records = "SELECT * EXCLUDE fields FROM {{csv_readings}} WHERE source = "
     history = sql(data_dir, records + "'training_lines' AND {{is_finite_reading}}")
-    # An infinity is published as null, so the scorer drops it like any other missing number.
     scored = sql(data_dir, records + "'replay_lines' AND {{is_finite_reading}} AND timestamp IS NOT NULL")
     scored["prediction"] = ridge_predictor(history)(scored)
 
@@ -134,12 +133,12 @@ def test_chain_indexes_one_scored_record_per_minute(spark, data_dir):
     assert set(pairs[is_source].timestamp) == set(index.timestamp)
 
 
-def test_live_chain_indexes_every_scored_minute_and_keeps_other_documents(spark, data_dir):
+def test_live_chain_indexes_every_scored_minute_after_the_cursor_and_keeps_other_documents(spark, data_dir):
     scored = sql(
         data_dir,
         "SELECT timestamp, temp_c AS actual_temp_c, {{prediction}} AS predicted_temp_c "
         "FROM {{csv_readings}}, {{current_model}} "
-        "WHERE source = 'replay_lines' AND {{is_finite_reading}} AND timestamp IS NOT NULL",
+        "WHERE source = 'replay_lines' AND {{is_finite_reading}} AND timestamp > {{saved_cursor}}",
     )
     before = sql(data_dir, "SELECT * EXCLUDE doc_id FROM {{documents}}")
     possible = pd.concat([scored, before[~before.timestamp.isin(scored.timestamp)]]).drop_duplicates()

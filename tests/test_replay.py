@@ -47,7 +47,7 @@ def test_a_message_that_the_destination_refuses_is_named_in_the_log_and_skipped(
 def test_each_file_goes_out_under_its_own_header_with_every_digit(spark, topic, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    (folder / "a.csv").write_text('id,temp_c,"site, name"\r\n 9223372036854775807 ,+.50," a ""b"" [c] "\r\n', "utf-8-sig")
+    (folder / "a.csv").write_text(f'id,temp_c,"site, name"\r\n {2**63 - 1} ,+.50," a ""b"" [c] "\r\n', "utf-8-sig")
     (folder / "b b.csv").write_text("code,temp_c,id\n7,-007.,1e3\n\nx7,NaN\n")
     (folder / "empty.csv").touch()
     assert replay_by_header(CsvFiles(spark, str(folder)), topic).messages_sent == 3

@@ -182,7 +182,7 @@ def test_a_lateness_limit_bounds_the_state_of_windows(inbox, setup):
 def test_the_highest_row_wins_a_document_in_whatever_batch_it_comes(spark, setup):
     rows = [(9, instant(0), 1.0, 1.0), (2, instant(0), 2.0, 2.0), (4, instant(60), 3.0, 3.0)]
     stored = small_frame(spark, rows, f"row_id bigint, {PREDICTION_SCHEMA}")
-    index = folder_index(spark, setup.path("index"), "row_id bigint")
+    index = folder_index(spark, setup.path("index"), "row_id bigint", version="row_id")
     for stream in in_steps(stored, (F.col("row_id") < 9).cast("int"), 2):
         scorer.follow_into_index(stream, setup, index).wait()
         forget_last_commit(setup)
@@ -208,11 +208,24 @@ def test_batches_of_one_run_have_an_input_rate(spark, archive, setup):
     assert min(later) > 0
 
 
-def test_a_large_log_is_streamed_where_it_lies(spark, awkward, setup, monkeypatch):
-    monkeypatch.setattr("isotherm.sources.archive._BATCH_BYTES_PER_CORE", 100)
-    with messages_in_batches(spark, awkward) as messages:
-        assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("isotherm-feed-*"))
-        assert values(progress.measure_decoding(messages, setup).result(), "input_rows") == [1_000] * 3
+@pytest.fixture
+def small_budget(spark, monkeypatch):
+    per_core = 4_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("isotherm.sources.archive._BATCH_BYTES_PER_CORE", per_core)
+
+
+def test_a_log_in_one_file_is_cut_to_the_byte_budget(spark, small_archive, setup, small_budget):
+    with messages_in_batches(spark, small_archive) as messages:
+        sizes = values(progress.measure_decoding(messages, setup).result(), "input_rows")
+    assert sum(sizes) == message_log(spark, small_archive).count()
+    assert max(sizes) < sum(sizes) / 6
+
+
+def test_a_restart_under_a_small_byte_budget_runs_many_batches_to_the_same_rows(spark, small_archive, small_budget):
+    plan = all_plans()["score_stream_restart"]
+    scored = plan(spark, small_archive)
+    assert len({Path(file).parent for file in scored.inputFiles()}) > 6
+    assert_same_rows(scored, run_sql(small_archive, sql_statement(plan)))
 
 
 def test_starting_a_stream_leaves_the_session_settings(spark, inbox, setup):

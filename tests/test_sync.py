@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from isotherm.jobs.sync import IndexSync
 from isotherm.operators import documents
+from isotherm.runtime import files
 from isotherm.runtime.frames import small_frame
 from isotherm.schema import PREDICTION_SCHEMA
 from isotherm.sources.cursor import Cursor, rows_after
 from isotherm.sources.index import SearchIndex, folder_index
+from isotherm.sources.tables import Batch, BatchTable
 from tests.building import instant, micros, utc_time, values
 
 
@@ -95,6 +97,33 @@ def test_a_longer_id_keeps_rows_that_share_a_minute(spark, sync, table, tmp_path
     assert values(sync.index.read(), "doc_id") == ["2023-12-04T00:01:00.000Z/0", "2023-12-04T00:01:00.000Z/1"]
 
 
+def test_documents_up_to_the_final_instant_are_never_written(sync, table):
+    replace(sync, tracking="inserted_at", events_after=micros(120)).poll(table(3, 2, 1))
+    assert indexed(sync) == {3: 0}
+
+
+@pytest.mark.parametrize("tracking", ["timestamp", "inserted_at"])
+def test_a_poll_lists_and_opens_only_new_batches(spark, sync, tmp_path, monkeypatch, tracking):
+    schema, sync = f"row_id bigint, {PREDICTION_SCHEMA}", replace(sync, tracking=tracking)
+    batches = BatchTable(spark, str(tmp_path / "table"), schema)
+
+    def write(minute: int, batch: Batch) -> None:
+        batches.write_batch(small_frame(spark, [(minute, instant(60 * minute), float(minute), 0.0)], schema), batch)
+
+    write(1, Batch("a", 999))
+    write(2, Batch("a", 1_000))
+    sync.poll(batches)
+    for seen in (tmp_path / "table").rglob("*.parquet"):
+        seen.write_text("Damaged on purpose: opening this file fails the poll.")
+    write(3, Batch("a", 1_001))
+    write(4, Batch("b", 0))
+    listed, children = [], files.children
+    monkeypatch.setattr(files, "children", lambda *arguments: listed.append(arguments[1]) or children(*arguments))
+    sync.poll(batches)
+    assert indexed(sync) == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert f"{batches.path}/{Batch('a', 999).shelf}" not in listed
+
+
 def test_following_polls_until_it_is_stopped(sync, table):
     stop, stages = threading.Event(), [table(1, 2), table(1)]
 
