@@ -82,10 +82,12 @@ def token_counts(
     empty and lasts for this call.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    # Measured first, the texts need not pass through the join that brings the counts.
+    docs = read_documents(spark, data_dir).withColumn("n_bytes", n_bytes)
     with scratch_folder(spark, "token-cache") as own_cache:
-        counted = count_tokens(read_documents(spark, data_dir), tokenizer, TokenCache(spark, cache_path or own_cache))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+        counted = count_tokens(docs, tokenizer, TokenCache(spark, cache_path or own_cache))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

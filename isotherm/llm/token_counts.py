@@ -99,7 +99,7 @@ def count_tokens(
         misses = store(distinct.join(cache.counts(tokenizer), "content_digest", "anti"))
         if n_misses := misses.count():
             missed = texts.join(broadcast_if_few(misses, n_misses), misses.columns, "semi")
-            cache.append(tokenizer, _encode(missed.dropDuplicates(misses.columns), tokenizer))
+            cache.append(tokenizer, store(_encode(missed.dropDuplicates(misses.columns), tokenizer)))
         hits = cache.counts(tokenizer).join(distinct, "content_digest", "semi")
         counts = materialize(store(hits.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))))
     return attach(docs, counts, [digest])
