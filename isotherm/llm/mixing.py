@@ -108,7 +108,8 @@ def _with_offsets(rows: DataFrame, seed: int, store: Store) -> DataFrame:
     base = F.sum("size").over(Window.partitionBy("number").orderBy("stripe").rowsBetween(*earlier))
     within = F.sum("size").over(Window.partitionBy("number", "stripe").orderBy(draw, *KEY).rowsBetween(*earlier))
     bases = stripes.select("number", "stripe", F.coalesce(base, F.lit(0)).alias("base"))
-    placed = striped.join(bases, ["number", "stripe"]).withColumn("offset", F.col("base") + F.coalesce(within, F.lit(0)))
+    offset = F.col("base") + F.coalesce(within, F.lit(0))
+    placed = striped.join(bases, ["number", "stripe"]).withColumn("offset", offset)
     return store(placed.drop("stripe", "base", "rows"))
 
 
