@@ -117,27 +117,35 @@ def _unsettled(shared: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, search: NearDuplicates, store: Store) -> DataFrame:
-    """Send each member to meet every block in which one of its buckets has a member of another component.
+    """Send each member to meet every block in which one of its buckets has a set of another component and like size.
 
-    Large components get blocks of their own, so their members never have to meet each other again.
+    Large components get blocks of their own, so their members never have to meet each other again. Meetings are
+    arranged for all that a block has of a bucket at once, and a member hears of each only once, not once per band.
     """
     nodes = store(members.drop("bucket").distinct())
     large = store(nodes.groupBy("component").count().where(F.col("count") > search.block_size // 4))
     is_large = F.col("count").isNotNull()
     group = F.xxhash64(is_large, F.when(is_large, F.col("component")).otherwise(F.col("family")))
     blocks = _deal_into_blocks(nodes.join(large, "component", "left"), group, search, store)
-    members = store(members.select("bucket", "id").join(blocks.select("id", "component", "block"), "id"))
-    present = members.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    sizes = F.min("fewest").alias("fewest"), F.max("most").alias("most")
+    placed = members.select("bucket", "id").join(blocks, "id")
+    cells = store(placed.groupBy("bucket", "component", "block").agg(F.collect_list("id").alias("ids"), *sizes))
+
+    ours = cells.groupBy("bucket", "component").agg(*sizes).alias("ours")
+    theirs = cells.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest"), *sizes
     )
+    smaller, larger = F.least("ours.most", "theirs.most"), F.greatest("ours.fewest", "theirs.fewest")
     meetings = (
-        members.select("bucket", "component")
-        .distinct()
-        .join(present, "bucket")
+        ours.join(theirs.alias("theirs"), "bucket")
         .where("lowest != component OR highest != component")
+        .where(smaller >= F.floor(search.similarity * larger))
+        .select("bucket", "component", "other")
     )
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    return store(members.join(store(meetings), ["bucket", "component"]).select(tile, "id", "component").distinct())
+    invited = cells.join(store(meetings), ["bucket", "component"]).groupBy(tile, "component")
+    guests = invited.agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+    return store(guests.select("tile", F.explode("ids").alias("id"), "component"))
 
 
 def _roots(sets: DataFrame, texts: DataFrame, search: NearDuplicates, store: Store) -> DataFrame:
@@ -151,7 +159,8 @@ def _roots(sets: DataFrame, texts: DataFrame, search: NearDuplicates, store: Sto
     with_text = families.select(*KEY, "bands").join(texts, KEY).dropDuplicates(KEY)
     candidates = store(annotate(with_text, full_sets, "shingles binary").select("id", "bands", "shingles"))
     places = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    nodes = _deal_into_blocks(families.groupBy("id", "family").agg(places), F.col("family"), search, store)
+    sizes = F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most")
+    nodes = _deal_into_blocks(families.groupBy("id", "family").agg(places, *sizes), F.col("family"), search, store)
 
     roots = connected_components(_verify(_first_tiles(shared, nodes, search, store), candidates, search), store)
     nodes = nodes.join(roots, "id", "left").withColumn("component", F.coalesce("root", "id")).drop("root")
