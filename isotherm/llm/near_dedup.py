@@ -23,7 +23,7 @@ from isotherm.llm.components import connected_components
 from isotherm.llm.documents import KEY, NO_ID, Store, annotate, attach, keyed_texts, scratch_tables
 from isotherm.llm.superminhash import band_keys, shingle_sets, signatures
 from isotherm.llm.tasks import Columns, map_groups, map_slices
-from isotherm.llm.words import as_bytes
+from isotherm.llm.words import as_bytes, running_starts
 from isotherm.runtime.workspace import materialize
 
 _SKETCH_ROWS = "id long, digest long, n_shingles long, set_key binary, bands array<long>"
@@ -62,20 +62,21 @@ def _link_tile(members: list[tuple], similarity: float) -> Iterator[tuple[int, i
     least, whole = Fraction(similarity).limit_denominator(10_000).as_integer_ratio()
     before, bands, shingles = zip(*members)
     components, bands = np.array(before), np.array(bands)
-    sets = [np.frombuffer(hashes, np.uint64) for hashes in shingles]
-    sizes = np.array([len(hashes) for hashes in sets])
+    sizes = np.array([len(hashes) // 8 for hashes in shingles])
+    distinct, numbers = np.unique(np.frombuffer(b"".join(shingles), np.uint64), return_inverse=True)
+    sets, is_own = np.split(numbers, np.cumsum(sizes)), np.zeros(len(distinct), np.int32)
     for member in range(1, len(members)):
-        size, earlier = sizes[member], sizes[:member]
-        could_match = whole * np.minimum(size, earlier) >= least * np.maximum(size, earlier)
-        others = np.flatnonzero(could_match & (components[:member] != components[member]))
-        agreement = (bands[others] == bands[member]).sum(axis=1)
-        for other in others[np.argsort(-agreement)[: np.count_nonzero(agreement)]]:
-            if components[other] == components[member]:
-                continue
-            common = len(np.intersect1d(sets[member], sets[other], assume_unique=True))
-            if whole * common >= least * (size + sizes[other] - common):
-                low, high = sorted((components[member], components[other]))
-                components[components == high] = low
+        others = np.flatnonzero(components[:member] != components[member])
+        others = others[(bands[others] == bands[member]).any(axis=1)]
+        if not len(others):
+            continue
+        is_own[sets[member]] = 1
+        theirs = np.concatenate([sets[other] for other in others])
+        common = np.add.reduceat(is_own[theirs], running_starts(sizes[others])[:-1])
+        is_own[sets[member]] = 0
+        linked = others[whole * common >= least * (sizes[member] + sizes[others] - common)]
+        united = components[np.append(linked, member)]
+        components[np.isin(components, united)] = united.min()
     return ((old, new) for old, new in set(zip(before, components.tolist())) if old != new)
 
 
@@ -86,11 +87,11 @@ def _verify(tiles: DataFrame, candidates: DataFrame, search: NearDuplicates) ->
 
 
 def _deal_into_blocks(nodes: DataFrame, group: Column, search: NearDuplicates, store: Store) -> DataFrame:
-    """Add a `block`: the node's group, or a random part of it if the group has too many `places` for one."""
+    """Add the `group` and a `block`: the group, or a random part of it if it has too many `places` for one."""
     nodes = nodes.withColumn("group", group)
     parts = store(nodes.groupBy("group").agg(F.ceil(F.sum("places") / search.block_size).alias("parts")))
     block = F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts"))
-    return store(nodes.join(parts, "group").withColumn("block", block).drop("group", "parts"))
+    return store(nodes.join(parts, "group").withColumn("block", block).drop("parts"))
 
 
 def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
@@ -128,24 +129,23 @@ def _remaining_tiles(members: DataFrame, search: NearDuplicates, store: Store) -
     group = F.xxhash64(is_large, F.when(is_large, F.col("component")).otherwise(F.col("family")))
     blocks = _deal_into_blocks(nodes.join(large, "component", "left"), group, search, store)
     sizes = F.min("fewest").alias("fewest"), F.max("most").alias("most")
-    placed = members.select("bucket", "id").join(blocks, "id")
-    cells = store(placed.groupBy("bucket", "component", "block").agg(F.collect_list("id").alias("ids"), *sizes))
+    components = F.min("component").alias("low"), F.max("component").alias("high")
+    placed = members.select("bucket", "id").join(blocks, "id").groupBy("bucket", "group", "block")
+    cells = store(placed.agg(F.collect_list("id").alias("ids"), *components, *sizes))
 
-    ours = cells.groupBy("bucket", "component").agg(*sizes).alias("ours")
-    theirs = cells.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest"), *sizes
-    )
+    groups = cells.groupBy("bucket", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"), *sizes)
+    ours, theirs = groups.alias("ours"), cells.alias("theirs")
     smaller, larger = F.least("ours.most", "theirs.most"), F.greatest("ours.fewest", "theirs.fewest")
     meetings = (
-        ours.join(theirs.alias("theirs"), "bucket")
-        .where("lowest != component OR highest != component")
+        ours.join(theirs, "bucket")
+        .where(F.least("ours.low", "theirs.low") < F.greatest("ours.high", "theirs.high"))
         .where(smaller >= F.floor(search.similarity * larger))
-        .select("bucket", "component", "other")
+        .select("bucket", "ours.group", F.col("theirs.block").alias("other"))
     )
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    invited = cells.join(store(meetings), ["bucket", "component"]).groupBy(tile, "component")
+    invited = cells.join(store(meetings), ["bucket", "group"]).groupBy(tile)
     guests = invited.agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
-    return store(guests.select("tile", F.explode("ids").alias("id"), "component"))
+    return store(guests.select("tile", F.explode("ids").alias("id")).join(blocks.select("id", "component"), "id"))
 
 
 def _roots(sets: DataFrame, texts: DataFrame, search: NearDuplicates, store: Store) -> DataFrame:
