@@ -18,7 +18,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    rounds: int = 150
+    cycles: int = 150
     learning_rate: float = 0.03
     tree_depth: int = 2
     feature_bins: int = 64
@@ -95,7 +95,7 @@ def _grow_tree(histogram: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
 def _boost(terms: list[Term], values: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, setup: Boosting) -> None:
     """Fill the terms' tables, and keep the rows' `log_odds` up to date."""
     placed = [(term, term.cells(values)) for term in terms]
-    for _ in range(setup.rounds):
+    for _ in range(setup.cycles):
         for term, cells in placed:
             histogram = _histogram(term, cells, labels, logistic(log_odds))
             step = setup.learning_rate * _grow_tree(histogram, setup.tree_depth, setup.min_leaf_rows)

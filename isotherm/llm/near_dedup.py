@@ -196,8 +196,9 @@ def group_near_duplicates(docs: DataFrame, search: NearDuplicates = NearDuplicat
     """Add `n_shingles`, `component_id` (the smallest `doc_id` that links reach) and `kept` (it is the row's own).
 
     Texts are linked if the Jaccard similarity of their word shingles, with A-Z in lower case, is at least the one
-    given. A text with too few words is one shingle. Null and wordless texts are linked with nothing. Rows that share
-    an id, repeated rows among them, count as one document. A row with a null id has no component and is kept.
+    given; every link is confirmed on the full sets of 64-bit shingle hashes. A text with too few words is one shingle.
+    Null and wordless texts are linked with nothing. Rows that share an id, repeated rows among them, count as one
+    document. A row with a null id has no component and is kept.
     """
     return attach(docs, _groups(docs, search))
 

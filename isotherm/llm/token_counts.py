@@ -88,8 +88,8 @@ def count_tokens(
     """Add `n_tokens`, the number of tokens in each text. Only contents that the cache lacks are encoded and added.
 
     A text's content is what `normalise` makes of it, null being empty; it is both what is digested and what is
-    encoded. Null and empty texts have no tokens. Copies and repeated rows are encoded once, whatever their ids, and
-    their texts are not sent to the same task. A count that the cache holds twice does no harm.
+    encoded. Null and empty texts have no tokens. Copies and repeated rows are encoded once, whatever their ids.
+    A count that the cache holds twice does no harm.
     """
     content = F.coalesce(normalise(F.col("text")), F.lit(""))
     digest = F.unhex(F.sha2(content, 256)).alias("content_digest")
