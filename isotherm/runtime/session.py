@@ -5,11 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Jobs here run many small, similar plans, one per batch, poll or pass. So generated code is kept for longer and
+# shared among the session's copies, and building an expression records no Python call site.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(job: str) -> SparkSession:
     """Return the session for a command-line job. Master, sizing and connectors come from `spark-submit`."""
     return (
         SparkSession.builder.appName(f"isotherm-{job}")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.streaming.metricsEnabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

@@ -45,3 +45,13 @@ def assert_settled_clusters(devices: pd.DataFrame, clusters: int) -> None:
     np.testing.assert_allclose(devices[["centre_mean_c", "centre_sd_c"]], means.loc[devices.cluster_no], atol=1e-9)
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert (distances[np.arange(len(points)), devices.cluster_no - 1] - distances.min(axis=1)).max() <= 0.001
+
+
+def rising_curve(readings: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct Fahrenheit values and their best never-falling Celsius values, by pooling neighbours that fall."""
+    totals, pools = readings.groupby("temp_f").temp_c.agg(["sum", "count"]), []
+    for total, count in totals.to_numpy():
+        pools.append(np.array([total, count, 1]))
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] > pools[-1][0] / pools[-1][1]:
+            pools.append(pools.pop() + pools.pop())
+    return totals.index.to_numpy(), np.concatenate([[total / count] * int(width) for total, count, width in pools])

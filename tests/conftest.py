@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from isotherm.runtime.session import SESSION_SETTINGS
 from isotherm.streaming.runner import StreamSetup
 from tests.archives import awkward_archive, empty_archive
 from tests.building import Inbox
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     """A session whose own time zone and whose JVM's differ from UTC, so that no test passes by relying on either."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -7,7 +7,7 @@ import pytest
 from isotherm.operators.sketches import heavy_values
 from isotherm.plans.catalogue import all_plans, expand_sql, sql_statement
 from isotherm.schema import FEATURES, NUMBER_FIELDS
-from tests.brute_force import assert_settled_clusters, huber_loss, huber_minimum, ridge_predictor
+from tests.brute_force import assert_settled_clusters, huber_loss, huber_minimum, ridge_predictor, rising_curve
 from tests.comparing import assert_same_rows, run_sql, to_table
 
 PLANS = all_plans()
@@ -147,6 +147,14 @@ def test_live_chain_indexes_every_scored_minute_after_the_cursor_and_keeps_other
     assert len(index.merge(possible)) == len(index)
 
 
+def test_the_calibration_curve_matches_brute_force(spark, data_dir):
+    curve = rising_curve(sql(data_dir, "SELECT * FROM readings WHERE isfinite(temp_f) AND isfinite(temp_c)"))
+    accepted = sql(data_dir, "SELECT message_id, temp_f FROM {{accepted_messages}} ORDER BY message_id")
+    scored = result(spark, data_dir, "stream_score_any_model").sort_values("message_id")
+    assert scored.message_id.tolist() == accepted.message_id.tolist()
+    np.testing.assert_allclose(scored.predicted_temp_c, np.interp(accepted.temp_f, *curve), atol=1e-9)
+
+
 def test_shards_get_every_other_reading(spark, data_dir):
     report = PLANS["publish_report_by_shard"](spark, data_dir)
     expected = """
