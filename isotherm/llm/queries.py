@@ -32,10 +32,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A table so small that its scan would leave most cores idle is dealt out over them."""
+    """The documents. A table so small that its scan would leave most cores idle is dealt out over them, in order."""
     docs = read_corpus_table(spark, data_dir, "documents")
     tasks = parsing_tasks(table_bytes(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism)
-    return docs if tasks is None else docs.repartition(tasks, "doc_id")
+    return docs if tasks is None else docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
 
 
 def rotating_weights(sources: list[str | None]) -> Weights:
