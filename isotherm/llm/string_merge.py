@@ -30,12 +30,18 @@ def unpack_strings(packed: bytes) -> Iterator[bytes]:
     return (content[start:end] for start, end in pairwise(edges.tolist()))
 
 
-def front_code(keys: Sequence[bytes]) -> bytes:
-    """Encode sorted keys as the length that each shares with the one before, and the rest of it."""
-    shared = [common_prefix(before, key) for before, key in pairwise([b"", *keys])]
+def front_code(keys: Sequence[bytes], shared: Sequence[int] | None = None) -> bytes:
+    """Encode sorted keys as the length that each has `shared` with the one before, and the rest of it."""
+    if shared is None:
+        shared = [common_prefix(before, key) for before, key in pairwise([b"", *keys])]
     return pack_strings([np.array(shared, np.uint32).tobytes(), *(key[known:] for key, known in zip(keys, shared))])
 
 
+def shared_among(shared: np.ndarray, chosen: Sequence[int]) -> list[int]:
+    """The shared lengths of a run that takes only some keys of another, found without reading any key."""
+    return [0, *np.minimum.reduceat(shared[1 : chosen[-1] + 1], np.array(chosen[:-1], int)).tolist()]
+
+
 def read_run[T](coded: bytes, payloads: Iterable[T]) -> Iterator[Entry[T]]:
     """Decode a front-coded run. The shared lengths come with it, so the merge need not find them again."""
     tails = unpack_strings(coded)

@@ -8,6 +8,10 @@ its last window ends and carries the bytes back to where its first window begins
 2. Each task sorts the suffixes of its texts and sends every bucket one front-coded run.
 3. Each bucket merges its runs in a loser tree, which yields its part of the suffix array and of the LCP array.
 4. Suffixes in an LCP interval of depth d repeat a window if they also agree on the `length - d` bytes before them.
+
+With very many buckets, runs would shrink to single suffixes, and a bucket would get a copy of a frequent suffix from
+every task. So the exchange has levels: a run goes to any one task of a group of buckets, which merges what it gets,
+keeps one of identical suffixes, and passes the result on to narrower groups.
 """
 
 import math
@@ -15,6 +19,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,17 +31,27 @@ from xxhash import xxh3_64_intdigest
 
 from isotherm.llm.documents import KEY, Store, annotate, attach, keyed_texts, scratch_tables
 from isotherm.llm.spans import SPAN_LIST, SPAN_ROWS, maximal_spans, outside, spans_by_document
-from isotherm.llm.string_merge import Entry, compress, front_code, merge_runs, pack_strings, read_run, unpack_strings
+from isotherm.llm.string_merge import (
+    Entry,
+    compress,
+    front_code,
+    merge_runs,
+    pack_strings,
+    read_run,
+    shared_among,
+    unpack_strings,
+)
 from isotherm.llm.tasks import Columns, as_columns, map_partitions, map_slices, rows_of
 from isotherm.llm.words import as_bytes, common_prefix, running_starts, winnow
 from isotherm.runtime.workspace import materialize
 
 # A suffix, the bytes before it (nearest first), and its position in the task's texts.
 Suffix = tuple[bytes, bytes, int]
-# The bytes before a suffix (nearest first), and its document's id and digest and its position there.
-Occurrence = tuple[bytes, int, int, int]
+# The bytes before a suffix (nearest first), its document's id and digest, its position there, and its bucket.
+Occurrence = tuple[bytes, int, int, int, int]
 
-_RUN_ROWS = "bucket int, suffixes binary, befores binary, places binary"
+# A run and the task that is to merge it. Without suffixes, `places` holds spans that are known to be repeated.
+_RUN_ROWS = "task int, suffixes binary, befores binary, places binary"
 _RUN_BYTES = 8 << 20
 _ANCHOR_BYTES = 32
 _SAMPLES_PER_BUCKET = 512
@@ -62,6 +77,27 @@ class Buckets:
     def of_window(self, window: bytes) -> int:
         return xxh3_64_intdigest(window) % self.count
 
+    def group_widths(self, fan_out: int) -> list[int]:
+        """How many buckets form a group at each level, down to one, if no task is to send to over `fan_out` groups."""
+        levels = 1
+        while fan_out**levels < self.count:
+            levels += 1
+        step = next(step for step in range(1, fan_out + 1) if step**levels >= self.count)
+        return [step**level for level in reversed(range(levels))]
+
+    def receiver(self, group: int, width: int, places: bytes) -> int:
+        """The task that gets a run. A group has as many tasks as buckets, so each gets a bucket's worth."""
+        first = group * width
+        return first + xxh3_64_intdigest(places) % min(width, self.count - first)
+
+
+def _pack_places(columns: Iterable[Iterable[int]]) -> bytes:
+    return compress(np.array(list(columns), np.int64).tobytes())
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.int64).reshape(4, -1)
+
 
 def _anchor_bytes(length: int) -> int:
     return min(_ANCHOR_BYTES, (length + 1) // 2)
@@ -109,45 +145,84 @@ def _without_copies(suffixes: Iterable[Suffix], is_repeated: np.ndarray) -> Iter
                 is_repeated[place - len(before) : place + len(key)] = True
 
 
-def _sorted_runs(batch: pa.RecordBatch, length: int, buckets: Buckets) -> Iterator[tuple]:
-    """One front-coded run per bucket, and one row without suffixes for the repeats found within the batch."""
+def _sorted_runs(batch: pa.RecordBatch, length: int, buckets: Buckets, width: int) -> Iterator[tuple]:
+    """One front-coded run per group of `width` buckets, and one row for the repeats found within the batch."""
     texts = as_bytes(batch["text"])
     starts = running_starts([len(text) + 1 for text in texts])
     anchor_bytes = _anchor_bytes(length)
 
-    def places(*positions: Iterable[int]) -> bytes:
+    def located(*positions: Iterable[int]) -> list[np.ndarray]:
         """The documents of the positions, and the positions within those."""
         columns = np.array(positions)
         owners = np.searchsorted(starts, columns[0], side="right") - 1
         keys = [batch[name].to_numpy()[owners] for name in KEY]
-        return compress(np.vstack([*keys, columns - starts[owners]]).tobytes())
+        return [*keys, *(columns - starts[owners])]
 
     is_repeated = np.zeros(starts[-1], bool)
-    runs: dict[int, list[Suffix]] = defaultdict(list)
+    runs: dict[int, list[tuple[*Suffix, int]]] = defaultdict(list)
     stretches = []
     for key, before, at in _without_copies(_anchored_suffixes(texts, length), is_repeated):
         anchor = key[:anchor_bytes]
         if xxh3_64_intdigest(anchor) in buckets.crowded:
             stretches.append((before[::-1] + key, at - len(before)))
         else:
-            runs[buckets.of_anchor(anchor)].append((key, before, at))
+            bucket = buckets.of_anchor(anchor)
+            runs[bucket // width].append((key, before, at, bucket))
     windows = (
         (stretch[shift : shift + length], b"", start + shift)
         for stretch, start in stretches
         for shift in range(len(stretch) - length + 1)
     )
     for window in _without_copies(windows, is_repeated):
-        runs[buckets.of_window(window[0])].append(window)
+        bucket = buckets.of_window(window[0])
+        runs[bucket // width].append((*window, bucket))
 
-    for bucket, run in runs.items():
-        keys, befores, positions = zip(*sorted(run))
-        yield bucket, front_code(keys), pack_strings(befores), places(positions)
+    for group, run in runs.items():
+        keys, befores, positions, destinations = zip(*sorted(run))
+        places = _pack_places([*located(positions), destinations])
+        yield buckets.receiver(group, width, places), front_code(keys), pack_strings(befores), places
     if is_repeated.any():
         edges = np.flatnonzero(np.diff(is_repeated, prepend=False))
-        settled = places(edges[::2], edges[1::2])
+        settled = _pack_places(located(edges[::2], edges[1::2]))
         yield buckets.of_window(settled), None, None, settled
 
 
+def _received(batches: Iterator[pa.RecordBatch]) -> tuple[Iterator[Entry[Occurrence]], list[bytes]]:
+    """A task's runs merged into one, and its settled spans. A retry merges alike, in whatever order they arrive."""
+    rows = [row[1:] for batch in batches for row in rows_of(batch)]
+    runs = [
+        read_run(suffixes, zip(unpack_strings(befores), *_unpack_places(places).tolist()))
+        for suffixes, befores, places in sorted(row for row in rows if row[0] is not None)
+    ]
+    return merge_runs(runs), [places for suffixes, _, places in rows if suffixes is None]
+
+
+def _relayed_runs(batches: Iterator[pa.RecordBatch], buckets: Buckets, width: int) -> Iterator[tuple]:
+    """Merge some runs of a group, settle identical suffixes, and split the rest among groups of `width` buckets."""
+    merged, settled = _received(batches)
+    entries = list(merged)
+    firsts: dict[tuple[bytes, bytes, int], int] = {}
+    groups: dict[int, list[int]] = defaultdict(list)
+    copies = set()
+    for rank, (_, key, (before, *_, bucket)) in enumerate(entries):
+        if (first := firsts.setdefault((key, before, bucket), rank)) == rank:
+            groups[bucket // width].append(rank)
+        else:
+            copies.update((first, rank))
+
+    shared = np.array([entry[0] for entry in entries], np.uint32)
+    for group, ranks in groups.items():
+        _, keys, occurrences = zip(*(entries[rank] for rank in ranks))
+        befores, *numbers = zip(*occurrences)
+        suffixes, places = front_code(keys, shared_among(shared, ranks)), _pack_places(numbers)
+        yield buckets.receiver(group, width, places), suffixes, pack_strings(befores), places
+    if copies:
+        repeated = (entries[rank][1:] for rank in copies)
+        spans = ((doc, digest, at - len(before), at + len(key)) for key, (before, doc, digest, at, _) in repeated)
+        settled.append(_pack_places(zip(*sorted(spans))))
+    yield from ((buckets.of_window(places), None, None, places) for places in settled)
+
+
 def _repeats_in_order(merged: Iterable[Entry[Occurrence]], length: int) -> Iterator[tuple[int, int, int, int]]:
     """Walk the LCP intervals of a suffix array from the inside out, and give the repeated span around each suffix."""
     anchor_bytes = _anchor_bytes(length)
@@ -177,21 +252,32 @@ def _repeats_in_order(merged: Iterable[Entry[Occurrence]], length: int) -> Itera
             elif shared >= anchor_bytes:
                 intervals.append((shared, members))
             else:
-                for (_, doc, digest, at), (back, forth) in reach.items():
+                for (_, doc, digest, at, _), (back, forth) in reach.items():
                     yield doc, digest, at - back, at + forth
                 reach.clear()
         previous = occurrence
 
 
 def _merge_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
-    runs = []
-    for _, suffixes, befores, places in (row for batch in batches for row in rows_of(batch)):
-        numbers = np.frombuffer(zstandard.decompress(places), np.int64)
-        if suffixes is None:
-            yield numbers.reshape(4, -1)
-        else:
-            runs.append(read_run(suffixes, zip(unpack_strings(befores), *numbers.reshape(3, -1).tolist())))
-    yield from as_columns(_repeats_in_order(merge_runs(runs), length))
+    merged, settled = _received(batches)
+    yield from map(_unpack_places, settled)
+    yield from as_columns(_repeats_in_order(merged, length))
+
+
+def _repeated_spans(texts: DataFrame, length: int, buckets: Buckets, fan_out: int) -> DataFrame:
+    plan = texts.sparkSession.sparkContext.broadcast(buckets)
+    widest, *narrower = buckets.group_widths(fan_out)
+
+    def sort(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return as_columns(_sorted_runs(batch, length, plan.value, widest))
+
+    def relay(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+        return as_columns(_relayed_runs(batches, plan.value, width))
+
+    runs = map_slices(texts, sort, _RUN_ROWS, _RUN_BYTES).repartitionById(buckets.count, "task")
+    for width in narrower:
+        runs = map_partitions(runs, partial(relay, width=width), _RUN_ROWS).repartitionById(buckets.count, "task")
+    return map_partitions(runs, partial(_merge_bucket, length=length), SPAN_ROWS)
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> Columns:
@@ -205,26 +291,24 @@ def _cut(texts: pa.Array, found: pa.Array) -> Columns:
     return list(zip(*rows))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, *, bucket_suffixes: int = 100_000) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 200, *, bucket_suffixes: int = 100_000, fan_out: int = 4096
+) -> DataFrame:
     """Remove every byte covered by a string of `length` UTF-8 bytes that also starts anywhere else in the corpus.
 
     All copies go, also overlapping ones and those in the same document; no match crosses documents. Adds `n_bytes`,
     `n_removed`, `spans` (the maximal removed runs), `kept_bytes`, and `kept_text`, which leaves out characters that
-    a cut has split. One task merges about `bucket_suffixes` suffixes.
+    a cut has split. One task merges about `bucket_suffixes` suffixes, and a sorted run is split at most `fan_out`
+    ways; neither changes the result. Like a stored table, `docs` must give a retried task its rows in the same order.
 
     Null, empty and shorter texts lose nothing. Ids play no part: a row with a null id is treated like any other,
     and a repeated row is a second place at which its strings start.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
-    spark = docs.sparkSession
-    with scratch_tables(spark, "suffix-dedup") as store:
-        plan = spark.sparkContext.broadcast(_plan_buckets(docs.select("text"), length, bucket_suffixes, store))
-        runs = map_slices(
-            keyed_texts(docs), lambda batch: as_columns(_sorted_runs(batch, length, plan.value)), _RUN_ROWS, _RUN_BYTES
-        )
-        by_bucket = runs.repartitionById(plan.value.count, "bucket")
-        spans = store(map_partitions(by_bucket, lambda batches: _merge_bucket(batches, length), SPAN_ROWS))
+    if length < 1 or fan_out < 2:
+        raise ValueError("length must be positive, and fan_out at least 2")
+    with scratch_tables(docs.sparkSession, "suffix-dedup") as store:
+        buckets = _plan_buckets(docs.select("text"), length, bucket_suffixes, store)
+        spans = store(_repeated_spans(keyed_texts(docs), length, buckets, fan_out))
         found = materialize(spans_by_document(spans))
 
     schema = f"n_removed long, spans {SPAN_LIST}, kept_bytes binary, kept_text string"

@@ -2,16 +2,19 @@
 
 import hashlib
 import os
+from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from isotherm.llm import string_merge, suffix_dedup
 from isotherm.llm.queries import repeated_bytes
-from isotherm.llm.string_merge import front_code, merge_runs, read_run
-from isotherm.llm.suffix_dedup import remove_repeated_bytes
+from isotherm.llm.string_merge import front_code, merge_runs, read_run, shared_among
+from isotherm.llm.suffix_dedup import Buckets, remove_repeated_bytes
 from isotherm.llm.words import common_prefix
 from tests.llm import brute_force
 from tests.llm.building import archived_texts, by_id, corpus, patchwork, text
@@ -35,6 +38,15 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     assert merged(runs) == list(zip(shared, keys, keys))
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.text("ab", max_size=7).map(str.encode), min_size=1), st.data())
+def test_a_part_of_a_run_inherits_its_common_prefixes(run, data):
+    shared, keys, _ = zip(*merged([run]))
+    chosen = sorted(data.draw(st.sets(st.integers(0, len(keys) - 1), min_size=1)))
+    part = [keys[rank] for rank in chosen]
+    assert front_code(part, shared_among(np.array(shared), chosen)) == front_code(part)
+
+
 def test_the_merge_never_compares_a_known_prefix_again(monkeypatch):
     runs = [sorted(b"x" * 500 + text((run, n), 3).encode() for n in range(40)) for run in range(7)]
     coded = [list(read_run(front_code(run), run)) for run in runs]
@@ -55,6 +67,37 @@ def test_overlapping_repeats_of_every_shape(spark, length):
     assert_like_brute_force(spark, [*texts, "ab" * 300, "é" * 101, None, ""], length, bucket_suffixes=50)
 
 
+@pytest.mark.parametrize(("length", "fan_out"), [(9, 3), (200, 6)])
+def test_an_exchange_in_several_levels_finds_the_same_repeats(spark, length, fan_out):
+    texts = patchwork(length, 60, [text(piece, length // 2 + 2) for piece in range(25)])
+    framed = [f"{text(n, 1)} {text('passage', 26)} {text(-n, 1)}" for n in range(1, 20)]
+    assert_like_brute_force(spark, [*texts, *texts[:9], *framed, None], length, bucket_suffixes=200, fan_out=fan_out)
+
+
+@pytest.mark.parametrize(("count", "widths"), [(1, [1]), (10, [1]), (11, [4, 1]), (1000, [100, 10, 1])])
+def test_the_exchange_has_no_more_levels_than_its_fan_out_needs(count, widths):
+    assert Buckets([], count, frozenset(), count).group_widths(10) == widths
+
+
+def test_a_text_that_every_task_has_is_thinned_out_on_its_way_in_any_order_of_arrival():
+    buckets, copied = Buckets([], 16, frozenset(), 16), text("copied", 60)
+
+    def exchange(rows) -> list[pa.RecordBatch]:
+        by_task = defaultdict(list)
+        for row in rows:
+            by_task[row[0]].append(row)
+        return [pa.record_batch(list(zip(*own)), names=list("tsbp")) for own in by_task.values()]
+
+    def relayed(rows) -> set[tuple]:
+        return {row for batch in exchange(rows) for row in suffix_dedup._relayed_runs([batch], buckets, 1)}
+
+    tasks = [pa.record_batch({"id": [n], "digest": [0], "text": [copied]}) for n in range(200)]
+    sent = [row for batch in tasks for row in suffix_dedup._sorted_runs(batch, 200, buckets, 4)]
+    assert max(map(len, exchange(sent))) < 100
+    assert max(map(len, exchange(row for row in relayed(sent) if row[1]))) <= 4
+    assert relayed(sent) == relayed(reversed(sent))
+
+
 def test_a_repeat_must_reach_the_length_and_cannot_cross_documents(spark):
     enough, short, split = (text(seed, 60).encode("ascii", "ignore").decode() for seed in range(3))
     texts = [f"<{enough[:200]}>", f"[{enough[:200]}]", f"<{short[:199]}>", f"[{short[:199]}]"]
