@@ -1,6 +1,7 @@
 """Small-file operations on whatever file system Spark is configured for."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _local_file(spark: SparkSession, path: str) -> Path | None:
+    """The file behind a path on a mounted file system; None for any other."""
+    file_system, location = locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    if file := _local_file(spark, path):
+        return file.read_bytes().decode()
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
@@ -50,7 +60,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file under a draft name and rename it, so that no reader sees half of it."""
-    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    suffix = f".{uuid.uuid4().hex}.draft"
+    if file := _local_file(spark, path):
+        # Hadoop would delete the old file before it renames the new one, and a crash in between would leave neither.
+        file.parent.mkdir(parents=True, exist_ok=True)
+        draft = file.with_name(file.name + suffix)
+        draft.write_bytes(text.encode())
+        draft.replace(file)
+        return
+    file_system, draft = locate(spark, path + suffix)
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))

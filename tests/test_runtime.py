@@ -1,5 +1,6 @@
 """Working storage, small files and session settings."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -61,6 +62,23 @@ def test_a_small_file_is_replaced_without_leaving_a_draft(spark, tmp_path):
     assert not list(tmp_path.glob("new/*draft*"))
 
 
+def test_a_small_file_is_there_and_whole_at_every_moment_of_its_replacement(spark, tmp_path):
+    note, texts = tmp_path / "a note", ["first", "second"]
+    files.write_text(spark, f"file:{note}", texts[0])
+    with ThreadPoolExecutor() as pool:
+        replacing = pool.submit(lambda: [files.write_text(spark, str(note), text) for text in texts * 10])
+        while not replacing.done():
+            assert note.read_text() in texts
+        replacing.result()
+
+
+def test_a_small_file_is_also_replaced_by_way_of_hadoop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_local_file", lambda *_: None)
+    for text in ("a longer first text", "20 °C"):
+        files.write_text(spark, str(tmp_path / "note"), text)
+        assert files.read_text(spark, str(tmp_path / "note")) == text
+
+
 def test_defaults_yield_to_the_session_and_are_taken_back(spark):
     chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
     with default_settings(spark, {chosen: "3", open_setting: "1"}):
