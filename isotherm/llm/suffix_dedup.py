@@ -264,7 +264,12 @@ def _merge_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Co
     yield from as_columns(_repeats_in_order(merged, length))
 
 
-def _repeated_spans(texts: DataFrame, length: int, buckets: Buckets, fan_out: int) -> DataFrame:
+def _exchanged_runs(texts: DataFrame, length: int, buckets: Buckets, fan_out: int) -> DataFrame:
+    """The runs, with one partition per bucket.
+
+    Where a suffix travels depends on the texts beside it. So each task puts its texts in order first, and one that
+    is retried sends the receivers that still wait exactly what the lost one had for them.
+    """
     plan = texts.sparkSession.sparkContext.broadcast(buckets)
     widest, *narrower = buckets.group_widths(fan_out)
 
@@ -274,10 +279,11 @@ def _repeated_spans(texts: DataFrame, length: int, buckets: Buckets, fan_out: in
     def relay(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
         return as_columns(_relayed_runs(batches, plan.value, width))
 
-    runs = map_slices(texts, sort, _RUN_ROWS, _RUN_BYTES).repartitionById(buckets.count, "task")
+    ordered = texts.sortWithinPartitions(*KEY)
+    runs = map_slices(ordered, sort, _RUN_ROWS, _RUN_BYTES).repartitionById(buckets.count, "task")
     for width in narrower:
         runs = map_partitions(runs, partial(relay, width=width), _RUN_ROWS).repartitionById(buckets.count, "task")
-    return map_partitions(runs, partial(_merge_bucket, length=length), SPAN_ROWS)
+    return runs
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> Columns:
@@ -299,7 +305,7 @@ def remove_repeated_bytes(
     All copies go, also overlapping ones and those in the same document; no match crosses documents. Adds `n_bytes`,
     `n_removed`, `spans` (the maximal removed runs), `kept_bytes`, and `kept_text`, which leaves out characters that
     a cut has split. One task merges about `bucket_suffixes` suffixes, and a sorted run is split at most `fan_out`
-    ways; neither changes the result. Like a stored table, `docs` must give a retried task its rows in the same order.
+    ways; neither changes the result.
 
     Null, empty and shorter texts lose nothing. Ids play no part: a row with a null id is treated like any other,
     and a repeated row is a second place at which its strings start.
@@ -308,7 +314,8 @@ def remove_repeated_bytes(
         raise ValueError("length must be positive, and fan_out at least 2")
     with scratch_tables(docs.sparkSession, "suffix-dedup") as store:
         buckets = _plan_buckets(docs.select("text"), length, bucket_suffixes, store)
-        spans = store(_repeated_spans(keyed_texts(docs), length, buckets, fan_out))
+        runs = _exchanged_runs(keyed_texts(docs), length, buckets, fan_out)
+        spans = store(map_partitions(runs, partial(_merge_bucket, length=length), SPAN_ROWS))
         found = materialize(spans_by_document(spans))
 
     schema = f"n_removed long, spans {SPAN_LIST}, kept_bytes binary, kept_text string"

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from isotherm.llm import string_merge, suffix_dedup
+from isotherm.llm.documents import keyed_texts
 from isotherm.llm.queries import repeated_bytes
 from isotherm.llm.string_merge import front_code, merge_runs, read_run, shared_among
 from isotherm.llm.suffix_dedup import Buckets, remove_repeated_bytes
@@ -98,6 +99,16 @@ def test_a_text_that_every_task_has_is_thinned_out_on_its_way_in_any_order_of_ar
     assert relayed(sent) == relayed(reversed(sent))
 
 
+def test_a_retried_task_sends_the_same_runs_in_whatever_order_it_gets_its_texts(spark):
+    texts, buckets = [(n, text(n % 3, 60)) for n in range(9)], Buckets([], 4, frozenset(), 4)
+
+    def sent(rows) -> set[tuple]:
+        docs = corpus(spark, dict(rows), tasks=1)
+        return set(map(tuple, suffix_dedup._exchanged_runs(keyed_texts(docs), 200, buckets, 4).collect()))
+
+    assert sent(texts) == sent(reversed(texts)) != set()
+
+
 def test_a_repeat_must_reach_the_length_and_cannot_cross_documents(spark):
     enough, short, split = (text(seed, 60).encode("ascii", "ignore").decode() for seed in range(3))
     texts = [f"<{enough[:200]}>", f"[{enough[:200]}]", f"<{short[:199]}>", f"[{short[:199]}]"]
