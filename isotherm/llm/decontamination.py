@@ -31,6 +31,9 @@ from isotherm.runtime.workspace import materialize
 _LEAK_ROWS = "id long, digest long, item_id long, cosine double, overlap double"
 _QUERIES_PER_PRODUCT = 1024
 
+# Among so few passages, the benchmark shapes the latent space without any extra weight.
+_FEW_PASSAGES = 20_000
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -42,7 +45,7 @@ class LeakSearch:
     prove nothing. It must have the item's words in that sense too, and an item without an answer is its own.
 
     Words are hashed to `terms` and reduced to `rank` dimensions. The IDF counts all passages; the SVD is fitted on
-    about `fit_passages` of the corpus and at most as many of the benchmark. About `block_bytes` of items are
+    all passages of every distinct text of the corpus and the benchmark. About `block_bytes` of items are
     broadcast for one pass over the corpus.
     """
 
@@ -53,7 +56,6 @@ class LeakSearch:
     min_item_words: int = 5
     terms: int = 1 << 15
     rank: int = 64
-    fit_passages: int = 20_000
     block_bytes: int = 4 << 20
     seed: int = 0
 
@@ -152,17 +154,17 @@ class _ItemBlock:
             yield *(batch[name][text].as_py() for name in KEY), self.items[number].item_id, cosine, overlap
 
 
-def _hashed_sample(texts: DataFrame, share: float, seed: int) -> DataFrame:
-    return texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 40)) < share * (1 << 40))
-
+def _fit_space(corpus: DataFrame, items: DataFrame, search: LeakSearch) -> LatentSpace:
+    """The space of all the texts. Copies count once in the SVD, so that they cannot take up its directions.
 
-def _fit_space(corpus: DataFrame, items: DataFrame, item_bytes: int, search: LeakSearch, store: Store) -> LatentSpace:
+    The items together weigh about as much as a large corpus, which would otherwise drown them out and hide rewordings.
+    """
     idf, passages = inverse_passage_frequencies(corpus.union(items), search.terms)
-    most_item_passages = item_bytes / (2 * PASSAGE_WORDS)
-    sample = _hashed_sample(corpus, search.fit_passages / max(passages, 1), search.seed).union(
-        _hashed_sample(items, search.fit_passages / most_item_passages, search.seed)
-    )
-    _, singular_vectors = randomised_svd(store(sample.distinct()), idf, search.rank, seed=search.seed)
+    _, item_passages = inverse_passage_frequencies(items.distinct(), search.terms)
+    item_weight = 1 + max(passages - _FEW_PASSAGES, 0) / max(item_passages, 1)
+    texts = corpus.withColumn("weight", F.lit(1.0)).union(items.withColumn("weight", F.lit(item_weight)))
+    distinct = texts.groupBy("text").agg(F.max("weight").alias("weight"))
+    _, singular_vectors = randomised_svd(distinct, idf, search.rank, weight_column="weight", seed=search.seed)
     return LatentSpace.of(idf, singular_vectors)
 
 
@@ -192,7 +194,7 @@ def flag_contamination(
         item_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
         leaks = small_frame(spark, [], _LEAK_ROWS)
         if blocks := math.ceil(item_bytes / search.block_bytes):
-            space = _fit_space(docs.select("text"), items.select("text"), item_bytes, search, store)
+            space = _fit_space(docs.select("text"), items.select("text"), search)
             for number in range(blocks):
                 rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
                 leaks = leaks.union(_leaks_of_block(keyed_texts(docs), _ItemBlock(rows, space, search), store))

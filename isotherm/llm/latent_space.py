@@ -1,18 +1,24 @@
 """Latent semantic analysis of short passages: hashed TF-IDF, reduced by a distributed randomised SVD."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from isotherm.llm.tasks import sum_arrays
+from isotherm.llm.documents import scratch_tables
+from isotherm.llm.tasks import Columns, map_slices, slices, sum_arrays, sum_by_partition
 from isotherm.llm.words import Words, folded, running_starts
 
 PASSAGE_WORDS = 16
 
 _PASSAGES_PER_SLAB = 2048
+_PASSAGES_PER_ROW = 32
+
+# A task of the SVD sends a whole matrix of terms, so it should cover far more than that: up to about 100 MB of text.
+_ROWS_PER_TASK = 1 << 15
 
 
 class Passages:
@@ -86,25 +92,81 @@ def inverse_passage_frequencies(texts: DataFrame, terms: int) -> tuple[np.ndarra
     return idf, int(counts[0])
 
 
-def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times the basis, for the matrix A of the texts' unit TF-IDF passages. A is never stored."""
-    shared = texts.sparkSession.sparkContext.broadcast((basis * idf[:, None]).astype(np.float32))
+def _packed_type(terms: int) -> np.dtype:
+    return np.dtype([("terms", np.min_scalar_type(terms), PASSAGE_WORDS), ("weight", np.float32)])
+
+
+def _packed_passages(texts: DataFrame, terms: int) -> DataFrame:
+    """The terms of all passages of all texts, each with its text's `weight`, a few passages to a row."""
+
+    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+        passages = Passages(batch["text"], terms)
+        weights = batch["weight"].to_numpy()[passages.owners]
+        for first, slab in passages.slabs():
+            packed = np.empty(len(slab), _packed_type(terms))
+            packed["terms"], packed["weight"] = slab, weights[first : first + len(slab)]
+            starts = range(0, len(slab), _PASSAGES_PER_ROW)
+            yield [[packed[start : start + _PASSAGES_PER_ROW].tobytes() for start in starts]]
+
+    return map_slices(texts, pack, "packed binary")
 
-    def product(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(shared.value.shape[::-1], np.float32)
-        for _, terms in Passages(batch["text"], len(idf)).slabs():
-            repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            projected = _sum_of_rows(shared.value, terms) / (repeats * idf[terms] ** 2).sum(axis=1, keepdims=True)
-            for sums, column in zip(total, projected.T.astype(np.float32)):
-                np.add.at(sums, terms.ravel(), np.repeat(column, PASSAGE_WORDS))
+
+def _unpacked_slabs(rows: pa.Array, terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A bounded number of packed passages at a time: a column of terms for each, and their weights."""
+    passages = np.frombuffer(b"".join(rows.to_pylist()), _packed_type(terms))
+    for first in range(0, len(passages), _PASSAGES_PER_SLAB):
+        slab = passages[first : first + _PASSAGES_PER_SLAB]
+        yield slab["terms"].T.astype(np.intp, order="C"), slab["weight"]
+
+
+def _sum_projections(
+    passages: DataFrame, idf: np.ndarray, basis: np.ndarray, add: Callable[..., None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """One pass over packed passages, in which `add(total, terms, projected, lengths)` puts each slab into a sum.
+
+    `projected` has a column for each TF-IDF passage, with its products with the basis. Divided by its number in
+    `lengths`, a passage becomes a row of the matrix A: a unit vector times the root of its weight.
+    """
+    shared = passages.sparkSession.sparkContext.broadcast((basis * idf[:, None]).astype(np.float32))
+
+    def slice_sum(rows: pa.Array) -> np.ndarray:
+        total = np.zeros(shape, np.float32)
+        for terms, weights in _unpacked_slabs(rows, len(idf)):
+            repeats = (terms[:, None] == terms).sum(axis=0, dtype=np.uint8)
+            lengths = np.sqrt((repeats * idf[terms] ** 2).sum(axis=0) / weights)
+            add(total, terms, _sum_of_rows(shared.value, terms.T).T, lengths)
         return total
 
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (slice_sum(batch["packed"][part]) for batch in batches for part in slices(batch["packed"]))
+
     try:
-        return sum_arrays(texts, product, basis.shape[::-1]).T * idf[:, None]
+        return sum_by_partition(passages, sums, shape)
     finally:
         shared.destroy()
 
 
+def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """AᵀA times the basis, for the matrix A of the weighted TF-IDF passages."""
+
+    def add(total: np.ndarray, terms: np.ndarray, projected: np.ndarray, lengths: np.ndarray) -> None:
+        # Without the cast, the values keep the unpickled dtype of the broadcast, and `add.at` is ten times slower.
+        for sums, values in zip(total, (projected / lengths**2).astype(np.float32, order="C")):
+            np.add.at(sums, terms.ravel(), np.tile(values, PASSAGE_WORDS))
+
+    return _sum_projections(passages, idf, basis, add, basis.shape[::-1]).T * idf[:, None]
+
+
+def _projected_gram(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The small Gram matrix of A times the basis, which needs no sum for each term."""
+
+    def add(total: np.ndarray, _: np.ndarray, projected: np.ndarray, lengths: np.ndarray) -> None:
+        unit = projected / lengths
+        total += unit @ unit.T
+
+    return _sum_projections(passages, idf, basis, add, (basis.shape[1],) * 2).astype(float)
+
+
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     """An orthonormal basis of a tall matrix's columns, from their small Gram matrix."""
     matrix = matrix.astype(float)
@@ -114,15 +176,29 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
 
 
 def randomised_svd(
-    texts: DataFrame, idf: np.ndarray, rank: int, *, oversampling: int = 8, power_steps: int = 1, seed: int = 0
+    texts: DataFrame,
+    idf: np.ndarray,
+    rank: int,
+    *,
+    weight_column: str | None = None,
+    oversampling: int = 8,
+    power_steps: int = 1,
+    seed: int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of the passage matrix (Halko et al., 2011).
 
-    Every step is one distributed pass over the texts. Only matrices of terms by `rank + oversampling` are collected.
+    The texts are read once, and their passages stored as terms. Every step is one distributed pass over all of those.
+    Only matrices of terms by `rank + oversampling` are collected. A text counts as often as its positive weight says.
     """
+    spark = texts.sparkSession
+    weight = F.col(weight_column) if weight_column else F.lit(1)
+    weighted = texts.select("text", weight.cast("float").alias("weight"))
     basis = _orthonormal(np.random.default_rng(seed).standard_normal((len(idf), rank + oversampling)))
-    for _ in range(power_steps):
-        basis = _orthonormal(_gram_product(texts, idf, basis))
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, basis))
+    with scratch_tables(spark, "passages") as store:
+        passages, cores = store(_packed_passages(weighted, len(idf))), spark.sparkContext.defaultParallelism
+        passages = passages.coalesce(cores * (passages.count() // (cores * _ROWS_PER_TASK) + 1))
+        for _ in range(power_steps):
+            basis = _orthonormal(_gram_product(passages, idf, basis))
+        squares, rotation = np.linalg.eigh(_projected_gram(passages, idf, basis))
     leading = np.argsort(-squares)[:rank]
     return np.sqrt(np.maximum(squares[leading], 0)), basis @ rotation[:, leading]

@@ -43,6 +43,16 @@ def archived_texts(data_dir: str) -> dict[int, str]:
     return table(data_dir, "documents").set_index("doc_id").text.to_dict()
 
 
+def rare_leaks(count: int) -> tuple[list[str], list[tuple[int, str]]]:
+    """The texts of a large corpus and the items of a large benchmark. Text `n` is item `n`, for `n` below `count`.
+
+    The words of each such leak stand nowhere else, so a latent space only knows them if it has seen that very text.
+    """
+    leaks = [" ".join(f"term{n}x{place}" for place in range(8)) for n in range(count)]
+    texts = [*leaks, *(f"{n} {'a b c d ' * 4_000}" for n in range(100))]
+    return texts, list(enumerate([*leaks, *(f"{n} {'unrelated' * 2_000}" for n in range(100, 250))]))
+
+
 def patchwork(seed: int, count: int, pieces: list[str]) -> list[str]:
     """Texts glued together from random stretches of a few pieces, so that they overlap in every way."""
     source = random.Random(seed)

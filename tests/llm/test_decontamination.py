@@ -13,7 +13,7 @@ from isotherm.llm.latent_space import Passages, inverse_passage_frequencies, ran
 from isotherm.llm.queries import benchmark_leaks
 from isotherm.runtime.frames import small_frame
 from tests.llm import brute_force
-from tests.llm.building import archived_texts, by_id, corpus, prose, table, text
+from tests.llm.building import archived_texts, by_id, corpus, prose, rare_leaks, table, text
 
 ITEMS = "item_id long, text string, solution string"
 
@@ -49,6 +49,17 @@ def test_the_distributed_svd_finds_the_leading_directions_of_the_dense_one(spark
     assert np.linalg.svd(exact_vectors[:4] @ vectors, compute_uv=False).min() > 0.999
 
 
+def test_a_weighted_text_counts_in_the_svd_like_so_many_copies(spark):
+    rows = [(text(n, 5 + n), 1 + n % 4) for n in range(40)]
+    copies = corpus(spark, [own for own, weight in rows for _ in range(weight)])
+    idf, _ = inverse_passage_frequencies(copies, 256)
+    weighted = small_frame(spark, rows, "text string, times int")
+    values, vectors = randomised_svd(weighted, idf, 4, weight_column="times")
+    expected_values, expected_vectors = randomised_svd(copies, idf, 4)
+    np.testing.assert_allclose(values, expected_values, rtol=1e-4)
+    np.testing.assert_allclose(vectors @ vectors.T, expected_vectors @ expected_vectors.T, atol=1e-4)
+
+
 @pytest.mark.parametrize("block_bytes", [4_000, 1 << 20])
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark, block_bytes):
     items = [(n, text(("item", n), 40), f"result {n}77") for n in range(30)]
@@ -76,6 +87,27 @@ def test_odd_items(spark):
     assert by_id(flagged, "contaminated", "item_ids") == {0: (False, []), 1: (True, []), 2: (True, [6])}
 
 
+def test_leaks_with_rare_words_are_found_however_large_corpus_and_benchmark_are(spark):
+    texts, items = rare_leaks(30)
+    flagged = flag_contamination(corpus(spark, texts), small_frame(spark, items, "item_id long, text string"))
+    assert by_id(flagged.where("contaminated"), "item_ids", "overlap") == {n: ([n], 1.0) for n in range(30)}
+
+
+def test_a_large_corpus_does_not_drown_out_reworded_items(spark):
+    vocabulary, shares = np.array(prose("vocabulary", 5_000)), 1 / np.arange(1, 5_001)
+    words = np.random.default_rng(0).choice(vocabulary, (3_200, 1_000), p=shares / shares.sum())
+    items = [" ".join(row[:30]) for row in words[:100]]
+    leaks = [
+        " ".join([*row[: 20 + n], reworded(item, 0.3, n), *row[-20:]])
+        for n, (item, row) in enumerate(zip(items, words[100:200]))
+    ]
+    docs = corpus(spark, [*leaks, *(" ".join(row.tolist()) for row in words[200:])])
+    flagged = flag_contamination(docs, small_frame(spark, enumerate(items), "item_id long, text string"))
+    found = by_id(flagged.where("contaminated"), "item_ids")
+    assert all(item_ids == [doc_id] for doc_id, item_ids in found.items())
+    assert len(found) >= 0.97 * len(leaks)
+
+
 def test_retrieval_finds_nearly_all_paraphrases_that_checking_every_passage_finds(spark, small_archive):
     items = table(small_archive, "benchmark").text.tolist()
     hosts = [words for text in archived_texts(small_archive).values() if len(words := text.split()) < 300][:100]
