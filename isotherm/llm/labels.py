@@ -1,9 +1,13 @@
-"""Folds and bounded training samples of labelled documents."""
+"""Folds and training sets of labelled documents."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.llm.documents import Store
+
+_BITMAP_SLOTS = 1 << 25
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id lies in no fold."""
@@ -17,6 +21,28 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return per_id.agg(F.min("label").alias("label"), F.max("label").alias("top")).where("label = top").drop("top")
 
 
+def _possibly_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All documents with a chosen `doc_id`, and those that share a slot with one in a broadcast bitmap of 4 MB."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_SLOTS)) + 1
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = chosen.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return docs.join(F.broadcast(bitmaps), (bucket == F.col("bucket")) & (F.getbit(byte, bit % 8) == 1), "semi")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, store: Store) -> DataFrame:
+    """The distinct pairs of `text` and `label` of all labelled ids, stored.
+
+    Labels and copies are settled on ids and digests first, so that no text is shuffled twice, and few unneeded ones.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    known = texts.drop("text").join(binary_labels(labels, column), "doc_id")
+    firsts = store(known.groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id")))
+    pairs = _possibly_among(texts, firsts).join(firsts, ["doc_id", "digest"])
+    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id", "digest"))
+    return store(pairs.withColumn("copy", copy).where("copy = 1").select("text", "label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_documents: int) -> DataFrame:
     """The distinct pairs of `text` and `label` of at most `max_documents` ids, which are chosen by their hash."""
     texts = docs.select("doc_id", "text")

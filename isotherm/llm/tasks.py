@@ -125,6 +125,19 @@ def sum_arrays(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]
     return sum_by_partition(rows, lambda batches: map(function, _sliced(batches, SLICE_BYTES)), shape)
 
 
+def sum_vectors(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Add up the short vectors that the function makes of every batch of narrow rows, in double precision.
+
+    Nothing is shuffled and one sum per core is collected, which suits the many passes of an iterative fit.
+    """
+
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield [[sum(map(function, batches), np.zeros(size)).tobytes()]]
+
+    sums = map_partitions(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), task_sum, "total binary")
+    return sum((np.frombuffer(row.total) for row in sorted(sums.collect())), np.zeros(size))
+
+
 def sum_by_partition(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:

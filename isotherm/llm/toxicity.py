@@ -6,6 +6,7 @@ words insult depends on the corpus and its languages, so these words and stems a
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.documents import annotate, scratch_tables
+from isotherm.llm.documents import Store, annotate, scratch_tables
 from isotherm.llm.grammar import ENGLISH_CUES, Token, Transducer, clause_grammar
-from isotherm.llm.labels import labelled_sample, logistic
-from isotherm.llm.tasks import Columns, map_slices
+from isotherm.llm.labels import labelled_texts, logistic
+from isotherm.llm.tasks import Columns, map_slices, sum_vectors
 from isotherm.llm.words import Words, folded
 
 # Plain English insults, which count as such unless the labels say otherwise.
@@ -25,6 +26,7 @@ ENGLISH_INSULTS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot",
 _STEM_LENGTHS = range(3, 9)
 _COUNTING_SLICE_BYTES = 4 << 20
 _FITTING_STEPS = 50
+_SETTLED_STEP = 1e-9
 
 # A pattern is a candidate if toxic texts use it this many times as often as clean ones, and that is unlikely by chance.
 # One text counts for a few uses at most, however often it repeats itself.
@@ -115,7 +117,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.nda
         yield distinct, cells >> 32, cells & 0xFFFFFFFF, counts
 
 
-def _candidate_patterns(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
+def _candidate_patterns(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The patterns that lean towards toxic texts most clearly beyond chance."""
 
     def count_uses(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -123,7 +125,7 @@ def _candidate_patterns(sample: DataFrame, toxic_share: float, limit: int) -> li
             uses, is_toxic = np.minimum(counts, _USES_PER_TEXT), batch["label"].to_numpy()[texts]
             yield patterns, np.bincount(numbers, uses * is_toxic), np.bincount(numbers, uses * (1 - is_toxic))
 
-    counts = map_slices(sample, count_uses, "pattern string, toxic double, clean double", _COUNTING_SLICE_BYTES)
+    counts = map_slices(labelled, count_uses, "pattern string, toxic double, clean double", _COUNTING_SLICE_BYTES)
     toxic, clean = F.col("toxic"), F.col("clean")
     surprise = toxic * F.log(toxic / (toxic + clean) / toxic_share) + F.coalesce(
         clean * F.log(clean / (toxic + clean) / (1 - toxic_share)), F.lit(0.0)
@@ -139,13 +141,26 @@ def _candidate_patterns(sample: DataFrame, toxic_share: float, limit: int) -> li
     return [row.pattern for row in best.collect()]
 
 
-def _fit_severities(sample: DataFrame, priors: dict[str, float], n_toxic: int, n_texts: int) -> dict[str, float]:
+def _credits(chance: np.ndarray, unexplained: float, batch: pa.RecordBatch) -> np.ndarray:
+    """How often each pattern is expected to have made a batch's texts toxic, and then how many texts they explain."""
+    example = pc.list_parent_indices(batch["matches"]).to_numpy()
+    pattern, count = (column.to_numpy() for column in pc.list_flatten(batch["matches"]).flatten())
+    severity = np.bincount(example, -count * np.log1p(-chance)[pattern])
+    toxic_chance = 1 - (1 - unexplained) * np.exp(-severity)
+    credit = np.bincount(pattern, count * chance[pattern] / toxic_chance[example], len(chance))
+    return np.append(credit, np.sum(1 - unexplained / toxic_chance))
+
+
+def _fit_severities(
+    labelled: DataFrame, priors: dict[str, float], n_toxic: int, n_texts: int, store: Store
+) -> dict[str, float]:
     """Fit a noisy-or by expectation-maximisation: each occurrence of a pattern makes its text toxic by some chance.
 
     A word that merely accompanies insults explains no further text, and its chance decays to nothing. The severity
-    is the negative log-chance of staying harmless, so severities add up.
+    is the negative log-chance of staying harmless, so severities add up. Each step is one distributed pass over the
+    matches of all toxic texts.
     """
-    places = {pattern: place for place, pattern in enumerate(priors)}
+    places, size = {pattern: place for place, pattern in enumerate(priors)}, len(priors)
 
     def matches(batch: pa.RecordBatch) -> Iterator[Columns]:
         for patterns, texts, numbers, counts in _occurrences(batch["text"]):
@@ -153,36 +168,44 @@ def _fit_severities(sample: DataFrame, priors: dict[str, float], n_toxic: int, n
             hits = found >= 0
             yield batch["example"].take(texts[hits]), batch["label"].take(texts[hits]), found[hits], counts[hits]
 
-    examples = sample.withColumn("example", F.xxhash64("text", "label"))
-    cells = map_slices(examples, matches, "example long, label int, pattern long, count long").toArrow()
-    cells = cells.sort_by([("example", "ascending"), ("pattern", "ascending")])
-    example, label, pattern, count = (column.to_numpy() for column in cells.columns)
-    occurrences = np.bincount(pattern, count, len(priors))
-    example, pattern, count = (column[label == 1] for column in (example, pattern, count))
-    example = np.unique(example, return_inverse=True)[1]
+    examples = labelled.withColumn("example", F.xxhash64("text", "label"))
+    cells = store(map_slices(examples, matches, "example long, label int, pattern long, count long"))
+    occurrences = sum_vectors(cells, lambda batch: np.bincount(batch["pattern"], batch["count"], size), size)
+    toxic = cells.where("label = 1").groupBy("example")
+    toxic = toxic.agg(F.sort_array(F.collect_list(F.struct("pattern", "count"))).alias("matches"))
+    toxic = store(toxic.sortWithinPartitions("example").select("matches"))
 
     prior = np.array(list(priors.values()))
     chance, unexplained = np.maximum(prior, 0.1), 0.01
     for _ in range(_FITTING_STEPS):
-        severity = np.bincount(example, -count * np.log1p(-chance)[pattern], n_toxic)
-        toxic_chance = 1 - (1 - unexplained) * np.exp(-severity)
-        credit = np.bincount(pattern, count * chance[pattern] / toxic_chance[example], len(priors))
+        sums = sum_vectors(toxic, partial(_credits, chance, unexplained), size + 1)
+        credit, explained = sums[:-1], sums[-1]
         chance = (credit + _PRIOR_OCCURRENCES * prior) / (occurrences + _PRIOR_OCCURRENCES)
-        unexplained = (np.sum(unexplained / toxic_chance) + 1) / (n_texts + 2)
+        unexplained = (n_toxic - explained + 1) / (n_texts + 2)
     return {name: float(-np.log1p(-value)) for name, value in zip(priors, chance) if value >= 0.01}
 
 
-def _calibrate(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
+def _newton_system(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """The curvature of a batch's log-likelihood and, in one more row, its slope. A row stands for `count` texts."""
+    evidence, n_words, labels, count = (batch[name].to_numpy() for name in ("evidence", "n_words", "label", "count"))
+    inputs = _calibration_inputs(evidence, n_words)
+    predicted = logistic(inputs @ weights)
+    curvature = (inputs.T * (count * predicted * (1 - predicted))) @ inputs
+    return np.append(curvature, inputs.T @ (count * (labels - predicted)))
+
+
+def _calibrate(labelled: DataFrame, model: ToxicityModel, store: Store) -> tuple[float, ...]:
     """Logistic regression by Newton's method, with a ridge penalty that pulls towards the prior calibration."""
-    read = annotate(sample, model.read_clauses, "evidence double, matched long, n_words long")
-    table = read.select("evidence", "n_words", "label").toArrow()
-    evidence, n_words, labels = (column.to_numpy() for column in table.columns)
-    inputs, prior = _calibration_inputs(evidence, n_words), np.array(_PRIOR_CALIBRATION)
-    weights = np.zeros_like(prior)
+    read = annotate(labelled, model.read_clauses, "evidence double, matched long, n_words long")
+    outcomes = store(read.groupBy("evidence", "n_words", "label").count())
+    prior, size = np.array(_PRIOR_CALIBRATION), len(_PRIOR_CALIBRATION)
+    weights = np.zeros(size)
     for _ in range(_FITTING_STEPS):
-        predicted = logistic(inputs @ weights)
-        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + np.eye(len(prior))
-        weights += np.linalg.solve(curvature, inputs.T @ (labels - predicted) - (weights - prior))
+        system = sum_vectors(outcomes, partial(_newton_system, weights), (size + 1) * size).reshape(-1, size)
+        step = np.linalg.solve(system[:-1] + np.eye(size), system[-1] - (weights - prior))
+        weights += step
+        if np.abs(step).max() < _SETTLED_STEP:
+            break
     return tuple(weights.round(6).tolist())
 
 
@@ -193,21 +216,20 @@ def fit_toxicity(
     *,
     known_insults: Sequence[str] = ENGLISH_INSULTS,
     cues: Mapping[Token, str] = ENGLISH_CUES,
-    max_documents: int = 20_000,
     max_patterns: int = 4096,
 ) -> ToxicityModel:
-    """Learn up to `max_patterns` insult patterns and the score's scale from at most `max_documents` labelled ids.
+    """Learn up to `max_patterns` insult patterns and the score's scale from all labelled documents.
 
     Null, contradictory and unmatched labels are ignored, and copies of a text count once. With no labels, the model
-    knows only the given insults and the grammar.
+    knows only the given insults and the grammar. Only sums of the model's own size are collected.
     """
     with scratch_tables(docs.sparkSession, "toxicity") as store:
-        sample = store(labelled_sample(docs, labels, label_column, max_documents))
-        n_toxic, n_texts = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-        candidates = _candidate_patterns(sample, n_toxic / n_texts, max_patterns) if 0 < n_toxic < n_texts else []
+        labelled = labelled_texts(docs, labels, label_column, store)
+        n_toxic, n_texts = labelled.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        candidates = _candidate_patterns(labelled, n_toxic / n_texts, max_patterns) if 0 < n_toxic < n_texts else []
         priors = dict.fromkeys(candidates, 0.0) | dict.fromkeys(known_insults, _KNOWN_INSULT_CHANCE)
-        model = ToxicityModel(_fit_severities(sample, priors, n_toxic, n_texts), cues)
-        return replace(model, calibration=_calibrate(sample, model))
+        model = ToxicityModel(_fit_severities(labelled, priors, n_toxic, n_texts, store), cues)
+        return replace(model, calibration=_calibrate(labelled, model, store))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

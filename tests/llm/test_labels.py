@@ -5,7 +5,8 @@ import zlib
 import pytest
 
 from isotherm.llm import queries
-from isotherm.llm.labels import binary_labels, labelled_sample
+from isotherm.llm.documents import scratch_tables
+from isotherm.llm.labels import binary_labels, labelled_sample, labelled_texts
 from isotherm.runtime.frames import small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.building import LABELS, by_id, corpus, table
@@ -16,6 +17,23 @@ def test_unusable_labels_are_left_out(spark):
     assert by_id(binary_labels(small_frame(spark, rows, LABELS), "quality"), "label") == {0: 1, 1: 0}
 
 
+def test_every_labelled_text_counts_once_under_each_of_its_labels(spark):
+    rows = [(0, "a"), (0, "a"), (0, "b"), (1, "a"), (2, "a"), (3, None), (4, ""), (5, "unlabelled"), (None, "no id")]
+    docs = small_frame(spark, rows, "doc_id long, text string").repartition(3)
+    labels = small_frame(spark, [(n, 1, int(n == 2)) for n in (0, 1, 2, 3, 4, 99, None)], LABELS)
+    with scratch_tables(spark, "labels") as store:
+        pairs = labelled_texts(docs, labels, "toxic", store).orderBy("text", "label").collect()
+    assert pairs == [(None, 0), ("", 0), ("a", 0), ("a", 1), ("b", 0)]
+
+
+def test_of_many_documents_exactly_the_labelled_ones_are_taken(spark):
+    docs = spark.range(-60_000, 60_000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(-60_000, 60_000, 3).selectExpr("int(id) AS doc_id", "1 AS toxic")
+    with scratch_tables(spark, "labels") as store:
+        texts = labelled_texts(docs, labels, "toxic", store).toArrow()["text"].to_pylist()
+    assert sorted(map(int, texts)) == list(range(-60_000, 60_000, 3))
+
+
 def test_the_sample_is_bounded_and_spent_only_on_documents_that_exist(spark):
     labels = small_frame(spark, [(n, 1, 0) for n in range(5_000)], LABELS)
     assert labelled_sample(corpus(spark, map(str, range(100))), labels, "quality", 30).count() == 30

@@ -2,6 +2,7 @@
 
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -74,6 +75,17 @@ def test_stems_of_an_unknown_language_are_learned_but_not_the_words_that_accompa
     assert [scores[n] >= 0.5 for n in range(4)] == [True, False, False, False]
 
 
+def test_the_calibration_is_the_optimum_over_all_labelled_texts(spark):
+    texts = [f"{n} {'well ' * (n % 7)}{'idiot ' * (n % 3)}" for n in range(25_000)]
+    toxic = [int(n % 11 <= 4 * (n % 3)) for n in range(len(texts))]
+    labels = small_frame(spark, enumerate(toxic), "doc_id long, toxic int")
+    model = fit_toxicity(corpus(spark, texts), labels)
+    evidence, _, n_words = model.read_clauses(pa.array(texts))
+    inputs = np.array([np.ones(len(texts)), np.log1p(evidence), np.log1p(n_words)])
+    slope = inputs @ (toxic - model.score(pa.array(texts))[0])
+    np.testing.assert_allclose(slope, np.subtract(model.calibration, MODEL.calibration), atol=0.05)
+
+
 def test_held_out_documents_of_the_archive_are_told_apart(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     judged = toxicity_scores(spark, data_dir).toPandas().merge(table(data_dir, "labels")).query("held_out")
