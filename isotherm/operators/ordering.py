temperature_spikes: shuffle the readings once for their baselines

Symptom: Finding spikes shuffled over seven times as many bytes as the readings take on disk.
Evidence: On 3 million readings (37 MB), one shuffle of 55 MB added up copies, and a second of 219 MB carried two wide rows per reading to the windows.
Fix: Deal the bare readings out once, by device and block of time, and add up copies and make the two window rows inside the task. The number of tasks follows the row count, and a flood of copies is still added up before it is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 432 -> 327 s, shuffle 3.07 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 1680 -> 1223 s, shuffle 18.63 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.25 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 360 -> 320 s, shuffle 3.07 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -46,14 +46,19 @@ def _estimated_quantiles(rows: DataFrame, column: str, shares: Sequence[float],
     return sample.agg(quantiles).first()[0] or []
 
 
-def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None) -> Cuts:
-    """Ascending values that divide a finite numeric column evenly; by default into a few blocks per task."""
+def balanced_cuts(rows: DataFrame, column: str, blocks: int | None = None, size: int | None = None) -> Cuts:
+    """Ascending values that divide a finite numeric column evenly; by default into a few blocks per task.
+
+    The rows are counted first, unless their number is given as `size`.
+    """
+    if size is None:
+        size = rows.count()
     if blocks is None:
         spark = rows.sparkSession
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         blocks = _BLOCKS_PER_TASK * tasks
     shares = [n / blocks for n in range(1, blocks)]
-    return sorted(set(_estimated_quantiles(rows, column, shares, rows.count(), _SAMPLES_PER_BLOCK * blocks)))
+    return sorted(set(_estimated_quantiles(rows, column, shares, size, _SAMPLES_PER_BLOCK * blocks)))
 
 
 def _binary_search(cuts: Column, count: int, value: Column) -> Column:

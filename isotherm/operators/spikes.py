@@ -3,6 +3,8 @@
 The baseline is a sliding range of time, which Spark would add up afresh for every row. With time cut into
 periods as long as that range, it is instead the start of a reading's own period plus the end of the one
 before: two running sums, which cost one addition per row however dense the readings are.
+
+A device's periods go to the tasks in blocks of many, so only the last period of a block is needed in two tasks.
 """
 
 from collections import Counter
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import snap_to_zero
 from isotherm.functions.times import period_number
+from isotherm.operators.dealing import ROW_BYTES, TASK, task_count
 from isotherm.operators.keyed import lookup_join
-from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
+from isotherm.operators.ordering import BLOCK, Cuts, balanced_cuts, with_block
 from isotherm.operators.selection import temperature_series
 from isotherm.operators.series import temperature_totals
 from isotherm.schema import READING_KEY
@@ -47,32 +50,65 @@ def _baseline_total(name: str, keys: Sequence[str], order: Sequence[str]) -> Col
     return F.zeroifnull(before) + F.zeroifnull(after)
 
 
-def _crowded_periods(series: DataFrame, seconds: int) -> list[int]:
-    """The periods that hold two distinct percentiles of the epochs, and so over a hundredth of all readings."""
-    percentiles = Counter(int(epoch // seconds) for epoch in balanced_cuts(series, "timestamp_epoch", blocks=100))
-    return [period for period, count in percentiles.items() if count > 1]
+def _crowded_periods(quantiles: Cuts, blocks: int, seconds: int) -> list[int]:
+    """The periods whose distinct quantiles of the epochs enclose a hundredth of all readings or more."""
+    held = Counter(int(epoch // seconds) for epoch in quantiles)
+    return [period for period, count in held.items() if count - 1 >= blocks / 100]
+
+
+def _instants(series: DataFrame, *keys: str) -> DataFrame:
+    """The totals of each measurement's copies."""
+    return series.groupBy(*READING_KEY, *keys).agg(*temperature_totals())
+
+
+def _task_of_block(tasks: int) -> Column:
+    """A device's blocks go to the tasks in turn, which spreads a busy device over all of them."""
+    return F.pmod(F.hash("device_id").cast("long") + F.col(BLOCK), F.lit(tasks)).cast("int")
+
+
+def _dealt(rows: DataFrame, seconds: int, cuts: Cuts, tasks: int) -> DataFrame:
+    """Send each row to the task of its own entry, and to that of its carried entry if this is another."""
+    task = _task_of_block(tasks)
+    own = with_block(rows.withColumn("at", F.col("timestamp_epoch") - seconds), "at", cuts)
+    carried = with_block(own.select(*rows.columns, task.alias("own_task")), "timestamp_epoch", cuts)
+    either = F.explode(F.array_distinct(F.array("own_task", task)))
+    return carried.select(*rows.columns, either.alias(TASK)).repartitionById(tasks, TASK)
 
 
 def _baselines(series: DataFrame, seconds: int) -> DataFrame:
     """Per device and epoch: its `low` and `high`, and the `n` and `sum` of the readings in its baseline.
 
-    Copies of a measurement are added up first. A crowded period is cut into blocks, and each block is
-    given what the others contribute, so no task gets a whole burst.
+    Copies of a measurement are added up first. Blocks end where periods do, except that a crowded period is
+    cut into several, and each of those is given what the others contribute, so no task gets a whole burst.
     """
-    entries = _with_previous_period(series.groupBy(*READING_KEY).agg(*temperature_totals()), seconds)
-    crowded = _crowded_periods(series, seconds)
-    bursts = series.where(period_number("timestamp_epoch", seconds).isin(crowded))
-    cuts = balanced_cuts(bursts, "timestamp_epoch") if crowded else []
-    blocked, block = with_block(entries, "at", sorted({*cuts, *(cut - seconds for cut in cuts)})), (*_STRETCH, BLOCK)
-
-    within_block = {name: _baseline_total(name, block, ["at", "is_carried"]) for name in _TOTALS}
+    size, own_period = series.count(), period_number("timestamp_epoch", seconds)
+    tasks = task_count(series.sparkSession, 2 * size * ROW_BYTES)  # Each reading makes two entries.
+    blocks = max(tasks, 100)
+    quantiles = balanced_cuts(series, "timestamp_epoch", blocks, size)
+    crowded = _crowded_periods(quantiles, blocks, seconds)
+    in_bursts = balanced_cuts(series.where(own_period.isin(crowded)), "timestamp_epoch") if crowded else []
+    between_periods = (epoch // seconds * seconds for epoch in quantiles)
+    cuts = sorted({*between_periods, *in_bursts, *(cut - seconds for cut in in_bursts)})
+
+    def entries(instants: DataFrame) -> DataFrame:
+        return with_block(_with_previous_period(instants, seconds), "at", cuts)
+
+    if len(quantiles) < blocks - 1:
+        # One epoch fills a whole block, which no cut can divide. So each task first adds up the copies that it reads.
+        instants = _dealt(_instants(series), seconds, cuts, tasks)
+    else:
+        instants = _instants(_dealt(series, seconds, cuts, tasks), TASK)
+    blocked, block = entries(instants).where(F.col(TASK) == _task_of_block(tasks)), (*_STRETCH, BLOCK)
+
+    within_block = {name: _baseline_total(name, (*block, TASK), ["at", "is_carried"]) for name in _TOTALS}
     baselines = blocked.withColumns(within_block).where(~F.col("is_carried"))
     if not crowded:
         return baselines
 
+    near_bursts = series.where(own_period.isin([period + step for period in crowded for step in (-1, 0, 1)]))
     was_cut = F.col("period").isin(crowded) | (F.col("period") - 1).isin(crowded)
     sums = (F.sum(f"{side}_{name}").alias(f"{side}_{name}") for side in ("own", "carried") for name in _TOTALS)
-    other_blocks = blocked.where(was_cut).groupBy(*block).agg(*sums).select(
+    other_blocks = entries(_instants(near_bursts)).where(was_cut).groupBy(*block).agg(*sums).select(
         *block, *(_baseline_total(name, _STRETCH, [BLOCK]).alias(f"other_{name}") for name in _TOTALS)
     )
     return lookup_join(baselines, other_blocks, block, "left").withColumns(
