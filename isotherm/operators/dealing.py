merge_messages_into_readings: stop reshuffling rows to write them

Symptom: Merging messages into the history shuffled over four times as many bytes as both tables take on disk.
Evidence: On 67 MB of input, each of the three writes followed its shuffle by key with another by day, of 51, 18 and 39 MB.
Fix: Deal rows out once by day and key, so that grouping or joining and writing happen in the same task, and stage the messages as they lie. Tasks are sized from the data, a busy day is spread over many, and a flood of copies is still reduced before it is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 778 -> 721 s, shuffle 3.33 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.36 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 3609 -> 3212 s, shuffle 20.74 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 8.48 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 638 -> 839 MB; with hot keys, at 1 GB of input CPU 769 -> 789 s, shuffle 3.33 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.36 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 369 -> 252 MB.

@@ -5,8 +5,13 @@ its rows in place. Adaptive execution does not resize such a shuffle, so its tas
 """
 
 import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from isotherm.runtime.frames import small_frame
 
 TASK = "_task"
 
@@ -23,3 +28,20 @@ def task_count(spark: SparkSession, size: int) -> int:
     advisory = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
     to_fill_cores = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
     return max(math.ceil(size / advisory), to_fill_cores, 1)
+
+
+def deal_by_partition(
+    rows: DataFrame, partition: Column, keys: Sequence[str], sizes: Mapping[str, int], tasks: int
+) -> DataFrame:
+    """Deal rows out evenly, keeping equal keys in one task and each partition of a table in as few as it fills.
+
+    The partitions are laid end to end by their estimated `sizes`, and each task gets an equal stretch of that line.
+    A partition without an estimate goes to any one task. Only one row for each partition is broadcast.
+    """
+    total, starts = max(sum(sizes.values()), 1), accumulate(sizes.values(), initial=0)
+    spans = small_frame(rows.sparkSession, zip(sizes, starts, sizes.values()), "_part string, _start long, _size long")
+    within_span = F.col("_start") + F.pmod(F.xxhash64(*keys), F.col("_size"))
+    place = F.coalesce(within_span, F.pmod(F.xxhash64(partition), F.lit(total)))
+    task = F.floor(place / math.ceil(total / tasks)).cast("int")
+    placed = rows.join(F.broadcast(spans), partition == F.col("_part"), "left")
+    return placed.select(*rows.columns, task.alias(TASK)).repartitionById(tasks, TASK)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.numbers import is_present
 from isotherm.functions.times import utc_date
 from isotherm.operators import traffic
+from isotherm.operators.dealing import TASK
 from isotherm.operators.decoding import accepted_readings
 from isotherm.operators.keyed import latest_per_key
 from isotherm.operators.merging import merge_with_action
@@ -17,7 +18,7 @@ from isotherm.runtime.workspace import new_folder
 from isotherm.schema import NUMBER_FIELDS, READING_KEY, TIME_TEXT
 from isotherm.sources.archive import read_table
 from isotherm.sources.csv_files import restored_files
-from isotherm.sources.keyed_table import measurement_table
+from isotherm.sources.keyed_table import KeyedTable, measurement_table
 from isotherm.sources.tables import FileTable
 
 
@@ -66,16 +67,18 @@ def merge_messages_into_readings(spark: SparkSession, data_dir: str, *, output:
     updated its temperatures or left it unchanged.
     """
 
-    def last_copies(readings: DataFrame, arrival: str, action: str) -> DataFrame:
+    def last_copies(readings: DataFrame, arrival: str, action: str, table: KeyedTable | None = None) -> DataFrame:
         copies = readings.select(*READING_KEY, arrival, "temp_f", "temp_c")
-        return latest_per_key(copies, READING_KEY, arrival).drop(arrival).withColumn("action", F.lit(action))
+        latest = table.latest_of(copies, arrival) if table else latest_per_key(copies, READING_KEY, arrival)
+        return latest.drop(arrival).withColumn("action", F.lit(action))
 
     complete = read_table(spark, data_dir, "readings").where(is_present(*NUMBER_FIELDS))
-    stored = last_copies(complete, "reading_id", "unchanged")
+    # Dealing rows out for the table takes a pass to size them, which would parse the messages twice.
     streamed = last_copies(accepted_readings(message_log(spark, data_dir)), "message_id", "inserted")
-    history = measurement_table(spark, output or new_folder(spark, "history"), stored.schema)
-    history.insert_new(stored)
-    history.merge(streamed, partial(merge_with_action, keys=READING_KEY, if_changed="updated", if_equal="unchanged"))
+    history = measurement_table(spark, output or new_folder(spark, "history"), streamed.schema)
+    history.insert_new(last_copies(complete, "reading_id", "unchanged", history))
+    upsert = partial(merge_with_action, keys=(*READING_KEY, TASK), if_changed="updated", if_equal="unchanged")
+    history.merge(streamed, upsert, dealt=True)
     return history.read()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from isotherm.functions.columns import any_of
 from isotherm.functions.times import DAY, is_plausible_epoch, period_number
+from isotherm.operators.dealing import ROW_BYTES, TASK, deal_by_partition, task_count
 from isotherm.operators.keyed import MAX_BROADCAST_ROWS, latest_per_key, lookup_join
 from isotherm.runtime import files
 from isotherm.runtime.frames import as_struct, extended, small_frame
@@ -23,6 +24,16 @@ Layers = dict[str, dict[str, int]]
 
 MAX_LAYERS = 8
 
+# Rough figures for the sizes of partitions. They steer how work is divided and change no result.
+_ROWS_PER_SAMPLE = 200
+_MEMORY_PER_STORED_BYTE = 16
+
+
+def _folder_name(spark: SparkSession, partition: str) -> str:
+    """The name under which Spark writes a partition."""
+    paths = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return paths.getPartitionPathString("part", partition)
+
 
 def _folders(layers: Layers) -> list[str]:
     return [f"{commit}/{partition}" for partition, commits in layers.items() for commit in commits]
@@ -63,6 +74,23 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._winners(self._layers())
 
+    def latest_of(self, copies: DataFrame, order: str) -> DataFrame:
+        """Of rows that are to be written, the one with the greatest `order` for each key.
+
+        The rows are dealt out by partition and keep their TASK, so writing them takes no further shuffle. Only if one
+        key alone would fill a task are they reduced where they are read, and regrouped by the write.
+        """
+        sample = copies.select(self._partition.alias("_part"), *self.keys).sample(1 / _ROWS_PER_SAMPLE, seed=0)
+        per_key = sample.groupBy("_part", *self.keys).agg((F.count("*") * _ROWS_PER_SAMPLE * ROW_BYTES).alias("_size"))
+        estimates = per_key.groupBy("_part").agg(F.sum("_size"), F.max("_size")).collect()
+        sizes = {partition: size for partition, size, _ in estimates}
+        total = sum(sizes.values())
+        tasks = task_count(self.spark, total)
+        if any(largest_key > total / tasks for *_, largest_key in estimates):
+            return latest_per_key(copies, self.keys, order)
+        dealt = deal_by_partition(copies, self._partition, self.keys, sizes, tasks)
+        return latest_per_key(dealt, [*self.keys, TASK], order)
+
     def upsert(self, rows: DataFrame) -> None:
         """Write rows that have distinct keys. No stored row is read, unless layers are due to be merged."""
         layers = self._commit(rows)
@@ -78,7 +106,7 @@ class KeyedTable:
         if not self._layers():
             self.upsert(rows)
             return
-        with self._staged(rows) as (new, touched):
+        with self._staged(rows) as (new, touched, _):
             last_key = F.col(self.keys[-1])
             extents = new.groupBy(self._partition).agg(F.min(last_key), F.max(last_key), F.count("*")).collect()
             nearby = self._scan(touched).where(any_of([last_key.between(low, high) for _, low, high, _ in extents]))
@@ -104,16 +132,23 @@ class KeyedTable:
             padded = small_frame(self.spark, [], self.schema).unionByName(keys, allowMissingColumns=True)
             self.merge(padded, lambda stored, gone: stored.join(gone, self.keys, "left_anti"))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *, dealt: bool = False
+    ) -> None:
         """Rewrite the partitions that the rows touch as `combine(their stored rows, rows)`; this is for bulk changes.
 
-        The first rows written to a table become its content as they are.
+        The first rows written to a table become its content as they are. With `dealt`, which is for distinct keys,
+        both sides are dealt out alike. If `combine` joins on their TASK too and keeps it, nothing is shuffled again.
         """
         if not self._layers():
             self._commit(rows)
             return
-        with self._staged(rows) as (new, touched):
-            self._commit(combine(self._winners(touched), new), replacing=touched)
+        with self._staged(rows) as (new, touched, sizes):
+            sides = [self._winners(touched), new]
+            if dealt:
+                tasks = task_count(self.spark, sum(sizes.values()))
+                sides = [deal_by_partition(side, self._partition, self.keys, sizes, tasks) for side in sides]
+            self._commit(combine(*sides), replacing=touched)
 
     def unused_folders(self) -> list[str]:
         """What earlier runs wrote and the table no longer needs. It can be removed while nothing is writing."""
@@ -144,16 +179,27 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str, number: int) -> list[str]:
         """Write the rows to a new folder, and return the names of the partitions in it."""
-        table = FileTable(self.spark, folder, extended(self._stored_schema, "part string"), "part", order=self.keys[-1])
+        schema, is_dealt = extended(self._stored_schema, "part string"), TASK in rows.columns
+        table = FileTable(self.spark, folder, schema, "part", regroup=not is_dealt, order=self.keys[-1])
         table.append(rows.withColumns({"_commit": F.lit(number), "part": self._partition}))
         return files.children(self.spark, folder, "part=")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Layers]]:
-        """A copy of the rows that a retry cannot change, and the layers of the partitions that they touch."""
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Layers, dict[str, int]]]:
+        """A copy of the rows that a retry cannot change, and the layers and sizes of the partitions that they touch.
+
+        A partition's size is about what its stored and new rows take in memory.
+        """
         with scratch_folder(self.spark, "staged") as folder:
-            touched, layers = self._write(rows, folder, 0), self._layers()
-            yield FileTable(self.spark, folder, self.schema).read(), {p: layers[p] for p in touched if p in layers}
+            copy = FileTable(self.spark, folder, self.schema)
+            copy.append(rows)
+            new, layers, touched, sizes = copy.read(), self._layers(), {}, {}
+            for partition, count in new.groupBy(self._partition).count().collect():
+                sizes[partition] = count * ROW_BYTES
+                if (name := _folder_name(self.spark, partition)) in layers:
+                    touched[name] = layers[name]
+                    sizes[partition] += sum(layers[name].values()) * _MEMORY_PER_STORED_BYTE
+            yield new, touched, sizes
 
     def _commit(self, rows: DataFrame, replacing: Layers | None = None) -> Layers:
         before = self._manifest.load()
