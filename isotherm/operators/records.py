@@ -1,6 +1,8 @@
 """Types for the text records that `sources.csv_files` reads: the fixed schema, or an inferred one."""
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +42,15 @@ def with_inferred_types(records: DataFrame) -> DataFrame:
 
 def numeric_names(layouts: Mapping[tuple[str, ...], DataFrame]) -> set[str]:
     """Of records whose `fields` go by the names of their layout, the names that never hold anything but numbers."""
-    textual = set()
-    for names, records in layouts.items():
-        has_text = records.agg(*(F.bool_or(~is_number_text(F.get("fields", n))) for n in range(len(names)))).first()
-        textual.update(name for name, found in zip(names, has_text) if found)
-    return set().union(*layouts) - textual
+    if not layouts:
+        return set()
+
+    def names_with_text(names: tuple[str, ...], records: DataFrame) -> DataFrame:
+        found = (F.when(~is_number_text(F.get("fields", n)), name) for n, name in enumerate(names))
+        return records.select(F.explode(F.array(*found))).dropna()
+
+    textual = reduce(DataFrame.union, starmap(names_with_text, layouts.items())).distinct()
+    return set().union(*layouts) - {name for (name,) in textual.collect()}
 
 
 def schemas_by_file(records: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:

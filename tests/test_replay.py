@@ -1,6 +1,8 @@
 """Publishing readings, and the two kinds of topic."""
 
+import gzip
 import json
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import AnalysisException
 from isotherm.jobs.replay import publish, publish_in_shards, replay, replay_by_header
 from isotherm.operators.decoding import decode
 from isotherm.operators.ordering import BLOCK, balanced_cuts, with_block
+from isotherm.operators.records import numeric_names
 from isotherm.runtime.frames import small_frame
 from isotherm.schema import READING_FIELDS
 from isotherm.sources.csv_files import CsvFiles
@@ -58,6 +61,55 @@ def test_each_file_goes_out_under_its_own_header_with_every_digit(spark, topic,
     ]
 
 
+def test_headers_are_found_in_odd_files_and_empty_and_repeated_records_go_out(spark, topic, tmp_path):
+    # The files are made up for this test, including the damaged one.
+    contents = {
+        "late header.csv": b"\n \t\r\n\xef\xbb\xbfid,site\n1,\n1,\n,\n",
+        "100%20 +[é]#.csv": b"site,id\nhall,2",
+        "packed.csv.gz": gzip.compress(b"\xef\xbb\xbfid,site\n3,7\n"),
+        "damaged.csv": b"id,\xff\n4,5\n",
+        "header only.csv": b"other",
+        "blank.csv": b"\n\n",
+        "_hidden.csv": b"id\ntext\n",
+    }
+    (tmp_path / "exports").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "exports" / name).write_bytes(content)
+    replay_by_header(CsvFiles(spark, str(tmp_path / "exports")), topic)
+    assert [json.loads(payload) for payload in values(topic.read(), "payload")] == [
+        {"id": 1, "site": None},
+        {"id": 1, "site": None},
+        {"id": 3, "site": "7"},
+        {"id": 4, "\ufffd": 5},
+        {"id": None, "site": None},
+        {"site": "hall", "id": 2},
+    ]
+
+
+def test_a_folder_without_files_has_nothing_to_replay_by_header(spark, topic, tmp_path):
+    (tmp_path / "exports").mkdir()
+    assert replay_by_header(CsvFiles(spark, str(tmp_path / "exports")), topic).rows_loaded == 0
+
+
+def test_headers_take_no_scan_and_the_types_of_all_layouts_share_one(spark, tmp_path):
+    def jobs_of(step) -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            step()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(f"id,{name}\n1,x\n")
+    exports = CsvFiles(spark, str(tmp_path))
+    assert jobs_of(exports.read_by_header) == 0
+    one, three = CsvFiles(spark, str(tmp_path / "a.csv")).read_by_header(), exports.read_by_header()
+    assert jobs_of(lambda: numeric_names(three)) == jobs_of(lambda: numeric_names(one)) > 0
+
+
 def test_missing_input_sends_nothing(spark, topic, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         replay(CsvFiles(spark, str(tmp_path / "missing.csv")), topic)
